@@ -1,7 +1,7 @@
 """Plain SQL definitions of the queries, against which the Spark code is tested.
 
 Each package keeps them in its ``sql`` folder, in DuckDB's dialect, over views of the raw tables.
-A definition may build on others, which it names in a first line such as ``-- uses: orders_clean``.
+A definition may build on others, which it names in lines such as ``-- uses: orders_clean``.
 """
 
 from functools import cache
@@ -21,8 +21,8 @@ def names() -> list[str]:
 
 
 def _with_dependencies(name: str) -> list[str]:
-    first_line = _texts()[name].partition("\n")[0]
-    direct = first_line.removeprefix(_USES).split() if first_line.startswith(_USES) else []
+    lines = [line for line in _texts()[name].splitlines() if line.startswith(_USES)]
+    direct = [used for line in lines for used in line.removeprefix(_USES).split()]
     return [needed for used in direct for needed in _with_dependencies(used)] + [name]
 
 
