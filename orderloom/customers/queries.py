@@ -7,21 +7,23 @@ from orderloom.customers.clusters import CustomerClusters
 from orderloom.functions.numbers import money_as_double
 from orderloom.sources.outputs import Outputs
 from orderloom.sources.scratch import materialize
-from orderloom.warehouse.tables import read_facts
+from orderloom.warehouse.tables import CleanTables, read_facts
 from orderloom.warehouse.terms import PERSON, PURCHASED_AT, delivered
 
 
-def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_facts(spark, data_dir, *rfm.FACT_INPUTS)
+def _values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot is taken from the orders alone, which spares it the joins."""
+    tables = CleanTables.at(spark, data_dir)
+    return rfm.customer_values(tables.facts(*rfm.FACT_INPUTS), rfm.snapshot(tables.orders).scalar())
 
 
 def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.customer_values(_facts(spark, data_dir)).select(PERSON, *rfm.MEASURES)
+    return _values(spark, data_dir).select(PERSON, *rfm.MEASURES)
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency, spend and an estimate of yearly value for each customer."""
-    return money_as_double(rfm.customer_values(_facts(spark, data_dir)))
+    return money_as_double(_values(spark, data_dir))
 
 
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def rfm_segment_migration(
     spark: SparkSession, data_dir: str, earlier_than: str = "2018-04-01"
 ) -> DataFrame:
     """How customers moved between segments since an earlier date."""
-    orders = delivered(_facts(spark, data_dir))
+    orders = delivered(read_facts(spark, data_dir, *rfm.FACT_INPUTS))
     shared = materialize(orders.select("order_status", PERSON, PURCHASED_AT, "payment_value"))
     return rfm.segment_migration(shared, earlier_than)
 

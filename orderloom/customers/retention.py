@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.numbers import percentage
 from orderloom.functions.times import SECONDS_PER_DAY, month_number, seconds_between
 from orderloom.operators.ordering import with_previous
-from orderloom.operators.quantiles import distribution, mean, quantile
+from orderloom.operators.quantiles import describe
 from orderloom.sources.scratch import materialize
 from orderloom.warehouse.terms import PERSON, PURCHASED_AT, delivered
 
@@ -49,9 +49,7 @@ def repeat_purchase_gaps(facts: DataFrame, last_number: int = 5) -> DataFrame:
     counts = gaps.groupBy("order_number").agg(
         F.count("*").alias("num_orders"), F.count_distinct(PERSON).alias("num_customers")
     )
-    typical = (
-        distribution(gaps, "days", ["order_number"])
-        .groupBy("order_number")
-        .agg(mean().alias("avg_gap_days"), quantile(0.5).alias("median_gap_days"))
+    typical = describe(gaps, ["days"], {"median_gap_days": 0.5}, by=["order_number"]).select(
+        "order_number", F.col("mean").alias("avg_gap_days"), "median_gap_days"
     )
     return counts.join(typical, "order_number")

@@ -14,17 +14,18 @@ from orderloom.functions.numbers import (
     sum_or_zero,
 )
 from orderloom.functions.times import time_literal, whole_days_between
-from orderloom.operators.moments import sample_variance
 from orderloom.operators.ordering import with_row_number
-from orderloom.operators.quantiles import SKETCH_ACCURACY, distribution, lower_quantile, quantile
-from orderloom.operators.summaries import overall
+from orderloom.operators.quantiles import SKETCH_ACCURACY, describe
+from orderloom.operators.summaries import overall, report_frame
 from orderloom.session import concurrently
 from orderloom.sources.scratch import materialize
 from orderloom.warehouse.terms import PERSON, PURCHASED_AT, delivered
 
 FACT_INPUTS = ("customers", "payments")
 MEASURES = ("recency_days", "frequency", "monetary")
-QUINTILES = (0.2, 0.4, 0.6, 0.8)
+SCORED_BY_VALUE = ("recency_days", "monetary")
+QUINTILES = {"p20": 0.2, "p40": 0.4, "p60": 0.6, "p80": 0.8}
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 DAYS_PER_MONTH = 30
 NOT_YET_A_CUSTOMER = "Not yet a customer"
 
@@ -44,15 +45,20 @@ def purchase_totals(facts: DataFrame) -> DataFrame:
     )
 
 
-def snapshot(facts: DataFrame) -> DataFrame:
+def snapshot(orders: DataFrame) -> DataFrame:
     """The time from which recency is counted: a day after the last delivered purchase."""
-    return delivered(facts).agg(
+    return delivered(orders).agg(
         (F.max(PURCHASED_AT) + F.expr("INTERVAL 1 DAY")).alias("snapshot_date")
     )
 
 
-def customer_values(facts: DataFrame) -> DataFrame:
-    """Each customer's RFM values and their spend per year, over a lifespan of a month or more."""
+def customer_values(facts: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Each customer's RFM values and their spend per year, over a lifespan of a month or more.
+
+    Recency is counted back from ``as_of``, by default the snapshot of ``facts``.
+    """
+    if as_of is None:
+        as_of = snapshot(facts).scalar()
     first, last = F.col("first_purchase"), F.col("last_purchase")
     lifespan = F.greatest(whole_days_between(first, last) / DAYS_PER_MONTH, F.lit(1.0))
     return (
@@ -60,7 +66,7 @@ def customer_values(facts: DataFrame) -> DataFrame:
         .where(last.isNotNull())
         .select(
             PERSON,
-            whole_days_between(last, snapshot(facts).scalar()).alias("recency_days"),
+            whole_days_between(last, as_of).alias("recency_days"),
             "frequency",
             "monetary",
             lifespan.alias("lifespan_months"),
@@ -79,11 +85,6 @@ def _quintile_scores(cuts: dict[str, list[float]]) -> dict[str, Column]:
     return {"r_score": 5 - cuts_below("recency_days"), "m_score": 1 + cuts_below("monetary")}
 
 
-def _measure_rows(customers: DataFrame, measures: tuple[str, ...]) -> DataFrame:
-    doubles = customers.select([F.col(name).cast("double") for name in measures])
-    return doubles.unpivot([], list(measures), "measure", "value")
-
-
 def segment() -> Column:
     """The segment that ``r_score`` and ``rfm_score`` put a customer in. The first match wins."""
     recency, total = F.col("r_score"), F.col("rfm_score")
@@ -106,13 +107,8 @@ def with_segments(customers: DataFrame) -> DataFrame:
     ranked = with_row_number(customers, ["frequency", PERSON], "_rank")
     # No customer's value lies between an interpolated cut point and the sorted value before it.
     # Comparing with that value gives the same scores and involves no rounding.
-    quintiles = (
-        distribution(_measure_rows(ranked, ("recency_days", "monetary")), "value", ["measure"])
-        .groupBy("measure")
-        .agg(F.sum("count").alias("n"), F.array(*map(lower_quantile, QUINTILES)).alias("cuts"))
-        .collect()
-    )
-    scores = _quintile_scores({row.measure: row.cuts for row in quintiles})
+    quintiles = describe(ranked, SCORED_BY_VALUE, QUINTILES, interpolate=False).collect()
+    scores = _quintile_scores({row.column: [row[cut] for cut in QUINTILES] for row in quintiles})
     steps = max([row.n - 1 for row in quintiles] + [1])
     fifth = integer_quotient(5 * (F.col("_rank") - 1) + (steps - 1), F.lit(steps))
     return (
@@ -129,42 +125,26 @@ def with_segments(customers: DataFrame) -> DataFrame:
 
 def approx_scores(customers: DataFrame) -> DataFrame:
     """Recency and spend scores from sketched quintiles, which need no sort of the customers."""
-    measures = ("recency_days", "monetary")
-    stored = materialize(customers.select(PERSON, *measures))
-    cuts = stored.select(
-        [
-            F.approx_percentile(F.col(name).cast("double"), QUINTILES, SKETCH_ACCURACY).alias(name)
-            for name in measures
-        ]
-    ).first()
-    return stored.withColumns(_quintile_scores(cuts.asDict()))
+    stored = materialize(customers.select(PERSON, *SCORED_BY_VALUE))
+    shares = list(QUINTILES.values())
+    cuts = [
+        F.approx_percentile(F.col(name).cast("double"), shares, SKETCH_ACCURACY).alias(name)
+        for name in SCORED_BY_VALUE
+    ]
+    return stored.withColumns(_quintile_scores(stored.select(cuts).first().asDict()))
 
 
 def summary_statistics(customers: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of the three measures."""
-    stored = materialize(customers.select([F.col(name).cast("double") for name in MEASURES]))
-
-    def moments(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("measure"),
-            F.count(name).alias("n_customers"),
-            F.avg(name).alias("mean_value"),
-            F.sqrt(sample_variance(F.col(name))).alias("std_value"),
-        )
-
-    quartiles = (
-        distribution(_measure_rows(stored, MEASURES), "value", ["measure"])
-        .groupBy("measure")
-        .agg(
-            F.min("value").alias("min_value"),
-            *[quantile(percent / 100).alias(f"p{percent}") for percent in (25, 50, 75)],
-            F.max("value").alias("max_value"),
-        )
-    )
-    return (
-        stored.agg(F.array(*map(moments, MEASURES)).alias("measures"))
-        .select(F.inline("measures"))
-        .join(F.broadcast(quartiles), "measure", "left")
+    described = describe(materialize(customers.select(*MEASURES)), MEASURES, QUARTILES)
+    names = report_frame(customers.sparkSession, [(name,) for name in MEASURES], "column string")
+    # The broadcast holds one row per measure.
+    return names.join(F.broadcast(described), "column", "left").select(
+        F.col("column").alias("measure"),
+        F.zeroifnull("n").alias("n_customers"),
+        *[F.col(name).alias(f"{name}_value") for name in ("mean", "std", "min")],
+        *QUARTILES,
+        F.col("max").alias("max_value"),
     )
 
 

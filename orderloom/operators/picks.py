@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 def last_per_key(
     frame: DataFrame, key: Sequence[str], order_by: Sequence[Column | str]
 ) -> DataFrame:
-    """Each key's row that sorts last by ``order_by``, where nulls sort first."""
-    others = [name for name in frame.columns if name not in key]
-    picked = frame.groupBy(*key).agg(F.max_by(F.struct(*others), F.struct(*order_by)).alias("_row"))
+    """Each key's row that sorts last by ``order_by``, where nulls sort first.
+
+    Sort keys that are given by name double as the row's values, so they are shuffled only once.
+    """
+    named = {*key, *(name for name in order_by if isinstance(name, str))}
+    row = F.struct(*order_by, *[name for name in frame.columns if name not in named])
+    picked = frame.groupBy(*key).agg(F.max(row).alias("_row"))
     return picked.select(*key, "_row.*").select(*frame.columns)
 
 
@@ -24,12 +28,3 @@ def commonest_per_key(frame: DataFrame, key: Sequence[str], value: str) -> DataF
     votes = frame.groupBy(*key, value).count()
     ballot = F.when(F.col(value).isNotNull(), F.struct(-F.col("count"), value))
     return votes.groupBy(*key).agg(F.min(ballot)[value].alias(value))
-
-
-def rows_matching(table: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
-    """The rows of a large ``table`` whose key occurs in ``wanted``.
-
-    If ``wanted`` is under Spark's broadcast threshold, the table is filtered as it is scanned and
-    never shuffled; if not, the two are joined by shuffle.
-    """
-    return table.join(wanted.select(*key), list(key), "left_semi").select(*table.columns)

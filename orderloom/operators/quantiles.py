@@ -1,75 +1,136 @@
 """Exact quantiles of groups of any size.
 
 Spark's ``percentile`` and ``median`` hold all distinct values of a group in one task's memory.
-Here the values are counted, the counts are added up in sorted order across many tasks, and a
-quantile is an ordinary aggregate over that::
-
-    distribution(parcels, "days", by=["state"]).groupBy("state").agg(quantile(0.5), mean())
+Here a large group is not even shuffled. Its values are counted into a histogram as they are
+scanned, which shows the range of values that each wanted position falls in. Those ranges are
+narrowed in the same way until each is small enough to sort, or holds copies of a single value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import ratio
-from orderloom.operators.ordering import with_running_totals
+from orderloom.operators.joins import join_by_group
+from orderloom.operators.moments import sample_variance
+from orderloom.sources.scratch import materialize
 
 # For jobs that settle for ``approx_percentile``: it is off by one part in this many sorted values.
 SKETCH_ACCURACY = 10_000
 
+MAX_SORTED_VALUES = 250_000
+HISTOGRAM_BUCKETS = 4_096
 
-def distribution(
-    frame: DataFrame, value: Column | str, by: Sequence[str] = (), few_values: bool = False
-) -> DataFrame:
-    """One row per group and distinct non-null ``value``.
+# A range runs from `low` to `high`. It holds `size` of its group's `n` values, and `before` of
+# them lie below it.
+_RANGE = ("n", "before", "size", "low", "high")
 
-    ``count`` is how often the value occurs, ``running_count`` how many values are at or below it
-    and ``total_count`` how many the group has. Pass ``few_values`` only for a domain that cannot
-    grow with the data, such as whole days.
-    """
-    values = frame.withColumn("value", F.col(value) if isinstance(value, str) else value)
-    counts = values.where(F.col("value").isNotNull()).groupBy(*by, "value").count()
-    return with_running_totals(counts, by, "value", ["count"], few_rows=few_values)
 
+def describe(
+    frame: DataFrame,
+    columns: Sequence[str],
+    quantiles: Mapping[str, float],
+    by: Sequence[str] = (),
+    interpolate: bool = True,
+    max_sorted: int = MAX_SORTED_VALUES,
+) -> DataFrame:
+    """``n``, ``mean``, ``std``, ``min``, ``max`` and named quantiles, per group and ``column``.
 
-def _position(q: float) -> Column:
-    """The 0-based position ``(n - 1) * q``, in decimals so that whole positions stay whole."""
-    return (F.col("total_count") - 1) * F.lit(Decimal(str(q)))
+    A quantile is interpolated linearly at position ``(n - 1) * q`` of the sorted values or, without
+    ``interpolate``, is the value at or just before that position. Null and NaN are not values, and
+    a column without values has no row. ``frame`` is read several times, so pass stored rows.
+    """
+    key, value = [*by, "_column"], F.col("value")
+    cells = F.array(*[F.col(name).cast("double") for name in columns])
+    values = frame.select(*by, F.posexplode(cells).alias("_column", "value")).dropna(subset="value")
+    groups = materialize(
+        values.groupBy(*key).agg(
+            F.count("*").alias("n"),
+            F.avg(value).alias("mean"),
+            F.sqrt(sample_variance(value)).alias("std"),
+            F.min(value).alias("min"),
+            F.max(value).alias("max"),
+        )
+    )
+    found = (
+        _values_around(values, groups, key, quantiles.values(), max_sorted)
+        .groupBy(*key)
+        .agg(*[_quantile(q, interpolate).alias(name) for name, q in quantiles.items()])
+    )
+    column = F.lit(list(columns))[F.col("_column")].alias("column")
+    return join_by_group(found, groups, key).select(
+        *by, column, "n", "mean", "std", "min", "max", *quantiles
+    )
 
 
-def _value_at(position: Column) -> Column:
-    return F.min(F.when(F.col("running_count") > position, F.col("value")))
+def column_medians(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The exact median of each column under its own name, per group that has any value."""
+    medians = describe(frame, columns, {"median": 0.5}, by)
+    return medians.groupBy(*by).agg(
+        *[F.max(F.when(F.col("column") == name, F.col("median"))).alias(name) for name in columns]
+    )
 
 
-def lower_quantile(q: float) -> Column:
-    """The value at position ``(n - 1) * q`` rounded down, as an aggregate over a distribution."""
-    return _value_at(F.floor(_position(q)))
+def _position(q: float) -> Column:
+    """The 0-based position ``(n - 1) * q``, in decimals so that whole positions stay whole."""
+    return (F.col("n") - 1) * F.lit(Decimal(str(q)))
 
 
-def quantile(q: float) -> Column:
-    """The quantile interpolated linearly at position ``(n - 1) * q`` of the sorted values."""
+def _quantile(q: float, interpolate: bool) -> Column:
+    """A quantile as an aggregate over the values around its position."""
     position = _position(q)
-    below = lower_quantile(q).cast("double")
-    above = _value_at(F.ceil(position)).cast("double")
+    below, above = (
+        F.max(F.when(F.col("before") <= whole(position), F.col("value")))
+        for whole in (F.floor, F.ceil)
+    )
+    if not interpolate:
+        return below
     weight = F.max(position - F.floor(position)).cast("double")
     return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
 
 
-def mean() -> Column:
-    """The mean of the values, as an aggregate over a distribution."""
-    return ratio(F.sum(F.col("value").cast("double") * F.col("count")), F.sum("count"))
+def _values_around(
+    values: DataFrame, groups: DataFrame, key: Sequence[str], qs: Iterable[float], max_sorted: int
+) -> DataFrame:
+    """The values next to each quantile's position, each with the number of values ``before`` it."""
+    before, size, low, high = map(F.col, _RANGE[1:])
+    wanted = F.array(*[whole(_position(q)) for q in qs for whole in (F.floor, F.ceil)])
+    is_too_large = (size > max_sorted) & (low < high)
+    ranges = groups.selectExpr(*key, "n", "0L AS before", "n AS size", "min AS low", "max AS high")
+    while not ranges.where(is_too_large).isEmpty():
+        buckets = _histogram(_inside(values, ranges.where(is_too_large), key), key)
+        needed = buckets.where(F.exists(wanted, lambda at: at.between(before, before + size - 1)))
+        ranges = materialize(ranges.where(~is_too_large).unionByName(needed))
+
+    in_order = Window.partitionBy(*key, before).orderBy("value")
+    varied = ranges.where(low < high).withColumn("wanted", wanted.cast("array<bigint>"))
+    picked = (
+        _inside(values, varied, key)
+        .withColumn("before", before + F.row_number().over(in_order) - 1)
+        .where(F.array_contains("wanted", before))
+        .select(*key, "n", before, "value")
+    )
+    return picked.union(ranges.where(low == high).select(*key, "n", before, low))
 
 
-def column_medians(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The exact median of each double column, per group; null and NaN are not values."""
-    cells = frame.unpivot(list(by), list(columns), "_column", "_cell").where(~F.isnan("_cell"))
-    medians = (
-        distribution(cells, "_cell", [*by, "_column"])
-        .groupBy(*by, "_column")
-        .agg(quantile(0.5).alias("median"))
+def _inside(values: DataFrame, ranges: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The values that lie in one of their group's ranges, of which there are two per quantile."""
+    return join_by_group(values, ranges, key).where("value BETWEEN low AND high")
+
+
+def _histogram(inside: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Ranges cut into smaller ones. Both ends are split off, so that even infinite ones shrink."""
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    bucket = (
+        F.when(value == low, 0)
+        .when(value == high, HISTOGRAM_BUCKETS + 2)
+        .otherwise(F.width_bucket(value, low, high, HISTOGRAM_BUCKETS))
     )
-    return medians.groupBy(*by).agg(
-        *[F.max(F.when(F.col("_column") == name, F.col("median"))).alias(name) for name in columns]
+    up_to_here = F.sum("size").over(Window.partitionBy(*key, "before").orderBy(low))
+    return (
+        inside.groupBy(*key, "n", "before", bucket)
+        .agg(F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high"))
+        .withColumn("before", F.col("before") + up_to_here - F.col("size"))
+        .select(*key, *_RANGE)
     )

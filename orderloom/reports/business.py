@@ -167,7 +167,7 @@ def status_shares(counts: DataFrame) -> DataFrame:
 def worst_reviewed_categories(
     items: DataFrame, products: DataFrame, reviews: DataFrame, size: int = 10, min_reviews: int = 30
 ) -> DataFrame:
-    """The categories with the lowest mean score, in any order status. Scores weigh once per item."""
+    """The categories with the lowest mean score, in any order status, weighing each item."""
     categories = (
         _with_category(items, products)
         .groupBy("order_id", "category")

@@ -9,7 +9,7 @@ from orderloom.functions.geo import great_circle_km
 from orderloom.functions.numbers import percentage, ratio, sum_or_zero
 from orderloom.functions.times import SECONDS_PER_DAY, hours_between, seconds_between
 from orderloom.operators.ordering import with_running_totals
-from orderloom.operators.quantiles import SKETCH_ACCURACY, distribution, mean, quantile
+from orderloom.operators.quantiles import SKETCH_ACCURACY, describe
 from orderloom.sources.scratch import materialize
 from orderloom.warehouse.cleaning import PREFIX
 from orderloom.warehouse.terms import (
@@ -83,24 +83,17 @@ def estimate_calibration(facts: DataFrame, kept_share: float = 0.95) -> DataFram
 def stage_durations(facts: DataFrame) -> DataFrame:
     """The hours that late and punctual orders spend in approval, handling and transit."""
     hours = [
-        hours_between(F.col(start), F.col(end)).alias(stage)
+        F.when(F.col(start) <= F.col(end), hours_between(F.col(start), F.col(end))).alias(stage)
         for stage, (start, end) in ORDER_STAGES.items()
     ]
-    durations = (
-        delivered(facts)
-        .select(delivery_status(F.col("is_late")), *hours)
-        .unpivot("delivery_status", list(ORDER_STAGES), "stage", "hours")
-        .where(F.col("hours") >= 0)
-    )
-    return (
-        distribution(durations, "hours", ["delivery_status", "stage"])
-        .groupBy("delivery_status", "stage")
-        .agg(
-            F.sum("count").alias("num_orders"),
-            mean().alias("avg_hours"),
-            quantile(0.5).alias("median_hours"),
-            quantile(0.9).alias("p90_hours"),
-        )
+    durations = materialize(delivered(facts).select(delivery_status(F.col("is_late")), *hours))
+    quantiles = {"median_hours": 0.5, "p90_hours": 0.9}
+    return describe(durations, list(ORDER_STAGES), quantiles, by=["delivery_status"]).select(
+        "delivery_status",
+        F.col("column").alias("stage"),
+        F.col("n").alias("num_orders"),
+        F.col("mean").alias("avg_hours"),
+        *quantiles,
     )
 
 
@@ -116,6 +109,8 @@ def shipping_distance_profile(
     positions = materialize(positions.select(PREFIX, "lat", "lng"))
     origins = positions.toDF("seller_zip_code_prefix", "from_lat", "from_lng")
     destinations = positions.toDF("customer_zip_code_prefix", "to_lat", "to_lng")
+    orders = delivered(facts).select("order_id", "customer_zip_code_prefix", "is_late")
+    km = great_circle_km(*map(F.col, ["from_lat", "from_lng", "to_lat", "to_lng"]))
     parcels = (
         items.groupBy("order_id", "seller_id")
         .agg(
@@ -123,16 +118,17 @@ def shipping_distance_profile(
             F.sum("freight_value").alias("freight"),
             F.count("freight_value").alias("n_freight"),
         )
-        .join(delivered(facts).select("order_id", "customer_zip_code_prefix", "is_late"), "order_id")
+        .join(orders, "order_id")
         .join(sellers.join(origins, "seller_zip_code_prefix"), "seller_id", "left")
         .join(destinations, "customer_zip_code_prefix", "left")
-        .withColumn("km", great_circle_km(*map(F.col, ["from_lat", "from_lng", "to_lat", "to_lng"])))
+        .withColumn("km", km)
     )
     n_items = F.col("n_items")
+    late_items = sum_or_zero(F.when(F.col("is_late"), n_items))
     band = (F.floor(F.col("km") / band_km) * band_km).cast("int")
     return parcels.groupBy(band.alias("band_km")).agg(
         F.sum(n_items).alias("num_items"),
         ratio(F.sum(n_items * F.col("km")), F.sum(n_items)).alias("avg_distance_km"),
         ratio(F.sum("freight"), F.sum("n_freight")).alias("avg_freight"),
-        percentage(sum_or_zero(F.when(F.col("is_late"), n_items)), F.sum(n_items)).alias("late_pct"),
+        percentage(late_items, F.sum(n_items)).alias("late_pct"),
     )

@@ -164,7 +164,7 @@ def order_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipping_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How freight and lateness change with the distance from seller to customer."""
     tables = CleanTables.at(spark, data_dir)
-    positions = prefix_positions(tables.raw.table("geolocation"))
+    positions = prefix_positions(tables.raw.columnar("geolocation"))
     return logistics.shipping_distance_profile(
         tables.facts("customers"), tables.items, tables.sellers, positions
     )
