@@ -5,6 +5,7 @@ A job first stores just those outputs of earlier stages that its stage reads. Re
 stored, use :func:`orderloom.plans.refresh.refresh`.
 """
 
+from collections.abc import Sequence
 from functools import partial
 from types import ModuleType
 
@@ -25,14 +26,21 @@ from orderloom.plans import (
 from orderloom.session import concurrently
 from orderloom.sources.outputs import Outputs
 from orderloom.sources.raw import RawTables
-from orderloom.warehouse.published import publish_facts, register_views
-from orderloom.warehouse.tables import FACT_INPUTS
+from orderloom.warehouse.published import publish_facts
+from orderloom.warehouse.tables import FACT_INPUTS, CleanTables
+from orderloom.warehouse.views import register_views
 
 
-def _run_on_facts(
-    stage: ModuleType, raw: RawTables, outputs: Outputs, inputs: tuple[str, ...] = FACT_INPUTS
-) -> DataFrame:
-    publish_facts(raw, outputs, inputs)
+def _with_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None, inputs: Sequence[str] = FACT_INPUTS
+) -> Outputs:
+    """An output folder that holds the fact table, with the columns that ``inputs`` give."""
+    outputs, tables = Outputs.at(spark, output_dir), CleanTables.at(spark, data_dir)
+    publish_facts(outputs, tables.orders, **tables.inputs(*inputs))
+    return outputs
+
+
+def _run(stage: ModuleType, outputs: Outputs) -> DataFrame:
     stage.run(outputs)
     return stage.summary(outputs)
 
@@ -51,52 +59,45 @@ def business_report_batch(
     """Write the answers to the ten business questions as CSV, and list what was written."""
     outputs = Outputs.at(spark, output_dir)
     warehouse_stage.publish(RawTables(spark, data_dir), outputs, business_stage.TABLES)
-    business_stage.run(outputs)
-    return business_stage.summary(outputs)
+    return _run(business_stage, outputs)
 
 
 def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the data of the eight exploration charts, and list the plotted values."""
-    raw, outputs = RawTables(spark, data_dir), Outputs.at(spark, output_dir)
-    return _run_on_facts(exploration_stage, raw, outputs)
+    return _run(exploration_stage, _with_facts(spark, data_dir, output_dir))
 
 
 def customer_segmentation_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store and return the customer table with values, scores, segments and clusters."""
-    raw, outputs = RawTables(spark, data_dir), Outputs.at(spark, output_dir)
-    return _run_on_facts(segmentation_stage, raw, outputs, rfm.FACT_INPUTS)
+    return _run(segmentation_stage, _with_facts(spark, data_dir, output_dir, rfm.FACT_INPUTS))
 
 
 def statistical_tests_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store and return the five hypothesis tests with effect sizes and conclusions."""
-    raw, outputs = RawTables(spark, data_dir), Outputs.at(spark, output_dir)
-    return _run_on_facts(inference_stage, raw, outputs)
+    return _run(inference_stage, _with_facts(spark, data_dir, output_dir))
 
 
 def bad_review_model_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train both bad-review models, and store and return their held-out metrics."""
-    raw, outputs = RawTables(spark, data_dir), Outputs.at(spark, output_dir)
-    return _run_on_facts(model_stage, raw, outputs, features.FACT_INPUTS)
+    return _run(model_stage, _with_facts(spark, data_dir, output_dir, features.FACT_INPUTS))
 
 
 def dashboard_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the dashboard's JSON document, and list its KPIs and chart values."""
-    outputs = Outputs.at(spark, output_dir)
-    publish_facts(RawTables(spark, data_dir), outputs)
+    outputs = _with_facts(spark, data_dir, output_dir)
     feeders = (model_stage, segmentation_stage, inference_stage)
     concurrently(spark, [partial(stage.run, outputs) for stage in feeders])
-    dashboard_stage.run(outputs)
-    return dashboard_stage.summary(outputs)
+    return _run(dashboard_stage, outputs)
 
 
 def full_refresh_run(

@@ -1,7 +1,14 @@
 """One CSV dialect for all inputs and outputs: UTF-8, a header, doubled quotes, empty for null."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+import csv
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
+
+from orderloom.functions.numbers import nan_as_null
 
 _DIALECT = {
     "header": "true",
@@ -13,17 +20,52 @@ _DIALECT = {
 }
 
 # A quoted value may span lines, so Spark reads each file in one task: deliver a large export as
-# many files. A value that does not fit its type, or a file with another header, stops the job.
+# many files. A broken record, or a file with another header, stops the job.
 READ_OPTIONS = _DIALECT | {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
 WRITE_OPTIONS = _DIALECT | {"emptyValue": ""}
 
 
-def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of a CSV file or folder, from its first record."""
-    return spark.read.options(**READ_OPTIONS).csv(path).columns
+class CsvLayout(NamedTuple):
+    """The column names and the line ending of a CSV file, or of a folder of them."""
+
+    columns: list[str]
+    line_end: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> "CsvLayout":
+        first = spark.read.text(path, lineSep="\n").first()
+        header = first.value if first else ""
+        return cls(next(csv.reader([header])), "\r\n" if header.endswith("\r") else "\n")
+
+    def read_as_text(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        """Unless Spark is told the line ending, it rewrites line breaks inside quoted values."""
+        schema = StructType([StructField(name, StringType()) for name in self.columns])
+        return reader.schema(schema).options(**READ_OPTIONS, lineSep=self.line_end).csv(path)
+
+
+def parse_field(field: StructField, table: str) -> Column:
+    """A text column in its declared type. A value that does not fit stops the job.
+
+    Unlike Spark's CSV reader, this takes NaN in any spelling for a missing value, and ``12.0`` for
+    an integer, which is how pandas exports an integer column with gaps.
+    """
+    text, kind = F.col(field.name), field.dataType
+    if kind == StringType():
+        return text
+    readings = [text.try_cast(kind)]
+    if isinstance(kind, IntegralType):
+        readings.append(F.regexp_replace(text, r"\.0+\z", "").try_cast(kind))
+    problem = f"table {table}: {field.name} is not {kind.simpleString()}: "
+    value = F.when(
+        text.isNotNull(), F.coalesce(*readings, F.raise_error(F.concat(F.lit(problem), text)))
+    )
+    return (nan_as_null(value) if kind == DoubleType() else value).alias(field.name)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """What ``write_csv`` has written. Without a schema, all columns are text."""
+    if schema is None:
+        return CsvLayout.of(spark, path).read_as_text(spark.read, path)
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.operators.picks import last_per_key, rows_matching
+from orderloom.operators.joins import rows_matching
+from orderloom.operators.picks import last_per_key
 from orderloom.operators.summaries import report_frame
 from orderloom.sources.files import is_complete, join_path, list_names
 

@@ -1,16 +1,15 @@
 """The output folder through which batch jobs hand their results to each other."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from orderloom.session import concurrently
 from orderloom.sources import csv_files
 from orderloom.sources.files import MissingInputError, is_complete, join_path
-from orderloom.sources.schemas import TEXT
 from orderloom.sources.scratch import scratch_folder
 
 
@@ -44,12 +43,14 @@ class Outputs:
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A stored data set. Without a schema, the columns of a CSV data set are text."""
         path = self.path(name)
-        if not name.endswith(".csv"):
-            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
-        if schema is None:
-            header = csv_files.csv_header(self.spark, path)
-            schema = StructType([StructField(column, TEXT) for column in header])
-        return csv_files.read_csv(self.spark, path, schema)
+        if name.endswith(".csv"):
+            return csv_files.read_csv(self.spark, path, schema)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
+
+    def read_all(self, names: Sequence[str]) -> list[DataFrame]:
+        """Several stored data sets, all of which have to be complete."""
+        self.require(names)
+        return concurrently(self.spark, [partial(self.read, name) for name in names])
 
     def require(self, names: Iterable[str]) -> None:
         """Fail, naming them, if any of the data sets is absent or only half written."""

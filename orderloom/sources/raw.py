@@ -5,16 +5,17 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from orderloom.session import concurrently
-from orderloom.sources import csv_files
+from orderloom.sources.csv_files import CsvLayout, parse_field
 from orderloom.sources.files import MissingInputError, exists, join_path
-from orderloom.sources.schemas import EXPORT_SCHEMAS, SCHEMAS, TEXT
+from orderloom.sources.schemas import EXPORT_SCHEMAS, SCHEMAS
+from orderloom.sources.scratch import materialize
 
 FORMATS = ("parquet", "csv")
+# A stream works off a long backlog in batches of this many files, so a stop loses little work.
+FILES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -34,11 +35,14 @@ class RawTables:
         file_name = self._file_name(name)
         return self._load(self.spark.read, name, file_name, pattern=file_name)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def columnar(self, name: str) -> DataFrame:
+        """The table for work that scans it many times: a CSV export is parsed once and stored."""
+        rows = self.table(name)
+        return materialize(rows) if self._file_name(name).endswith(".csv") else rows
+
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream of the files that are in its folder or arrive there later."""
-        reader = self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         file_name = self._file_name(name)
         # A file stream takes a plain path for a folder; as a glob it may also be a single file.
         return self._load(reader, name, file_name, pattern=f"{{{file_name}}}")
@@ -51,7 +55,11 @@ class RawTables:
 
     def _problem(self, name: str) -> str | None:
         try:
-            self._stored_columns(name, self._file_name(name))
+            path = join_path(self.folder, self._file_name(name))
+            if path.endswith(".csv"):
+                self._require_columns(name, CsvLayout.of(self.spark, path).columns)
+            else:
+                self._require_columns(name, self.spark.read.parquet(path).columns)
         except MissingInputError as error:
             return str(error)
         return None
@@ -63,16 +71,10 @@ class RawTables:
                 return candidate
         raise MissingInputError(f"table {name}: no {' or '.join(candidates)} in {self.folder}")
 
-    def _stored_columns(self, name: str, file_name: str) -> list[str]:
-        path = join_path(self.folder, file_name)
-        if file_name.endswith(".csv"):
-            stored = csv_files.csv_header(self.spark, path)
-        else:
-            stored = self.spark.read.parquet(path).columns
+    def _require_columns(self, name: str, stored: list[str]) -> None:
         absent = [column for column in SCHEMAS[name].names if column not in stored]
         if absent:
-            raise MissingInputError(f"table {name}: no column {', '.join(absent)} in {path}")
-        return stored
+            raise MissingInputError(f"table {name}: no column {', '.join(absent)} in {self.folder}")
 
     def _load(
         self, reader: DataFrameReader | DataStreamReader, name: str, file_name: str, pattern: str
@@ -81,16 +83,7 @@ class RawTables:
         path = join_path(self.folder, pattern)
         if file_name.endswith(".parquet"):
             return reader.schema(declared).parquet(path)
-
-        # Spark binds CSV columns by position, so the schema has to follow the header.
-        layout = StructType(
-            [
-                declared[column] if column in declared.names else StructField(column, TEXT)
-                for column in self._stored_columns(name, file_name)
-            ]
-        )
-        rows = reader.schema(layout).options(**csv_files.READ_OPTIONS).csv(path)
-        doubles = [column.name for column in declared if column.dataType == DoubleType()]
-        return rows.select(*declared.names).withColumns(
-            {column: F.nanvl(column, F.lit(None)) for column in doubles}
-        )
+        layout = CsvLayout.of(self.spark, join_path(self.folder, file_name))
+        self._require_columns(name, layout.columns)
+        rows = layout.read_as_text(reader, path)
+        return rows.select([parse_field(field, name) for field in declared])

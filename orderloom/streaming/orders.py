@@ -7,13 +7,14 @@ from orderloom.customers.rfm import purchase_totals
 from orderloom.functions.numbers import money_as_double
 from orderloom.models.classifiers import Forest
 from orderloom.models.risk import RISK_SCHEMA, order_risks
-from orderloom.operators.picks import last_per_key, rows_matching
+from orderloom.operators.joins import rows_matching
+from orderloom.operators.picks import last_per_key
 from orderloom.reports.business import status_shares
 from orderloom.session import concurrently
 from orderloom.sources.scratch import staged
 from orderloom.streaming.runtime import JobFolder, RunningJob
 from orderloom.warehouse.cleaning import clean_orders
-from orderloom.warehouse.facts import build_batch_facts
+from orderloom.warehouse.facts import build_facts, related_rows
 from orderloom.warehouse.incremental import UPDATE_RECENCY
 from orderloom.warehouse.terms import PERSON, PURCHASED_AT, delivered
 
@@ -105,7 +106,7 @@ def track_customer_totals(
     totals = job.table("customer_totals", PERSON, CUSTOMER_TOTALS_SCHEMA)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        facts = build_batch_facts(batch, customers=customers, payments=payments)
+        facts = build_facts(batch, **related_rows(batch, customers=customers, payments=payments))
         with staged(job.spark, purchase_totals(facts)) as added:
             both = totals.lookup(added, before=batch_id).drop("is_repeat").unionByName(added)
             merged = both.groupBy(PERSON).agg(
@@ -124,7 +125,7 @@ def track_customer_totals(
 
 
 def score_deliveries(
-    orders: DataFrame, forest: Forest | None, job: JobFolder, **static: DataFrame
+    orders: DataFrame, forest: Forest, job: JobFolder, **static: DataFrame
 ) -> RunningJob:
     """Score each delivered order of a stream of cleaned orders for its risk of a bad review.
 
@@ -133,6 +134,7 @@ def score_deliveries(
     risks = job.table("order_risks", "order_id", RISK_SCHEMA)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        risks.upsert(order_risks(build_batch_facts(batch, **static), forest), version=batch_id)
+        facts = build_facts(batch, **related_rows(batch, **static))
+        risks.upsert(order_risks(facts, forest), version=batch_id)
 
     return job.start(job.each_batch(delivered(orders), score), risks.read)

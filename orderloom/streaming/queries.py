@@ -1,7 +1,8 @@
-"""The streaming jobs as catch-up runs over a folder of raw exports.
+"""The streaming jobs over a folder of raw exports.
 
 Each works off the files that have arrived and returns its table. Run again with the same
-``output_dir``, it goes on with the files that have come since; without one it uses a scratch folder.
+``output_dir``, it goes on with the files that have come since; without one it uses a scratch
+folder. With an ``interval`` such as ``"1 minute"`` it keeps looking for files until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.times import time_literal
 from orderloom.models import features, risk
 from orderloom.models.classifiers import Forest
+from orderloom.operators.summaries import report_frame
 from orderloom.sources.outputs import Outputs
 from orderloom.sources.raw import RawTables
 from orderloom.streaming import orders, payments, reviews
@@ -20,35 +22,35 @@ from orderloom.warehouse.terms import PURCHASED_AT
 
 
 def _open(
-    spark: SparkSession, data_dir: str, output_dir: str | None, name: str
+    spark: SparkSession, data_dir: str, output_dir: str | None, interval: str | None, name: str
 ) -> tuple[RawTables, JobFolder]:
     folder = Outputs.at(spark, output_dir).path(f"streams/{name}")
-    return RawTables(spark, data_dir), JobFolder(spark, folder)
+    return RawTables(spark, data_dir), JobFolder(spark, folder, interval)
 
 
 def stream_late_delivery_flags(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Flag an order for customer service once an update marks it as delivered late."""
-    raw, job = _open(spark, data_dir, output_dir, "late_delivery_flags")
+    raw, job = _open(spark, data_dir, output_dir, interval, "late_delivery_flags")
     updates, customers = raw.stream("order_updates"), raw.table("market_customers")
     return orders.flag_late_deliveries(updates, customers, job).result()
 
 
 def stream_status_funnel(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the order status funnel current as updates move orders along."""
-    raw, job = _open(spark, data_dir, output_dir, "status_funnel")
+    raw, job = _open(spark, data_dir, output_dir, interval, "status_funnel")
     updates, exported = raw.stream("order_updates"), raw.table("market_orders")
     return orders.track_status_funnel(updates, exported, job).result()
 
 
 def stream_customer_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep each person's purchase dates, order count and spend current."""
-    raw, job = _open(spark, data_dir, output_dir, "customer_totals")
+    raw, job = _open(spark, data_dir, output_dir, interval, "customer_totals")
     customers, paid = raw.table("market_customers"), raw.table("order_payments")
     return orders.track_customer_totals(raw.stream("market_orders"), customers, paid, job).result()
 
@@ -57,50 +59,56 @@ def stream_bad_review_scoring(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    interval: str | None = None,
     trained_before: str = "2018-06-01",
 ) -> DataFrame:
-    """Score new deliveries with a forest that is trained once, on earlier purchases."""
-    raw, job = _open(spark, data_dir, output_dir, "bad_review_scoring")
+    """Score new deliveries with a forest that is trained once, on earlier purchases.
+
+    While those lack good or bad reviews the stream is not started, so no order passes unscored.
+    """
+    raw, job = _open(spark, data_dir, output_dir, interval, "bad_review_scoring")
     tables = CleanTables(raw)
     is_history = F.col(PURCHASED_AT) < time_literal(trained_before)
     forest = Forest.load(spark, job.path("forest"))
     if forest is None:
         history = tables.facts(*features.FACT_INPUTS).where(is_history)
         forest = risk.train_and_store(features.labelled_orders(history), job.path("forest"))
+    if forest is None:
+        return report_frame(spark, [], risk.RISK_SCHEMA)
     new_orders = clean_orders(raw.stream("market_orders")).where(~is_history)
     static = tables.inputs("customers", "items", "payments")
     return orders.score_deliveries(new_orders, forest, job, **static).result()
 
 
 def stream_monthly_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep monthly revenue current from payments, counting each payment once."""
-    raw, job = _open(spark, data_dir, output_dir, "monthly_revenue")
+    raw, job = _open(spark, data_dir, output_dir, interval, "monthly_revenue")
     paid, cleaned = raw.stream("order_payments"), CleanTables(raw).orders
     return payments.track_monthly_revenue(paid, cleaned, job).result()
 
 
 def stream_latest_reviews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep each order's most recent review as reviews and resubmissions arrive."""
-    raw, job = _open(spark, data_dir, output_dir, "latest_reviews")
+    raw, job = _open(spark, data_dir, output_dir, interval, "latest_reviews")
     return reviews.keep_latest_reviews(raw.stream("order_reviews"), job).result()
 
 
 def stream_daily_review_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Follow customer satisfaction day by day over a sliding week."""
-    raw, job = _open(spark, data_dir, output_dir, "daily_review_scores")
+    raw, job = _open(spark, data_dir, output_dir, interval, "daily_review_scores")
     return reviews.track_review_scores(raw.stream("order_reviews"), job).result()
 
 
 def stream_late_order_reviews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Report bad reviews of late orders, and whether they came before the parcel did."""
-    raw, job = _open(spark, data_dir, output_dir, "late_order_reviews")
+    raw, job = _open(spark, data_dir, output_dir, interval, "late_order_reviews")
     placed, written = raw.stream("market_orders"), raw.stream("order_reviews")
     return reviews.match_late_order_reviews(placed, written, job).result()

@@ -1,6 +1,8 @@
 """What all streaming jobs share: where they write, how they start and how they drop copies."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,6 +21,21 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they can be put back at once."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
@@ -55,15 +72,8 @@ class JobFolder:
     def start(self, writer: DataStreamWriter, read: Callable[[], DataFrame]) -> RunningJob:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger)
-        # A stream copies the session's settings as it starts, so they can be put back at once.
-        unset = [name for name in STATE_DEFAULTS if self.spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                self.spark.conf.set(name, STATE_DEFAULTS[name])
+        with _state_defaults(self.spark):
             return RunningJob(writer.start(), read)
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
 
     def each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"

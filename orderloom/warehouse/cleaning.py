@@ -74,10 +74,9 @@ def parse_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def review_recency() -> list[Column]:
+def review_recency() -> list[Column | str]:
     """Sort keys under which an order's valid review comes last. An undated one is the newest."""
-    created = F.col("review_creation_date")
-    return [created.isNull(), created, F.col("review_id")]
+    return [F.isnull("review_creation_date"), "review_creation_date", "review_id"]
 
 
 def clean_reviews(reviews: DataFrame, keep_comments: bool = True) -> DataFrame:

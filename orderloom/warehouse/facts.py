@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.picks import rows_matching
+from orderloom.operators.joins import rows_matching
 from orderloom.warehouse.rollups import item_totals, main_categories, payment_totals
 
 
@@ -42,19 +42,12 @@ def build_facts(
     return facts
 
 
-def build_batch_facts(orders: DataFrame, **tables: DataFrame) -> DataFrame:
-    """``build_facts`` for one batch of orders: only the rows that belong to it are rolled up."""
-    links = {
-        "customers": "customer_id",
-        "items": "order_id",
-        "payments": "order_id",
-        "reviews": "order_id",
-    }
-    narrowed = {
-        name: rows_matching(table, orders, links[name]) if name in links else table
+def related_rows(orders: DataFrame, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Of customers, items, payments or reviews, only the rows that belong to a batch of orders."""
+    return {
+        name: rows_matching(table, orders, "customer_id" if name == "customers" else "order_id")
         for name, table in tables.items()
     }
-    return build_facts(orders, **narrowed)
 
 
 def check_grain(facts: DataFrame, n_orders: int) -> None:

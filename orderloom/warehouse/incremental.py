@@ -9,14 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import rows_matching
 from orderloom.operators.picks import last_per_key
 from orderloom.session import concurrently
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.outputs import Outputs
 from orderloom.sources.schemas import ORDER_COLUMNS
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import staged
 from orderloom.warehouse.cleaning import clean_orders, clean_reviews, review_recency
-from orderloom.warehouse.facts import build_batch_facts, build_facts
+from orderloom.warehouse.facts import build_facts, related_rows
 
 # Sort keys under which an order's valid update comes last. Exported rows have neither.
 UPDATE_RECENCY = ("updated_at", "update_id")
@@ -112,12 +113,23 @@ class CurrentFacts:
             ],
         )
         touched = updates.select("order_id").union(reviews.select("order_id"))
-        orders = materialize(self._orders.table.lookup(touched).select(*ORDER_COLUMNS))
-        self.table.upsert(
-            build_batch_facts(
-                clean_orders(orders), reviews=self._reviews.lookup(orders), **self._static
-            )
-        )
+        self._rebuild(self._orders.table.lookup(touched).select(*ORDER_COLUMNS))
+
+    def _rebuild(self, touched: DataFrame) -> None:
+        """The orders and their items are stored first, so that Spark knows how few they are."""
+        spark, static = self.table.spark, dict(self._static)
+        products = static.pop("products")
+        with staged(spark, clean_orders(touched)) as orders:
+            related = related_rows(orders, **static)
+            with staged(spark, related.pop("items")) as items:
+                facts = build_facts(
+                    orders,
+                    items=items,
+                    products=rows_matching(products, items, "product_id"),
+                    reviews=self._reviews.lookup(orders),
+                    **related,
+                )
+                self.table.upsert(facts)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -41,7 +41,7 @@ def _profile(table_name: str, table: DataFrame) -> DataFrame:
 
 
 def quality_report(raw: RawTables) -> DataFrame:
-    """One row per check: ``check_name``, its offending rows ``n_bad`` and the table's ``n_rows``."""
+    """Per ``check_name``, the offending rows ``n_bad`` and the checked table's ``n_rows``."""
     orders, items = raw.table("market_orders"), raw.table("order_items")
     reviews, products = raw.table("order_reviews"), raw.table("products")
     reports = [

@@ -12,7 +12,7 @@ from orderloom.sources.raw import RawTables
 from orderloom.warehouse import cleaning, quality, rollups
 from orderloom.warehouse.incremental import CurrentFacts, CurrentOrders, split_into_batches
 from orderloom.warehouse.published import publish_facts
-from orderloom.warehouse.tables import CleanTables, read_facts
+from orderloom.warehouse.tables import FACT_INPUTS, CleanTables, read_facts
 
 
 def orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def products_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product with an English category and medians in place of missing measures."""
     raw = RawTables(spark, data_dir)
-    return cleaning.clean_products(raw.table("products"), raw.table("category_translation"))
+    return cleaning.clean_products(raw.columnar("products"), raw.table("category_translation"))
 
 
 def reviews_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def reviews_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geolocation_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """One representative position, city and state per postal prefix."""
-    return cleaning.clean_geolocation(RawTables(spark, data_dir).table("geolocation"))
+    return cleaning.clean_geolocation(RawTables(spark, data_dir).columnar("geolocation"))
 
 
 def order_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +54,8 @@ def order_main_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build, store and check the order fact table."""
-    outputs = Outputs.at(spark, output_dir)
-    return money_as_double(publish_facts(RawTables(spark, data_dir), outputs))
+    outputs, tables = Outputs.at(spark, output_dir), CleanTables.at(spark, data_dir)
+    return money_as_double(publish_facts(outputs, tables.orders, **tables.inputs(*FACT_INPUTS)))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

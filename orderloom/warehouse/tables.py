@@ -1,6 +1,7 @@
 """The cleaned tables as lazy views of the raw exports, for work that needs no stored warehouse."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ class CleanTables:
     def at(cls, spark: SparkSession, data_dir: str) -> "CleanTables":
         return cls(RawTables(spark, data_dir))
 
-    @property
+    @cached_property
     def orders(self) -> DataFrame:
         return cleaning.clean_orders(self.raw.table("market_orders"))
 

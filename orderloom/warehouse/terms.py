@@ -2,7 +2,8 @@
 
 Lateness has two meanings. ``is_late`` in the cleaned orders means at least a whole day after the
 estimate, and is what charts, tests and models use. The business questions on delivery count an
-order as late from the first second: that is ``missed_estimate``. With a time missing, neither holds.
+order as late from the first second: that is ``missed_estimate``. With a time missing, neither
+holds.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -13,11 +13,15 @@ from tests import marketplaces
 
 pytest.register_assert_rewrite("tests.support")
 
+# Tests run many short plans, which gain nothing from the JVM's slower, second compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A failed task is tried once more, as it would be on a cluster."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -25,8 +29,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "8g",
             "spark.driver.host": "127.0.0.1",
             "spark.driver.bindAddress": "127.0.0.1",
-            # Tests run many short plans, which gain nothing from the JVM's slower, second compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             # A zone whose clocks skip midnight once a year; no result may depend on it.

@@ -141,6 +141,7 @@ def awkward(n: int = 600, seed: int = 7) -> dict[str, list[tuple]]:
         return number, sent, *dice.order(int(dice.skewed("", 40)) * (n // 36))
 
     reviews = {row[:2]: row for row in map(review, range(3 * n))}
+    reviews["r0", "old"] = ("r0", "old", 2, None, ANCIENT_TIME)
     return {
         "market_orders": [*map(dice.order, range(n)), order("old", promised=ANCIENT_TIME)],
         "market_customers": [
@@ -162,7 +163,7 @@ def awkward(n: int = 600, seed: int = 7) -> dict[str, list[tuple]]:
                 for at in range(4 * n)
             ]
         ),
-        "order_reviews": dice.with_copies([*reviews.values(), ("r0", "old", 2, None, ANCIENT_TIME)]),
+        "order_reviews": dice.with_copies(list(reviews.values())),
         "products": [
             (f"p{at}", names[at % len(names)], *dice.choices(measures, k=3), None)
             for at in range(45)
