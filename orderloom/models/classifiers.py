@@ -26,9 +26,9 @@ FLAG_THRESHOLD = 0.5
 MAX_ITERATIONS = 1_000
 
 N_TREES = 300
-# The trees are independent, so they are grown in equal groves side by side. One grove's tasks keep
-# the executors busy while another's next splits are being chosen.
-N_GROVES = 4
+# Spark caches a bootstrap count and a node id per row and tree. The trees are independent, so they
+# are grown in equal groves, and only as many at a time as it takes to keep the executors busy.
+N_GROVES = 6
 TREE_SETTINGS = {
     "maxDepth": 10,
     "minInstancesPerNode": 20,
@@ -41,13 +41,20 @@ TREE_SETTINGS = {
 }
 
 # Each task builds statistics for every tree node, so a task with few rows is mostly overhead.
-MIN_ROWS_PER_TASK = 12_000
+MIN_ROWS_PER_TASK = 50_000
+# Neighbours in this order take the same paths through the trees, which suits the CPU's cache. The
+# id fixes the layout, and with it the forest's bootstrap draws.
+TRAINING_ORDER = ("delay_vs_estimate_days", "delivery_days", "n_items", "order_id")
 
 
 def is_flagged() -> Column:
     return F.col("probability") > FLAG_THRESHOLD
 
 
+def _fills_the_cluster(stored: DataFrame) -> bool:
+    return len(stored.inputFiles()) >= stored.sparkSession.sparkContext.defaultParallelism
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Stored, encoded and class-weighted rows, and the encoding that was learned from them."""
@@ -68,12 +75,11 @@ class TrainingSet:
         )
         if len(sizes) < len(CLASSES):
             return None
-        tasks = min(
+        n_files = min(
             math.ceil(sum(sizes.values()) / MIN_ROWS_PER_TASK),
             max(spark.sparkContext.defaultParallelism, len(labelled.inputFiles())),
         )
-        # The forest's bootstrap draws follow the layout of the rows, so the layout is fixed.
-        rows = labelled.repartition(tasks, "order_id").sortWithinPartitions("order_id")
+        rows = labelled.repartition(n_files, "order_id").sortWithinPartitions(*TRAINING_ORDER)
         encoded = rows.select(
             F.col(TARGET).alias("label"),
             balancing_weight(sizes).alias("weight"),
@@ -139,8 +145,15 @@ class Forest(Classifier):
             ).fit(training.rows)
 
         seeds = np.random.SeedSequence(seed).generate_state(N_GROVES).tolist()
-        groves = concurrently(training.rows.sparkSession, [partial(grow, each) for each in seeds])
-        return cls(training.encoding, groves)
+        jobs = [partial(grow, grove_seed) for grove_seed in seeds]
+        at_once = 2 if _fills_the_cluster(training.rows) else N_GROVES
+        return cls(training.encoding, concurrently(training.rows.sparkSession, jobs, at_once))
+
+    def score(self, orders: DataFrame) -> DataFrame:
+        """Walking the trees costs far more than a shuffle, so even a small input is spread out."""
+        if not _fills_the_cluster(orders):
+            orders = orders.repartition(orders.sparkSession.sparkContext.defaultParallelism)
+        return super().score(orders)
 
     def top_features(self, spark: SparkSession, size: int = 15) -> DataFrame:
         """The features with the largest share of the trees' decrease in Gini impurity."""

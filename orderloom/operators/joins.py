@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def rows_matching(table: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
-    """The rows of a large ``table`` whose key occurs in ``wanted``.
+def rows_referred_to(dimension: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large ``dimension`` that a batch refers to, ready to be joined to it.
 
-    If ``wanted`` is small, the table is filtered as it is scanned and never shuffled.
+    For a small batch, the dimension is filtered as it is scanned and never shuffled. Spark splits a
+    hot key only between two sides that come fresh from a shuffle, hence the rebalancing.
     """
-    return table.join(wanted.select(*key).distinct(), list(key), "left_semi").select(*table.columns)
+    return dimension.join(batch.select(key).distinct(), key, "left_semi").hint("rebalance")
 
 
 def join_by_group(rows: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:

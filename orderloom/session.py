@@ -39,12 +39,14 @@ def build_session(
     return spark
 
 
-def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
     One job's last tasks then no longer leave the cluster idle. The threads inherit the caller's
     job group and tags, so cancelling the caller cancels them too.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.operators.joins import rows_matching
 from orderloom.operators.picks import last_per_key
 from orderloom.operators.summaries import report_frame
 from orderloom.sources.files import is_complete, join_path, list_names
@@ -103,7 +102,8 @@ class KeyedTable:
         parts = [self._load(name).withColumn("_version", F.lit(_version(name))) for name in names]
         rows = reduce(DataFrame.union, parts)
         if keys is not None:
-            rows = rows_matching(rows, keys, *self.key)
+            wanted = keys.select(*self.key).distinct()
+            rows = rows.join(wanted, list(self.key), "left_semi").select(*rows.columns)
         if len(names) > 1:
             rows = last_per_key(rows, self.key, ["_version"])
         return rows.drop("_version")

@@ -7,7 +7,7 @@ from orderloom.customers.rfm import purchase_totals
 from orderloom.functions.numbers import money_as_double
 from orderloom.models.classifiers import Forest
 from orderloom.models.risk import RISK_SCHEMA, order_risks
-from orderloom.operators.joins import rows_matching
+from orderloom.operators.joins import rows_referred_to
 from orderloom.operators.picks import last_per_key
 from orderloom.reports.business import status_shares
 from orderloom.session import concurrently
@@ -48,7 +48,7 @@ def flag_late_deliveries(updates: DataFrame, customers: DataFrame, job: JobFolde
     flags = job.table("late_flags", "order_id", FLAGS_SCHEMA)
 
     def store(changed: DataFrame, _: int) -> None:
-        concerned = rows_matching(customers, changed, "customer_id")
+        concerned = rows_referred_to(customers, changed, "customer_id")
         flags.upsert(changed.join(concerned, "customer_id", "left"))
 
     return job.start(job.each_batch(earliest, store, "update"), flags.read)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import rows_matching
+from orderloom.operators.joins import rows_referred_to
 from orderloom.warehouse.rollups import item_totals, main_categories, payment_totals
 
 
@@ -42,12 +42,12 @@ def build_facts(
     return facts
 
 
-def related_rows(orders: DataFrame, **tables: DataFrame) -> dict[str, DataFrame]:
-    """Of customers, items, payments or reviews, only the rows that belong to a batch of orders."""
-    return {
-        name: rows_matching(table, orders, "customer_id" if name == "customers" else "order_id")
-        for name, table in tables.items()
-    }
+def related_rows(
+    orders: DataFrame, customers: DataFrame, **details: DataFrame
+) -> dict[str, DataFrame]:
+    """Of the customers, and of details such as items, only what belongs to a batch of orders."""
+    narrowed = {name: rows.join(orders, "order_id", "left_semi") for name, rows in details.items()}
+    return narrowed | {"customers": rows_referred_to(customers, orders, "customer_id")}
 
 
 def check_grain(facts: DataFrame, n_orders: int) -> None:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import rows_matching
+from orderloom.operators.joins import rows_referred_to
 from orderloom.operators.picks import last_per_key
 from orderloom.session import concurrently
 from orderloom.sources.keyed_table import KeyedTable
@@ -125,7 +125,7 @@ class CurrentFacts:
                 facts = build_facts(
                     orders,
                     items=items,
-                    products=rows_matching(products, items, "product_id"),
+                    products=rows_referred_to(products, items, "product_id"),
                     reviews=self._reviews.lookup(orders),
                     **related,
                 )
