@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from orderloom import catalog
 from orderloom.plans import refresh
-from orderloom.session import build_session
+from orderloom.session import build_session, size_shuffles
 from orderloom.sources.csv_files import WRITE_OPTIONS
 from orderloom.sources.files import MissingInputError
 from orderloom.sources.outputs import Outputs
@@ -38,10 +38,17 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.write.parquet(args.save)
 
 
+def _open_input(folder: str, file_names: Sequence[tuple[str, str]] = ()) -> RawTables:
+    raw = RawTables(build_session(), folder, dict(file_names))
+    sizes = raw.sizes()
+    raw.validate(sizes)
+    size_shuffles(raw.spark, max(sizes.values(), default=0))
+    return raw
+
+
 def _refresh(args: argparse.Namespace) -> None:
-    spark = build_session()
-    raw = RawTables(spark, args.input, dict(args.file_name))
-    refresh.refresh(raw, Outputs(spark, args.output), args.stage, args.resume)
+    raw = _open_input(args.input, args.file_name)
+    refresh.refresh(raw, Outputs(raw.spark, args.output), args.stage, args.resume)
     _status(args)
 
 
@@ -72,7 +79,8 @@ def _query_options(name: str, given: Sequence[tuple[str, str]]) -> dict[str, obj
 
 def _query(args: argparse.Namespace) -> None:
     options = _query_options(args.name, args.set)
-    _deliver(catalog.QUERIES[args.name](build_session(), args.input, **options), args)
+    raw = _open_input(args.input)
+    _deliver(catalog.QUERIES[args.name](raw.spark, raw.folder, **options), args)
 
 
 def _sql(args: argparse.Namespace) -> None:

@@ -41,6 +41,13 @@ def rfm_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.summary_statistics(_customers(spark, data_dir))
 
 
+def customer_spend_concentration(
+    spark: SparkSession, data_dir: str, n_groups: int = 10
+) -> DataFrame:
+    """How much of the revenue each tenth of the customers brings, highest spenders first."""
+    return money_as_double(rfm.spend_concentration(_customers(spark, data_dir), n_groups))
+
+
 def rfm_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, share and mean spend of each segment."""
     return rfm.segment_profile(rfm.with_segments(_customers(spark, data_dir)))
@@ -90,6 +97,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohort_retention(read_facts(spark, data_dir, "customers"))
 
 
+def repeat_rate_by_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a late or badly rated first order keeps people from ordering again."""
+    return retention.repeat_rate_by_first_order(read_facts(spark, data_dir, "customers", "reviews"))
+
+
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long people take to order again."""
     return retention.repeat_purchase_gaps(read_facts(spark, data_dir, "customers"))

@@ -8,7 +8,7 @@ from orderloom.functions.times import SECONDS_PER_DAY, month_number, seconds_bet
 from orderloom.operators.ordering import with_previous
 from orderloom.operators.quantiles import describe
 from orderloom.sources.scratch import materialize
-from orderloom.warehouse.terms import PERSON, PURCHASED_AT, delivered
+from orderloom.warehouse.terms import PERSON, PURCHASED_AT, delivered, delivery_status
 
 
 def _purchases(facts: DataFrame) -> DataFrame:
@@ -34,6 +34,19 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
     )
 
 
+def repeat_rate_by_first_order(facts: DataFrame) -> DataFrame:
+    """The share of people who ordered again, by the punctuality and score of their first order."""
+    first = F.min(F.struct(PURCHASED_AT, "order_id", "is_late", "review_score"))
+    return (
+        _purchases(facts)
+        .groupBy(PERSON)
+        .agg(first.alias("first"), (F.count("*") > 1).alias("came_back"))
+        .groupBy(delivery_status(F.col("first.is_late")), "first.review_score")
+        .agg(F.count("*").alias("num_customers"), F.count_if("came_back").alias("num_repeat"))
+        .withColumn("repeat_pct", percentage("num_repeat", "num_customers"))
+    )
+
+
 def repeat_purchase_gaps(facts: DataFrame, last_number: int = 5) -> DataFrame:
     """The days before a person's second, third and later orders.
 

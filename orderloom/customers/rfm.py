@@ -148,6 +148,26 @@ def summary_statistics(customers: DataFrame) -> DataFrame:
     )
 
 
+def spend_concentration(customers: DataFrame, n_groups: int = 10) -> DataFrame:
+    """Customers in equal groups from the highest spenders down, with each group's revenue share."""
+    ranked = with_row_number(
+        customers.select(PERSON, "monetary"), [F.desc("monetary"), PERSON], "_rank"
+    )
+    group = 1 + integer_quotient((F.col("_rank") - 1) * n_groups, F.lit(ranked.count()))
+    total = overall(F.sum("revenue"))
+    so_far = F.sum("revenue").over(Window.orderBy("spend_group"))
+    return (
+        ranked.groupBy(group.cast("int").alias("spend_group"))
+        .agg(
+            F.count("*").alias("n_customers"),
+            F.min("monetary").alias("min_spend"),
+            F.sum("monetary").alias("revenue"),
+        )
+        .withColumn("share_pct", percentage("revenue", total))
+        .withColumn("cumulative_share_pct", percentage(so_far, total))
+    )
+
+
 def segment_profile(segmented: DataFrame) -> DataFrame:
     """Size, share and mean spend of each segment, and that spend against the overall mean."""
     everyone = overall(F.sum("n_customers"))

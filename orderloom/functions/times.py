@@ -14,7 +14,7 @@ def parse_time(text: str) -> Column:
 
     The cast alone would also accept bare dates, cut-off times and padding.
     """
-    return F.when(F.col(text).rlike(_TIME_SHAPE), F.col(text).try_cast("timestamp_ntz"))
+    return F.expr(f"if({text} RLIKE r'{_TIME_SHAPE}', try_cast({text} AS TIMESTAMP_NTZ), NULL)")
 
 
 def time_literal(text: str) -> Column:

@@ -21,11 +21,6 @@ def lot(seed: int, *key: Column | str) -> Column:
     return F.xxhash64(F.lit(seed), *key)
 
 
-def uniform(seed: int, *key: Column | str) -> Column:
-    """The key's lot as a number above 0 and at most 1."""
-    return (F.shiftrightunsigned(lot(seed, *key), 11) + 1) / 2.0**53
-
-
 def sample_rows(frame: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """``size`` rows, or all if there are fewer, drawn without replacement by a unique key."""
     return frame.orderBy(lot(seed, key), key).limit(size)

@@ -5,14 +5,11 @@ A job first stores just those outputs of earlier stages that its stage reads. Re
 stored, use :func:`orderloom.plans.refresh.refresh`.
 """
 
-from collections.abc import Sequence
 from functools import partial
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.customers import rfm
-from orderloom.models import features
 from orderloom.plans import (
     business_stage,
     dashboard_stage,
@@ -27,16 +24,20 @@ from orderloom.session import concurrently
 from orderloom.sources.outputs import Outputs
 from orderloom.sources.raw import RawTables
 from orderloom.warehouse.published import publish_facts
-from orderloom.warehouse.tables import FACT_INPUTS, CleanTables
+from orderloom.warehouse.tables import CleanTables
 from orderloom.warehouse.views import register_views
 
 
 def _with_facts(
-    spark: SparkSession, data_dir: str, output_dir: str | None, inputs: Sequence[str] = FACT_INPUTS
+    spark: SparkSession, data_dir: str, output_dir: str | None, *stages: ModuleType
 ) -> Outputs:
-    """An output folder that holds the fact table, with the columns that ``inputs`` give."""
+    """An output folder that holds the fact table.
+
+    Nobody else reads a scratch folder, so there the table has only the columns of the ``stages``.
+    """
     outputs, tables = Outputs.at(spark, output_dir), CleanTables.at(spark, data_dir)
-    publish_facts(outputs, tables.orders, **tables.inputs(*inputs))
+    needed = sorted({column for stage in stages for column in stage.FACT_COLUMNS})
+    publish_facts(outputs, tables.fact_table(None if output_dir else needed), tables.orders)
     return outputs
 
 
@@ -66,36 +67,36 @@ def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the data of the eight exploration charts, and list the plotted values."""
-    return _run(exploration_stage, _with_facts(spark, data_dir, output_dir))
+    return _run(exploration_stage, _with_facts(spark, data_dir, output_dir, exploration_stage))
 
 
 def customer_segmentation_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store and return the customer table with values, scores, segments and clusters."""
-    return _run(segmentation_stage, _with_facts(spark, data_dir, output_dir, rfm.FACT_INPUTS))
+    return _run(segmentation_stage, _with_facts(spark, data_dir, output_dir, segmentation_stage))
 
 
 def statistical_tests_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store and return the five hypothesis tests with effect sizes and conclusions."""
-    return _run(inference_stage, _with_facts(spark, data_dir, output_dir))
+    return _run(inference_stage, _with_facts(spark, data_dir, output_dir, inference_stage))
 
 
 def bad_review_model_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train both bad-review models, and store and return their held-out metrics."""
-    return _run(model_stage, _with_facts(spark, data_dir, output_dir, features.FACT_INPUTS))
+    return _run(model_stage, _with_facts(spark, data_dir, output_dir, model_stage))
 
 
 def dashboard_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the dashboard's JSON document, and list its KPIs and chart values."""
-    outputs = _with_facts(spark, data_dir, output_dir)
     feeders = (model_stage, segmentation_stage, inference_stage)
+    outputs = _with_facts(spark, data_dir, output_dir, *feeders, dashboard_stage)
     concurrently(spark, [partial(stage.run, outputs) for stage in feeders])
     return _run(dashboard_stage, outputs)
 

@@ -97,6 +97,24 @@ def stage_durations(facts: DataFrame) -> DataFrame:
     )
 
 
+def lane_performance(facts: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Delivery time, lateness and score on each lane from a seller's to a customer's state.
+
+    An order counts once on every lane that it uses. Unknown sellers and customers have no state.
+    """
+    origins = items.join(sellers, "seller_id", "left").select("order_id", "seller_state").distinct()
+    return (
+        origins.join(delivered(facts), "order_id")
+        .groupBy("seller_state", "customer_state")
+        .agg(
+            F.count("*").alias("num_orders"),
+            F.avg("delivery_days").alias("avg_delivery_days"),
+            percentage(F.count_if("is_late"), F.count("*")).alias("late_pct"),
+            F.avg("review_score").alias("avg_review_score"),
+        )
+    )
+
+
 def shipping_distance_profile(
     facts: DataFrame, items: DataFrame, sellers: DataFrame, positions: DataFrame, band_km: int = 250
 ) -> DataFrame:

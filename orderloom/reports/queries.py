@@ -161,6 +161,13 @@ def order_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistics.stage_durations(read_facts(spark, data_dir))
 
 
+def delivery_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Between which seller and customer states deliveries are slow, late or badly rated."""
+    tables = CleanTables.at(spark, data_dir)
+    facts = tables.facts("customers", "reviews")
+    return logistics.lane_performance(facts, tables.items, tables.sellers)
+
+
 def shipping_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How freight and lateness change with the distance from seller to customer."""
     tables = CleanTables.at(spark, data_dir)

@@ -1,5 +1,6 @@
 """Spark session set-up, and side-by-side submission of independent Spark jobs."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -15,9 +16,14 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even when that costs one more shuffle further down.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without a sort, where every partition of one side proves to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Rows take several times their Parquet size in a task's memory.
+STORED_BYTES_PER_PARTITION = 64 * 2**20
+MAX_SHUFFLE_PARTITIONS = 200_000
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -39,6 +45,17 @@ def build_session(
     return spark
 
 
+def size_shuffles(spark: SparkSession, n_bytes: int) -> None:
+    """Unless their number is chosen already, use enough shuffle partitions for a table's size.
+
+    Adaptive execution merges partitions that turn out small, but does not add to too few.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        needed = min(math.ceil(n_bytes / STORED_BYTES_PER_PARTITION), MAX_SHUFFLE_PARTITIONS)
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", max(needed, cores))
+
+
 def concurrently(
     spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[T]:

@@ -19,8 +19,7 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-# A quoted value may span lines, so Spark reads each file in one task: deliver a large export as
-# many files. A broken record, or a file with another header, stops the job.
+# A quoted value may span lines. A broken record, or a file with another header, stops the job.
 READ_OPTIONS = _DIALECT | {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
 WRITE_OPTIONS = _DIALECT | {"emptyValue": ""}
 
@@ -37,10 +36,26 @@ class CsvLayout(NamedTuple):
         header = first.value if first else ""
         return cls(next(csv.reader([header])), "\r\n" if header.endswith("\r") else "\n")
 
-    def read_as_text(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    def read_as_text(
+        self, reader: DataFrameReader | DataStreamReader, path: str, split: bool = False
+    ) -> DataFrame:
         """Unless Spark is told the line ending, it rewrites line breaks inside quoted values."""
         schema = StructType([StructField(name, StringType()) for name in self.columns])
-        return reader.schema(schema).options(**READ_OPTIONS, lineSep=self.line_end).csv(path)
+        options = READ_OPTIONS | {"lineSep": self.line_end, "multiLine": not split}
+        return reader.schema(schema).options(**options).csv(path)
+
+
+def can_be_split(spark: SparkSession, path: str) -> bool:
+    """Whether a CSV export has files worth several tasks, and every record in it is one line.
+
+    Spark reads a file in one task if values may span lines. A line that breaks off inside a value
+    has an odd number of quotes, which a much cheaper scan of plain text finds.
+    """
+    lines = spark.read.text(path, lineSep="\n")
+    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
+        return False
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(n_quotes.bitwiseAND(1) == 1).isEmpty()
 
 
 def parse_field(field: StructField, table: str) -> Column:

@@ -16,7 +16,7 @@ def join_path(folder: str, *names: str) -> str:
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` that serves ``path``, and the path as it expects it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark job that wrote ``folder`` ran to its end."""
     return exists(spark, join_path(folder, "_SUCCESS"))

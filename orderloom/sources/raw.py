@@ -4,12 +4,11 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.session import concurrently
-from orderloom.sources.csv_files import CsvLayout, parse_field
-from orderloom.sources.files import MissingInputError, exists, join_path
+from orderloom.sources.csv_files import CsvLayout, can_be_split, parse_field
+from orderloom.sources.files import MissingInputError, exists, join_path, size_in_bytes
 from orderloom.sources.schemas import EXPORT_SCHEMAS, SCHEMAS
 from orderloom.sources.scratch import materialize
 
@@ -32,20 +31,31 @@ class RawTables:
 
     def table(self, name: str) -> DataFrame:
         """The table under its declared schema. Columns beyond the declared ones are left out."""
-        file_name = self._file_name(name)
-        return self._load(self.spark.read, name, file_name, pattern=file_name)
+        path = self._path(name)
+        if path.endswith(".parquet"):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        layout, split = CsvLayout.of(self.spark, path), can_be_split(self.spark, path)
+        return self._typed(name, layout.read_as_text(self.spark.read, path, split))
 
     def columnar(self, name: str) -> DataFrame:
         """The table for work that scans it many times: a CSV export is parsed once and stored."""
         rows = self.table(name)
-        return materialize(rows) if self._file_name(name).endswith(".csv") else rows
+        return materialize(rows) if self._path(name).endswith(".csv") else rows
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream of the files that are in its folder or arrive there later."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        file_name = self._file_name(name)
+        path = self._path(name)
         # A file stream takes a plain path for a folder; as a glob it may also be a single file.
-        return self._load(reader, name, file_name, pattern=f"{{{file_name}}}")
+        pattern = join_path(self.folder, f"{{{path.rpartition('/')[2]}}}")
+        if path.endswith(".parquet"):
+            return reader.schema(SCHEMAS[name]).parquet(pattern)
+        return self._typed(name, CsvLayout.of(self.spark, path).read_as_text(reader, pattern))
+
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each table that is present."""
+        paths = {name: self._find(name) for name in SCHEMAS}
+        return {name: size_in_bytes(self.spark, path) for name, path in paths.items() if path}
 
     def validate(self, names: Iterable[str] = EXPORT_SCHEMAS) -> None:
         """Fail unless the tables exist with all their columns, naming each one that does not."""
@@ -55,35 +65,34 @@ class RawTables:
 
     def _problem(self, name: str) -> str | None:
         try:
-            path = join_path(self.folder, self._file_name(name))
-            if path.endswith(".csv"):
-                self._require_columns(name, CsvLayout.of(self.spark, path).columns)
-            else:
+            path = self._path(name)
+            if path.endswith(".parquet"):
                 self._require_columns(name, self.spark.read.parquet(path).columns)
+            else:
+                self._require_columns(name, CsvLayout.of(self.spark, path).columns)
         except MissingInputError as error:
             return str(error)
         return None
 
-    def _file_name(self, name: str) -> str:
-        candidates = [f"{self.file_names.get(name, name)}.{extension}" for extension in FORMATS]
-        for candidate in candidates:
-            if exists(self.spark, join_path(self.folder, candidate)):
-                return candidate
-        raise MissingInputError(f"table {name}: no {' or '.join(candidates)} in {self.folder}")
+    def _candidates(self, name: str) -> list[str]:
+        return [f"{self.file_names.get(name, name)}.{extension}" for extension in FORMATS]
+
+    def _find(self, name: str) -> str | None:
+        paths = [join_path(self.folder, candidate) for candidate in self._candidates(name)]
+        return next((path for path in paths if exists(self.spark, path)), None)
+
+    def _path(self, name: str) -> str:
+        path = self._find(name)
+        if path is None:
+            wanted = " or ".join(self._candidates(name))
+            raise MissingInputError(f"table {name}: no {wanted} in {self.folder}")
+        return path
 
     def _require_columns(self, name: str, stored: list[str]) -> None:
         absent = [column for column in SCHEMAS[name].names if column not in stored]
         if absent:
             raise MissingInputError(f"table {name}: no column {', '.join(absent)} in {self.folder}")
 
-    def _load(
-        self, reader: DataFrameReader | DataStreamReader, name: str, file_name: str, pattern: str
-    ) -> DataFrame:
-        declared = SCHEMAS[name]
-        path = join_path(self.folder, pattern)
-        if file_name.endswith(".parquet"):
-            return reader.schema(declared).parquet(path)
-        layout = CsvLayout.of(self.spark, join_path(self.folder, file_name))
-        self._require_columns(name, layout.columns)
-        rows = layout.read_as_text(reader, path)
-        return rows.select([parse_field(field, name) for field in declared])
+    def _typed(self, name: str, text: DataFrame) -> DataFrame:
+        self._require_columns(name, text.columns)
+        return text.select([parse_field(column, name) for column in SCHEMAS[name]])

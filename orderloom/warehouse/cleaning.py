@@ -1,5 +1,7 @@
 """Cleaning of orders, products, reviews and map positions. No unreadable value fails a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from orderloom.warehouse.terms import (
 
 CATEGORY = "product_category_name"
 ENGLISH_CATEGORY = "product_category_name_english"
+COMMENT = "review_comment_message"
 PREFIX = "geolocation_zip_code_prefix"
 
 
@@ -68,9 +71,9 @@ def parse_reviews(reviews: DataFrame) -> DataFrame:
         "order_id",
         "review_id",
         "review_score",
-        "review_comment_message",
+        COMMENT,
         parse_time("review_creation_date").alias("review_creation_date"),
-        F.coalesce(F.col("review_comment_message") != "", F.lit(False)).alias("has_comment"),
+        F.coalesce(F.col(COMMENT) != "", F.lit(False)).alias("has_comment"),
     )
 
 
@@ -79,15 +82,13 @@ def review_recency() -> list[Column | str]:
     return [F.isnull("review_creation_date"), "review_creation_date", "review_id"]
 
 
-def clean_reviews(reviews: DataFrame, keep_comments: bool = True) -> DataFrame:
+def clean_reviews(reviews: DataFrame, without: Sequence[str] = ()) -> DataFrame:
     """The most recent review of each order, since customers can review again.
 
-    Comments are most of the table's bytes, so jobs that only need scores leave them out.
+    Spark cannot prune the columns of a row that is picked whole, and comments are most of the
+    table's bytes, so name the columns to do ``without``.
     """
-    parsed = parse_reviews(reviews)
-    if not keep_comments:
-        parsed = parsed.drop("review_comment_message")
-    return last_per_key(parsed, ["order_id"], review_recency())
+    return last_per_key(parse_reviews(reviews).drop(*without), ["order_id"], review_recency())
 
 
 def prefix_positions(geolocation: DataFrame) -> DataFrame:

@@ -1,16 +1,47 @@
 """The order fact table: one row per order, with everything that later jobs ask about it."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import rows_referred_to
 from orderloom.warehouse.rollups import item_totals, main_categories, payment_totals
 
+# The columns, beyond those of the orders, for which each input is needed.
+INPUT_COLUMNS = {
+    "customers": {
+        "customer_unique_id",
+        "customer_zip_code_prefix",
+        "customer_city",
+        "customer_state",
+    },
+    "items": {
+        "n_items",
+        "items_price",
+        "freight_value",
+        "n_distinct_sellers",
+        "n_distinct_products",
+        "order_total_value",
+        "main_category",
+    },
+    "payments": {"payment_value", "max_installments", "n_payment_methods", "dominant_payment_type"},
+    "reviews": {"review_score", "has_comment"},
+    "products": {"main_category"},
+}
+
 
 class GrainError(Exception):
     """The fact table does not have exactly one row per order."""
 
 
+def inputs_for(columns: Collection[str] | None) -> list[str]:
+    """The inputs from which the given fact columns, or all of them, are built."""
+    if columns is None:
+        return list(INPUT_COLUMNS)
+    return [name for name, added in INPUT_COLUMNS.items() if added.intersection(columns)]
+
+
 def build_facts(
     orders: DataFrame,
     *,
@@ -35,8 +66,8 @@ def build_facts(
     if payments is not None:
         facts = facts.join(payment_totals(payments), "order_id", "left")
     if reviews is not None:
-        scores = reviews.select("order_id", "review_score", "has_comment")
-        facts = facts.join(scores, "order_id", "left")
+        verdict = [name for name in reviews.columns if name in INPUT_COLUMNS["reviews"]]
+        facts = facts.join(reviews.select("order_id", *verdict), "order_id", "left")
     if products is not None:
         facts = facts.join(main_categories(items, products), "order_id", "left")
     return facts

@@ -16,7 +16,7 @@ from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.outputs import Outputs
 from orderloom.sources.schemas import ORDER_COLUMNS
 from orderloom.sources.scratch import staged
-from orderloom.warehouse.cleaning import clean_orders, clean_reviews, review_recency
+from orderloom.warehouse.cleaning import COMMENT, clean_orders, clean_reviews, review_recency
 from orderloom.warehouse.facts import build_facts, related_rows
 
 # Sort keys under which an order's valid update comes last. Exported rows have neither.
@@ -90,7 +90,7 @@ class CurrentFacts:
         self, outputs: Outputs, orders: DataFrame, reviews: DataFrame, **static: DataFrame
     ):
         self._static = static
-        latest_reviews = clean_reviews(reviews, keep_comments=False)
+        latest_reviews = clean_reviews(reviews, without=[COMMENT])
         self._orders, self._reviews = concurrently(
             outputs.spark,
             [
@@ -104,7 +104,7 @@ class CurrentFacts:
 
     def apply(self, updates: DataFrame, reviews: DataFrame) -> None:
         """Take in one batch of order updates and raw reviews; either may be empty."""
-        latest_reviews = clean_reviews(reviews, keep_comments=False)
+        latest_reviews = clean_reviews(reviews, without=[COMMENT])
         concurrently(
             self.table.spark,
             [

@@ -12,7 +12,7 @@ from orderloom.sources.raw import RawTables
 from orderloom.warehouse import cleaning, quality, rollups
 from orderloom.warehouse.incremental import CurrentFacts, CurrentOrders, split_into_batches
 from orderloom.warehouse.published import publish_facts
-from orderloom.warehouse.tables import FACT_INPUTS, CleanTables, read_facts
+from orderloom.warehouse.tables import CleanTables, read_facts
 
 
 def orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def order_main_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build, store and check the order fact table."""
     outputs, tables = Outputs.at(spark, output_dir), CleanTables.at(spark, data_dir)
-    return money_as_double(publish_facts(outputs, tables.orders, **tables.inputs(*FACT_INPUTS)))
+    return money_as_double(publish_facts(outputs, tables.fact_table(), tables.orders))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The cleaned tables as lazy views of the raw exports, for work that needs no stored warehouse."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -7,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.raw import RawTables
 from orderloom.warehouse import cleaning
-from orderloom.warehouse.facts import build_facts
-
-FACT_INPUTS = ("customers", "items", "payments", "reviews", "products")
+from orderloom.warehouse.facts import build_facts, inputs_for
 
 
 @dataclass(frozen=True)
@@ -44,8 +43,8 @@ class CleanTables:
 
     @property
     def reviews(self) -> DataFrame:
-        """Each order's latest review, without the comment text."""
-        return cleaning.clean_reviews(self.raw.table("order_reviews"), keep_comments=False)
+        """The score of each order's latest review. The comments are not read."""
+        return self._latest_reviews(cleaning.COMMENT, "has_comment")
 
     @property
     def products(self) -> DataFrame:
@@ -55,14 +54,25 @@ class CleanTables:
         )
 
     def inputs(self, *names: str) -> dict[str, DataFrame]:
-        """Some of ``FACT_INPUTS``, as keyword arguments for building facts."""
+        """Some of the tables, as keyword arguments for building facts."""
         return {name: getattr(self, name) for name in names}
 
     def facts(self, *names: str) -> DataFrame:
-        """The fact table with the order columns and those that the named inputs add."""
+        """The orders with what the named tables add to them."""
         return build_facts(self.orders, **self.inputs(*names))
 
+    def fact_table(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The whole fact table, or its key and some columns from just the tables behind them."""
+        inputs = self.inputs(*inputs_for(columns))
+        if columns is None or "has_comment" in columns:
+            inputs["reviews"] = self._latest_reviews(cleaning.COMMENT)
+        facts = build_facts(self.orders, **inputs)
+        return facts if columns is None else facts.select("order_id", *columns)
+
+    def _latest_reviews(self, *without: str) -> DataFrame:
+        return cleaning.clean_reviews(self.raw.table("order_reviews"), without)
+
 
 def read_facts(spark: SparkSession, data_dir: str, *inputs: str) -> DataFrame:
-    """The fact columns that orders and the named ``FACT_INPUTS`` give, from raw exports."""
+    """The orders with what some of customers, items, payments, reviews and products add."""
     return CleanTables.at(spark, data_dir).facts(*inputs)

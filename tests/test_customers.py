@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.customers import queries, rfm
 from orderloom.customers.clusters import CustomerClusters
-from orderloom.operators.kmeans import SEEDING_SAMPLE_SIZE, fit_kmeans
+from orderloom.operators.kmeans import MAX_CELLS, fit_kmeans
 from orderloom.operators.summaries import report_frame
 from orderloom.plans.queries import customer_segmentation_job
 from orderloom.warehouse.terms import PERSON
@@ -131,14 +131,32 @@ def test_there_are_no_more_clusters_than_distinct_customers(spark):
     assert_rows(clusters.elbow(spark).select("k", "inertia"), [(2, 3.0), (3, 0.0)])
 
 
-def test_a_lone_outlier_among_many_points_gets_its_own_cluster(spark):
-    crowd = np.random.default_rng(0).normal(size=(5 * SEEDING_SAMPLE_SIZE, 2))
-    points = standard_scores(np.vstack([crowd, [0, 5_000]]))
-    frame = report_frame(spark, points.tolist(), "x double, y double")
-    (best,) = fit_kmeans(frame, [F.col("x"), F.col("y")], [3], starts=10, seed=1).values()
+def _fit(spark, points: np.ndarray, k: int):
+    frame = report_frame(spark, points.tolist(), "x double, y double, z double")
+    best = fit_kmeans(frame, [F.col(name) for name in "xyz"], [k], starts=10, seed=1)[k]
     distances = squared_distances(points, best.centres)
-    assert np.bincount(distances.argmin(axis=1)).min() == 1
     assert best.inertia == pytest.approx(distances.min(axis=1).sum())
+    return best.inertia, np.bincount(distances.argmin(axis=1), minlength=k)
+
+
+def test_a_lone_outlier_among_many_points_gets_its_own_cluster(spark):
+    crowd = np.random.default_rng(0).normal(size=(20_000, 3))
+    _, sizes = _fit(spark, standard_scores(np.vstack([crowd, [0, 0, 5_000]])), k=3)
+    assert sizes.min() == 1
+
+
+def test_points_that_would_fill_too_many_grid_cells_are_clustered_well(spark):
+    random = np.random.default_rng(0)
+    points = random.normal(size=(2 * MAX_CELLS, 3))
+    points[:, 0] += random.choice([-2, 2], len(points))
+    points = standard_scores(points)
+    inertia, _ = _fit(spark, points, k=2)
+    assert inertia <= 1.001 * typical_inertia(points, 2)
+
+
+def test_points_that_share_a_grid_cell_still_fill_every_cluster(spark):
+    points = standard_scores([[0, 0, 0], [0, 0, 1], [0, 0, 2], [0, 0, 10_000]])
+    assert _fit(spark, points, k=4)[1].tolist() == [1, 1, 1, 1]
 
 
 @pytest.mark.parametrize(

@@ -13,11 +13,16 @@ from orderloom.sources.raw import RawTables
 from orderloom.sources.schemas import EXPORT_SCHEMAS
 from orderloom.sources.scratch import materialize, scratch_folder, staged
 from tests import marketplaces
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 SELLER_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
 
 
+def _export(folder: Path, name: str, rows: list[tuple], line_end: str) -> None:
+    with open(folder / f"{name}.csv", "w", newline="", encoding="utf-8") as export:
+        csv.writer(export, lineterminator=line_end).writerows([EXPORT_SCHEMAS[name].names, *rows])
+
+
 def _as_loaded(rows: list[tuple]) -> list[tuple]:
     """CSV cannot tell empty text from null, and NaN is loaded as missing."""
 
@@ -30,12 +35,22 @@ def _as_loaded(rows: list[tuple]) -> list[tuple]:
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_from_another_tool_loads_unchanged(spark, tmp_path, line_end):
     tables = marketplaces.awkward(60)
-    for name, schema in EXPORT_SCHEMAS.items():
-        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as export:
-            csv.writer(export, lineterminator=line_end).writerows([schema.names, *tables[name]])
+    for name in EXPORT_SCHEMAS:
+        _export(tmp_path, name, tables[name], line_end)
         assert_rows(RawTables(spark, str(tmp_path)).table(name), _as_loaded(tables[name]))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize(("name", "is_split"), [("order_items", True), ("order_reviews", False)])
+def test_a_large_csv_is_split_if_no_value_spans_lines(spark, tmp_path, line_end, name, is_split):
+    rows = marketplaces.awkward()[name]
+    _export(tmp_path, name, rows, line_end)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        loaded = RawTables(spark, str(tmp_path)).table(name)
+        assert (loaded.rdd.getNumPartitions() > 1) == is_split
+        assert_rows(loaded, _as_loaded(rows))
+
+
 def test_exported_csv_loads_unchanged(spark, awkward, tmp_path):
     source, exports = RawTables(spark, awkward), Outputs(spark, str(tmp_path))
     exports.write_all({f"{name}.csv": source.table(name) for name in EXPORT_SCHEMAS})

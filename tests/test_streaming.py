@@ -14,7 +14,7 @@ from orderloom.streaming.runtime import STATE_DEFAULTS, JobFolder
 from orderloom.warehouse.tables import read_facts
 from tests import marketplaces
 from tests.brute_force import roc_auc
-from tests.support import assert_as_defined, assert_rows, defined
+from tests.support import assert_as_defined, assert_rows, defined, settings
 
 STREAMED_TABLES = {
     "stream_late_delivery_flags": ["order_updates"],
@@ -27,6 +27,13 @@ STREAMED_TABLES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def two_state_partitions(spark):
+    """Every partition opens its own state stores at each of the many restarts."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 class Inbox:
     """The awkward marketplace, with the rows of some tables arriving in shuffled deliveries."""
 
