@@ -150,10 +150,11 @@ class Forest(Classifier):
         return cls(training.encoding, concurrently(training.rows.sparkSession, jobs, at_once))
 
     def score(self, orders: DataFrame) -> DataFrame:
-        """Walking the trees costs far more than a shuffle, so even a small input is spread out."""
-        if not _fills_the_cluster(orders):
-            orders = orders.repartition(orders.sparkSession.sparkContext.defaultParallelism)
-        return super().score(orders)
+        """Walking the trees costs far more than a shuffle, so the orders are spread out first."""
+        if _fills_the_cluster(orders):
+            return super().score(orders.hint("rebalance"))
+        cores = orders.sparkSession.sparkContext.defaultParallelism
+        return super().score(orders.repartition(cores))
 
     def top_features(self, spark: SparkSession, size: int = 15) -> DataFrame:
         """The features with the largest share of the trees' decrease in Gini impurity."""

@@ -35,6 +35,8 @@ def build_session(
         SparkSession.builder.appName("orderloom")
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A refresh compiles far more plans than the hundred that Spark keeps by default.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=settings or {})
     )
     spark = (builder.master(master) if master else builder).getOrCreate()

@@ -1,16 +1,18 @@
 """Checks of the raw exports: what cleaning will repair, and what reports would silently drop."""
 
 import operator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, StructField
 
 from orderloom.functions.numbers import nan_as_null, sum_or_zero
 from orderloom.functions.times import parse_time
+from orderloom.operators.summaries import report_frame
+from orderloom.session import concurrently
 from orderloom.sources.raw import RawTables
-from orderloom.sources.schemas import EXPORT_SCHEMAS, ORDER_TIMES, PRODUCT_MEASURES
+from orderloom.sources.schemas import EXPORT_SCHEMAS, ORDER_TIMES, PRODUCT_MEASURES, TEXT
 from orderloom.warehouse.cleaning import CATEGORY, ENGLISH_CATEGORY
 from orderloom.warehouse.terms import DELIVERED, DELIVERED_AT, PURCHASED_AT
 
@@ -21,23 +23,50 @@ def column_profile(raw: RawTables) -> DataFrame:
     The same figures from the source system show whether a load lost or shifted anything.
     """
     raw.validate()
-    profiles = [_profile(name, raw.table(name)) for name in EXPORT_SCHEMAS]
-    return reduce(DataFrame.unionByName, profiles)
-
-
-def _profile(table_name: str, table: DataFrame) -> DataFrame:
-    def measures(name: str) -> Column:
-        is_text = isinstance(table.schema[name].dataType, StringType)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(name)).alias("n_null"),
-            F.count_distinct(name).alias("n_distinct"),
-            (sum_or_zero(F.length(name)) if is_text else F.lit(None)).cast("long").alias("n_chars"),
-        )
-
-    columns = table.agg(F.array(*map(measures, table.columns)).alias("columns"))
-    return columns.select(F.lit(table_name).alias("table_name"), F.inline("columns"))
+    columns = [
+        (table, column.name, column.dataType == TEXT)
+        for table, schema in EXPORT_SCHEMAS.items()
+        for column in schema
+    ]
+    numbers = {(table, name): number for number, (table, name, _) in enumerate(columns)}
+
+    def cells(table: str) -> DataFrame:
+        row = [_cell(numbers[table, column.name], column) for column in EXPORT_SCHEMAS[table]]
+        return raw.table(table).select(F.inline(F.array(*row)))
+
+    tables = concurrently(raw.spark, [partial(cells, table) for table in EXPORT_SCHEMAS])
+    count, is_null = F.col("count"), F.isnull("text") & F.isnull("real")
+    measures = {
+        "n_rows": count,
+        "n_null": F.when(is_null, count),
+        "n_distinct": F.when(~is_null, 1),
+        "n_chars": count * F.length("text"),
+    }
+    profile = (
+        reduce(DataFrame.union, tables)
+        .groupBy("number", "text", "real")
+        .count()
+        .groupBy("number")
+        .agg(*[F.sum(amount).alias(name) for name, amount in measures.items()])
+    )
+    names = report_frame(
+        raw.spark,
+        [(number, *column) for number, column in enumerate(columns)],
+        "number int, table_name string, column_name string, is_text boolean",
+    )
+    # The broadcast holds one row per column.
+    return (
+        names.join(F.broadcast(profile), "number", "left")
+        .fillna(0)
+        .withColumn("n_chars", F.when(F.col("is_text"), F.col("n_chars")))
+        .drop("number", "is_text")
+    )
+
+
+def _cell(number: int, column: StructField) -> Column:
+    """A value in a form that all columns share, so that one aggregation can count them all."""
+    text, real = ("NULL", column.name) if column.dataType == DoubleType() else (column.name, "NULL")
+    return F.expr(f"struct({number} AS number, string({text}) AS text, double({real}) AS real)")
 
 
 def quality_report(raw: RawTables) -> DataFrame:

@@ -30,7 +30,6 @@ def spark(tmp_path_factory):
             "spark.driver.host": "127.0.0.1",
             "spark.driver.bindAddress": "127.0.0.1",
             "spark.driver.extraJavaOptions": QUICK_JVM,
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             # A zone whose clocks skip midnight once a year; no result may depend on it.
             "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -1,5 +1,6 @@
 """Small marketplaces for the tests. Every id, name, comment and broken time in them is made up."""
 
+import math
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -67,6 +68,15 @@ def write(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def as_loaded(rows: list[tuple]) -> list[tuple]:
+    """The rows as they come back from CSV, where empty text and NaN are missing values."""
+
+    def is_missing(value) -> bool:
+        return value == "" or (isinstance(value, float) and math.isnan(value))
+
+    return [tuple(None if is_missing(value) else value for value in row) for row in rows]
+
+
 def order(
     order_id: str,
     purchased: str | None = "2018-01-01 12:00:00",

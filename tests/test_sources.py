@@ -1,5 +1,4 @@
 import csv
-import math
 from pathlib import Path
 
 import pytest
@@ -23,21 +22,13 @@ def _export(folder: Path, name: str, rows: list[tuple], line_end: str) -> None:
         csv.writer(export, lineterminator=line_end).writerows([EXPORT_SCHEMAS[name].names, *rows])
 
 
-def _as_loaded(rows: list[tuple]) -> list[tuple]:
-    """CSV cannot tell empty text from null, and NaN is loaded as missing."""
-
-    def is_missing(value) -> bool:
-        return value == "" or (isinstance(value, float) and math.isnan(value))
-
-    return [tuple(None if is_missing(value) else value for value in row) for row in rows]
-
-
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_from_another_tool_loads_unchanged(spark, tmp_path, line_end):
     tables = marketplaces.awkward(60)
     for name in EXPORT_SCHEMAS:
         _export(tmp_path, name, tables[name], line_end)
-        assert_rows(RawTables(spark, str(tmp_path)).table(name), _as_loaded(tables[name]))
+        loaded = RawTables(spark, str(tmp_path)).table(name)
+        assert_rows(loaded, marketplaces.as_loaded(tables[name]))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -48,7 +39,7 @@ def test_a_large_csv_is_split_if_no_value_spans_lines(spark, tmp_path, line_end,
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
         loaded = RawTables(spark, str(tmp_path)).table(name)
         assert (loaded.rdd.getNumPartitions() > 1) == is_split
-        assert_rows(loaded, _as_loaded(rows))
+        assert_rows(loaded, marketplaces.as_loaded(rows))
 
 
 def test_exported_csv_loads_unchanged(spark, awkward, tmp_path):
@@ -58,7 +49,7 @@ def test_exported_csv_loads_unchanged(spark, awkward, tmp_path):
     for name, schema in EXPORT_SCHEMAS.items():
         loaded = RawTables(spark, exports.folder).table(name)
         assert loaded.schema == schema
-        assert_rows(loaded, _as_loaded(tables[name]))
+        assert_rows(loaded, marketplaces.as_loaded(tables[name]))
 
 
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
