@@ -22,13 +22,10 @@ from orderloom.session import concurrently
 from orderloom.sources import files
 from orderloom.sources.scratch import materialize
 
+# The probability above which an order is flagged, and the settings of the two models.
 FLAG_THRESHOLD = 0.5
 MAX_ITERATIONS = 1_000
-
 N_TREES = 300
-# Spark caches a bootstrap count and a node id per row and tree. The trees are independent, so they
-# are grown in equal groves, and only as many at a time as it takes to keep the executors busy.
-N_GROVES = 6
 TREE_SETTINGS = {
     "maxDepth": 10,
     "minInstancesPerNode": 20,
@@ -40,6 +37,9 @@ TREE_SETTINGS = {
     "checkpointInterval": -1,
 }
 
+# Spark caches a bootstrap count and a node id per row and tree. The trees are independent, so they
+# are grown in equal groves, and only as many at a time as it takes to keep the executors busy.
+N_GROVES = 6
 # Each task builds statistics for every tree node, so a task with few rows is mostly overhead.
 MIN_ROWS_PER_TASK = 50_000
 # Neighbours in this order take the same paths through the trees, which suits the CPU's cache. The

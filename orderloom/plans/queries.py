@@ -23,6 +23,7 @@ from orderloom.plans import (
 from orderloom.session import concurrently
 from orderloom.sources.outputs import Outputs
 from orderloom.sources.raw import RawTables
+from orderloom.sources.scratch import scratch_scope
 from orderloom.warehouse.published import publish_facts
 from orderloom.warehouse.tables import CleanTables
 from orderloom.warehouse.views import register_views
@@ -42,7 +43,8 @@ def _with_facts(
 
 
 def _run(stage: ModuleType, outputs: Outputs) -> DataFrame:
-    stage.run(outputs)
+    with scratch_scope(outputs.spark):
+        stage.run(outputs)
     return stage.summary(outputs)
 
 
@@ -97,7 +99,7 @@ def dashboard_export(
     """Write the dashboard's JSON document, and list its KPIs and chart values."""
     feeders = (model_stage, segmentation_stage, inference_stage)
     outputs = _with_facts(spark, data_dir, output_dir, *feeders, dashboard_stage)
-    concurrently(spark, [partial(stage.run, outputs) for stage in feeders])
+    concurrently(spark, [partial(_run, stage, outputs) for stage in feeders])
     return _run(dashboard_stage, outputs)
 
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -64,8 +65,10 @@ def concurrently(
     """Run independent Spark actions side by side and return their results in order.
 
     One job's last tasks then no longer leave the cluster idle. The threads inherit the caller's
-    job group and tags, so cancelling the caller cancels them too.
+    context, job group and tags, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
         return [job.result() for job in running]

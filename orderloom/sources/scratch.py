@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.files import hadoop_path, join_path
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -30,33 +33,30 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _store(spark: SparkSession, frame: DataFrame, folder: str) -> DataFrame:
-    path = join_path(folder, "rows")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into shared storage and return a reader of the stored rows.
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``frame`` once into shared storage, and read it through ``spark`` or its own session.
 
     This cuts the lineage and fixes values that a recomputation could change. Parquet is used
     so that later steps can prune columns and plan joins from the true size.
     """
-    spark = frame.sparkSession
-    return _store(spark, frame, scratch_folder(spark))
+    spark = spark or frame.sparkSession
+    folder = scratch_folder(spark)
+    _made_in_scope.get([]).append(folder)
+    path = join_path(folder, "rows")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
-def staged(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the folder that this call makes is removed after the block.
-
-    The stored rows are read through ``spark``. For a micro-batch, that brings back adaptive
-    execution and its handling of skew, which a stateful stream turns off in its own session.
-    """
-    folder = scratch_folder(spark)
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``materialize`` makes within the block as soon as the block ends."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
     try:
-        yield _store(spark, frame, folder)
+        yield
     finally:
-        system, location = hadoop_path(spark, folder)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+        _made_in_scope.reset(token)
+        for folder in made:
+            system, location = hadoop_path(spark, folder)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)

@@ -11,7 +11,7 @@ from orderloom.operators.joins import rows_referred_to
 from orderloom.operators.picks import last_per_key
 from orderloom.reports.business import status_shares
 from orderloom.session import concurrently
-from orderloom.sources.scratch import staged
+from orderloom.sources.scratch import materialize
 from orderloom.streaming.runtime import JobFolder, RunningJob
 from orderloom.warehouse.cleaning import clean_orders
 from orderloom.warehouse.facts import build_facts, related_rows
@@ -107,16 +107,16 @@ def track_customer_totals(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         facts = build_facts(batch, **related_rows(batch, customers=customers, payments=payments))
-        with staged(job.spark, purchase_totals(facts)) as added:
-            both = totals.lookup(added, before=batch_id).drop("is_repeat").unionByName(added)
-            merged = both.groupBy(PERSON).agg(
-                F.min("first_purchase").alias("first_purchase"),
-                F.max("last_purchase").alias("last_purchase"),
-                F.sum("frequency").alias("frequency"),
-                F.sum("monetary").alias("monetary"),
-                (F.sum("frequency") > 1).alias("is_repeat"),
-            )
-            totals.upsert(merged, version=batch_id)
+        added = materialize(purchase_totals(facts))
+        both = totals.lookup(added, before=batch_id).drop("is_repeat").unionByName(added)
+        merged = both.groupBy(PERSON).agg(
+            F.min("first_purchase").alias("first_purchase"),
+            F.max("last_purchase").alias("last_purchase"),
+            F.sum("frequency").alias("frequency"),
+            F.sum("monetary").alias("monetary"),
+            (F.sum("frequency") > 1).alias("is_repeat"),
+        )
+        totals.upsert(merged, version=batch_id)
 
     purchases = delivered(clean_orders(orders)).select(
         "order_id", "customer_id", "order_status", PURCHASED_AT

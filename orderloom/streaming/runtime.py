@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.sources.files import join_path
 from orderloom.sources.keyed_table import KeyedTable
-from orderloom.sources.scratch import staged
+from orderloom.sources.scratch import materialize, scratch_scope
 
 # State that never expires has to live on the executors' disks rather than in their heap.
 STATE_DEFAULTS = {
@@ -80,11 +80,15 @@ class JobFolder:
     def each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> DataStreamWriter:
-        """A writer that calls ``apply`` with each batch's rows, which it may read many times."""
+        """A writer that calls ``apply`` with each batch's rows, which it may read many times.
+
+        The rows are stored and read through the job's session. That brings back adaptive execution
+        and its handling of skew, which a stateful stream turns off in its own session.
+        """
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            with staged(self.spark, batch) as rows:
-                apply(rows, batch_id)
+            with scratch_scope(self.spark):
+                apply(materialize(batch, self.spark), batch_id)
 
         return stream.writeStream.outputMode(mode).foreachBatch(on_batch)
 

@@ -15,7 +15,7 @@ from orderloom.session import concurrently
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.outputs import Outputs
 from orderloom.sources.schemas import ORDER_COLUMNS
-from orderloom.sources.scratch import staged
+from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.warehouse.cleaning import COMMENT, clean_orders, clean_reviews, review_recency
 from orderloom.warehouse.facts import build_facts, related_rows
 
@@ -119,17 +119,12 @@ class CurrentFacts:
         """The orders and their items are stored first, so that Spark knows how few they are."""
         spark, static = self.table.spark, dict(self._static)
         products = static.pop("products")
-        with staged(spark, clean_orders(touched)) as orders:
+        with scratch_scope(spark):
+            orders = materialize(clean_orders(touched))
             related = related_rows(orders, **static)
-            with staged(spark, related.pop("items")) as items:
-                facts = build_facts(
-                    orders,
-                    items=items,
-                    products=rows_referred_to(products, items, "product_id"),
-                    reviews=self._reviews.lookup(orders),
-                    **related,
-                )
-                self.table.upsert(facts)
+            related["items"] = materialize(related["items"])
+            related["products"] = rows_referred_to(products, related["items"], "product_id")
+            self.table.upsert(build_facts(orders, reviews=self._reviews.lookup(orders), **related))
 
     def read(self) -> DataFrame:
         return self.table.read()

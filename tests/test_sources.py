@@ -5,12 +5,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from orderloom.operators.summaries import report_frame
+from orderloom.session import concurrently
 from orderloom.sources.files import MissingInputError
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.outputs import Outputs
 from orderloom.sources.raw import RawTables
 from orderloom.sources.schemas import EXPORT_SCHEMAS
-from orderloom.sources.scratch import materialize, scratch_folder, staged
+from orderloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests import marketplaces
 from tests.support import assert_rows, settings
 
@@ -97,13 +98,16 @@ def test_a_half_written_output_counts_as_missing(spark, tmp_path):
         Outputs(spark, str(tmp_path)).read_all(["numbers", "letters"])
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
-    with staged(spark, spark.range(3)) as rows:
-        path = Path(rows.inputFiles()[0].removeprefix("file:"))
-        assert path.is_relative_to(shared) and rows.count() == 3
-    assert not path.exists()
+def test_intermediate_results_go_to_the_shared_folder_and_a_scope_removes_its_own(spark):
+    def store() -> Path:
+        return Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file:"))
+
+    earlier = store()
+    with scratch_scope(spark):
+        scoped = [store(), *concurrently(spark, [store])]
+        assert all(path.exists() for path in scoped)
+    assert earlier.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert earlier.exists() and not any(path.exists() for path in scoped)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
