@@ -83,7 +83,7 @@ class TrainingSet:
         encoded = rows.select(
             F.col(TARGET).alias("label"),
             balancing_weight(sizes).alias("weight"),
-            array_to_vector(encoding.vector()).alias("features"),
+            array_to_vector(encoding.vector).alias("features"),
         )
         return cls(encoding, materialize(encoded))
 
@@ -98,7 +98,7 @@ class Classifier:
     def score(self, orders: DataFrame) -> DataFrame:
         """Add ``probability``, the chance of a bad review."""
         scored = orders.withColumns(
-            {"features": array_to_vector(self.encoding.vector()), "_sum": F.lit(0.0)}
+            {"features": array_to_vector(self.encoding.vector), "_sum": F.lit(0.0)}
         )
         for model in self.models:
             total = F.col("_sum") + vector_to_array(F.col("probability"))[1]

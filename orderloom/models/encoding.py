@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +58,7 @@ class Encoding:
         """What each position of the vector stands for."""
         return [*NUMERIC_FEATURES, *(f"{name}_{level}" for name, level in self._indicators)]
 
+    @cached_property
     def vector(self) -> Column:
         """The encoded features of a row, as an array of doubles."""
         indicators = [(F.col(name) == level).cast("double") for name, level in self._indicators]

@@ -48,7 +48,7 @@ def bad_review_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def bad_review_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled order as a vector, encoded by what the training rows alone show."""
     split = Split.of(_labelled(spark, data_dir))
-    vector = Encoding.fit(split.train).vector()
+    vector = Encoding.fit(split.train).vector
     return split.rows.select("order_id", "split", vector.alias("features"))
 
 

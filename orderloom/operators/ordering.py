@@ -8,6 +8,7 @@ Spark samples the slice boundaries, so a recomputation could draw different ones
 are therefore written to shared storage before anything is derived from them.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,13 +25,14 @@ def with_row_number(frame: DataFrame, order_by: Sequence[Column | str], name: st
         .sortWithinPartitions(*order_by)
         .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    slices = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_id").alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy("_slice")) - F.col("size")
-    shifts = slices.select("_slice", (rows_before + 1 - F.col("first")).alias("_shift"))
-    # The broadcast holds at most one row per shuffle partition.
-    return sliced.join(F.broadcast(shifts), "_slice").select(
-        *frame.columns, (F.col("_id") + F.col("_shift")).alias(name)
-    )
+    # One row per shuffle partition. As a constant, the shifts cost later steps no join.
+    slices = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min("_id")).collect())
+    shifts, next_number = [], 1
+    for slice_number, size, first_id in slices:
+        shifts += [None] * (slice_number - len(shifts)) + [next_number - first_id]
+        next_number += size
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_slice")]
+    return sliced.select(*frame.columns, (F.col("_id") + shift).alias(name))
 
 
 def with_running_totals(

@@ -22,6 +22,7 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Rows take several times their Parquet size in a task's memory.
 STORED_BYTES_PER_PARTITION = 64 * 2**20
 MAX_SHUFFLE_PARTITIONS = 200_000
@@ -48,15 +49,19 @@ def build_session(
     return spark
 
 
+def partitions_for(spark: SparkSession, n_bytes: int) -> int:
+    """Enough shuffle partitions for a table of this size, and at least one per core."""
+    needed = min(math.ceil(n_bytes / STORED_BYTES_PER_PARTITION), MAX_SHUFFLE_PARTITIONS)
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def size_shuffles(spark: SparkSession, n_bytes: int) -> None:
-    """Unless their number is chosen already, use enough shuffle partitions for a table's size.
+    """Size the session's shuffles for its largest table, unless they have been sized already.
 
     Adaptive execution merges partitions that turn out small, but does not add to too few.
     """
-    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        needed = min(math.ceil(n_bytes / STORED_BYTES_PER_PARTITION), MAX_SHUFFLE_PARTITIONS)
-        cores = spark.sparkContext.defaultParallelism
-        spark.conf.set("spark.sql.shuffle.partitions", max(needed, cores))
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions_for(spark, n_bytes))
 
 
 def concurrently(

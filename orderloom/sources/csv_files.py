@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
 
 from orderloom.functions.numbers import nan_as_null
+from orderloom.sources.files import replacing_writer
 
 _DIALECT = {
     "header": "true",
@@ -86,4 +87,4 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a folder of CSV files, replacing an earlier one. No rows still give a header."""
-    frame.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    replacing_writer(frame).options(**WRITE_OPTIONS).csv(path)

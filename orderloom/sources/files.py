@@ -3,7 +3,9 @@
 They go through Hadoop's file system API, so a path may be local, HDFS or an object store.
 """
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class MissingInputError(Exception):
@@ -31,17 +33,21 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def replacing_writer(frame: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a folder and marks it complete, whatever the cluster's settings."""
+    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    return frame.write.mode("overwrite").option(marker, "true")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark job that wrote ``folder`` ran to its end."""
     return exists(spark, join_path(folder, "_SUCCESS"))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder is absent."""
-    system, location = hadoop_path(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, if it exists, fetched one by one from the last in sort order."""
+    system, pattern = hadoop_path(spark, join_path(folder, "*"))
+    return (entry.getPath().getName() for entry in reversed(system.globStatus(pattern)))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -10,7 +10,7 @@ A write therefore costs what the batch holds, not what the table holds, and one
 leaves the table as it was. Nothing is ever deleted; ``superseded`` lists what may be.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators.picks import last_per_key
 from orderloom.operators.summaries import report_frame
-from orderloom.sources.files import is_complete, join_path, list_names
+from orderloom.sources.files import is_complete, join_path, names_descending, replacing_writer
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
 
@@ -55,9 +55,15 @@ class KeyedTable:
         kept = self._load(names[0]).join(changed, list(self.key), "left_anti")
         return changed.unionByName(kept)
 
-    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows whose key occurs in ``keys``."""
-        return self._newest(self._current(before), keys)
+    def lookup(self, keys: DataFrame, *columns: str, before: int | None = None) -> DataFrame:
+        """The rows whose key occurs in ``keys``. If ``columns`` are named, no others are read."""
+        wanted = keys.select(*self.key).distinct()
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            chosen = [*self.key, *columns, "_version"] if columns else rows.columns
+            return rows.join(wanted, list(self.key), "left_semi").select(chosen)
+
+        return self._newest(self._current(before), narrow)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -76,16 +82,17 @@ class KeyedTable:
         if not current:
             return []
         oldest = min(current + self._current(before=_version(current[-1])))
-        return [join_path(self.folder, name) for name in self._names() if name < oldest]
+        return sorted(join_path(self.folder, name) for name in self._names() if name < oldest)
 
-    def _names(self) -> list[str]:
-        names = list_names(self.spark, self.folder)
-        return [name for name in names if name.endswith((SNAPSHOT, CHANGES))]
+    def _names(self) -> Iterator[str]:
+        """The table's folders, newest first."""
+        names = names_descending(self.spark, self.folder)
+        return (name for name in names if name.endswith((SNAPSHOT, CHANGES)))
 
     def _current(self, before: int | None = None) -> list[str]:
         """The last complete snapshot, if any, and the complete changes after it."""
         names = []
-        for name in reversed(self._names()):
+        for name in self._names():
             in_time = before is None or _version(name) < before
             if in_time and is_complete(self.spark, join_path(self.folder, name)):
                 names.insert(0, name)
@@ -96,14 +103,13 @@ class KeyedTable:
     def _load(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(join_path(self.folder, name))
 
-    def _newest(self, names: list[str], keys: DataFrame | None = None) -> DataFrame:
+    def _newest(
+        self, names: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         if not names:
             return report_frame(self.spark, [], self.schema)
         parts = [self._load(name).withColumn("_version", F.lit(_version(name))) for name in names]
-        rows = reduce(DataFrame.union, parts)
-        if keys is not None:
-            wanted = keys.select(*self.key).distinct()
-            rows = rows.join(wanted, list(self.key), "left_semi").select(*rows.columns)
+        rows = narrow(reduce(DataFrame.union, parts))
         if len(names) > 1:
             rows = last_per_key(rows, self.key, ["_version"])
         return rows.drop("_version")
@@ -114,4 +120,4 @@ class KeyedTable:
             version = _version(current[-1]) + 1 if current else 0
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         typed = rows.select([F.col(column.name).cast(column.dataType) for column in schema])
-        typed.write.mode("overwrite").parquet(join_path(self.folder, f"{version:010d}-{kind}"))
+        replacing_writer(typed).parquet(join_path(self.folder, f"{version:010d}-{kind}"))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.session import concurrently
 from orderloom.sources import csv_files
-from orderloom.sources.files import MissingInputError, is_complete, join_path
+from orderloom.sources.files import MissingInputError, is_complete, join_path, replacing_writer
 from orderloom.sources.scratch import scratch_folder
 
 
@@ -33,7 +33,7 @@ class Outputs:
         if name.endswith(".csv"):
             csv_files.write_csv(frame, self.path(name))
         else:
-            frame.write.mode("overwrite").parquet(self.path(name))
+            replacing_writer(frame).parquet(self.path(name))
         return self.read(name, frame.schema)
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> None:

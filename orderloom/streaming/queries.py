@@ -25,7 +25,8 @@ def _open(
     spark: SparkSession, data_dir: str, output_dir: str | None, interval: str | None, name: str
 ) -> tuple[RawTables, JobFolder]:
     folder = Outputs.at(spark, output_dir).path(f"streams/{name}")
-    return RawTables(spark, data_dir), JobFolder(spark, folder, interval)
+    raw = RawTables(spark, data_dir)
+    return raw, JobFolder(spark, folder, interval, max(raw.sizes().values(), default=0))
 
 
 def stream_late_delivery_flags(

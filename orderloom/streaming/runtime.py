@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from orderloom.session import SHUFFLE_PARTITIONS, partitions_for
 from orderloom.sources.files import join_path
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.scratch import materialize, scratch_scope
@@ -27,12 +28,12 @@ _SETTINGS_LOCK = threading.Lock()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: dict[str, str | int]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be put back at once."""
     with _SETTINGS_LOCK:
-        unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, STATE_DEFAULTS[name])
+            spark.conf.set(name, settings[name])
         try:
             yield
         finally:
@@ -58,12 +59,14 @@ class JobFolder:
     """The folder with one job's checkpoint and tables. Starting on it again resumes the job.
 
     With an ``interval`` such as ``"1 minute"`` the job keeps running. Without one it works off
-    what has arrived and ends.
+    what has arrived and ends. The first start fixes how many partitions the state has: the
+    session's shuffle partitions if they are set, or else enough for ``input_bytes``.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
+    input_bytes: int = 0
 
     def path(self, name: str) -> str:
         return join_path(self.folder, name)
@@ -74,7 +77,8 @@ class JobFolder:
     def start(self, writer: DataStreamWriter, read: Callable[[], DataFrame]) -> RunningJob:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger)
-        with _state_defaults(self.spark):
+        partitions = {SHUFFLE_PARTITIONS: partitions_for(self.spark, self.input_bytes)}
+        with _defaults(self.spark, STATE_DEFAULTS | partitions):
             return RunningJob(writer.start(), read)
 
     def each_batch(

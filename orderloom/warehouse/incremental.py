@@ -55,7 +55,7 @@ class CurrentOrders:
 
     def merge(self, updates: DataFrame) -> None:
         """Replace known orders by their newer updates, and insert orders not seen before."""
-        stored = self.table.lookup(updates).select(
+        stored = self.table.lookup(updates, "was_exported", *UPDATE_RECENCY).select(
             "order_id", "was_exported", F.struct(*UPDATE_RECENCY).alias("stored_version")
         )
         is_newer = F.struct(*UPDATE_RECENCY) > F.col("stored_version")

@@ -13,8 +13,8 @@ from tests import marketplaces
 
 pytest.register_assert_rewrite("tests.support")
 
-# Tests run many short plans, which gain nothing from the JVM's slower, second compiler.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# One JVM compiles the plans of all tests, which outgrow its default room for code.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "8g",
             "spark.driver.host": "127.0.0.1",
             "spark.driver.bindAddress": "127.0.0.1",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             # A zone whose clocks skip midnight once a year; no result may depend on it.
             "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -1,7 +1,8 @@
 """Comparing Spark results with plain SQL and with rows that a test states."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -70,6 +71,15 @@ def assert_as_defined(result: DataFrame, name: str, folder: str, ordered: bool =
         assert_rows(actual, expected.fetchall(), ordered)
 
 
+def side_by_side(jobs: dict[str, Callable[[], object]]) -> dict[str, Future]:
+    """Run slow jobs together, since each alone leaves most cores idle on small data.
+
+    A job's failure surfaces only in the test that asks for its ``result()``.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(job) for name, job in jobs.items()}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Other session settings for the length of a block."""

@@ -68,7 +68,7 @@ def test_constant_features_and_unseen_levels_encode_as_zero(spark):
     train = spark.range(9).withColumns({name: F.lit(value) for name, value in known.items()})
     encoding = Encoding.from_json(Encoding.fit(train).to_json())
     stranger = train.withColumn("customer_state", F.lit("unseen"))
-    assert stranger.select(encoding.vector()).first()[0] == [0.0] * 7 + [1.0, 0.0]
+    assert stranger.select(encoding.vector).first()[0] == [0.0] * 7 + [1.0, 0.0]
 
 
 def test_logistic_scores_are_those_of_the_exact_optimum(spark, folder):

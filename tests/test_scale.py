@@ -5,6 +5,7 @@ import re
 import pytest
 
 from orderloom.catalog import QUERIES
+from orderloom.operators.ordering import with_row_number
 from orderloom.session import MAX_SHUFFLE_PARTITIONS, size_shuffles
 from orderloom.sources.scratch import materialize
 from orderloom.warehouse.facts import build_facts, related_rows
@@ -61,6 +62,11 @@ def test_the_fact_table_needs_no_broadcast_window_or_python(spark, sample, plan)
     assert not re.search("Broadcast|Cartesian|Window|SinglePartition|Python", steps)
 
 
+def test_row_numbers_are_read_back_without_a_join_or_parsing(spark, plan):
+    steps = plan(with_row_number(spark.range(ROWS), ["id"], "n"))
+    assert not re.search("Exchange|Window|json", steps, re.IGNORECASE)
+
+
 def test_a_product_with_a_third_of_the_items_is_split(spark, plan):
     rows = spark.range(ROWS, numPartitions=8)
     items = rows.selectExpr("md5(string(id)) AS order_id", _hot_key("product_id"))

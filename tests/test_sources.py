@@ -135,6 +135,7 @@ class TestKeyedTable:
         assert_rows(table.read(), [("a", 1), ("b", 2), ("c", None)])
         assert_rows(table.read(before=1), [("a", 1), ("b", 1)])
         assert_rows(table.lookup(rows(c=0, d=0), before=2), [("c", 2)])
+        assert_rows(table.lookup(rows(a=0, b=0), "v"), [("a", 1), ("b", 2)])
 
     def test_a_write_that_stopped_midway_is_not_seen(self, table, rows, tmp_path):
         table.replace(rows(a=1))

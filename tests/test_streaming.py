@@ -1,6 +1,7 @@
 """Arrival order, batch sizes, restarts and repeated batches never change a stream's result."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,7 @@ from orderloom.streaming.runtime import STATE_DEFAULTS, JobFolder
 from orderloom.warehouse.tables import read_facts
 from tests import marketplaces
 from tests.brute_force import roc_auc
-from tests.support import assert_as_defined, assert_rows, defined, settings
+from tests.support import assert_as_defined, assert_rows, defined, settings, side_by_side
 
 STREAMED_TABLES = {
     "stream_late_delivery_flags": ["order_updates"],
@@ -27,7 +28,7 @@ STREAMED_TABLES = {
 }
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture(scope="module", autouse=True)
 def two_state_partitions(spark):
     """Every partition opens its own state stores at each of the many restarts."""
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
@@ -61,16 +62,28 @@ def _lose_last_commit(output_dir: Path) -> None:
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+@pytest.fixture(scope="module")
+def interrupted(spark, tmp_path_factory):
+    """Each job's final table after one run per delivery, the last of which repeats a batch."""
+    folder = tmp_path_factory.mktemp("streams")
+
+    def run(name: str):
+        inbox, output_dir = Inbox(folder / name, STREAMED_TABLES[name]), folder / name / "out"
+        for number in range(Inbox.DELIVERIES):
+            inbox.deliver(number)
+            if number == Inbox.DELIVERIES - 1:
+                _lose_last_commit(output_dir)
+            table = getattr(queries, name)(spark, inbox.folder, str(output_dir))
+        return table
+
+    return side_by_side({name: partial(run, name) for name in STREAMED_TABLES})
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_restarts_and_a_repeated_batch_lose_and_double_nothing(spark, tmp_path, name):
-    inbox, output_dir = Inbox(tmp_path / "in", STREAMED_TABLES[name]), tmp_path / "out"
-    for number in range(Inbox.DELIVERIES):
-        inbox.deliver(number)
-        if number == 2:
-            _lose_last_commit(output_dir)
-        table = getattr(queries, name)(spark, inbox.folder, str(output_dir))
+def test_restarts_and_a_repeated_batch_lose_and_double_nothing(interrupted, awkward, name):
+    table = interrupted[name].result()
     assert not table.isEmpty()
-    assert_as_defined(table, name, inbox.folder)
+    assert_as_defined(table, name, awkward)
 
 
 def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
