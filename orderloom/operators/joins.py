@@ -10,13 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def rows_referred_to(dimension: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large ``dimension`` that a batch refers to, ready to be joined to it.
+def rows_belonging_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large ``table`` for a batch that holds each ``key`` once.
 
-    For a small batch, the dimension is filtered as it is scanned and never shuffled. Spark splits a
-    hot key only between two sides that come fresh from a shuffle, hence the rebalancing.
+    For a small batch, the table is filtered as it is scanned and never shuffled. Spark does not
+    split a hot key in a join whose partitioning the next step reuses, nor in that next step. The
+    rebalancing keeps the two apart.
     """
-    return dimension.join(batch.select(key).distinct(), key, "left_semi").hint("rebalance")
+    return table.join(batch, key, "left_semi").hint("rebalance")
+
+
+def rows_referred_to(dimension: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large ``dimension`` that a batch refers to, however often it does."""
+    return rows_belonging_to(dimension, batch.select(key).distinct(), key)
 
 
 def join_by_group(rows: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -6,14 +6,17 @@ task retries, as ``sample`` and ``randomSplit`` do.
 
 import math
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.ordering import with_row_number
 from orderloom.operators.summaries import collect_report
+from orderloom.session import concurrently
+from orderloom.sources.scratch import materialize
 
 MAX_STRATA = 100
+BITS_PER_PASS = 12
 
 
 def lot(seed: int, *key: Column | str) -> Column:
@@ -31,14 +34,41 @@ def stratified_holdout(
 ) -> tuple[DataFrame, dict[object, tuple[int, int]]]:
     """Hold out exactly ``share`` of each stratum, to the nearest row.
 
-    Returns the rows with a boolean ``held_out`` column and, for each stratum, how many of its
-    rows are kept and how many are held out.
+    Returns the stored rows with a boolean ``held_out`` column and, for each stratum, how many of
+    its rows are kept and how many are held out.
     """
-    drawn = with_row_number(frame, [stratum, lot(seed, key), key], "_draw")
-    strata = drawn.groupBy(stratum).agg(F.min("_draw"), F.count("*"))
-    held_out, sizes = F.lit(False), {}
-    for value, first, size in collect_report(strata, MAX_STRATA):
+    rows = materialize(frame)
+    sizes = {}
+    for value, size in collect_report(rows.groupBy(stratum).count(), MAX_STRATA):
         quota = math.floor(size * share + Fraction(1, 2))
-        held_out |= F.col("_draw").between(first, first + quota - 1)
         sizes[value] = (size - quota, quota)
-    return drawn.select(*frame.columns, held_out.alias("held_out")), sizes
+
+    def is_drawn(value: object, quota: int) -> Column:
+        is_member = F.col(stratum).eqNullSafe(value)
+        return is_member & _has_low_lot(rows.where(is_member), key, quota, seed)
+
+    draws = [partial(is_drawn, value, quota) for value, (_, quota) in sizes.items() if quota]
+    held_out = F.lit(False)
+    for drawn in concurrently(frame.sparkSession, draws):
+        held_out |= drawn
+    return rows.withColumn("held_out", held_out), sizes
+
+
+def _has_low_lot(rows: DataFrame, key: str, quota: int, seed: int) -> Column:
+    """A condition that holds for exactly the ``quota`` rows with the lowest lots.
+
+    Nothing is sorted. Lots are evenly spread, so each pass that counts them by a few more leading
+    bits leaves some four thousand times fewer rows that may be the last one drawn.
+    """
+    own_lot, rank = lot(seed, key), quota
+    for shift in range(64 - BITS_PER_PASS, 0, -BITS_PER_PASS):
+        leading_bits = F.shiftright(own_lot, shift)
+        for bits, size in sorted(rows.groupBy(leading_bits).count().collect()):
+            if rank <= size:
+                rows = rows.where(leading_bits == bits)
+                break
+            rank -= size
+        if size <= 2**BITS_PER_PASS:
+            break
+    last_lot, last_key = sorted(collect_report(rows.select(own_lot, key)))[rank - 1]
+    return (own_lot < last_lot) | ((own_lot == last_lot) & (F.col(key) <= last_key))

@@ -5,8 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import rows_referred_to
-from orderloom.warehouse.rollups import item_totals, main_categories, payment_totals
+from orderloom.operators.joins import rows_belonging_to, rows_referred_to
+from orderloom.warehouse.rollups import item_totals, payment_totals
 
 # The columns, beyond those of the orders, for which each input is needed.
 INPUT_COLUMNS = {
@@ -35,10 +35,8 @@ class GrainError(Exception):
     """The fact table does not have exactly one row per order."""
 
 
-def inputs_for(columns: Collection[str] | None) -> list[str]:
-    """The inputs from which the given fact columns, or all of them, are built."""
-    if columns is None:
-        return list(INPUT_COLUMNS)
+def inputs_for(columns: Collection[str]) -> list[str]:
+    """The inputs from which the given fact columns are built."""
     return [name for name, added in INPUT_COLUMNS.items() if added.intersection(columns)]
 
 
@@ -50,10 +48,13 @@ def build_facts(
     payments: DataFrame | None = None,
     reviews: DataFrame | None = None,
     products: DataFrame | None = None,
+    count_distinct: bool = True,
 ) -> DataFrame:
     """Join cleaned orders to those of the other cleaned tables that are given.
 
     An order without a match keeps nulls. ``products`` adds the main category and needs ``items``.
+    Without ``count_distinct`` the counts of sellers and products are left out.
+
     Customers are joined first: all later joins are on ``order_id``, by which the rollups are
     already partitioned, so the order rows are shuffled only once more.
     """
@@ -62,14 +63,14 @@ def build_facts(
         details = [name for name in customers.columns if name != "customer_id"]
         facts = facts.join(customers, "customer_id", "left").select(*orders.columns, *details)
     if items is not None:
-        facts = facts.join(item_totals(items), "order_id", "left")
+        facts = facts.join(item_totals(items, products, count_distinct), "order_id", "left")
     if payments is not None:
         facts = facts.join(payment_totals(payments), "order_id", "left")
     if reviews is not None:
         verdict = [name for name in reviews.columns if name in INPUT_COLUMNS["reviews"]]
         facts = facts.join(reviews.select("order_id", *verdict), "order_id", "left")
     if products is not None:
-        facts = facts.join(main_categories(items, products), "order_id", "left")
+        facts = facts.select(*facts.drop("main_category").columns, "main_category")
     return facts
 
 
@@ -77,8 +78,8 @@ def related_rows(
     orders: DataFrame, customers: DataFrame, **details: DataFrame
 ) -> dict[str, DataFrame]:
     """Of the customers, and of details such as items, only what belongs to a batch of orders."""
-    narrowed = {name: rows.join(orders, "order_id", "left_semi") for name, rows in details.items()}
-    return narrowed | {"customers": rows_referred_to(customers, orders, "customer_id")}
+    related = {name: rows_belonging_to(rows, orders, "order_id") for name, rows in details.items()}
+    return related | {"customers": rows_referred_to(customers, orders, "customer_id")}
 
 
 def check_grain(facts: DataFrame, n_orders: int) -> None:

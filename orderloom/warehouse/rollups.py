@@ -3,28 +3,53 @@
 Rows that were sent twice count twice, and a null amount adds 0.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import sum_or_zero
-from orderloom.operators.picks import commonest_per_key
 from orderloom.warehouse.cleaning import ENGLISH_CATEGORY
 from orderloom.warehouse.terms import UNKNOWN_CATEGORY
 
+DISTINCT_COUNTS = {"n_distinct_sellers": "seller_id", "n_distinct_products": "product_id"}
+MAX_LINES_IN_A_SET = 10_000
+
+
+def item_totals(
+    items: DataFrame, products: DataFrame | None = None, count_distinct: bool = True
+) -> DataFrame:
+    """Units, price, freight and, unless turned off, distinct sellers and products of each order.
+
+    ``products`` adds ``main_category``: the commonest English category, the first by name on a
+    tie. Items of unknown products have no vote. The vote keeps one counter per category.
+    """
+    price, freight = sum_or_zero("price"), sum_or_zero("freight_value")
+    measures = [
+        F.count("*").alias("n_items"),
+        price.alias("items_price"),
+        freight.alias("freight_value"),
+        *(_distinct_counts(items) if count_distinct else []),
+        (price + freight).alias("order_total_value"),
+    ]
+    if products is not None:
+        items = items.join(products.select("product_id", ENGLISH_CATEGORY), "product_id", "left")
+        winner = F.mode(ENGLISH_CATEGORY, deterministic=True)
+        measures.append(F.coalesce(winner, F.lit(UNKNOWN_CATEGORY)).alias("main_category"))
+    return items.groupBy("order_id").agg(*measures)
 
-def item_totals(items: DataFrame) -> DataFrame:
-    """Units, price, freight, distinct sellers and distinct products of each order."""
-    return (
-        items.groupBy("order_id")
-        .agg(
-            F.count("*").alias("n_items"),
-            sum_or_zero("price").alias("items_price"),
-            sum_or_zero("freight_value").alias("freight_value"),
-            F.count_distinct("seller_id").alias("n_distinct_sellers"),
-            F.count_distinct("product_id").alias("n_distinct_products"),
-        )
-        .withColumn("order_total_value", F.col("items_price") + F.col("freight_value"))
-    )
+
+def _distinct_counts(items: DataFrame) -> list[Column]:
+    """Exact counts by sets if all orders prove to be short, and else by Spark's distinct count.
+
+    The latter spreads a huge order over many tasks, but takes twice as long. Rows with the same
+    line number are copies, so the range of those numbers bounds the size of any set, and Parquet
+    statistics tell that range without a scan.
+    """
+    all_are_short = items.where(~F.col("order_item_id").between(0, MAX_LINES_IN_A_SET)).isEmpty()
+
+    def count(column: str) -> Column:
+        return F.size(F.collect_set(column)) if all_are_short else F.count_distinct(column)
+
+    return [count(column).cast("long").alias(name) for name, column in DISTINCT_COUNTS.items()]
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
@@ -43,9 +68,5 @@ def payment_totals(payments: DataFrame) -> DataFrame:
 
 
 def main_categories(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Each order's commonest English category. Items of unknown products have no vote."""
-    categories = products.select("product_id", F.col(ENGLISH_CATEGORY).alias("main_category"))
-    votes = items.join(categories, "product_id", "left")
-    return commonest_per_key(votes, ["order_id"], "main_category").fillna(
-        {"main_category": UNKNOWN_CATEGORY}
-    )
+    """Each order's commonest English category."""
+    return item_totals(items, products, count_distinct=False).select("order_id", "main_category")

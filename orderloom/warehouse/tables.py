@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.sources.raw import RawTables
 from orderloom.warehouse import cleaning
 from orderloom.warehouse.facts import build_facts, inputs_for
+from orderloom.warehouse.rollups import DISTINCT_COUNTS
+
+# Fact columns that no report or model uses, and whose cost Spark cannot prune away by itself.
+UNREPORTED_COLUMNS = {"has_comment", *DISTINCT_COUNTS}
 
 
 @dataclass(frozen=True)
@@ -58,15 +62,17 @@ class CleanTables:
         return {name: getattr(self, name) for name in names}
 
     def facts(self, *names: str) -> DataFrame:
-        """The orders with what the named tables add to them."""
-        return build_facts(self.orders, **self.inputs(*names))
+        """The orders with what the named tables add to them for reports and models."""
+        return build_facts(self.orders, **self.inputs(*names), count_distinct=False)
 
     def fact_table(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The whole fact table, or its key and some columns from just the tables behind them."""
-        inputs = self.inputs(*inputs_for(columns))
-        if columns is None or "has_comment" in columns:
-            inputs["reviews"] = self._latest_reviews(cleaning.COMMENT)
-        facts = build_facts(self.orders, **inputs)
+        if columns is not None and UNREPORTED_COLUMNS.isdisjoint(columns):
+            facts = self.facts(*inputs_for(columns))
+        else:
+            inputs = self.inputs("customers", "items", "payments", "products")
+            reviews = self._latest_reviews(cleaning.COMMENT)
+            facts = build_facts(self.orders, reviews=reviews, **inputs)
         return facts if columns is None else facts.select("order_id", *columns)
 
     def _latest_reviews(self, *without: str) -> DataFrame:

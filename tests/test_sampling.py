@@ -3,6 +3,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.operators import sampling
 from orderloom.operators.sampling import sample_rows, stratified_holdout
 
 
@@ -34,6 +35,14 @@ def test_a_holdout_takes_its_exact_share_of_every_stratum(spark):
     assert _ids(reshuffled.where("held_out")) == held_out
 
 
+@pytest.mark.parametrize("bits_per_pass", [sampling.BITS_PER_PASS, 3])
+def test_a_holdout_draws_the_rows_that_a_full_sort_would(spark, monkeypatch, bits_per_pass):
+    monkeypatch.setattr(sampling, "BITS_PER_PASS", bits_per_pass)
+    rows = spark.range(5_000).withColumn("s", F.lit("all"))
+    split, _ = stratified_holdout(rows, "id", "s", Fraction(1, 5), seed=7)
+    assert _ids(split.where("held_out")) == _ids(sample_rows(rows, "id", 1_000, seed=7))
+
+
 def test_a_key_is_refused_as_a_stratum(spark):
     with pytest.raises(ValueError, match="at most"):
         stratified_holdout(spark.range(1_000), "id", "id", Fraction(1, 5), seed=42)

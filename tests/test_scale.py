@@ -69,7 +69,8 @@ def test_row_numbers_are_read_back_without_a_join_or_parsing(spark, plan):
 
 def test_a_product_with_a_third_of_the_items_is_split(spark, plan):
     rows = spark.range(ROWS, numPartitions=8)
-    items = rows.selectExpr("md5(string(id)) AS order_id", _hot_key("product_id"))
+    amounts = ("1 AS price", "1 AS freight_value")
+    items = rows.selectExpr("md5(string(id)) AS order_id", _hot_key("product_id"), *amounts)
     products = rows.selectExpr("-id AS product_id", "'toys' AS product_category_name_english")
     categories = main_categories(items, products)
     assert len(categories.collect()) == ROWS
@@ -80,14 +81,13 @@ def test_hot_orders_and_customers_in_a_large_batch_are_split(spark, plan):
     rows = spark.range(ROWS, numPartitions=8)
     note = "md5(string(id)) AS note"
     orders = materialize(rows.selectExpr("id AS order_id", _hot_key("customer_id"), note))
-    related = related_rows(
-        orders,
-        customers=materialize(rows.selectExpr("id AS customer_id", "'AA' AS customer_state")),
-        items=rows.selectExpr(_hot_key("order_id"), note),
-    )
-    for joined in (related["items"], build_facts(orders, customers=related["customers"])):
-        assert len(joined.collect()) == ROWS
-        assert "skew=true" in plan(joined)
+    customers = materialize(rows.selectExpr("id AS customer_id", "'AA' AS customer_state"))
+    numbers = [f"hash(id) AS payment_{name}" for name in ("sequential", "installments", "value")]
+    payments = rows.selectExpr(_hot_key("order_id"), "'credit' AS payment_type", *numbers)
+    facts = build_facts(orders, **related_rows(orders, customers, payments=payments))
+    assert len(facts.collect()) == ROWS
+    split_keys = re.findall(r"Join\(skew=true\) \[([a-z_]+)", plan(facts))
+    assert sorted(split_keys) == ["customer_id", "order_id"]
 
 
 @pytest.mark.parametrize(
