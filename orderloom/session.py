@@ -17,8 +17,6 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even when that costs one more shuffle further down.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing, without a sort, where every partition of one side proves to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -115,9 +115,14 @@ class KeyedTable:
         return rows.drop("_version")
 
     def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
+        newest = max(map(_version, self._current()), default=-1)
         if version is None:
-            current = self._current()
-            version = _version(current[-1]) + 1 if current else 0
+            version = newest + 1
+        elif version < newest:
+            raise ValueError(
+                f"cannot write version {version} of {self.folder}, which is at version {newest};"
+                " a stream that has lost its checkpoint needs a new output folder"
+            )
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         typed = rows.select([F.col(column.name).cast(column.dataType) for column in schema])
         replacing_writer(typed).parquet(join_path(self.folder, f"{version:010d}-{kind}"))

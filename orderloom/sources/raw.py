@@ -15,6 +15,8 @@ from orderloom.sources.scratch import materialize
 FORMATS = ("parquet", "csv")
 # A stream works off a long backlog in batches of this many files, so a stop loses little work.
 FILES_PER_BATCH = 10_000
+# By default Spark skips a file that is a week older than the newest one, such as a late copy.
+MAX_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,9 @@ class RawTables:
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream of the files that are in its folder or arrive there later."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.options(
+            maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE
+        )
         path = self._path(name)
         # A file stream takes a plain path for a folder; as a glob it may also be a single file.
         pattern = join_path(self.folder, f"{{{path.rpartition('/')[2]}}}")

@@ -145,6 +145,12 @@ class TestKeyedTable:
         table.upsert(rows(a=3))
         assert_rows(table.read(), [("a", 3)])
 
+    def test_a_writer_that_starts_over_is_refused(self, table, rows):
+        table.upsert(rows(a=1), version=0)
+        table.upsert(rows(a=2), version=1)
+        with pytest.raises(ValueError, match="lost its checkpoint"):
+            table.upsert(rows(a=3), version=0)
+
     def test_many_changes_are_folded_and_the_last_can_be_repeated(self, table, rows):
         for version in (0, 1, 2, 2):
             table.upsert(rows(a=version, **{f"k{version}": version}), version)

@@ -1,5 +1,6 @@
 """Arrival order, batch sizes, restarts and repeated batches never change a stream's result."""
 
+import os
 import random
 from functools import partial
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 from orderloom.models import features
 from orderloom.models.classifiers import Forest
 from orderloom.models.risk import order_risks
+from orderloom.session import SHUFFLE_PARTITIONS
 from orderloom.sources.raw import RawTables
 from orderloom.streaming import queries, reviews
 from orderloom.streaming.runtime import STATE_DEFAULTS, JobFolder
@@ -86,6 +88,26 @@ def test_restarts_and_a_repeated_batch_lose_and_double_nothing(interrupted, awkw
     assert_as_defined(table, name, awkward)
 
 
+def test_a_file_with_an_old_modification_time_still_counts(spark, tmp_path):
+    inbox, output_dir = Inbox(tmp_path / "in", ["order_reviews"]), str(tmp_path / "out")
+    inbox.deliver(0)
+    inbox.deliver(1)
+    queries.stream_latest_reviews(spark, inbox.folder, output_dir)
+    inbox.deliver(2)
+    os.utime(tmp_path / "in/order_reviews.parquet/2.parquet", (1e9, 1e9))
+    table = queries.stream_latest_reviews(spark, inbox.folder, output_dir)
+    assert_as_defined(table, "stream_latest_reviews", inbox.folder)
+
+
+def test_small_input_gets_one_state_partition_per_core_unless_told(spark, awkward, tmp_path):
+    with settings(spark, {SHUFFLE_PARTITIONS: "2"}):
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+        queries.stream_late_delivery_flags(spark, awkward, str(tmp_path))
+        assert spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+    stores = list(tmp_path.glob("streams/*/checkpoint/state/0/*/1.changelog"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+
+
 def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
     inbox = Inbox(tmp_path / "in", ["order_reviews"])
     inbox.deliver(0)
