@@ -35,6 +35,8 @@ class RawTables:
         """The table under its declared schema. Columns beyond the declared ones are left out."""
         path = self._path(name)
         if path.endswith(".parquet"):
+            # Spark would read a declared column that the files lack as nulls.
+            self._require_columns(name, self.spark.read.parquet(path).columns)
             return self.spark.read.schema(SCHEMAS[name]).parquet(path)
         layout, split = CsvLayout.of(self.spark, path), can_be_split(self.spark, path)
         return self._typed(name, layout.read_as_text(self.spark.read, path, split))

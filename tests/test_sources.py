@@ -83,6 +83,12 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
     assert "table order_items: no order_items.parquet" in str(failure.value)
 
 
+def test_a_column_that_a_parquet_table_lacks_is_not_read_as_nulls(spark, tmp_path):
+    spark.sql("SELECT 's1' AS seller_id").write.parquet(str(tmp_path / "sellers.parquet"))
+    with pytest.raises(MissingInputError, match="table sellers: no column seller_zip_code_prefix"):
+        RawTables(spark, str(tmp_path)).table("sellers")
+
+
 @pytest.mark.parametrize("name", ["numbers", "numbers.csv"])
 def test_an_output_replaces_the_earlier_one_even_without_rows(spark, tmp_path, name):
     outputs = Outputs(spark, str(tmp_path))
