@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,3 +61,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system, location = hadoop_path(spark, folder)
             system.delete(location, True)
             system.cancelDeleteOnExit(location)
+
+
+def stores_only_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame store its result and free what it stored on the way."""
+
+    @wraps(job)
+    def run(frame: DataFrame, *args, **options) -> DataFrame:
+        caller = copy_context()
+        with scratch_scope(frame.sparkSession):
+            return caller.run(materialize, job(frame, *args, **options))
+
+    return run
