@@ -115,3 +115,17 @@ def test_p_values_stay_accurate_for_a_hundred_billion_rows(evaluate):
     normal = [math.erfc(t / math.sqrt(2)) for t in statistics]
     actual = evaluate(p_value, [(t,) for t in statistics], "t double")
     assert actual == pytest.approx(normal, rel=1e-6, abs=0)
+
+
+def test_one_formula_holds_from_one_to_a_hundred_billion_degrees_of_freedom(evaluate):
+    """With 2 or 4 degrees between the groups, the tail has a closed form."""
+    statistics = (1e-9, 0.3, 1.0, 1.01, 4.0, 50.0)
+    cases = [(f, k, 10.0**power) for f in statistics for k in (2, 4) for power in range(12)]
+
+    def closed_form(f: float, k: int, df: float) -> float:
+        odds = k * f / df
+        return math.exp(-df / 2 * math.log1p(odds)) * (1 + (k == 4) * df / 2 * odds / (1 + odds))
+
+    p_value = p_values.f_upper_tail(*map(F.col, "fkd"))
+    actual = evaluate(p_value, [*cases, (INFINITY, 2, 5.0)], "f double, k int, d double")
+    assert actual == pytest.approx([*(closed_form(*case) for case in cases), 0], rel=1e-11, abs=0)
