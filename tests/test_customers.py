@@ -1,6 +1,7 @@
 """Clusters, samples and estimated scores, which have laws rather than one right answer."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from orderloom.customers import queries, rfm
 from orderloom.customers.clusters import CustomerClusters
-from orderloom.operators.kmeans import MAX_CELLS, fit_kmeans
+from orderloom.operators import kmeans
+from orderloom.operators.kmeans import fit_kmeans
 from orderloom.operators.summaries import report_frame
 from orderloom.plans.queries import customer_segmentation_job
 from orderloom.warehouse.terms import PERSON
@@ -145,20 +147,29 @@ def test_a_lone_outlier_among_many_points_gets_its_own_cluster(spark):
     assert sizes.min() == 1
 
 
-def test_points_that_would_fill_too_many_grid_cells_are_clustered_well(spark):
+def test_many_scattered_points_are_clustered_well(spark):
     random = np.random.default_rng(0)
-    points = random.normal(size=(2 * MAX_CELLS, 3))
+    points = random.normal(size=(32_768, 3))
     points[:, 0] += random.choice([-2, 2], len(points))
     points = standard_scores(points)
     inertia, _ = _fit(spark, points, k=2)
     assert inertia <= 1.001 * typical_inertia(points, 2)
 
 
-def test_points_that_share_a_grid_cell_still_fill_every_cluster(spark):
+def test_points_that_lie_very_close_still_fill_every_cluster(spark):
     points = standard_scores([[0, 0, 0], [0, 0, 1], [0, 0, 2], [0, 0, 10_000]])
     assert _fit(spark, points, k=4)[1].tolist() == [1, 1, 1, 1]
 
 
+def test_runs_that_are_cut_short_say_so_and_leave_nothing_behind(spark, monkeypatch):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 2)
+    with pytest.warns(RuntimeWarning, match="still moving after 2 passes"):
+        _fit(spark, np.random.default_rng(0).normal(size=(500, 3)), k=5)
+    assert set(shared.iterdir()) == before
+
+
 @pytest.mark.parametrize(
     "query",
     [
