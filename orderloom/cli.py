@@ -63,15 +63,16 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _query_options(name: str, given: Sequence[tuple[str, str]]) -> dict[str, object]:
-    """The given options, each converted to the type of its default."""
+    """The given options, each converted to the type of its default. Commas separate a list."""
     if name not in catalog.QUERIES:
         raise UsageError(f"there is no query {name}; the list command shows them all")
     defaults, chosen = catalog.options(name), {}
     for option, text in given:
         if option not in defaults:
             raise UsageError(f"{name} has no option {option}")
+        kind = str if defaults[option] is None else type(defaults[option])
         try:
-            chosen[option] = text if defaults[option] is None else type(defaults[option])(text)
+            chosen[option] = kind(text.split(",") if kind is tuple else text)
         except ValueError as error:
             raise UsageError(f"option {option}: {error}") from error
     return chosen

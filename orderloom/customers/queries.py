@@ -6,7 +6,7 @@ from orderloom.customers import clusters, retention, rfm
 from orderloom.customers.clusters import CustomerClusters
 from orderloom.functions.numbers import money_as_double
 from orderloom.sources.outputs import Outputs
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.warehouse.tables import CleanTables, read_facts
 from orderloom.warehouse.terms import PERSON, PURCHASED_AT, delivered
 
@@ -97,9 +97,26 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohort_retention(read_facts(spark, data_dir, "customers"))
 
 
-def repeat_rate_by_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_rate_by_first_order(
+    spark: SparkSession, data_dir: str, follow_up_days: int = retention.FOLLOW_UP_DAYS
+) -> DataFrame:
     """Whether a late or badly rated first order keeps people from ordering again."""
-    return retention.repeat_rate_by_first_order(read_facts(spark, data_dir, "customers", "reviews"))
+    facts = read_facts(spark, data_dir, "customers", "reviews")
+    return retention.repeat_rate_by_first_order(facts, follow_up_days)
+
+
+def retention_target_list(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    segments: tuple[str, ...] = retention.TARGET_SEGMENTS,
+) -> DataFrame:
+    """Store and return the contact list for a retention programme, best customers first."""
+    columns = ["order_status", PERSON, PURCHASED_AT, "customer_state", "payment_value", "is_late"]
+    facts = CleanTables.at(spark, data_dir).fact_table([*columns, "review_score", "main_category"])
+    with scratch_scope(spark):
+        targets = retention.target_list(materialize(delivered(facts)), segments)
+        return Outputs.at(spark, output_dir).write("retention/targets", money_as_double(targets))
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

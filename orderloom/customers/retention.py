@@ -1,14 +1,21 @@
 """Whether and when people buy again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.customers import rfm
 from orderloom.functions.numbers import percentage
 from orderloom.functions.times import SECONDS_PER_DAY, month_number, seconds_between
-from orderloom.operators.ordering import with_previous
+from orderloom.operators.ordering import with_previous, with_running_totals
+from orderloom.operators.picks import commonest_per_key, last_per_key
 from orderloom.operators.quantiles import describe
 from orderloom.sources.scratch import materialize
-from orderloom.warehouse.terms import PERSON, PURCHASED_AT, delivered, delivery_status
+from orderloom.warehouse.terms import DELIVERED_AT, PERSON, PURCHASED_AT, delivered, delivery_status
+
+FOLLOW_UP_DAYS = 180
+TARGET_SEGMENTS = ("Champions", "Loyal Customers")
 
 
 def _purchases(facts: DataFrame) -> DataFrame:
@@ -34,19 +41,72 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
     )
 
 
-def repeat_rate_by_first_order(facts: DataFrame) -> DataFrame:
-    """The share of people who ordered again, by the punctuality and score of their first order."""
-    first = F.min(F.struct(PURCHASED_AT, "order_id", "is_late", "review_score"))
+def repeat_rate_by_first_order(facts: DataFrame, follow_up_days: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """The share of people who ordered again, by the punctuality and score of their first order.
+
+    Only a purchase after the first order arrived can be a reaction to it, so only those within
+    ``follow_up_days`` of that count. People whose follow-up outlasts the data are left out.
+    """
+    purchases = materialize(
+        _purchases(facts).select(
+            PERSON, PURCHASED_AT, "order_id", DELIVERED_AT, "is_late", "review_score"
+        )
+    )
+    deadline = F.col("arrived") + F.make_dt_interval(F.lit(follow_up_days))
+    observed = (
+        purchases.groupBy(PERSON)
+        .agg(F.min(F.struct(*purchases.columns[1:])).alias("first"))
+        .withColumn("arrived", F.col("first")[DELIVERED_AT])
+        .where(F.col("arrived") >= F.col("first")[PURCHASED_AT])
+        .where(deadline <= purchases.agg(F.max(PURCHASED_AT)).scalar())
+    )
+    is_return = (F.col(PURCHASED_AT) > F.col("arrived")) & (F.col(PURCHASED_AT) <= deadline)
+    # The rebalancing lets Spark split the purchases of a hot person in this join.
     return (
-        _purchases(facts)
-        .groupBy(PERSON)
-        .agg(first.alias("first"), (F.count("*") > 1).alias("came_back"))
-        .groupBy(delivery_status(F.col("first.is_late")), "first.review_score")
+        purchases.select(PERSON, PURCHASED_AT)
+        .join(observed.hint("rebalance"), PERSON)
+        .hint("rebalance")
+        .groupBy(PERSON, delivery_status(F.col("first.is_late")), "first.review_score")
+        .agg(F.bool_or(is_return).alias("came_back"))
+        .groupBy("delivery_status", "review_score")
         .agg(F.count("*").alias("num_customers"), F.count_if("came_back").alias("num_repeat"))
         .withColumn("repeat_pct", percentage("num_repeat", "num_customers"))
     )
 
 
+def target_list(facts: DataFrame, segments: Sequence[str] = TARGET_SEGMENTS) -> DataFrame:
+    """The customers of ``segments``, best first, with their last experience and usual category.
+
+    ``cumulative_revenue_pct`` is the share of all customers' spend that the list covers down to
+    each row. The ``facts`` are read several times, so pass stored rows.
+    """
+    customers = rfm.with_segments(rfm.customer_values(facts).select(PERSON, *rfm.MEASURES))
+    last_names = {name: f"last_{name}" for name in ("order_id", "is_late", "review_score")}
+    orders = _purchases(facts).select(PERSON, PURCHASED_AT, "customer_state", *last_names)
+    last = last_per_key(orders, [PERSON], [PURCHASED_AT, "order_id"]).withColumnsRenamed(last_names)
+    targets = customers.where(F.col("segment").isin(*segments)).withColumn("listed", F.lit(1))
+    best_first = [F.desc("rfm_score"), F.desc("monetary"), PERSON]
+    total = customers.agg(F.sum("monetary")).scalar()
+    return (
+        with_running_totals(targets, [], best_first, ["listed", "monetary"])
+        .join(last, PERSON)
+        .join(commonest_per_key(delivered(facts), [PERSON], "main_category"), PERSON)
+        .select(
+            PERSON,
+            F.col("running_listed").alias("priority"),
+            "segment",
+            "rfm_score",
+            "monetary",
+            percentage("running_monetary", total).alias("cumulative_revenue_pct"),
+            "last_order_id",
+            "customer_state",
+            "last_is_late",
+            "last_review_score",
+            F.col("main_category").alias("top_category"),
+        )
+    )
+
+
 def repeat_purchase_gaps(facts: DataFrame, last_number: int = 5) -> DataFrame:
     """The days before a person's second, third and later orders.
 

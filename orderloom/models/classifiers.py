@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -11,12 +12,13 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.models.encoding import Encoding
 from orderloom.models.features import CLASSES, SEED, TARGET, balancing_weight
+from orderloom.operators.sampling import stratified_holdout
 from orderloom.operators.summaries import report_frame
 from orderloom.session import concurrently
 from orderloom.sources import files
@@ -41,10 +43,13 @@ TREE_SETTINGS = {
 # are grown in equal groves, and only as many at a time as it takes to keep the executors busy.
 N_GROVES = 6
 # Each task builds statistics for every tree node, so a task with few rows is mostly overhead.
-MIN_ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 50_000
+MAX_TASKS = 20_000
 # Neighbours in this order take the same paths through the trees, which suits the CPU's cache. The
 # id fixes the layout, and with it the forest's bootstrap draws.
 TRAINING_ORDER = ("delay_vs_estimate_days", "delivery_days", "n_items", "order_id")
+# Sums of multiples of this are exact, in whatever order the tasks finish.
+WEIGHT_STEP = 2**-16
 
 
 def is_flagged() -> Column:
@@ -57,35 +62,44 @@ def _fills_the_cluster(stored: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored, encoded and class-weighted rows, and the encoding that was learned from them."""
+    """Stored labelled orders, the size of each class and the encoding learned from them."""
 
-    encoding: Encoding
     rows: DataFrame
+    class_sizes: dict[int, int]
+    encoding: Encoding
 
     @classmethod
-    def of(cls, labelled: DataFrame) -> "TrainingSet | None":
-        """None if a class is missing. The rows are read several times, so pass stored ones."""
-        spark = labelled.sparkSession
+    def of(cls, labelled: DataFrame, max_rows: int = 0) -> "TrainingSet | None":
+        """None if a class is missing. The rows are read several times, so pass stored ones.
+
+        All rows are used unless ``max_rows`` is set. Then that many, to the nearest row per class,
+        are drawn by a hash of their id, with the classes in their true proportions.
+        """
+        if max_rows and (n_rows := labelled.count()) > max_rows:
+            share = Fraction(max_rows, n_rows)
+            drawn, _ = stratified_holdout(labelled, "order_id", TARGET, share, SEED + 1)
+            labelled = materialize(drawn.where("held_out").drop("held_out"))
         encoding, sizes = concurrently(
-            spark,
+            labelled.sparkSession,
             [
                 lambda: Encoding.fit(labelled),
                 lambda: dict(labelled.groupBy(TARGET).count().collect()),
             ],
         )
-        if len(sizes) < len(CLASSES):
-            return None
-        n_files = min(
-            math.ceil(sum(sizes.values()) / MIN_ROWS_PER_TASK),
-            max(spark.sparkContext.defaultParallelism, len(labelled.inputFiles())),
-        )
-        rows = labelled.repartition(n_files, "order_id").sortWithinPartitions(*TRAINING_ORDER)
-        encoded = rows.select(
+        return cls(labelled, sizes, encoding) if len(sizes) == len(CLASSES) else None
+
+    @property
+    def n_tasks(self) -> int:
+        return min(math.ceil(sum(self.class_sizes.values()) / ROWS_PER_TASK), MAX_TASKS)
+
+    def encoded(self, scaled: bool) -> DataFrame:
+        """``label``, ``weight`` and ``features``, in a layout that follows from the rows alone."""
+        rows = self.rows.repartition(self.n_tasks, "order_id").sortWithinPartitions(*TRAINING_ORDER)
+        return self.encoding.with_features(rows, scaled).select(
             F.col(TARGET).alias("label"),
-            balancing_weight(sizes).alias("weight"),
-            array_to_vector(encoding.vector).alias("features"),
+            balancing_weight(self.class_sizes).alias("weight"),
+            "features",
         )
-        return cls(encoding, materialize(encoded))
 
 
 @dataclass(frozen=True)
@@ -95,11 +109,11 @@ class Classifier:
     encoding: Encoding
     models: list[LogisticRegressionModel] | list[RandomForestClassificationModel]
 
+    SCALED = True
+
     def score(self, orders: DataFrame) -> DataFrame:
         """Add ``probability``, the chance of a bad review."""
-        scored = orders.withColumns(
-            {"features": array_to_vector(self.encoding.vector), "_sum": F.lit(0.0)}
-        )
+        scored = self.encoding.with_features(orders, self.SCALED).withColumn("_sum", F.lit(0.0))
         for model in self.models:
             total = F.col("_sum") + vector_to_array(F.col("probability"))[1]
             scored = model.transform(scored).withColumn("_sum", total).select(*scored.columns)
@@ -120,7 +134,7 @@ class Logistic(Classifier):
         estimator = LogisticRegression(
             weightCol="weight", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS
         )
-        return cls(training.encoding, [estimator.fit(training.rows)])
+        return cls(training.encoding, [estimator.fit(training.encoded(cls.SCALED))])
 
     def weights(self, spark: SparkSession) -> DataFrame:
         """By what factor one deviation of a feature, or an indicator, multiplies the odds."""
@@ -136,18 +150,25 @@ class Forest(Classifier):
 
     NAME = "Random Forest"
     IMPORTANCE_SCHEMA = "rank int, feature string, importance double"
+    # Scaling moves no split, and the last digits of a mean depend on the order of its sum.
+    SCALED = False
 
     @classmethod
     def fit(cls, training: TrainingSet, seed: int = SEED) -> "Forest":
+        """The same rows and seed give the same forest, on any cluster and from any files."""
+        weight = F.rint(F.col("weight") / WEIGHT_STEP) * WEIGHT_STEP
+        rows = training.encoded(cls.SCALED).withColumn("weight", weight)
+
         def grow(grove_seed: int) -> RandomForestClassificationModel:
             return RandomForestClassifier(
                 numTrees=N_TREES // N_GROVES, weightCol="weight", seed=grove_seed, **TREE_SETTINGS
-            ).fit(training.rows)
+            ).fit(rows)
 
         seeds = np.random.SeedSequence(seed).generate_state(N_GROVES).tolist()
         jobs = [partial(grow, grove_seed) for grove_seed in seeds]
-        at_once = 2 if _fills_the_cluster(training.rows) else N_GROVES
-        return cls(training.encoding, concurrently(training.rows.sparkSession, jobs, at_once))
+        spark = rows.sparkSession
+        at_once = 2 if training.n_tasks >= spark.sparkContext.defaultParallelism else N_GROVES
+        return cls(training.encoding, concurrently(spark, jobs, at_once))
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Walking the trees costs far more than a shuffle, so even a small input is spread out."""

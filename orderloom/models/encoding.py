@@ -4,17 +4,14 @@ import json
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.models.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from orderloom.operators.scaling import Scaler
-from orderloom.operators.summaries import collect_report
 from orderloom.session import concurrently
 
-# More levels than this mean that an id or free text has ended up in a category column.
-MAX_LEVELS = 10_000
-
 
 def _numeric_columns() -> list[Column]:
     return [F.col(name) for name in NUMERIC_FEATURES]
@@ -35,11 +32,7 @@ class Encoding:
         """Learn means, deviations and levels. Pass training rows only, or the test set leaks."""
         levels = train.unpivot([], list(CATEGORICAL_FEATURES), "feature", "level").distinct()
         scaler, seen = concurrently(
-            train.sparkSession,
-            [
-                lambda: Scaler.fit(train, _numeric_columns()),
-                lambda: collect_report(levels, MAX_LEVELS),
-            ],
+            train.sparkSession, [lambda: Scaler.fit(train, _numeric_columns()), levels.collect]
         )
         return cls(
             scaler,
@@ -58,11 +51,41 @@ class Encoding:
         """What each position of the vector stands for."""
         return [*NUMERIC_FEATURES, *(f"{name}_{level}" for name, level in self._indicators)]
 
+    def _levels(self, name: str) -> Column:
+        return F.from_json(F.lit(json.dumps(self.levels[name])), "array<string>")
+
     @cached_property
     def vector(self) -> Column:
-        """The encoded features of a row, as an array of doubles."""
-        indicators = [(F.col(name) == level).cast("double") for name, level in self._indicators]
-        return F.array(*self.scaler.scale(_numeric_columns()), *indicators)
+        """The encoded features of a row, spelled out as an array of doubles."""
+
+        def indicators(name: str) -> Column:
+            return F.transform(self._levels(name), lambda it: (it == F.col(name)).cast("double"))
+
+        scores = F.array(*self.scaler.scale(_numeric_columns()))
+        return F.concat(scores, *map(indicators, CATEGORICAL_FEATURES))
+
+    def with_features(self, rows: DataFrame, scaled: bool = True) -> DataFrame:
+        """Add ``features`` for Spark ML. It is sparse, so more levels make a row no larger."""
+        values = self.scaler.scale(_numeric_columns()) if scaled else _numeric_columns()
+        numbers = {f"_number_{at}": value.cast("double") for at, value in enumerate(values)}
+        places, blocks = ([f"_{kind}_{name}" for name in self.levels] for kind in ("at", "is"))
+
+        def place(name: str, alias: str) -> Column:
+            """An unseen level takes the last place, which the encoder drops."""
+            size = len(self.levels[name]) + 1
+            at = F.pmod(F.array_position(self._levels(name), F.col(name)) - 1, F.lit(size))
+            return at.alias(alias, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
+
+        placed = rows.withColumns(numbers).select("*", *map(place, self.levels, places))
+        encoded = OneHotEncoder(inputCols=places, outputCols=blocks).fit(placed).transform(placed)
+        assembler = VectorAssembler(inputCols=[*numbers, *blocks], outputCol="features")
+        features = F.col("features").alias("features", metadata={"ml_attr": self._attributes})
+        return assembler.transform(encoded).select(*rows.columns, features)
+
+    @property
+    def _attributes(self) -> dict:
+        """All that Spark ML needs to know of the vector: its length."""
+        return {"num_attrs": len(self.names)}
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))

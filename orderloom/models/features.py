@@ -37,12 +37,12 @@ def scorable_orders(facts: DataFrame) -> DataFrame:
     return delivered(facts).dropna(subset=list(FEATURES))
 
 
-def labelled_orders(facts: DataFrame) -> DataFrame:
+def labelled_orders(facts: DataFrame, *extra: str) -> DataFrame:
     """The scorable orders that have a score, with target 1 if it is a bad one."""
     return (
         scorable_orders(facts)
         .where(F.col("review_score").isNotNull())
-        .select("order_id", is_bad_review().cast("int").alias(TARGET), *FEATURES)
+        .select("order_id", is_bad_review().cast("int").alias(TARGET), *FEATURES, *extra)
     )
 
 

@@ -1,30 +1,46 @@
-"""Training and judging the bad-review models, straight from a folder of raw exports.
+"""Training and judging the models, straight from a folder of raw exports.
 
 Those that store something take an ``output_dir``; without one they use a scratch folder. Where
 the orders lack good or bad reviews, no model can be trained and there are no rows.
+
+Models learn from all training rows. A ``max_train_rows`` above 0 bounds them by a repeatable draw
+that keeps the class balance; every order is still scored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import money_as_double
-from orderloom.models import comparison, features, risk
+from orderloom.functions.times import time_literal
+from orderloom.models import backtest, comparison, features, promises, risk
 from orderloom.models.classifiers import Forest, Logistic, TrainingSet, is_flagged, score_orders
 from orderloom.models.comparison import Comparison
 from orderloom.models.encoding import Encoding
 from orderloom.models.features import TARGET, Split
+from orderloom.models.promises import PromiseModel
 from orderloom.operators.summaries import report_frame
 from orderloom.sources.outputs import Outputs
-from orderloom.sources.scratch import materialize
-from orderloom.warehouse.tables import read_facts
+from orderloom.sources.scratch import materialize, scratch_scope
+from orderloom.warehouse.cleaning import prefix_positions
+from orderloom.warehouse.tables import CleanTables, read_facts
+from orderloom.warehouse.terms import DELIVERED_AT, PURCHASED_AT
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.labelled_orders(read_facts(spark, data_dir, *features.FACT_INPUTS))
 
 
-def _scores(labelled: DataFrame, kind: type[Logistic] | type[Forest]) -> DataFrame:
+def _compared(
+    spark: SparkSession, data_dir: str, output_dir: str | None, max_rows: int
+) -> Comparison:
+    """A training run of which only the stored predictions remain."""
+    with scratch_scope(spark):
+        return Comparison.run(_labelled(spark, data_dir), Outputs.at(spark, output_dir), max_rows)
+
+
+def _scores(labelled: DataFrame, kind: type[Logistic] | type[Forest], max_rows: int) -> DataFrame:
     split = Split.of(labelled)
-    training = TrainingSet.of(split.train)
+    training = TrainingSet.of(split.train, max_rows)
     return score_orders(training and kind.fit(training), split.rows).select(
         "order_id", TARGET, "split", "probability", is_flagged().cast("int").alias("predicted")
     )
@@ -52,60 +68,68 @@ def bad_review_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame
     return split.rows.select("order_id", "split", vector.alias("features"))
 
 
-def bad_review_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def bad_review_logistic_scores(
+    spark: SparkSession, data_dir: str, max_train_rows: int = 0
+) -> DataFrame:
     """Each labelled order's chance of a bad review by the logistic regression."""
-    return _scores(_labelled(spark, data_dir), Logistic)
+    return _scores(_labelled(spark, data_dir), Logistic, max_train_rows)
 
 
-def bad_review_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def bad_review_forest_scores(
+    spark: SparkSession, data_dir: str, max_train_rows: int = 0
+) -> DataFrame:
     """Each labelled order's chance of a bad review by the random forest."""
-    return _scores(_labelled(spark, data_dir), Forest)
+    return _scores(_labelled(spark, data_dir), Forest, max_train_rows)
 
 
 def bad_review_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients and odds ratios of the logistic regression, fitted on all labelled orders."""
-    training = TrainingSet.of(materialize(_labelled(spark, data_dir)))
-    if training is None:
-        return report_frame(spark, [], Logistic.WEIGHTS_SCHEMA)
-    return Logistic.fit(training).weights(spark)
+    with scratch_scope(spark):
+        training = TrainingSet.of(materialize(_labelled(spark, data_dir)))
+        if training is None:
+            return report_frame(spark, [], Logistic.WEIGHTS_SCHEMA)
+        return Logistic.fit(training).weights(spark)
 
 
-def bad_review_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def bad_review_forest_importance(
+    spark: SparkSession, data_dir: str, max_train_rows: int = 0
+) -> DataFrame:
     """The fifteen features that matter most to the random forest."""
-    training = TrainingSet.of(Split.of(_labelled(spark, data_dir)).train)
-    if training is None:
-        return report_frame(spark, [], Forest.IMPORTANCE_SCHEMA)
-    return Forest.fit(training).top_features(spark)
+    with scratch_scope(spark):
+        training = TrainingSet.of(Split.of(_labelled(spark, data_dir)).train, max_train_rows)
+        if training is None:
+            return report_frame(spark, [], Forest.IMPORTANCE_SCHEMA)
+        return Forest.fit(training).top_features(spark)
 
 
 def bad_review_roc_curves(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = 0
 ) -> DataFrame:
     """The ROC curves of both models on the held-out orders."""
-    run = Comparison.run(_labelled(spark, data_dir), Outputs.at(spark, output_dir))
+    run = _compared(spark, data_dir, output_dir, max_train_rows)
     return comparison.roc_curves(run.predictions)
 
 
 def bad_review_class_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = 0
 ) -> DataFrame:
     """Precision, recall and F1 of both models for good and for bad held-out reviews."""
-    run = Comparison.run(_labelled(spark, data_dir), Outputs.at(spark, output_dir))
+    run = _compared(spark, data_dir, output_dir, max_train_rows)
     return comparison.class_report(run.predictions)
 
 
 def bad_review_confusion_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = 0
 ) -> DataFrame:
     """The better model's right and wrong calls on the held-out orders."""
-    run = Comparison.run(_labelled(spark, data_dir), Outputs.at(spark, output_dir))
+    run = _compared(spark, data_dir, output_dir, max_train_rows)
     curves = comparison.roc_curves(run.predictions)
     metrics = comparison.model_metrics(run.predictions, curves, run.n_train)
     return comparison.confusion_matrix(run.predictions, metrics)
 
 
 def unreviewed_order_triage(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = 0
 ) -> DataFrame:
     """Delivered orders without a score, riskiest first, so that customer service can step in."""
     outputs = Outputs.at(spark, output_dir)
@@ -113,5 +137,50 @@ def unreviewed_order_triage(
     facts = materialize(
         scorable.select("order_id", "order_status", "review_score", *features.FEATURES)
     )
-    forest = risk.train_and_store(features.labelled_orders(facts), outputs.path("triage/forest"))
+    labelled = features.labelled_orders(facts)
+    forest = risk.train_and_store(labelled, outputs.path("triage/forest"), max_train_rows)
     return outputs.write("triage/orders", risk.triage_list(facts, forest))
+
+
+def bad_review_lift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = 0
+) -> DataFrame:
+    """How much better than random picking a queue of the riskiest held-out orders is, by tenths."""
+    run = _compared(spark, data_dir, output_dir, max_train_rows)
+    return comparison.lift_by_decile(run.predictions)
+
+
+def bad_review_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_quarter: str = "2018-01-01",
+    max_train_rows: int = 0,
+) -> DataFrame:
+    """How both models would have done each quarter, had they been retrained as it began."""
+    tables, outputs = CleanTables.at(spark, data_dir), Outputs.at(spark, output_dir)
+    facts = tables.facts(*features.FACT_INPUTS)
+    with scratch_scope(spark):
+        scored = backtest.quarterly_predictions(facts, tables.reviews, first_quarter, max_train_rows)
+        stored = outputs.write("backtest/predictions", scored)
+    return backtest.quarterly_metrics(stored)
+
+
+def delivery_promise_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trained_before: str = "2018-06-01",
+) -> DataFrame:
+    """The expected and a safe delivery time for each new order, learned from earlier deliveries."""
+    tables, folder = CleanTables.at(spark, data_dir), Outputs.at(spark, output_dir).path("promises")
+    sources = tables.facts("customers"), tables.items, tables.raw.table("products"), tables.sellers
+    positions = prefix_positions(tables.raw.columnar("geolocation"))
+    orders, cutoff = materialize(promises.purchases(*sources, positions)), time_literal(trained_before)
+    past = orders.where(F.col("actual_days").isNotNull() & (F.col(DELIVERED_AT) < cutoff))
+    days = [*promises.QUANTILES, "actual_days"]
+    if past.isEmpty():
+        return past.select("order_id", *[F.col("actual_days").alias(name) for name in days])
+    PromiseModel.fit(past).save(spark, folder)
+    new = orders.where(F.col(PURCHASED_AT) >= cutoff)
+    return PromiseModel.load(spark, folder).predict(new).select("order_id", *days)

@@ -6,20 +6,21 @@ from pyspark.sql import functions as F
 from orderloom.models.classifiers import Forest, TrainingSet, is_flagged, score_orders
 from orderloom.models.features import scorable_orders
 from orderloom.operators.ordering import with_row_number
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, scratch_scope
 
 RISK_SCHEMA = "order_id string, delay_vs_estimate_days int, probability double, flagged boolean"
 
 
-def train_and_store(labelled: DataFrame, folder: str) -> Forest | None:
-    """Fit a forest on all given orders, store it and return the stored copy.
+def train_and_store(labelled: DataFrame, folder: str, max_rows: int = 0) -> Forest | None:
+    """Fit a forest on the given orders, store it and return the stored copy.
 
     Returns None, and stores nothing, if the orders lack good or bad reviews.
     """
-    training = TrainingSet.of(materialize(labelled))
-    if training is None:
-        return None
-    Forest.fit(training).save(labelled.sparkSession, folder)
+    with scratch_scope(labelled.sparkSession):
+        training = TrainingSet.of(materialize(labelled), max_rows)
+        if training is None:
+            return None
+        Forest.fit(training).save(labelled.sparkSession, folder)
     return Forest.load(labelled.sparkSession, folder)
 
 

@@ -1,28 +1,34 @@
-"""Joins that several jobs need.
-
-None forces a broadcast: Spark broadcasts a side that is under its size threshold, and otherwise
-joins by shuffle and splits hot partitions.
-"""
+"""Joins that several jobs need."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key outside this many of the busiest holds less than a hundredth of the rows.
+N_BUSIEST = 100
+SALTS = 256
 
-def rows_belonging_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large ``table`` for a batch that holds each ``key`` once.
 
-    For a small batch, the table is filtered as it is scanned and never shuffled. Spark does not
-    split a hot key in a join whose partitioning the next step reuses, nor in that next step. The
-    rebalancing keeps the two apart.
-    """
-    return table.join(batch, key, "left_semi").hint("rebalance")
+def busiest_keys(rows: DataFrame, key: str) -> Column:
+    """An array of the keys with the most rows, as a subquery that gives the same on every run."""
+    busiest = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(N_BUSIEST)
+    return busiest.agg(F.collect_list(key)).scalar()
 
 
-def rows_referred_to(dimension: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large ``dimension`` that a batch refers to, however often it does."""
-    return rows_belonging_to(dimension, batch.select(key).distinct(), key)
+def join_spreading(
+    rows: DataFrame, lookup: DataFrame, key: str, hot_keys: Column, spread_by: str
+) -> DataFrame:
+    """An inner join that deals the rows of each hot key over many tasks, by another column.
+
+    Unlike Spark's own handling of skew, this needs no setting and holds whatever step comes next.
+    """
+    n_salts = F.when(F.array_contains(hot_keys, F.col(key)), SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
+    copied = lookup.withColumn("_salt", n_salts).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))
+    )
+    return salted.join(copied, [key, "_salt"]).drop("_salt")
 
 
 def join_by_group(rows: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:

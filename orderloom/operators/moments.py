@@ -4,9 +4,12 @@ Merging floating-point moments across partitions can leave a tiny variance where
 which would turn an undefined statistic into a huge one. Comparing minimum and maximum cannot.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A correlation this close to 1 or -1 differs from it by rounding only.
@@ -26,30 +29,68 @@ def pearson(x: Column, y: Column) -> Column:
     """Pearson's r over the rows that have both values; null if either is constant among them."""
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-    return F.when(_varies(x) & _varies(y), F.when(F.abs(r) > _PERFECT, F.signum(r)).otherwise(r))
+    return F.when(_varies(x) & _varies(y), _snapped(r))
+
+
+def _snapped(r: Column) -> Column:
+    return F.when(F.abs(r) > _PERFECT, F.signum(r)).otherwise(r)
+
+
+def _pair_moments(rows: DataFrame) -> DataFrame:
+    """Per task and pair of columns ``i`` <= ``j``, the moments of the rows that have both values.
+
+    Sums are taken around the pair's first values. That keeps their digits, and leaves a constant
+    column with exactly its value as the mean and exactly 0 as its squares.
+    """
+    pairs = list(combinations_with_replacement(range(len(rows.columns)), 2))
+    names = ["n", "mean_x", "mean_y", "xx", "yy", "xy"]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        origins, sums = np.zeros((len(pairs), 2)), np.zeros((len(pairs), 6))
+        for batch in batches:
+            values = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            present = [~np.isnan(column) for column in values]
+            for origin, total, (i, j) in zip(origins, sums, pairs):
+                both = present[i] & present[j]
+                x, y = values[i][both], values[j][both]
+                if len(x) and not total[0]:
+                    origin[:] = x[0], y[0]
+                x, y = x - origin[0], y - origin[1]
+                total += len(x), x.sum(), y.sum(), x @ x, y @ y, x @ y
+        n, x, y, xx, yy, xy = sums.T
+        dx, dy = x / n.clip(min=1), y / n.clip(min=1)
+        moments = [n, origins[:, 0] + dx, origins[:, 1] + dy, xx - x * dx, yy - y * dy, xy - x * dy]
+        yield pa.record_batch([*np.array(pairs).T, *moments], ["i", "j", *names])
+
+    return rows.mapInArrow(add_up, ", ".join(["i long, j long", *(f"{n} double" for n in names)]))
 
 
 def correlation_matrix(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's r for every ordered pair of columns, each over the rows that have both values.
 
-    One pass: a row is spread over the matrix's upper half inside its task and aggregated there,
-    so only a few rows per task are shuffled.
+    One pass, in which each task reduces its rows to one row of moments per pair.
     """
-    rows = frame.select(F.array(*[F.col(name).cast("double") for name in features]).alias("row"))
+    rows = frame.select(*[F.col(name).cast("double") for name in features])
     # One row of nulls counts nowhere, but brings every pair into the result of an empty input.
-    blank = frame.sparkSession.range(1, numPartitions=1).select(
-        F.array_repeat(F.lit(None).cast("double"), len(features))
-    )
+    nulls = [F.lit(None).cast("double").alias(name) for name in features]
+    blank = frame.sparkSession.range(1, numPartitions=1).select(nulls)
+    n, pair = F.col("n"), Window.partitionBy("i", "j")
+
+    def offset(mean: Column) -> Column:
+        """How far a task's mean lies from that of all tasks."""
+        seen = F.when(n > 0, mean)
+        overall = F.sum(n * mean).over(pair) / F.sum(n).over(pair)
+        return F.when(F.min(seen).over(pair) < F.max(seen).over(pair), mean - overall).otherwise(0)
+
+    def products(a: str, b: str) -> Column:
+        return F.sum(F.col(a + b) + n * F.col(a) * F.col(b))
+
+    r = F.try_divide(products("x", "y"), F.sqrt(products("x", "x") * products("y", "y")))
     half = (
-        rows.union(blank)
-        .select("row", F.posexplode("row").alias("i", "x"))
-        .select("i", "x", F.posexplode("row").alias("j", "y"))
-        .where(F.col("i") <= F.col("j"))
+        _pair_moments(rows.union(blank))
+        .withColumns({axis: offset(F.col(f"mean_{axis}")) for axis in "xy"})
         .groupBy("i", "j")
-        .agg(
-            F.regr_count("x", "y").alias("n_pairs"),
-            pearson(F.col("x"), F.col("y")).alias("correlation"),
-        )
+        .agg(F.sum(n).cast("long").alias("n_pairs"), _snapped(r).alias("correlation"))
     )
     a, b = F.lit(list(features))[F.col("i")], F.lit(list(features))[F.col("j")]
     mirrored = F.array(

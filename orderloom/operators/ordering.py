@@ -38,7 +38,7 @@ def with_row_number(frame: DataFrame, order_by: Sequence[Column | str], name: st
 def with_running_totals(
     frame: DataFrame,
     by: Sequence[str],
-    order_by: Column | str,
+    order_by: Column | str | list[Column | str],
     amounts: Sequence[str],
     few_rows: bool = False,
 ) -> DataFrame:
@@ -48,6 +48,7 @@ def with_running_totals(
     key of an earlier aggregation does. Pass ``few_rows`` only if the groups cannot grow with the
     data, say one row per whole number of days: a plain window is then enough.
     """
+    order_by = order_by if isinstance(order_by, list) else [order_by]
     if few_rows:
         ordered = Window.partitionBy(*by).orderBy(order_by)
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -59,7 +60,7 @@ def with_running_totals(
 
     # A piece is one group's part of one slice. As a struct it also joins when the group is null.
     piece = F.struct(*by, F.spark_partition_id().alias("_slice"))
-    sliced = materialize(frame.repartitionByRange(*by, order_by).withColumn("_piece", piece))
+    sliced = materialize(frame.repartitionByRange(*by, *order_by).withColumn("_piece", piece))
     pieces = sliced.groupBy("_piece").agg(*[F.sum(amount).alias(amount) for amount in amounts])
     carried = with_running_totals(
         pieces.select("*", "_piece.*"), by, "_slice", amounts, few_rows=True
@@ -79,13 +80,17 @@ def with_running_totals(
     )
 
 
-def with_rank(frame: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add 1 plus the number of rows in the same group ``by`` that have a higher ``value``."""
-    rows = materialize(frame)
-    counts = with_running_totals(rows.groupBy(*by, value).count(), by, F.desc(value), ["count"])
-    tie = F.struct(*by, value).alias("_tie")
-    ranks = counts.select(tie, (F.col("running_count") - F.col("count") + 1).alias(name))
-    return rows.select("*", tie).join(ranks, "_tie").drop("_tie")
+def with_rank(frame: DataFrame, by: Sequence[str], value: str, key: str, name: str) -> DataFrame:
+    """Add 1 plus the number of rows in the same group ``by`` that have a higher ``value``.
+
+    That is a row's place in its group less its place among its equals. The unique ``key`` orders
+    those, so that even a huge tie is cut into slices.
+    """
+    rows = materialize(frame).withColumns({"_in_group": F.lit(1), "_in_tie": F.lit(1)})
+    placed = materialize(with_running_totals(rows, by, [F.desc(value), key], ["_in_group"]))
+    tied = with_running_totals(placed, [*by, value], key, ["_in_tie"])
+    rank = F.col("running__in_group") - F.col("running__in_tie") + 1
+    return tied.select(*frame.columns, rank.alias(name))
 
 
 def with_previous(

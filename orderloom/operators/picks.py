@@ -23,8 +23,21 @@ def last_per_key(
     return picked.select(*key, "_row.*").select(*frame.columns)
 
 
-def commonest_per_key(frame: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """Each key's most frequent non-null ``value``, ties going to the smallest; null if none."""
-    votes = frame.groupBy(*key, value).count()
-    ballot = F.when(F.col(value).isNotNull(), F.struct(-F.col("count"), value))
-    return votes.groupBy(*key).agg(F.min(ballot)[value].alias(value))
+def commonest_per_key(frame: DataFrame, key: Sequence[str], *values: str) -> DataFrame:
+    """Each key's most frequent non-null value in each column, ties to the smallest; null if none.
+
+    The columns must share a type. The rows are counted once, by all of them together.
+    """
+    votes = (
+        frame.groupBy(*key, *values)
+        .count()
+        .select(*key, "count", F.posexplode(F.array(*values)).alias("_column", "_value"))
+        .groupBy(*key, "_column", "_value")
+        .agg(F.sum("count").alias("_votes"))
+    )
+    ballot = F.when(F.col("_value").isNotNull(), F.struct(-F.col("_votes"), "_value"))
+    winners = [
+        F.min(F.when(F.col("_column") == at, ballot))["_value"].alias(name)
+        for at, name in enumerate(values)
+    ]
+    return votes.groupBy(*key).agg(*winners)

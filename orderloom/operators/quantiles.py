@@ -21,6 +21,9 @@ SKETCH_ACCURACY = 10_000
 
 MAX_SORTED_VALUES = 250_000
 HISTOGRAM_BUCKETS = 4_096
+# Up to this many ranges are sent to every task. More are joined by a shuffle that is salted.
+MAX_BROADCAST_RANGES = 1_000_000
+SALTS = 32
 
 # A range runs from `low` to `high`. It holds `size` of its group's `n` values, and `before` of
 # them lie below it.
@@ -98,15 +101,18 @@ def _values_around(
     wanted = F.array(*[whole(_position(q)) for q in qs for whole in (F.floor, F.ceil)])
     is_too_large = (size > max_sorted) & (low < high)
     ranges = groups.selectExpr(*key, "n", "0L AS before", "n AS size", "min AS low", "max AS high")
-    while not ranges.where(is_too_large).isEmpty():
-        buckets = _histogram(_inside(values, ranges.where(is_too_large), key), key)
+    while True:
+        n_ranges, n_too_large = ranges.agg(F.count("*"), F.count_if(is_too_large)).first()
+        if not n_too_large:
+            break
+        buckets = _histogram(_inside(values, ranges.where(is_too_large), key, n_too_large), key)
         needed = buckets.where(F.exists(wanted, lambda at: at.between(before, before + size - 1)))
         ranges = materialize(ranges.where(~is_too_large).unionByName(needed))
 
     in_order = Window.partitionBy(*key, before).orderBy("value")
     varied = ranges.where(low < high).withColumn("wanted", wanted.cast("array<bigint>"))
     picked = (
-        _inside(values, varied, key)
+        _inside(values, varied, key, n_ranges)
         .withColumn("before", before + F.row_number().over(in_order) - 1)
         .where(F.array_contains("wanted", before))
         .select(*key, "n", before, "value")
@@ -114,8 +120,14 @@ def _values_around(
     return picked.union(ranges.where(low == high).select(*key, "n", before, low))
 
 
-def _inside(values: DataFrame, ranges: DataFrame, key: Sequence[str]) -> DataFrame:
+def _inside(values: DataFrame, ranges: DataFrame, key: Sequence[str], n_ranges: int) -> DataFrame:
     """The values that lie in one of their group's ranges, of which there are two per quantile."""
+    if n_ranges <= MAX_BROADCAST_RANGES:
+        ranges = F.broadcast(ranges)
+    else:
+        values = values.withColumn("_salt", F.pmod(F.hash("value"), F.lit(SALTS)))
+        ranges = ranges.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        key = [*key, "_salt"]
     return join_by_group(values, ranges, key).where("value BETWEEN low AND high")
 
 

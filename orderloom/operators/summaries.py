@@ -4,7 +4,7 @@ Such a frame has one row per status, state, category or month. For frames that g
 data, see :mod:`orderloom.operators.ordering`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderloom.sources.scratch import materialize
+
 MAX_REPORT_ROWS = 100_000
 
 
@@ -39,6 +41,23 @@ def collect_report(report: DataFrame, max_rows: int = MAX_REPORT_ROWS) -> list[R
     return rows
 
 
+def reports_from_one_scan(
+    frame: DataFrame, keys: Mapping[str, Sequence[str]], measures: Sequence[Column]
+) -> dict[str, DataFrame]:
+    """The same measures by several keys with few values each, from one pass over the rows."""
+    columns = list(dict.fromkeys(name for key in keys.values() for name in key))
+    sets = list(dict.fromkeys(map(tuple, keys.values())))
+    grouped = frame.groupingSets([list(key) for key in sets], *columns)
+    stored = materialize(grouped.agg(F.grouping_id().alias("_set"), *measures))
+
+    def report(key: Sequence[str]) -> DataFrame:
+        others = [name for name in columns if name not in key]
+        number = sum(1 << columns[::-1].index(name) for name in others)
+        return stored.where(F.col("_set") == number).drop("_set", *others).coalesce(1)
+
+    return {name: report(key) for name, key in keys.items()}
+
+
 def report_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A frame of a few rows that are already at hand, such as a fitted model's coefficients.
 

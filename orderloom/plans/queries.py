@@ -22,11 +22,24 @@ from orderloom.plans import (
 )
 from orderloom.session import concurrently
 from orderloom.sources.outputs import Outputs
+from orderloom.sources.progress import Progress
 from orderloom.sources.raw import RawTables
 from orderloom.sources.scratch import scratch_scope
 from orderloom.warehouse.published import publish_facts
 from orderloom.warehouse.tables import CleanTables
-from orderloom.warehouse.views import register_views
+from orderloom.warehouse.views import SALES_BY_MONTH_AND_CATEGORY, register_views, run_sql
+
+
+def _for_new_tables(spark: SparkSession, output_dir: str | None) -> Outputs:
+    outputs = Outputs.at(spark, output_dir)
+    Progress(outputs).outdate_all()
+    return outputs
+
+
+def _with_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Outputs:
+    outputs = Outputs.at(spark, output_dir)
+    refresh.refresh(RawTables(spark, data_dir), outputs, stages=[1])
+    return outputs
 
 
 def _with_facts(
@@ -36,31 +49,44 @@ def _with_facts(
 
     Nobody else reads a scratch folder, so there the table has only the columns of the ``stages``.
     """
-    outputs, tables = Outputs.at(spark, output_dir), CleanTables.at(spark, data_dir)
+    outputs, tables = _for_new_tables(spark, output_dir), CleanTables.at(spark, data_dir)
     needed = sorted({column for stage in stages for column in stage.FACT_COLUMNS})
     publish_facts(outputs, tables.fact_table(None if output_dir else needed), tables.orders)
     return outputs
 
 
-def _run(stage: ModuleType, outputs: Outputs) -> DataFrame:
+def _run(stage: ModuleType, outputs: Outputs, **options) -> DataFrame:
     with scratch_scope(outputs.spark):
-        stage.run(outputs)
+        stage.run(outputs, **options)
     return stage.summary(outputs)
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the ten warehouse tables, also as SQL views, and count their rows and keys."""
-    outputs = Outputs.at(spark, output_dir)
-    warehouse_stage.run(RawTables(spark, data_dir), outputs)
+    outputs = _with_warehouse(spark, data_dir, output_dir)
     register_views(outputs)
     return warehouse_stage.summary(outputs)
 
 
+def warehouse_sql_question(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    question: str = SALES_BY_MONTH_AND_CATEGORY,
+) -> DataFrame:
+    """Publish the warehouse, answer a question in SQL over it and write the answer as CSV."""
+    outputs = _with_warehouse(spark, data_dir, output_dir)
+    answer = run_sql(outputs, question)
+    # The file is not read back, since CSV cannot tell empty text from null.
+    outputs.write("questions/answer.csv", answer)
+    return answer
+
+
 def business_report_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the answers to the ten business questions as CSV, and list what was written."""
-    outputs = Outputs.at(spark, output_dir)
+    outputs = _for_new_tables(spark, output_dir)
     warehouse_stage.publish(RawTables(spark, data_dir), outputs, business_stage.TABLES)
     return _run(business_stage, outputs)
 
@@ -87,10 +113,14 @@ def statistical_tests_job(
 
 
 def bad_review_model_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_train_rows: int = 0
 ) -> DataFrame:
-    """Train both bad-review models, and store and return their held-out metrics."""
-    return _run(model_stage, _with_facts(spark, data_dir, output_dir, model_stage))
+    """Train both bad-review models, and store and return their held-out metrics.
+
+    A ``max_train_rows`` above 0 bounds the rows that they learn from; all test rows are scored.
+    """
+    outputs = _with_facts(spark, data_dir, output_dir, model_stage)
+    return _run(model_stage, outputs, max_train_rows=max_train_rows)
 
 
 def dashboard_export(

@@ -7,7 +7,12 @@ off a hot order, and turns every count of distinct orders into a plain count.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import money_as_double, rounded_percentage, rounded_ratio
+from orderloom.functions.numbers import (
+    money_as_double,
+    rounded_percentage,
+    rounded_ratio,
+    sum_or_zero,
+)
 from orderloom.functions.times import SECONDS_PER_DAY, seconds_between
 from orderloom.operators.summaries import overall, top
 from orderloom.reports.sellers import seller_orders
@@ -119,6 +124,20 @@ def payment_method_breakdown(payments: DataFrame) -> DataFrame:
     return money_as_double(types.orderBy(F.desc("total_value"), "payment_type"))
 
 
+def payment_value_share(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The money paid for delivered orders, with each payment counted under its own type."""
+    revenue, total = F.col("revenue"), overall(F.sum("revenue"))
+    share = rounded_percentage(F.when(total < 0, -revenue).otherwise(revenue), F.abs(total), 1)
+    types = (
+        _per_order(payments, "payment_value", "payment_type")
+        .join(delivered(orders), "order_id", "left_semi")
+        .groupBy("payment_type")
+        .agg(sum_or_zero("amount").cast("decimal(26,2)").alias("revenue"))
+        .withColumn("share_pct", share)
+    )
+    return money_as_double(types.orderBy(F.desc("revenue"), "payment_type"))
+
+
 def top_sellers(
     orders: DataFrame, items: DataFrame, sellers: DataFrame, reviews: DataFrame, size: int = 10
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Where delivery is slow, and how far the promised dates can be trusted."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,12 @@ from orderloom.functions.numbers import percentage, ratio, sum_or_zero
 from orderloom.functions.times import SECONDS_PER_DAY, hours_between, seconds_between
 from orderloom.operators.ordering import with_running_totals
 from orderloom.operators.quantiles import SKETCH_ACCURACY, describe
+from orderloom.reports.sellers import with_order_details
 from orderloom.sources.scratch import materialize
 from orderloom.warehouse.cleaning import PREFIX
 from orderloom.warehouse.terms import (
     APPROVED_AT,
+    DELIVERED,
     DELIVERED_AT,
     PROMISED_AT,
     PURCHASED_AT,
@@ -22,6 +25,7 @@ from orderloom.warehouse.terms import (
     delivery_status,
 )
 
+OPEN_STATUSES = ("placed", "confirmed", "packing", "in_transit")
 ORDER_STAGES = {
     "approval": (PURCHASED_AT, APPROVED_AT),
     "handling": (APPROVED_AT, SHIPPED_AT),
@@ -129,14 +133,13 @@ def shipping_distance_profile(
     destinations = positions.toDF("customer_zip_code_prefix", "to_lat", "to_lng")
     orders = delivered(facts).select("order_id", "customer_zip_code_prefix", "is_late")
     km = great_circle_km(*map(F.col, ["from_lat", "from_lng", "to_lat", "to_lng"]))
+    per_seller = items.groupBy("order_id", "seller_id").agg(
+        F.count("*").alias("n_items"),
+        F.sum("freight_value").alias("freight"),
+        F.count("freight_value").alias("n_freight"),
+    )
     parcels = (
-        items.groupBy("order_id", "seller_id")
-        .agg(
-            F.count("*").alias("n_items"),
-            F.sum("freight_value").alias("freight"),
-            F.count("freight_value").alias("n_freight"),
-        )
-        .join(orders, "order_id")
+        with_order_details(per_seller, orders, items)
         .join(sellers.join(origins, "seller_zip_code_prefix"), "seller_id", "left")
         .join(destinations, "customer_zip_code_prefix", "left")
         .withColumn("km", km)
@@ -150,3 +153,40 @@ def shipping_distance_profile(
         ratio(F.sum("freight"), F.sum("n_freight")).alias("avg_freight"),
         percentage(late_items, F.sum(n_items)).alias("late_pct"),
     )
+
+
+def daily_backlog(facts: DataFrame, open_statuses: Sequence[str] = OPEN_STATUSES) -> DataFrame:
+    """Per state and eventful day, the orders that opened, closed or fell overdue, and the stock.
+
+    An order is open from purchase to delivery, or for good in one of ``open_statuses``. It falls
+    overdue a day after its estimate, unless it has closed by then. Each order is three events at
+    most, however long it stays open, and the stock is their running total.
+    """
+    status, opened, promised = F.col("order_status"), F.col(PURCHASED_AT), F.col(PROMISED_AT)
+    closed = F.when(status == DELIVERED, F.col(DELIVERED_AT))
+    due = F.when(promised.isNotNull(), F.greatest(promised + F.expr("INTERVAL 1 DAY"), opened))
+    overdue = F.when(closed.isNull() | (closed >= due), due)
+    days = F.array(*[moment.cast("date") for moment in (opened, closed, overdue)])
+    opens, closes, falls_overdue = (F.col("event") == number for number in range(3))
+    changes = (
+        facts.where(opened.isNotNull())
+        .where(F.when(status == DELIVERED, closed >= opened).otherwise(status.isin(*open_statuses)))
+        .select("customer_state", overdue.alias("overdue"), F.posexplode(days).alias("event", "day"))
+        .dropna(subset="day")
+        .groupBy("customer_state", "day")
+        .agg(
+            F.count_if(opens).alias("n_opened"),
+            F.count_if(closes).alias("n_closed"),
+            F.count_if(falls_overdue).alias("n_fell_overdue"),
+            (F.count_if(opens) - F.count_if(closes)).alias("open"),
+            (F.count_if(falls_overdue) - F.count(F.when(closes, F.col("overdue")))).alias("overdue"),
+        )
+    )
+    stock = with_running_totals(
+        changes, ["customer_state"], "day", ["open", "overdue"], few_rows=True
+    )
+    return stock.select(
+        *changes.columns[:-2],
+        F.col("running_open").alias("n_open"),
+        F.col("running_overdue").alias("n_overdue"),
+    )

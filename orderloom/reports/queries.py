@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.reports import business, exploration, kpis, logistics, sellers
-from orderloom.warehouse.cleaning import prefix_positions
+from orderloom.warehouse.cleaning import parse_reviews, prefix_positions
 from orderloom.warehouse.tables import CleanTables, read_facts
 
 
@@ -41,6 +41,12 @@ def payment_method_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return business.payment_method_breakdown(CleanTables.at(spark, data_dir).payments)
 
 
+def payment_value_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment type's share of the money paid for delivered orders."""
+    tables = CleanTables.at(spark, data_dir)
+    return business.payment_value_share(tables.orders, tables.payments)
+
+
 def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sellers who sell the most, with their review scores."""
     tables = CleanTables.at(spark, data_dir)
@@ -144,6 +150,20 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.scorecard(tables.orders, tables.items, tables.sellers, tables.reviews)
 
 
+def seller_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every delivery, each seller's lateness and bad reviews as known at that moment."""
+    tables = CleanTables.at(spark, data_dir)
+    reviews = parse_reviews(tables.raw.table("order_reviews"))
+    return sellers.track_records(tables.orders, tables.items, reviews)
+
+
+def daily_order_backlog(
+    spark: SparkSession, data_dir: str, open_statuses: tuple[str, ...] = logistics.OPEN_STATUSES
+) -> DataFrame:
+    """How many orders were under way and overdue in each state, day by day."""
+    return logistics.daily_backlog(read_facts(spark, data_dir, "customers"), open_statuses)
+
+
 def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and slow tail of delivery time in each state."""
     return logistics.approx_delivery_quantiles(read_facts(spark, data_dir, "customers"))

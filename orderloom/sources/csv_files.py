@@ -24,6 +24,10 @@ _DIALECT = {
 READ_OPTIONS = _DIALECT | {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
 WRITE_OPTIONS = _DIALECT | {"emptyValue": ""}
 
+# Spark reads a file in one task if values may span lines. The files of the tables that this
+# setting lists, separated by commas, are split among tasks instead.
+ONE_LINE_TABLES = "spark.orderloom.csv.oneLineTables"
+
 
 class CsvLayout(NamedTuple):
     """The column names and the line ending of a CSV file, or of a folder of them."""
@@ -46,17 +50,9 @@ class CsvLayout(NamedTuple):
         return reader.schema(schema).options(**options).csv(path)
 
 
-def can_be_split(spark: SparkSession, path: str) -> bool:
-    """Whether a CSV export has files worth several tasks, and every record in it is one line.
-
-    Spark reads a file in one task if values may span lines. A line that breaks off inside a value
-    has an odd number of quotes, which a much cheaper scan of plain text finds.
-    """
-    lines = spark.read.text(path, lineSep="\n")
-    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
-        return False
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(n_quotes.bitwiseAND(1) == 1).isEmpty()
+def has_one_line_records(spark: SparkSession, table: str) -> bool:
+    """Whether the session declares that no value of this table's CSV export spans lines."""
+    return table in map(str.strip, spark.conf.get(ONE_LINE_TABLES, "").split(","))
 
 
 def parse_field(field: StructField, table: str) -> Column:

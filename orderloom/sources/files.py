@@ -3,9 +3,12 @@
 They go through Hadoop's file system API, so a path may be local, HDFS or an object store.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 
 class MissingInputError(Exception):
@@ -22,6 +25,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full and with its scheme, which means the same on any machine."""
+    system, location = hadoop_path(spark, str(path))
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = hadoop_path(spark, path)
     return system.exists(location)
@@ -33,6 +42,27 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+class Listing(NamedTuple):
+    """The size of some files, and a text that changes when one is added, removed or rewritten."""
+
+    n_bytes: int = 0
+    fingerprint: str | None = None
+
+
+def listing(spark: SparkSession, paths: Sequence[str]) -> Listing:
+    """Sum up the files at or under ``paths`` without reading them."""
+    if not paths:
+        return Listing()
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    fingerprint = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return Listing(*found.agg(F.zeroifnull(F.sum("length")), fingerprint).first())
+
+
+def source_listing(frame: DataFrame) -> Listing:
+    """Sum up the files that a frame reads."""
+    return listing(frame.sparkSession, [unquote(uri) for uri in frame.inputFiles()])
+
+
 def replacing_writer(frame: DataFrame) -> DataFrameWriter:
     """A writer that replaces a folder and marks it complete, whatever the cluster's settings."""
     marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"

@@ -1,32 +1,60 @@
-"""A Parquet table with one row per key that takes upserts without being rewritten.
+"""A Parquet table with one row per key, in which a batch costs only the buckets that it touches.
 
-Every write goes to a new numbered folder, and counts only once Spark has marked it complete::
+Rows are dealt into buckets by a hash of their key. A write adds a *part* to each bucket that it has
+rows for, and counts once the list of all current parts has been stored under its version::
 
-    0000000000-snapshot/   all rows
-    0000000001-changes/    rows that replace those with the same key, or are new
-    0000000002-changes/
+    parts/<write>/_bucket=7/     rows that replace those with the same key, or are new
+    versions/0000000002.json
 
-A write therefore costs what the batch holds, not what the table holds, and one that stops midway
-leaves the table as it was. Nothing is ever deleted; ``superseded`` lists what may be.
+A bucket is rewritten when its changes outnumber its other rows. Until then, changes that have
+split into many parts are only merged with each other.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
+import json
+import math
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.picks import last_per_key
 from orderloom.operators.summaries import report_frame
-from orderloom.sources.files import is_complete, join_path, names_descending, replacing_writer
+from orderloom.sources import files
+from orderloom.sources.files import join_path
 
-SNAPSHOT, CHANGES = "snapshot", "changes"
+BUCKET_BYTES = 256 * 2**20
+MAX_BUCKETS = 2**16
 
 
-def _version(name: str) -> int:
-    return int(name.partition("-")[0])
+def buckets_for(n_bytes: int) -> int:
+    """Enough buckets for a table of about this size."""
+    return min(max(math.ceil(n_bytes / BUCKET_BYTES), 1), MAX_BUCKETS)
+
+
+@dataclass(frozen=True)
+class _Version:
+    """Per bucket, the writes that hold its rows and how many each holds, oldest first."""
+
+    number: int
+    n_buckets: int
+    parts: dict[str, dict[str, int]]
+    label: str | None = None
+
+    def folders(self, buckets: Iterable[str] | None = None, ages: slice = slice(None)) -> list[str]:
+        return [
+            f"parts/{write}/_bucket={bucket}"
+            for bucket in (self.parts if buckets is None else buckets)
+            for write in list(self.parts.get(bucket, ()))[ages]
+        ]
+
+    @property
+    def file(self) -> str:
+        return f"versions/{self.number:010d}.json"
 
 
 @dataclass(frozen=True)
@@ -35,94 +63,169 @@ class KeyedTable:
 
     Writes take the next version unless one is given. A writer that derives a version from the one
     before it, reading with ``before`` and writing with ``version``, can repeat that step safely.
+    ``n_buckets`` counts when the table is first written or replaced.
+
+    The last ``kept_versions`` stay readable. Of what only older ones need, a writer removes what it
+    wrote itself; ``superseded`` lists what earlier writers have left.
     """
 
     spark: SparkSession
     folder: str
     key: Sequence[str]
     schema: StructType | str
-    max_changes: int = 16
+    n_buckets: int = 1
+    max_changes: int = 8
+    kept_versions: int = 4
+    _made: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
-        return bool(self._current())
+        return self._version().number >= 0
+
+    def label(self) -> str | None:
+        """What ``replace`` was told about the rows, unless they have changed since."""
+        return self._version().label
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before a version."""
-        names = self._current(before)
-        if len(names) < 2 or not names[0].endswith(SNAPSHOT):
-            return self._newest(names)
-        changed = self._newest(names[1:])
-        kept = self._load(names[0]).join(changed, list(self.key), "left_anti")
-        return changed.unionByName(kept)
+        version = self._version(before)
+        rows = self._load(version.folders(ages=slice(1)))
+        if later := version.folders(ages=slice(1, None)):
+            changed = last_per_key(self._load(later), self.key, ["_version"])
+            rows = changed.unionByName(rows.join(changed, list(self.key), "left_anti"))
+        return rows.drop("_version")
 
     def lookup(self, keys: DataFrame, *columns: str, before: int | None = None) -> DataFrame:
         """The rows whose key occurs in ``keys``. If ``columns`` are named, no others are read."""
-        wanted = keys.select(*self.key).distinct()
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            chosen = [*self.key, *columns, "_version"] if columns else rows.columns
-            return rows.join(wanted, list(self.key), "left_semi").select(chosen)
-
-        return self._newest(self._current(before), narrow)
+        version, types = self._version(before), self._columns()
+        wanted = keys.select([F.col(name).cast(types[name].dataType) for name in self.key])
+        buckets = list(version.parts)
+        if len(buckets) > 1:
+            touched = wanted.select(self._bucket(version.n_buckets)).distinct()
+            buckets = [str(bucket) for (bucket,) in touched.collect()]
+        rows = (
+            self._load(version.folders(buckets))
+            .join(wanted.distinct(), list(self.key), "left_semi")
+            .select(*([*self.key, *columns] if columns else types.names), "_version")
+        )
+        if version.folders(buckets, slice(1, None)):
+            rows = last_per_key(rows, self.key, ["_version"])
+        return rows.drop("_version")
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, version: int | None = None, label: str | None = None
+    ) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, version, SNAPSHOT)
+        new = _Version(self._checked(version), self.n_buckets, {}, label)
+        self._add(new, self._stamped(rows, new.number))
+        self._commit(new)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Replace or add ``rows``, one per key. Many changes are folded into a new snapshot."""
-        self._write(rows, version, CHANGES)
-        names = self._current()
-        if sum(name.endswith(CHANGES) for name in names) > self.max_changes:
-            self.replace(self.read(), _version(names[-1]))
+        """Replace or add ``rows``, one per key."""
+        number = self._checked(version)
+        old = self._version(before=number)
+        new = _Version(number, old.n_buckets, old.parts)
+        self._add(new, self._stamped(rows, number))
+        self._compact(new)
+        self._commit(new)
 
     def superseded(self) -> list[str]:
-        """The folders that neither the table nor a repeat of its last write still needs."""
-        current = self._current()
-        if not current:
-            return []
-        oldest = min(current + self._current(before=_version(current[-1])))
-        return sorted(join_path(self.folder, name) for name in self._names() if name < oldest)
-
-    def _names(self) -> Iterator[str]:
-        """The table's folders, newest first."""
-        names = names_descending(self.spark, self.folder)
-        return (name for name in names if name.endswith((SNAPSHOT, CHANGES)))
-
-    def _current(self, before: int | None = None) -> list[str]:
-        """The last complete snapshot, if any, and the complete changes after it."""
-        names = []
-        for name in self._names():
-            in_time = before is None or _version(name) < before
-            if in_time and is_complete(self.spark, join_path(self.folder, name)):
-                names.insert(0, name)
-                if name.endswith(SNAPSHOT):
-                    break
-        return names
-
-    def _load(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(join_path(self.folder, name))
-
-    def _newest(
-        self, names: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        if not names:
-            return report_frame(self.spark, [], self.schema)
-        parts = [self._load(name).withColumn("_version", F.lit(_version(name))) for name in names]
-        rows = narrow(reduce(DataFrame.union, parts))
-        if len(names) > 1:
-            rows = last_per_key(rows, self.key, ["_version"])
-        return rows.drop("_version")
+        """The files and folders that no kept version needs. Ask while no write is under way."""
+
+        def inside(folder: str) -> list[str]:
+            names = files.names_descending(self.spark, join_path(self.folder, folder))
+            return [f"{folder}/{name}" for name in names if name != "_SUCCESS"]
+
+        needed, stored = self._needed(), inside("versions") + inside("parts")
+        stored += [part for write in needed.intersection(inside("parts")) for part in inside(write)]
+        return sorted(join_path(self.folder, name) for name in set(stored) - needed)
+
+    def _columns(self) -> StructType:
+        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(n_buckets)).alias("_bucket")
+
+    def _stamped(self, rows: DataFrame, number: int) -> DataFrame:
+        typed = [F.col(column.name).cast(column.dataType) for column in self._columns()]
+        return rows.select(*typed, F.lit(number).cast("long").alias("_version"))
+
+    def _versions(self) -> Iterator[_Version]:
+        """The committed versions, newest first. A list that breaks off is no commit."""
+        folder = join_path(self.folder, "versions")
+        for name in files.names_descending(self.spark, folder):
+            with suppress(json.JSONDecodeError):
+                yield _Version(**json.loads(files.read_text(self.spark, join_path(folder, name))))
+
+    def _version(self, before: int | None = None) -> _Version:
+        in_time = (each for each in self._versions() if before is None or each.number < before)
+        return next(in_time, _Version(-1, self.n_buckets, {}))
 
-    def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
-        newest = max(map(_version, self._current()), default=-1)
-        if version is None:
-            version = newest + 1
-        elif version < newest:
+    def _checked(self, version: int | None) -> int:
+        newest = self._version().number
+        if version is not None and version < newest:
             raise ValueError(
                 f"cannot write version {version} of {self.folder}, which is at version {newest};"
                 " a stream that has lost its checkpoint needs a new output folder"
             )
-        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        typed = rows.select([F.col(column.name).cast(column.dataType) for column in schema])
-        replacing_writer(typed).parquet(join_path(self.folder, f"{version:010d}-{kind}"))
+        return newest + 1 if version is None else version
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        schema = StructType(list(self._columns())).add("_version", "long")
+        if not folders:
+            return report_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*[join_path(self.folder, f) for f in folders])
+
+    def _add(self, version: _Version, rows: DataFrame) -> None:
+        """Store rows as the newest parts of their buckets."""
+        write = f"{version.number:010d}-{uuid.uuid4().hex[:12]}"
+        path = join_path(self.folder, "parts", write)
+        self._made.add(f"parts/{write}")
+        dealt = rows.select("*", self._bucket(version.n_buckets)).hint("rebalance", "_bucket")
+        dealt.sortWithinPartitions("_bucket", *self.key).write.partitionBy("_bucket").parquet(path)
+        stored = self.spark.read.schema("_version long, _bucket string").parquet(path)
+        for bucket, n_rows in stored.groupBy("_bucket").count().collect():
+            version.parts.setdefault(bucket, {})[write] = n_rows
+            self._made.add(f"parts/{write}/_bucket={bucket}")
+
+    def _compact(self, version: _Version) -> None:
+        merged = []
+        for bucket, parts in version.parts.items():
+            oldest, *changes = parts.values()
+            is_outgrown = len(changes) > 1 and sum(changes) > oldest
+            if is_outgrown or len(changes) > self.max_changes:
+                n_kept = 0 if is_outgrown else 1
+                merged += version.folders([bucket], slice(n_kept, None))
+                version.parts[bucket] = dict(islice(parts.items(), n_kept))
+        if merged:
+            self._add(version, last_per_key(self._load(merged), self.key, ["_version"]))
+
+    def _needed(self) -> set[str]:
+        kept = list(islice(self._versions(), max(self.kept_versions, 2)))
+        parts = {folder for version in kept for folder in version.folders()}
+        return parts | {part.rpartition("/")[0] for part in parts} | {each.file for each in kept}
+
+    def _commit(self, version: _Version) -> None:
+        listing = json.dumps(asdict(version))
+        files.write_text(self.spark, join_path(self.folder, version.file), listing)
+        self._made.add(version.file)
+        for name in self._made - self._needed():
+            system, location = files.hadoop_path(self.spark, join_path(self.folder, name))
+            system.delete(location, True)
+            self._made.remove(name)
+
+
+def sized_like(source: DataFrame, folder: str, key: str) -> KeyedTable:
+    """A table with the columns of ``source``, and buckets for as much as its files hold."""
+    spark = source.sparkSession
+    n_buckets = buckets_for(files.source_listing(source).n_bytes)
+    return KeyedTable(spark, folder, [key], source.schema, n_buckets)
+
+
+def stored_lookup(source: DataFrame, folder: str, key: str) -> KeyedTable:
+    """``source`` as a keyed table, which is built anew only when the files behind it change."""
+    listing = files.source_listing(source)
+    n_buckets = buckets_for(listing.n_bytes)
+    table = KeyedTable(source.sparkSession, folder, [key], source.schema, n_buckets)
+    if listing.fingerprint is None or table.label() != listing.fingerprint:
+        table.replace(source, label=listing.fingerprint)
+    return table

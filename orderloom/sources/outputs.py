@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderloom.session import concurrently
-from orderloom.sources import csv_files
+from orderloom.sources import csv_files, layouts
 from orderloom.sources.files import MissingInputError, is_complete, join_path, replacing_writer
 from orderloom.sources.scratch import scratch_folder
 
@@ -28,8 +28,11 @@ class Outputs:
     def path(self, name: str) -> str:
         return join_path(self.folder, name)
 
-    def write(self, name: str, frame: DataFrame) -> DataFrame:
+    def write(self, name: str, frame: DataFrame, layout: layouts.Layout | None = None) -> DataFrame:
         """Store ``frame``, replacing an earlier or half-written version, and read it back."""
+        if layout:
+            layouts.write_parquet(frame, self.path(name), layout)
+            return self.read(name)
         if name.endswith(".csv"):
             csv_files.write_csv(frame, self.path(name))
         else:
@@ -45,7 +48,9 @@ class Outputs:
         path = self.path(name)
         if name.endswith(".csv"):
             return csv_files.read_csv(self.spark, path, schema)
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
+        if schema:
+            return self.spark.read.schema(schema).parquet(path)
+        return layouts.read_parquet(self.spark, path)
 
     def read_all(self, names: Sequence[str]) -> list[DataFrame]:
         """Several stored data sets, all of which have to be complete."""

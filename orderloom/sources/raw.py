@@ -4,11 +4,13 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from orderloom.session import concurrently
-from orderloom.sources.csv_files import CsvLayout, can_be_split, parse_field
+from orderloom.sources.csv_files import CsvLayout, has_one_line_records, parse_field
 from orderloom.sources.files import MissingInputError, exists, join_path, size_in_bytes
+from orderloom.sources.parquet_files import checked_stream, incomplete_file
 from orderloom.sources.schemas import EXPORT_SCHEMAS, SCHEMAS
 from orderloom.sources.scratch import materialize
 
@@ -35,11 +37,8 @@ class RawTables:
         """The table under its declared schema. Columns beyond the declared ones are left out."""
         path = self._path(name)
         if path.endswith(".parquet"):
-            # Spark would read a declared column that the files lack as nulls.
-            self._require_columns(name, self.spark.read.parquet(path).columns)
-            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
-        layout, split = CsvLayout.of(self.spark, path), can_be_split(self.spark, path)
-        return self._typed(name, layout.read_as_text(self.spark.read, path, split))
+            return self._parquet(name, path)
+        return self._csv(name, self.spark.read, path)
 
     def columnar(self, name: str) -> DataFrame:
         """The table for work that scans it many times: a CSV export is parsed once and stored."""
@@ -55,13 +54,16 @@ class RawTables:
         # A file stream takes a plain path for a folder; as a glob it may also be a single file.
         pattern = join_path(self.folder, f"{{{path.rpartition('/')[2]}}}")
         if path.endswith(".parquet"):
-            return reader.schema(SCHEMAS[name]).parquet(pattern)
-        return self._typed(name, CsvLayout.of(self.spark, path).read_as_text(reader, pattern))
+            return checked_stream(reader, pattern, SCHEMAS[name], name)
+        return self._csv(name, reader, pattern)
 
-    def sizes(self) -> dict[str, int]:
-        """The bytes of each table that is present."""
-        paths = {name: self._find(name) for name in SCHEMAS}
-        return {name: size_in_bytes(self.spark, path) for name, path in paths.items() if path}
+    def paths(self, names: Iterable[str] = SCHEMAS) -> dict[str, str]:
+        """The file or folder of each of these tables that is present."""
+        return {name: path for name in names if (path := self._find(name))}
+
+    def sizes(self, names: Iterable[str] = SCHEMAS) -> dict[str, int]:
+        """The bytes of each of these tables that is present."""
+        return {name: size_in_bytes(self.spark, path) for name, path in self.paths(names).items()}
 
     def validate(self, names: Iterable[str] = EXPORT_SCHEMAS) -> None:
         """Fail unless the tables exist with all their columns, naming each one that does not."""
@@ -71,11 +73,7 @@ class RawTables:
 
     def _problem(self, name: str) -> str | None:
         try:
-            path = self._path(name)
-            if path.endswith(".parquet"):
-                self._require_columns(name, self.spark.read.parquet(path).columns)
-            else:
-                self._require_columns(name, CsvLayout.of(self.spark, path).columns)
+            self.table(name)
         except MissingInputError as error:
             return str(error)
         return None
@@ -94,11 +92,26 @@ class RawTables:
             raise MissingInputError(f"table {name}: no {wanted} in {self.folder}")
         return path
 
-    def _require_columns(self, name: str, stored: list[str]) -> None:
-        absent = [column for column in SCHEMAS[name].names if column not in stored]
-        if absent:
-            raise MissingInputError(f"table {name}: no column {', '.join(absent)} in {self.folder}")
-
-    def _typed(self, name: str, text: DataFrame) -> DataFrame:
-        self._require_columns(name, text.columns)
+    def _parquet(self, name: str, path: str) -> DataFrame:
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        # Spark's own look at a table sees one file, which is enough only if there is no other.
+        if len(rows.inputFiles()) <= 1:
+            _require_columns(name, path, self.spark.read.parquet(path).columns)
+        elif incomplete := incomplete_file(self.spark, path, SCHEMAS[name]):
+            raise _missing_columns(name, *incomplete)
+        return rows
+
+    def _csv(self, name: str, reader: DataFrameReader | DataStreamReader, files: str) -> DataFrame:
+        layout = CsvLayout.of(self.spark, self._path(name))
+        _require_columns(name, self._path(name), layout.columns)
+        text = layout.read_as_text(reader, files, has_one_line_records(self.spark, name))
         return text.select([parse_field(column, name) for column in SCHEMAS[name]])
+
+
+def _missing_columns(table: str, path: str, absent: list[str]) -> MissingInputError:
+    return MissingInputError(f"table {table}: no column {', '.join(absent)} in {path}")
+
+
+def _require_columns(table: str, path: str, stored: list[str]) -> None:
+    if absent := [column for column in SCHEMAS[table].names if column not in stored]:
+        raise _missing_columns(table, path, absent)

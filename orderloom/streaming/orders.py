@@ -7,22 +7,21 @@ from orderloom.customers.rfm import purchase_totals
 from orderloom.functions.numbers import money_as_double
 from orderloom.models.classifiers import Forest
 from orderloom.models.risk import RISK_SCHEMA, order_risks
-from orderloom.operators.joins import rows_referred_to
 from orderloom.operators.picks import last_per_key
 from orderloom.reports.business import status_shares
 from orderloom.session import concurrently
+from orderloom.sources.keyed_table import sized_like
 from orderloom.sources.scratch import materialize
 from orderloom.streaming.runtime import JobFolder, RunningJob
 from orderloom.warehouse.cleaning import clean_orders
-from orderloom.warehouse.facts import build_facts, related_rows
 from orderloom.warehouse.incremental import UPDATE_RECENCY
+from orderloom.warehouse.lookups import FactLookups
 from orderloom.warehouse.terms import PERSON, PURCHASED_AT, delivered
 
 FLAGS_SCHEMA = (
     "order_id string, flagged_at timestamp_ntz, delay_vs_estimate_days int, "
     "customer_unique_id string, customer_state string"
 )
-STATUS_SCHEMA = "order_id string, order_status string"
 FUNNEL_SCHEMA = "order_status string, num_orders bigint, pct_of_all_orders double"
 CUSTOMER_TOTALS_SCHEMA = (
     "customer_unique_id string, first_purchase timestamp_ntz, last_purchase timestamp_ntz, "
@@ -46,10 +45,11 @@ def flag_late_deliveries(updates: DataFrame, customers: DataFrame, job: JobFolde
         .select("order_id", "flag.*")
     )
     flags = job.table("late_flags", "order_id", FLAGS_SCHEMA)
+    people = customers.select("customer_id", PERSON, "customer_state")
+    lookups = FactLookups(job.path("lookups"), people)
 
     def store(changed: DataFrame, _: int) -> None:
-        concerned = rows_referred_to(customers, changed, "customer_id")
-        flags.upsert(changed.join(concerned, "customer_id", "left"))
+        flags.upsert(lookups.facts(changed))
 
     return job.start(job.each_batch(earliest, store, "update"), flags.read)
 
@@ -60,8 +60,9 @@ def track_status_funnel(updates: DataFrame, orders: DataFrame, job: JobFolder) -
     A batch moves the orders it touches from their stored status to their newest one. It derives
     version n + 1 of both tables from version n, so running it twice moves nothing twice.
     """
-    statuses = job.table("order_statuses", "order_id", STATUS_SCHEMA)
-    funnel = job.table("status_funnel", "order_status", FUNNEL_SCHEMA)
+    exported = orders.select("order_id", "order_status")
+    statuses = sized_like(exported, job.path("order_statuses"), "order_id")
+    funnel = job.report("status_funnel", "order_status", FUNNEL_SCHEMA)
 
     def counted(rows: DataFrame, sign: int) -> DataFrame:
         return rows.select("order_status", F.lit(sign).alias("num_orders"))
@@ -87,7 +88,7 @@ def track_status_funnel(updates: DataFrame, orders: DataFrame, job: JobFolder) -
         )
 
     if not funnel.exists():
-        statuses.replace(orders, version=0)
+        statuses.replace(exported, version=0)
         funnel.replace(add_up(counted(statuses.read(), 1)), version=0)
     newest = last_per_key(
         updates.select("order_id", "order_status", *UPDATE_RECENCY), ["order_id"], UPDATE_RECENCY
@@ -104,10 +105,11 @@ def track_customer_totals(
     version n of the people it touches and writes them as version n + 1.
     """
     totals = job.table("customer_totals", PERSON, CUSTOMER_TOTALS_SCHEMA)
+    people = customers.select("customer_id", PERSON)
+    lookups = FactLookups(job.path("lookups"), people, payments=payments)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        facts = build_facts(batch, **related_rows(batch, customers=customers, payments=payments))
-        added = materialize(purchase_totals(facts))
+        added = materialize(purchase_totals(lookups.facts(batch)))
         both = totals.lookup(added, before=batch_id).drop("is_repeat").unionByName(added)
         merged = both.groupBy(PERSON).agg(
             F.min("first_purchase").alias("first_purchase"),
@@ -132,9 +134,9 @@ def score_deliveries(
     ``static`` are the customers, items and payments that the features come from.
     """
     risks = job.table("order_risks", "order_id", RISK_SCHEMA)
+    lookups = FactLookups(job.path("lookups"), **static, count_distinct=False)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        facts = build_facts(batch, **related_rows(batch, **static))
-        risks.upsert(order_risks(facts, forest), version=batch_id)
+        risks.upsert(order_risks(lookups.facts(batch), forest), version=batch_id)
 
     return job.start(job.each_batch(delivered(orders), score), risks.read)

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import money_as_double, sum_or_zero
-from orderloom.streaming.runtime import JobFolder, RunningJob, drop_copies
+from orderloom.sources.keyed_table import stored_lookup
+from orderloom.streaming.runtime import JobFolder, RunningJob, first_sightings
 from orderloom.warehouse.terms import delivered
 
 MONTHS_SCHEMA = "year_month string, num_payments bigint, num_orders bigint, revenue decimal(38,2)"
 _TOTALS = ("num_payments", "num_orders", "revenue")
 
 
-def _first_sightings(payments: DataFrame) -> DataFrame:
+def _new_payments_and_orders(payments: DataFrame) -> DataFrame:
     """A row for each payment seen for the first time, and one for each order seen likewise.
 
     Every payment brings along a row without a number that stands for its order, so that a single
@@ -20,7 +21,7 @@ def _first_sightings(payments: DataFrame) -> DataFrame:
     rows = payments.selectExpr(
         "order_id", "stack(2, payment_sequential, payment_value, NULL, NULL) AS (number, value)"
     )
-    return drop_copies(rows, ["order_id", "number"])
+    return first_sightings(rows, ["order_id", "number"])
 
 
 def track_monthly_revenue(payments: DataFrame, orders: DataFrame, job: JobFolder) -> RunningJob:
@@ -29,10 +30,9 @@ def track_monthly_revenue(payments: DataFrame, orders: DataFrame, job: JobFolder
     A payment that is sent twice counts once. A batch adds what is new in it to version n of the
     totals and writes version n + 1, so running it twice adds nothing twice.
     """
-    months = job.table("monthly_revenue", "year_month", MONTHS_SCHEMA)
-    order_months = delivered(orders).select(
-        "order_id", F.col("order_year_month").alias("year_month")
-    )
+    months = job.report("monthly_revenue", "year_month", MONTHS_SCHEMA)
+    dated = delivered(orders).select("order_id", F.col("order_year_month").alias("year_month"))
+    order_months = stored_lookup(dated, job.path("lookups/order_months"), "order_id")
 
     def add(new: DataFrame, batch_id: int) -> None:
         per_order = new.groupBy("order_id").agg(
@@ -42,11 +42,11 @@ def track_monthly_revenue(payments: DataFrame, orders: DataFrame, job: JobFolder
         )
         totals = (
             months.read(before=batch_id)
-            .unionByName(order_months.join(per_order, "order_id").drop("order_id"))
+            .unionByName(order_months.lookup(new).join(per_order, "order_id").drop("order_id"))
             .groupBy("year_month")
             .agg(*[F.sum(name).alias(name) for name in _TOTALS])
         )
         months.replace(totals, version=batch_id)
 
-    writer = job.each_batch(_first_sightings(payments), add)
+    writer = job.each_batch(_new_payments_and_orders(payments), add, "update")
     return job.start(writer, lambda: money_as_double(months.read()))

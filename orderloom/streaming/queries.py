@@ -3,6 +3,9 @@
 Each works off the files that have arrived and returns its table. Run again with the same
 ``output_dir``, it goes on with the files that have come since; without one it uses a scratch
 folder. With an ``interval`` such as ``"1 minute"`` it keeps looking for files until it is stopped.
+
+The first run fixes the number of partitions of a job's state, by default from the size of the
+streamed tables then. Give ``state_partitions`` if they will grow far beyond that.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,38 +23,66 @@ from orderloom.warehouse.cleaning import clean_orders
 from orderloom.warehouse.tables import CleanTables
 from orderloom.warehouse.terms import PURCHASED_AT
 
+_STREAMED_TABLES = {
+    "late_delivery_flags": ["order_updates"],
+    "status_funnel": ["order_updates"],
+    "customer_totals": ["market_orders"],
+    "bad_review_scoring": ["market_orders"],
+    "monthly_revenue": ["order_payments"],
+    "latest_reviews": ["order_reviews"],
+    "daily_review_scores": ["order_reviews"],
+    "late_order_reviews": ["market_orders", "order_reviews"],
+}
 
-def _open(
-    spark: SparkSession, data_dir: str, output_dir: str | None, interval: str | None, name: str
-) -> tuple[RawTables, JobFolder]:
-    folder = Outputs.at(spark, output_dir).path(f"streams/{name}")
-    raw = RawTables(spark, data_dir)
-    return raw, JobFolder(spark, folder, interval, max(raw.sizes().values(), default=0))
+
+def _job(
+    raw: RawTables, name: str, output_dir: str | None, interval: str | None, state_partitions: int
+) -> JobFolder:
+    if interval and not output_dir:
+        raise ValueError("a stream with an interval needs an output_dir, or its work ends with it")
+    folder = Outputs.at(raw.spark, output_dir).path(f"streams/{name}")
+    n_bytes = sum(raw.sizes(_STREAMED_TABLES[name]).values())
+    return JobFolder(raw.spark, folder, interval, n_bytes, state_partitions)
 
 
 def stream_late_delivery_flags(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Flag an order for customer service once an update marks it as delivered late."""
-    raw, job = _open(spark, data_dir, output_dir, interval, "late_delivery_flags")
+    raw = RawTables(spark, data_dir)
+    job = _job(raw, "late_delivery_flags", output_dir, interval, state_partitions)
     updates, customers = raw.stream("order_updates"), raw.table("market_customers")
     return orders.flag_late_deliveries(updates, customers, job).result()
 
 
 def stream_status_funnel(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Keep the order status funnel current as updates move orders along."""
-    raw, job = _open(spark, data_dir, output_dir, interval, "status_funnel")
+    raw = RawTables(spark, data_dir)
+    job = _job(raw, "status_funnel", output_dir, interval, state_partitions)
     updates, exported = raw.stream("order_updates"), raw.table("market_orders")
     return orders.track_status_funnel(updates, exported, job).result()
 
 
 def stream_customer_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Keep each person's purchase dates, order count and spend current."""
-    raw, job = _open(spark, data_dir, output_dir, interval, "customer_totals")
+    raw = RawTables(spark, data_dir)
+    job = _job(raw, "customer_totals", output_dir, interval, state_partitions)
     customers, paid = raw.table("market_customers"), raw.table("order_payments")
     return orders.track_customer_totals(raw.stream("market_orders"), customers, paid, job).result()
 
@@ -62,18 +93,20 @@ def stream_bad_review_scoring(
     output_dir: str | None = None,
     interval: str | None = None,
     trained_before: str = "2018-06-01",
+    max_train_rows: int = 0,
 ) -> DataFrame:
     """Score new deliveries with a forest that is trained once, on earlier purchases.
 
     While those lack good or bad reviews the stream is not started, so no order passes unscored.
     """
-    raw, job = _open(spark, data_dir, output_dir, interval, "bad_review_scoring")
+    raw = RawTables(spark, data_dir)
+    job = _job(raw, "bad_review_scoring", output_dir, interval, state_partitions)
     tables = CleanTables(raw)
     is_history = F.col(PURCHASED_AT) < time_literal(trained_before)
     forest = Forest.load(spark, job.path("forest"))
     if forest is None:
-        history = tables.facts(*features.FACT_INPUTS).where(is_history)
-        forest = risk.train_and_store(features.labelled_orders(history), job.path("forest"))
+        history = features.labelled_orders(tables.facts(*features.FACT_INPUTS).where(is_history))
+        forest = risk.train_and_store(history, job.path("forest"), max_train_rows)
     if forest is None:
         return report_frame(spark, [], risk.RISK_SCHEMA)
     new_orders = clean_orders(raw.stream("market_orders")).where(~is_history)
@@ -82,34 +115,54 @@ def stream_bad_review_scoring(
 
 
 def stream_monthly_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Keep monthly revenue current from payments, counting each payment once."""
-    raw, job = _open(spark, data_dir, output_dir, interval, "monthly_revenue")
+    raw = RawTables(spark, data_dir)
+    job = _job(raw, "monthly_revenue", output_dir, interval, state_partitions)
     paid, cleaned = raw.stream("order_payments"), CleanTables(raw).orders
     return payments.track_monthly_revenue(paid, cleaned, job).result()
 
 
 def stream_latest_reviews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Keep each order's most recent review as reviews and resubmissions arrive."""
-    raw, job = _open(spark, data_dir, output_dir, interval, "latest_reviews")
+    raw = RawTables(spark, data_dir)
+    job = _job(raw, "latest_reviews", output_dir, interval, state_partitions)
     return reviews.keep_latest_reviews(raw.stream("order_reviews"), job).result()
 
 
 def stream_daily_review_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Follow customer satisfaction day by day over a sliding week."""
-    raw, job = _open(spark, data_dir, output_dir, interval, "daily_review_scores")
+    raw = RawTables(spark, data_dir)
+    job = _job(raw, "daily_review_scores", output_dir, interval, state_partitions)
     return reviews.track_review_scores(raw.stream("order_reviews"), job).result()
 
 
 def stream_late_order_reviews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Report bad reviews of late orders, and whether they came before the parcel did."""
-    raw, job = _open(spark, data_dir, output_dir, interval, "late_order_reviews")
+    raw = RawTables(spark, data_dir)
+    job = _job(raw, "late_order_reviews", output_dir, interval, state_partitions)
     placed, written = raw.stream("market_orders"), raw.stream("order_reviews")
     return reviews.match_late_order_reviews(placed, written, job).result()

@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import percentage
+from orderloom.functions.numbers import percentage, ratio
 from orderloom.functions.times import SECONDS_PER_DAY, seconds_between
-from orderloom.streaming.runtime import JobFolder, RunningJob, drop_copies
+from orderloom.streaming.runtime import JobFolder, RunningJob, first_sightings
 from orderloom.warehouse.cleaning import clean_orders, parse_reviews, review_recency
 from orderloom.warehouse.terms import DELIVERED_AT, delivered, is_bad_review
 
 REVIEW_KEY = ("order_id", "review_id")
 CREATED_AT = "review_creation_date"
+LATEST_SCHEMA = (
+    f"order_id string, review_id string, review_score int, {CREATED_AT} timestamp_ntz, "
+    "has_comment boolean, n_reviews bigint"
+)
+WINDOWS_SCHEMA = (
+    "window_start date, num_reviews bigint, avg_review_score double, bad_review_pct double, "
+    "points bigint, num_bad bigint"
+)
 
 
 def _scored_reviews(reviews: DataFrame) -> DataFrame:
@@ -18,33 +26,51 @@ def _scored_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def keep_latest_reviews(reviews: DataFrame, job: JobFolder) -> RunningJob:
-    """Keep each order's most recent review, and the number of reviews it has had."""
+    """Keep each order's most recent review, and the number of reviews it has had.
+
+    A batch derives version n of the orders it touches from the versions before, so running it twice
+    counts nothing twice.
+    """
+    latest = job.table("latest_reviews", "order_id", LATEST_SCHEMA)
     details = ["review_id", "review_score", CREATED_AT, "has_comment"]
-    latest = (
-        drop_copies(parse_reviews(reviews).select("order_id", *details), REVIEW_KEY)
-        .groupBy("order_id")
-        .agg(
+
+    def add(new: DataFrame, batch_id: int) -> None:
+        both = latest.lookup(new, before=batch_id).unionByName(new.withColumn("n_reviews", F.lit(1)))
+        merged = both.groupBy("order_id").agg(
             F.max_by(F.struct(*details), F.struct(*review_recency())).alias("review"),
-            F.count("*").alias("n_reviews"),
+            F.sum("n_reviews").alias("n_reviews"),
         )
-        .select("order_id", "review.*", "n_reviews")
-    )
-    return job.upsert_changes(latest, "latest_reviews", "order_id")
+        latest.upsert(merged.select("order_id", "review.*", "n_reviews"), version=batch_id)
+
+    new_reviews = first_sightings(parse_reviews(reviews).select("order_id", *details), REVIEW_KEY)
+    return job.start(job.each_batch(new_reviews, add, "update"), latest.read)
 
 
 def track_review_scores(reviews: DataFrame, job: JobFolder, window_days: int = 7) -> RunningJob:
     """Keep the mean score and share of bad reviews for a window that starts at every midnight."""
-    windows = (
-        drop_copies(_scored_reviews(reviews), REVIEW_KEY)
-        .groupBy(F.window(CREATED_AT, f"{window_days} days", "1 day"))
-        .agg(
+    windows = job.report("review_scores", "window_start", WINDOWS_SCHEMA)
+    figures = {
+        "avg_review_score": ratio("points", "num_reviews"),
+        "bad_review_pct": percentage("num_bad", "num_reviews"),
+    }
+
+    def add(new: DataFrame, batch_id: int) -> None:
+        days = new.groupBy(F.col(CREATED_AT).cast("date").alias("window_start")).agg(
             F.count("*").alias("num_reviews"),
-            F.avg("review_score").alias("avg_review_score"),
-            percentage(F.count_if(is_bad_review()), F.count("*")).alias("bad_review_pct"),
+            F.sum("review_score").alias("points"),
+            F.count_if(is_bad_review()).alias("num_bad"),
         )
-    )
-    named = windows.select(F.col("window.start").cast("date").alias("window_start"), "*")
-    return job.upsert_changes(named.drop("window"), "review_scores", "window_start")
+        starts = F.array(*[F.date_sub("window_start", back) for back in range(window_days)])
+        totals = (
+            days.withColumn("window_start", F.explode(starts))
+            .union(windows.read(before=batch_id).select(days.columns))
+            .groupBy("window_start")
+            .agg(*[F.sum(name).alias(name) for name in days.columns[1:]])
+        )
+        windows.replace(totals.withColumns(figures), version=batch_id)
+
+    writer = job.each_batch(first_sightings(_scored_reviews(reviews), REVIEW_KEY), add, "update")
+    return job.start(writer, lambda: windows.read().drop("points", "num_bad"))
 
 
 def match_late_order_reviews(
@@ -61,8 +87,11 @@ def match_late_order_reviews(
         .select("order_id", DELIVERED_AT, "delay_vs_estimate_days")
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
-    bad = drop_copies(_scored_reviews(reviews).where(is_bad_review()), REVIEW_KEY).withColumn(
-        "salt", F.pmod(F.hash("review_id"), F.lit(salts))
+    bad = (
+        _scored_reviews(reviews)
+        .where(is_bad_review())
+        .dropDuplicates(list(REVIEW_KEY))
+        .withColumn("salt", F.pmod(F.hash("review_id"), F.lit(salts)))
     )
     seconds_after_delivery = seconds_between(F.col(DELIVERED_AT), F.col(CREATED_AT))
     matches = (

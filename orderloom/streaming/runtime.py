@@ -5,14 +5,14 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderloom.session import SHUFFLE_PARTITIONS, partitions_for
 from orderloom.sources.files import join_path
-from orderloom.sources.keyed_table import KeyedTable
+from orderloom.sources.keyed_table import KeyedTable, buckets_for
 from orderloom.sources.scratch import materialize, scratch_scope
 
 # State that never expires has to live on the executors' disks rather than in their heap.
@@ -28,17 +28,21 @@ _SETTINGS_LOCK = threading.Lock()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str | int]) -> Iterator[None]:
+def _settings(spark: SparkSession, defaults: dict, chosen: dict) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be put back at once."""
     with _SETTINGS_LOCK:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        before = {name: spark.conf.get(name, None) for name in defaults | chosen}
+        changed = {name: value for name, value in defaults.items() if before[name] is None} | chosen
+        for name, value in changed.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name in changed:
+                if before[name] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before[name])
 
 
 @dataclass(frozen=True)
@@ -59,26 +63,34 @@ class JobFolder:
     """The folder with one job's checkpoint and tables. Starting on it again resumes the job.
 
     With an ``interval`` such as ``"1 minute"`` the job keeps running. Without one it works off
-    what has arrived and ends. The first start fixes how many partitions the state has: the
-    session's shuffle partitions if they are set, or else enough for ``input_bytes``.
+    what has arrived and ends. The first start fixes how many buckets the tables have, enough for
+    ``input_bytes``, and how many partitions the state has: ``state_partitions`` if given, else the
+    session's shuffle partitions if they are set, or else again enough for ``input_bytes``.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
     input_bytes: int = 0
+    state_partitions: int = 0
 
     def path(self, name: str) -> str:
         return join_path(self.folder, name)
 
     def table(self, name: str, key: str, schema: StructType | str) -> KeyedTable:
+        """A table that grows with the stream."""
+        return KeyedTable(self.spark, self.path(name), [key], schema, buckets_for(self.input_bytes))
+
+    def report(self, name: str, key: str, schema: StructType | str) -> KeyedTable:
+        """A table with one row per status, day or month."""
         return KeyedTable(self.spark, self.path(name), [key], schema)
 
     def start(self, writer: DataStreamWriter, read: Callable[[], DataFrame]) -> RunningJob:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger)
         partitions = {SHUFFLE_PARTITIONS: partitions_for(self.spark, self.input_bytes)}
-        with _defaults(self.spark, STATE_DEFAULTS | partitions):
+        chosen = {SHUFFLE_PARTITIONS: self.state_partitions} if self.state_partitions else {}
+        with _settings(self.spark, STATE_DEFAULTS | partitions, chosen):
             return RunningJob(writer.start(), read)
 
     def each_batch(
@@ -96,26 +108,19 @@ class JobFolder:
 
         return stream.writeStream.outputMode(mode).foreachBatch(on_batch)
 
-    def upsert_changes(self, aggregated: DataFrame, name: str, key: str) -> RunningJob:
-        """Start a streaming aggregation and upsert the groups that each batch changes.
-
-        The rows are totals, not increments, so a batch that runs twice does no harm.
-        """
-        table = self.table(name, key, aggregated.schema)
-        writer = aggregated.writeStream.outputMode("update")
-        return self.start(writer.foreachBatch(lambda rows, _: table.upsert(rows)), table.read)
-
 
-def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Let the first row of each key through, however much later its copies come.
+def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, in the batch that first brings it. Write it in update mode.
 
-    Spark's streaming de-duplication shuffles every row, so a flood of copies of one row would
-    all meet in one task. They are thinned out where they are read, before that shuffle.
+    Rows with the same key must be copies. Unlike streaming de-duplication, an aggregation reduces
+    them before the shuffle, so a flood of copies does not meet in one task. Every batch has its own
+    time, which a repeat of it keeps; a key is new while all its sightings have the same.
     """
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates(list(key))
+    values = [F.max(name).alias(name) for name in stream.columns if name not in key]
+    return (
+        stream.withColumn("_seen_at", F.current_timestamp())
+        .groupBy(*key)
+        .agg(*values, (F.min("_seen_at") == F.max("_seen_at")).alias("_is_new"))
+        .where("_is_new")
+        .select(stream.columns)
+    )

@@ -103,8 +103,7 @@ def clean_geolocation(geolocation: DataFrame) -> DataFrame:
         {"geolocation_city": "city", "geolocation_state": "state"}
     )
     return (
-        commonest_per_key(names, [PREFIX], "city")
-        .join(commonest_per_key(names, [PREFIX], "state"), PREFIX)
+        commonest_per_key(names, [PREFIX], "city", "state")
         .join(prefix_positions(geolocation), PREFIX, "left")
         .select(PREFIX, "lat", "lng", "city", "state")
     )

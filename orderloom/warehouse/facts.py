@@ -1,11 +1,10 @@
 """The order fact table: one row per order, with everything that later jobs ask about it."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import rows_belonging_to, rows_referred_to
 from orderloom.warehouse.rollups import item_totals, payment_totals
 
 # The columns, beyond those of the orders, for which each input is needed.
@@ -54,32 +53,45 @@ def build_facts(
 
     An order without a match keeps nulls. ``products`` adds the main category and needs ``items``.
     Without ``count_distinct`` the counts of sellers and products are left out.
+    """
+    rollups = order_rollups(items, payments, products, count_distinct)
+    return join_facts(orders, customers, rollups.values(), reviews)
+
+
+def order_rollups(
+    items: DataFrame | None = None,
+    payments: DataFrame | None = None,
+    products: DataFrame | None = None,
+    count_distinct: bool = True,
+) -> dict[str, DataFrame]:
+    """The totals per order of those of the tables that are given, by name."""
+    rollups = {}
+    if items is not None:
+        rollups["item_totals"] = item_totals(items, products, count_distinct)
+    if payments is not None:
+        rollups["payment_totals"] = payment_totals(payments)
+    return rollups
+
 
-    Customers are joined first: all later joins are on ``order_id``, by which the rollups are
+def join_facts(
+    orders: DataFrame,
+    customers: DataFrame | None,
+    rollups: Iterable[DataFrame],
+    reviews: DataFrame | None,
+) -> DataFrame:
+    """Customers are joined first: all later joins are on ``order_id``, by which the rollups are
     already partitioned, so the order rows are shuffled only once more.
     """
     facts = orders
     if customers is not None:
         details = [name for name in customers.columns if name != "customer_id"]
         facts = facts.join(customers, "customer_id", "left").select(*orders.columns, *details)
-    if items is not None:
-        facts = facts.join(item_totals(items, products, count_distinct), "order_id", "left")
-    if payments is not None:
-        facts = facts.join(payment_totals(payments), "order_id", "left")
+    for totals in rollups:
+        facts = facts.join(totals, "order_id", "left")
     if reviews is not None:
         verdict = [name for name in reviews.columns if name in INPUT_COLUMNS["reviews"]]
         facts = facts.join(reviews.select("order_id", *verdict), "order_id", "left")
-    if products is not None:
-        facts = facts.select(*facts.drop("main_category").columns, "main_category")
-    return facts
-
-
-def related_rows(
-    orders: DataFrame, customers: DataFrame, **details: DataFrame
-) -> dict[str, DataFrame]:
-    """Of the customers, and of details such as items, only what belongs to a batch of orders."""
-    related = {name: rows_belonging_to(rows, orders, "order_id") for name, rows in details.items()}
-    return related | {"customers": rows_referred_to(customers, orders, "customer_id")}
+    return facts.select(sorted(facts.columns, key=lambda name: name == "main_category"))
 
 
 def check_grain(facts: DataFrame, n_orders: int) -> None:

@@ -9,15 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import rows_referred_to
 from orderloom.operators.picks import last_per_key
 from orderloom.session import concurrently
-from orderloom.sources.keyed_table import KeyedTable
+from orderloom.sources.keyed_table import KeyedTable, sized_like
 from orderloom.sources.outputs import Outputs
 from orderloom.sources.schemas import ORDER_COLUMNS
 from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.warehouse.cleaning import COMMENT, clean_orders, clean_reviews, review_recency
-from orderloom.warehouse.facts import build_facts, related_rows
+from orderloom.warehouse.facts import build_facts
+from orderloom.warehouse.lookups import FactLookups
 
 # Sort keys under which an order's valid update comes last. Exported rows have neither.
 UPDATE_RECENCY = ("updated_at", "update_id")
@@ -30,7 +30,7 @@ def split_into_batches(feed: DataFrame, key: str, n_batches: int) -> list[DataFr
 
 
 def _open_table(outputs: Outputs, name: str, initial_rows: DataFrame) -> KeyedTable:
-    table = KeyedTable(outputs.spark, outputs.path(name), ["order_id"], initial_rows.schema)
+    table = sized_like(initial_rows, outputs.path(name), "order_id")
     if not table.exists():
         table.replace(initial_rows)
     return table
@@ -89,13 +89,13 @@ class CurrentFacts:
     def __init__(
         self, outputs: Outputs, orders: DataFrame, reviews: DataFrame, **static: DataFrame
     ):
-        self._static = static
         latest_reviews = clean_reviews(reviews, without=[COMMENT])
-        self._orders, self._reviews = concurrently(
+        self._orders, self._reviews, self._lookups = concurrently(
             outputs.spark,
             [
                 lambda: CurrentOrders(outputs, orders),
                 lambda: _open_table(outputs, "current/reviews", latest_reviews),
+                lambda: FactLookups(outputs.path("current/lookups"), **static),
             ],
         )
         stored_orders = clean_orders(self._orders.table.read().select(*ORDER_COLUMNS))
@@ -116,15 +116,10 @@ class CurrentFacts:
         self._rebuild(self._orders.table.lookup(touched).select(*ORDER_COLUMNS))
 
     def _rebuild(self, touched: DataFrame) -> None:
-        """The orders and their items are stored first, so that Spark knows how few they are."""
-        spark, static = self.table.spark, dict(self._static)
-        products = static.pop("products")
-        with scratch_scope(spark):
+        """The orders are stored first, so that Spark knows how few they are."""
+        with scratch_scope(self.table.spark):
             orders = materialize(clean_orders(touched))
-            related = related_rows(orders, **static)
-            related["items"] = materialize(related["items"])
-            related["products"] = rows_referred_to(products, related["items"], "product_id")
-            self.table.upsert(build_facts(orders, reviews=self._reviews.lookup(orders), **related))
+            self.table.upsert(self._lookups.facts(orders, self._reviews.lookup(orders)))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -20,7 +20,8 @@ from orderloom.warehouse.terms import DELIVERED, DELIVERED_AT, PURCHASED_AT
 def column_profile(raw: RawTables) -> DataFrame:
     """Rows, nulls, distinct values and text length of every exported column, as loaded.
 
-    The same figures from the source system show whether a load lost or shifted anything.
+    The same figures from the source system show whether a load lost or shifted anything. Empty text
+    and NaN count as null, since a CSV export cannot tell them from it.
     """
     raw.validate()
     columns = [
@@ -66,7 +67,8 @@ def column_profile(raw: RawTables) -> DataFrame:
 def _cell(number: int, column: StructField) -> Column:
     """A value in a form that all columns share, so that one aggregation can count them all."""
     text, real = ("NULL", column.name) if column.dataType == DoubleType() else (column.name, "NULL")
-    return F.expr(f"struct({number} AS number, string({text}) AS text, double({real}) AS real)")
+    text, real = f"nullif(string({text}), '')", f"nanvl(double({real}), NULL)"
+    return F.expr(f"struct({number} AS number, {text} AS text, {real} AS real)")
 
 
 def quality_report(raw: RawTables) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.numbers import money_as_double
 from orderloom.functions.times import parse_time, time_literal
 from orderloom.sources.outputs import Outputs
+from orderloom.sources.progress import Progress
 from orderloom.sources.raw import RawTables
 from orderloom.warehouse import cleaning, quality, rollups
 from orderloom.warehouse.incremental import CurrentFacts, CurrentOrders, split_into_batches
@@ -55,6 +56,7 @@ def order_main_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build, store and check the order fact table."""
     outputs, tables = Outputs.at(spark, output_dir), CleanTables.at(spark, data_dir)
+    Progress(outputs).outdate_all()
     return money_as_double(publish_facts(outputs, tables.fact_table(), tables.orders))
 
 

@@ -3,7 +3,7 @@
 Rows that were sent twice count twice, and a null amount adds 0.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import sum_or_zero
@@ -11,7 +11,6 @@ from orderloom.warehouse.cleaning import ENGLISH_CATEGORY
 from orderloom.warehouse.terms import UNKNOWN_CATEGORY
 
 DISTINCT_COUNTS = {"n_distinct_sellers": "seller_id", "n_distinct_products": "product_id"}
-MAX_LINES_IN_A_SET = 10_000
 
 
 def item_totals(
@@ -27,29 +26,23 @@ def item_totals(
         F.count("*").alias("n_items"),
         price.alias("items_price"),
         freight.alias("freight_value"),
-        *(_distinct_counts(items) if count_distinct else []),
         (price + freight).alias("order_total_value"),
     ]
+    lines = items
     if products is not None:
-        items = items.join(products.select("product_id", ENGLISH_CATEGORY), "product_id", "left")
+        lines = items.join(products.select("product_id", ENGLISH_CATEGORY), "product_id", "left")
         winner = F.mode(ENGLISH_CATEGORY, deterministic=True)
         measures.append(F.coalesce(winner, F.lit(UNKNOWN_CATEGORY)).alias("main_category"))
-    return items.groupBy("order_id").agg(*measures)
-
-
-def _distinct_counts(items: DataFrame) -> list[Column]:
-    """Exact counts by sets if all orders prove to be short, and else by Spark's distinct count.
-
-    The latter spreads a huge order over many tasks, but takes twice as long. Rows with the same
-    line number are copies, so the range of those numbers bounds the size of any set, and Parquet
-    statistics tell that range without a scan.
-    """
-    all_are_short = items.where(~F.col("order_item_id").between(0, MAX_LINES_IN_A_SET)).isEmpty()
-
-    def count(column: str) -> Column:
-        return F.size(F.collect_set(column)) if all_are_short else F.count_distinct(column)
-
-    return [count(column).cast("long").alias(name) for name, column in DISTINCT_COUNTS.items()]
+    totals = lines.groupBy("order_id").agg(*measures)
+    if not count_distinct:
+        return totals
+    # A distinct count spreads a huge order over many tasks. On its own, it moves only the ids.
+    counts = items.groupBy("order_id").agg(
+        *[F.count_distinct(column).alias(name) for name, column in DISTINCT_COUNTS.items()]
+    )
+    at = totals.columns.index("order_total_value")
+    columns = [*totals.columns[:at], *DISTINCT_COUNTS, *totals.columns[at:]]
+    return totals.join(counts, "order_id", "left").select(columns)
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:

@@ -34,6 +34,11 @@ def reviewed(facts: DataFrame) -> DataFrame:
     return delivered(facts).where(F.col("review_score").isNotNull())
 
 
+def orders_in_row(facts: DataFrame) -> Column:
+    """How many orders a row stands for: one, unless the facts have been added up."""
+    return F.col("n_orders") if "n_orders" in facts.columns else F.lit(1)
+
+
 def missed_estimate() -> Column:
     return F.col(DELIVERED_AT) > F.col(PROMISED_AT)
 

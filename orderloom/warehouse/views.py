@@ -1,5 +1,7 @@
 """Ad-hoc SQL over the published tables."""
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.outputs import Outputs
@@ -8,13 +10,36 @@ from orderloom.warehouse.published import TABLE_KEYS, location
 # Where each strftime field stands in a time written as yyyy-MM-dd HH:mm:ss: start and length.
 _TIME_FIELDS = {"Y": (1, 4), "m": (6, 2), "d": (9, 2), "H": (12, 2), "M": (15, 2), "S": (18, 2)}
 _JULIAN_DAY_OF_1970 = 2_440_587.5
+# Views belong to the session, so two threads must not point them at two warehouses at once.
+_VIEWS_LOCK = threading.RLock()
+
+SALES_BY_MONTH_AND_CATEGORY = """
+WITH baskets AS (
+    SELECT order_id, product_category_name_english AS category, sum(price) AS price
+    FROM order_items JOIN products USING (product_id)
+    GROUP BY order_id, product_category_name_english
+)
+SELECT strftime('%Y-%m', order_purchase_timestamp) AS year_month,
+    category,
+    count(*) AS num_orders,
+    CAST(sum(price) AS DOUBLE) AS revenue,
+    count_if(order_delivered_customer_date > order_estimated_delivery_date) AS num_late,
+    avg(julianday(order_delivered_customer_date) - julianday(order_purchase_timestamp))
+        AS avg_delivery_days,
+    avg(review_score) AS avg_review_score
+FROM baskets JOIN orders USING (order_id) LEFT JOIN reviews USING (order_id)
+WHERE order_status = 'delivered'
+GROUP BY year_month, category
+ORDER BY year_month, category
+"""
 
 
 def register_views(outputs: Outputs) -> None:
     """Make the ten published tables available to ``spark.sql`` under their names."""
     tables = outputs.read_all([location(name) for name in TABLE_KEYS])
-    for name, table in zip(TABLE_KEYS, tables, strict=True):
-        table.createOrReplaceTempView(name)
+    with _VIEWS_LOCK:
+        for name, table in zip(TABLE_KEYS, tables, strict=True):
+            table.createOrReplaceTempView(name)
 
 
 def register_date_functions(spark: SparkSession) -> None:
@@ -38,6 +63,7 @@ def register_date_functions(spark: SparkSession) -> None:
 
 def run_sql(outputs: Outputs, statement: str) -> DataFrame:
     """The result of one statement over the published tables."""
-    register_views(outputs)
-    register_date_functions(outputs.spark)
-    return outputs.spark.sql(statement)
+    with _VIEWS_LOCK:
+        register_views(outputs)
+        register_date_functions(outputs.spark)
+        return outputs.spark.sql(statement)

@@ -1,10 +1,12 @@
 """Comparing Spark results with plain SQL and with rows that a test states."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pandas as pd
@@ -94,3 +96,28 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stage(NamedTuple):
+    rows_scanned: int
+    most_shuffled_to_a_task: int
+
+
+@contextmanager
+def stages_of(spark: SparkSession) -> Iterator[list[Stage]]:
+    """A list that, once the block has ended, describes every stage that ran within it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        tasks = store.taskList(stage_id, 0, 10_000)
+        metrics = [tasks.apply(n).taskMetrics().get() for n in range(tasks.size())]
+        shuffled = [each.shuffleReadMetrics().recordsRead() for each in metrics]
+        scanned = sum(each.inputMetrics().recordsRead() for each in metrics)
+        stages.append(Stage(scanned, max(shuffled, default=0)))

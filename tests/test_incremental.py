@@ -67,5 +67,5 @@ def test_a_refresh_that_stopped_midway_is_applied_again(spark, awkward, tmp_path
     facts.apply(updates, reviews.limit(0))
     updated = _with_updates_applied(awkward, tmp_path / "updated")
     assert_as_defined(money_as_double(facts.read()), "fact_orders", updated)
-    rewritten = spark.read.parquet(f"{facts.table.folder}/*-changes")
+    rewritten = spark.read.parquet(f"{facts.table.folder}/parts/*1-*/_bucket=*")
     assert rewritten.count() == updates.select("order_id").distinct().count()

@@ -1,19 +1,23 @@
 """The models against exact optima, recomputed metrics and the delay as a held-out baseline."""
 
+import shutil
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from orderloom.models import queries
-from orderloom.models.classifiers import Forest
+from orderloom.models import classifiers, comparison, queries
+from orderloom.models.classifiers import Forest, TrainingSet
 from orderloom.models.encoding import Encoding
 from orderloom.models.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, TARGET
 from orderloom.plans.queries import bad_review_model_job
+from orderloom.sources.scratch import materialize
 from orderloom.streaming.queries import stream_bad_review_scoring
 from tests import marketplaces
 from tests.brute_force import BalancedLogistic, roc_auc, standard_scores
-from tests.support import assert_rows, defined
+from tests.support import assert_rows, defined, settings
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -71,6 +75,32 @@ def test_constant_features_and_unseen_levels_encode_as_zero(spark):
     assert stranger.select(encoding.vector).first()[0] == [0.0] * 7 + [1.0, 0.0]
 
 
+def test_any_number_of_levels_is_encoded_and_stays_sparse(spark):
+    fixed = dict.fromkeys(NUMERIC_FEATURES, F.col("id")) | {"dominant_payment_type": F.lit("credit")}
+    train = spark.range(10_001).withColumns(fixed | {"customer_state": F.format_string("%05d", "id")})
+    encoding = Encoding.fit(train)
+    last = encoding.with_features(train.where("id = 10000"))
+    sparse, spelled_out = last.select("features", encoding.vector).first()
+    assert sparse.indices.tolist() == [*range(8), 10_008]
+    assert sparse.toArray().tolist() == spelled_out
+
+
+def test_the_forest_is_the_same_on_any_cluster_and_from_any_files(spark, sample, monkeypatch):
+    monkeypatch.setattr(classifiers, "ROWS_PER_TASK", 1_000)
+    monkeypatch.setattr(classifiers, "N_TREES", 2 * classifiers.N_GROVES)
+    labelled = materialize(queries.bad_review_features(spark, sample))
+
+    def probabilities(n_cores: int, n_files: int) -> dict:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        with settings(spark, {"spark.sql.leafNodeDefaultParallelism": str(n_cores)}):
+            training = TrainingSet.of(materialize(labelled.repartition(n_files)))
+            assert training.n_tasks == 3
+            scored = Forest.fit(training).score(labelled)
+            return dict(scored.select("order_id", "probability").collect())
+
+    assert probabilities(n_cores=2, n_files=1) == probabilities(n_cores=16, n_files=7)
+
+
 def test_logistic_scores_are_those_of_the_exact_optimum(spark, folder):
     orders = _with_features(queries.bad_review_logistic_scores(spark, folder), folder)
     train = orders[orders.split == "train"]
@@ -127,6 +157,84 @@ def test_the_job_reports_the_metrics_of_its_stored_predictions(spark, sample, tm
     assert best.roc_auc == max(row.roc_auc for row in metrics)
 
 
+def test_a_bound_on_the_training_rows_leaves_no_test_row_unscored(spark, sample, tmp_path):
+    metrics = bad_review_model_job(spark, sample, str(tmp_path), max_train_rows=1_000).collect()
+    labelled = defined("bad_review_features", sample)
+    for row in metrics:
+        test = _stored_predictions(tmp_path)[row.model].merge(labelled)
+        assert row.n_train == 1_000
+        assert len(test) == sum(round(size / 5) for size in labelled[TARGET].value_counts())
+        assert row.roc_auc > roc_auc(test.delay_vs_estimate_days, test[TARGET]) - 0.05
+
+
+def test_lift_follows_from_the_stored_predictions(spark, sample, tmp_path):
+    lifts, expected = queries.bad_review_lift(spark, sample, str(tmp_path)), []
+    for model, test in _stored_predictions(tmp_path).items():
+        ranked = test.sort_values(["probability", "order_id"], ascending=[False, True])
+        for decile in range(1, 11):
+            queue, base = ranked[: -(-decile * len(test) // 10)], test[TARGET].mean()
+            n_bad, precision = int(queue[TARGET].sum()), queue[TARGET].mean()
+            rates = precision, n_bad / test[TARGET].sum(), base, precision / base
+            expected.append((model, decile, len(queue), queue.probability.min(), n_bad, *rates))
+            assert decile > 1 or precision / base > 1.5
+    assert len(expected) == 20
+    assert_rows(lifts, expected)
+
+
+def test_three_orders_still_give_ten_queues_and_ids_break_ties(spark):
+    rows = [("m", "b", 1, 0.5), ("m", "a", 0, 0.5), ("m", "c", 0, 0.1)]
+    lifts = comparison.lift_by_decile(spark.createDataFrame(rows, comparison.PREDICTIONS_SCHEMA))
+    assert [row.lift for row in sorted(lifts.collect())] == [0] * 3 + [1.5] * 3 + [1] * 4
+
+
+def test_the_backtest_learns_only_from_what_each_quarter_knew(spark, sample, tmp_path):
+    rows = queries.bad_review_backtest(spark, sample, str(tmp_path), "2018-06-15").collect()
+    reviewed = defined("reviews_clean", sample)[["order_id", "review_creation_date"]]
+    arrived = defined("orders_clean", sample)[["order_id", "order_delivered_customer_date"]]
+    orders = defined("bad_review_features", sample).merge(reviewed).merge(arrived)
+    quarter = orders.order_delivered_customer_date.dt.to_period("Q").dt.start_time
+    stored = pd.read_parquet(tmp_path / "backtest/predictions")
+    assert sorted(str(row.quarter_start) for row in rows) == ["2018-07-01"] * 2 + ["2018-10-01"] * 2
+    for model, start, *figures in rows:
+        train = orders[(quarter < str(start)) & (orders.review_creation_date < str(start))]
+        test = orders[quarter == str(start)].merge(stored[stored.model == model], how="left")
+        is_bad = test[TARGET] == 1
+        areas = [roc_auc(test[name], is_bad) for name in ("probability", "delay_vs_estimate_days")]
+        rates = _rates(is_bad, test.probability > 0.5)[:2]
+        assert figures == pytest.approx([len(train), len(test), is_bad.sum(), *rates, *areas])
+        if model == "Logistic Regression":
+            *slopes, _ = BalancedLogistic(_encode(train, train).to_numpy(), train[TARGET]).optimum()
+            assert areas[0] == pytest.approx(roc_auc(_encode(test, train) @ slopes, is_bad), abs=0.01)
+
+
+def test_promises_hold_beat_the_median_and_use_no_hindsight(spark, sample, tmp_path):
+    promised = queries.delivery_promise_model(spark, sample)
+    orders, rows = defined("orders_clean", sample), promised.toPandas()
+    is_new = orders.order_purchase_timestamp >= "2018-06-01"
+    assert sorted(rows.order_id) == sorted(orders.order_id[is_new])
+    past = orders[(orders.order_status == "delivered") & orders.delivery_days.notna()]
+    past = past[past.order_delivered_customer_date < "2018-06-01"]
+    median = (past.order_delivered_customer_date - past.order_purchase_timestamp).median()
+    known = rows.dropna()
+    assert 0.91 <= (known.actual_days <= known.promised_days).mean() <= 0.99
+    baseline = (known.actual_days - median / pd.Timedelta(days=1)).abs().mean()
+    assert (known.actual_days - known.expected_days).abs().mean() <= 0.98 * baseline
+
+    blind = shutil.copytree(sample, tmp_path / "blind", copy_function=shutil.copyfile)
+    raw = pd.read_parquet(blind / "market_orders.parquet")
+    raw.loc[raw.order_id.isin(rows.order_id), ["order_status", *raw.columns[-4:]]] = None
+    raw.to_parquet(blind / "market_orders.parquet")
+    again = queries.delivery_promise_model(spark, str(blind)).toPandas()
+    days = ["expected_days", "promised_days"]
+    assert np.allclose(again.sort_values("order_id")[days], rows.sort_values("order_id")[days])
+
+
+def test_every_new_order_gets_a_promise_if_any_order_can_teach(spark, awkward, empty):
+    rows = queries.delivery_promise_model(spark, awkward).collect()
+    assert rows and all(0 <= row.expected_days <= row.promised_days < np.inf for row in rows)
+    assert queries.delivery_promise_model(spark, empty).collect() == []
+
+
 def test_roc_curves_have_a_point_for_every_distinct_probability(spark, awkward, tmp_path):
     curves = queries.bad_review_roc_curves(spark, awkward, str(tmp_path))
     expected = []
@@ -192,6 +300,8 @@ def test_triage_ranks_every_unscored_order_with_the_stored_forest(spark, sample,
         queries.bad_review_forest_importance,
         queries.bad_review_roc_curves,
         queries.bad_review_confusion_matrix,
+        queries.bad_review_lift,
+        queries.bad_review_backtest,
         queries.unreviewed_order_triage,
         stream_bad_review_scoring,
     ],

@@ -3,15 +3,25 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.catalog import QUERIES
-from orderloom.operators.ordering import with_row_number
+from orderloom.inference.findings import findings_table
+from orderloom.operators import quantiles
+from orderloom.operators.ordering import with_rank, with_row_number
+from orderloom.operators.picks import commonest_per_key
+from orderloom.plans import dashboard_stage, exploration_stage, warehouse_stage
+from orderloom.reports import business, exploration
+from orderloom.reports.sellers import seller_orders
 from orderloom.session import MAX_SHUFFLE_PARTITIONS, size_shuffles
+from orderloom.sources.outputs import Outputs
+from orderloom.sources.raw import RawTables
 from orderloom.sources.scratch import materialize
-from orderloom.warehouse.facts import build_facts, related_rows
-from orderloom.warehouse.rollups import main_categories
+from orderloom.warehouse.lookups import FactLookups
+from orderloom.warehouse.published import read_table
+from orderloom.warehouse.rollups import item_totals, main_categories
 from orderloom.warehouse.tables import CleanTables
-from tests.support import settings
+from tests.support import settings, stages_of
 
 ROWS = 60_000
 
@@ -77,17 +87,94 @@ def test_a_product_with_a_third_of_the_items_is_split(spark, plan):
     assert "skew=true" in plan(categories)
 
 
-def test_hot_orders_and_customers_in_a_large_batch_are_split(spark, plan):
+def test_a_batch_splits_hot_customers_and_meets_orders_as_totals(spark, plan, tmp_path):
     rows = spark.range(ROWS, numPartitions=8)
     note = "md5(string(id)) AS note"
     orders = materialize(rows.selectExpr("id AS order_id", _hot_key("customer_id"), note))
     customers = materialize(rows.selectExpr("id AS customer_id", "'AA' AS customer_state"))
     numbers = [f"hash(id) AS payment_{name}" for name in ("sequential", "installments", "value")]
     payments = rows.selectExpr(_hot_key("order_id"), "'credit' AS payment_type", *numbers)
-    facts = build_facts(orders, **related_rows(orders, customers, payments=payments))
+    facts = FactLookups(str(tmp_path), customers, payments=payments).facts(orders)
     assert len(facts.collect()) == ROWS
-    split_keys = re.findall(r"Join\(skew=true\) \[([a-z_]+)", plan(facts))
-    assert sorted(split_keys) == ["customer_id", "order_id"]
+    assert re.findall(r"Join\(skew=true\) \[([a-z_]+)", plan(facts)) == ["customer_id"]
+    assert "payment_sequential" not in plan(facts, "formatted")
+
+
+class TestHotKeysWithoutAdaptiveExecution:
+    """A third of the rows share one key, and no task may be handed that many."""
+
+    @pytest.fixture
+    def rows(self, spark):
+        plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+        with settings(spark, plain), stages_of(spark) as stages:
+            yield spark.range(ROWS, numPartitions=8)
+        assert 0 < max(stage.most_shuffled_to_a_task for stage in stages) < ROWS / 4
+
+    def test_an_order_with_a_third_of_the_sellers(self, rows):
+        items = rows.selectExpr(
+            _hot_key("order_id"), "id AS order_item_id", "id AS seller_id", "1 AS price"
+        )
+        orders = rows.selectExpr("id AS order_id", "'delivered' AS order_status", "true AS is_late")
+        reviews = rows.selectExpr("id AS order_id", "2 AS review_score")
+        assert seller_orders(orders, items, reviews).agg(F.sum("review_score")).first()[0] == 2 * ROWS
+
+    def test_a_tie_of_a_third_of_the_ranks(self, rows):
+        ranked = with_rank(rows.selectExpr("id", "1 AS g", _hot_key("x")), ["g"], "x", "id", "rank")
+        assert ranked.where(F.col("rank") == 2 * ROWS // 3 + 1).count() == ROWS // 3
+
+    @pytest.mark.parametrize("max_broadcast", [0, quantiles.MAX_BROADCAST_RANGES])
+    def test_the_median_of_one_whole_column(self, rows, monkeypatch, max_broadcast):
+        monkeypatch.setattr(quantiles, "MAX_BROADCAST_RANGES", max_broadcast)
+        described = quantiles.describe(rows, ["id"], {"median": 0.5}, max_sorted=100)
+        assert described.first().median == (ROWS - 1) / 2
+
+
+def test_building_the_item_rollup_starts_no_job(spark, sample):
+    items = CleanTables.at(spark, sample).items
+    with stages_of(spark) as stages:
+        item_totals(items)
+    assert stages == []
+
+
+def test_both_modes_of_a_prefix_come_from_one_scan(spark, sample, plan):
+    points = RawTables(spark, sample).table("geolocation")
+    assert plan(commonest_per_key(points, points.columns[:1], *points.columns[3:])).count("Scan") == 1
+
+
+@pytest.fixture(scope="module")
+def outputs(spark, sample, tmp_path_factory):
+    published = Outputs(spark, str(tmp_path_factory.mktemp("warehouse")))
+    warehouse_stage.run(RawTables(spark, sample), published)
+    return published
+
+
+class TestPublishedWarehouse:
+    def test_joins_by_order_do_not_shuffle_the_bucketed_tables(self, outputs, plan):
+        orders, reviews, payments = (read_table(outputs, n) for n in ("orders", "reviews", "payments"))
+        by_order = "Exchange hashpartitioning(order_id"
+        assert plan(business.review_by_delivery_status(orders, reviews)).count(by_order) == 0
+        assert plan(business.monthly_revenue(orders, payments)).count(by_order) == 1
+
+    def test_a_month_filter_prunes_partitions(self, outputs, plan):
+        trend = exploration.monthly_revenue_trend(read_table(outputs, "fact_orders"))
+        assert re.search(r"PartitionFilters: .*order_year_month#\d+ >= 2017", plan(trend, "formatted"))
+
+    def test_tests_and_charts_scan_the_facts_once_or_twice(self, spark, outputs):
+        facts = read_table(outputs, "fact_orders")
+        others = spark.sql(
+            "SELECT 'u' AS customer_unique_id, 1 AS recency_days, 1 AS monetary, 0 AS cluster,"
+            " 's' AS segment, 'm' AS model, 1 AS test_no"
+        )
+        jobs = [
+            (1, lambda: findings_table(facts).collect()),
+            (2, lambda: exploration_stage.run(outputs)),
+            (2, lambda: dashboard_stage.build_document(facts, others, others, others)),
+        ]
+        n_delivered = facts.where("order_status = 'delivered'").count()
+        for n_scans, job in jobs:
+            with stages_of(spark) as stages:
+                job()
+            assert sum(stage.rows_scanned >= 0.9 * n_delivered for stage in stages) == n_scans
 
 
 @pytest.mark.parametrize(

@@ -1,17 +1,25 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from orderloom.operators.summaries import report_frame
 from orderloom.session import concurrently
-from orderloom.sources.files import MissingInputError
-from orderloom.sources.keyed_table import KeyedTable
+from orderloom.sources.csv_files import ONE_LINE_TABLES
+from orderloom.sources.files import MissingInputError, write_text
+from orderloom.sources.keyed_table import KeyedTable, stored_lookup
 from orderloom.sources.outputs import Outputs
 from orderloom.sources.raw import RawTables
 from orderloom.sources.schemas import EXPORT_SCHEMAS
-from orderloom.sources.scratch import materialize, scratch_folder, scratch_scope
+from orderloom.sources.scratch import (
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    stores_only_its_result,
+)
+from orderloom.warehouse.queries import raw_column_profile
 from tests import marketplaces
 from tests.support import assert_rows, settings
 
@@ -34,10 +42,11 @@ def test_csv_from_another_tool_loads_unchanged(spark, tmp_path, line_end):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize(("name", "is_split"), [("order_items", True), ("order_reviews", False)])
-def test_a_large_csv_is_split_if_no_value_spans_lines(spark, tmp_path, line_end, name, is_split):
+def test_a_csv_is_split_if_declared_free_of_line_breaks(spark, tmp_path, line_end, name, is_split):
     rows = marketplaces.awkward()[name]
     _export(tmp_path, name, rows, line_end)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+    declared = {ONE_LINE_TABLES: "sellers, order_items"}
+    with settings(spark, declared | {"spark.sql.files.maxPartitionBytes": "10k"}):
         loaded = RawTables(spark, str(tmp_path)).table(name)
         assert (loaded.rdd.getNumPartitions() > 1) == is_split
         assert_rows(loaded, marketplaces.as_loaded(rows))
@@ -51,6 +60,8 @@ def test_exported_csv_loads_unchanged(spark, awkward, tmp_path):
         loaded = RawTables(spark, exports.folder).table(name)
         assert loaded.schema == schema
         assert_rows(loaded, marketplaces.as_loaded(tables[name]))
+    source_profile = raw_column_profile(spark, awkward).collect()
+    assert_rows(raw_column_profile(spark, exports.folder), source_profile)
 
 
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
@@ -89,6 +100,27 @@ def test_a_column_that_a_parquet_table_lacks_is_not_read_as_nulls(spark, tmp_pat
         RawTables(spark, str(tmp_path)).table("sellers")
 
 
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("order_payments", "payment_value"),
+        ("order_payments", "payment_type"),
+        ("order_payments", "payment_installments"),
+        ("geolocation", "geolocation_lat"),
+        ("order_updates", "updated_at"),
+        ("order_updates", "update_id"),
+    ],
+)
+def test_a_column_that_only_a_later_file_lacks_is_named(spark, tmp_path, name, column):
+    folder, rows = tmp_path / f"{name}.parquet", marketplaces.awkward(40)[name]
+    for number in range(2):
+        marketplaces.write_table(folder / f"{number}.parquet", name, rows)
+    assert RawTables(spark, str(tmp_path)).table(name).count() == 2 * len(rows)
+    pq.write_table(pq.read_table(folder / "0.parquet").drop_columns(column), folder / "2.parquet")
+    with pytest.raises(MissingInputError, match=f"table {name}: no column {column} in .*/2.parquet"):
+        RawTables(spark, str(tmp_path)).table(name)
+
+
 @pytest.mark.parametrize("name", ["numbers", "numbers.csv"])
 def test_an_output_replaces_the_earlier_one_even_without_rows(spark, tmp_path, name):
     outputs = Outputs(spark, str(tmp_path))
@@ -116,6 +148,14 @@ def test_intermediate_results_go_to_the_shared_folder_and_a_scope_removes_its_ow
     assert earlier.exists() and not any(path.exists() for path in scoped)
 
 
+def test_a_job_can_keep_its_result_and_free_the_rest(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    doubled = stores_only_its_result(lambda rows: materialize(rows).selectExpr("2 * id AS id"))
+    assert_rows(doubled(spark.range(2)), [(0,), (2,)])
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -146,7 +186,7 @@ class TestKeyedTable:
     def test_a_write_that_stopped_midway_is_not_seen(self, table, rows, tmp_path):
         table.replace(rows(a=1))
         table.upsert(rows(a=2, b=2))
-        (tmp_path / "0000000001-changes" / "_SUCCESS").unlink()
+        write_text(table.spark, str(tmp_path / "versions/0000000001.json"), '{"number": 1, "n_b')
         assert_rows(table.read(), [("a", 1)])
         table.upsert(rows(a=3))
         assert_rows(table.read(), [("a", 3)])
@@ -161,9 +201,38 @@ class TestKeyedTable:
         for version in (0, 1, 2, 2):
             table.upsert(rows(a=version, **{f"k{version}": version}), version)
         assert_rows(table.read(), [("a", 2), ("k0", 0), ("k1", 1), ("k2", 2)])
-        assert all("snapshot" in path for path in table.read().inputFiles())
+        assert_rows(table.read(before=2), [("a", 1), ("k0", 0), ("k1", 1)])
+        assert len(table.read().inputFiles()) == 1
         assert table.superseded() == []
-        table.upsert(rows(a=3))
-        assert [Path(path).name[9:] for path in table.superseded()] == [
-            f"{version}-changes" for version in range(3)
-        ]
+
+    def test_a_writer_removes_nothing_of_an_earlier_one(self, spark, rows, tmp_path):
+        for value in range(3):
+            table = KeyedTable(spark, str(tmp_path), ["k"], "k string, v int", kept_versions=2)
+            table.replace(rows(a=value))
+        assert [Path(path).name[:10] for path in table.superseded()] == ["0000000000"] * 2
+
+    def test_small_batches_touch_only_their_buckets_and_pile_nothing_up(self, spark, tmp_path):
+        table = KeyedTable(spark, str(tmp_path), ["id"], "id long, v long", n_buckets=8)
+        table.replace(spark.range(20_000).selectExpr("id", "0 AS v"))
+        original = set(tmp_path.rglob("*.parquet"))
+        one_key = spark.sql("SELECT 7 AS id")
+        (home,) = table.lookup(one_key).inputFiles()
+        for value in range(1, 51):
+            table.upsert(one_key.selectExpr("id", f"{value} AS v"))
+            stored = set(tmp_path.rglob("*.parquet"))
+            assert original <= stored
+            assert {path.parent.name for path in stored - original} == {Path(home).parent.name}
+            assert len(stored - original) <= table.max_changes + table.kept_versions
+        assert table.read().groupBy().sum("v").first()[0] == 50
+        assert table.read().count() == 20_000 and table.superseded() == []
+
+    def test_a_lookup_is_rebuilt_only_when_its_source_changes(self, spark, tmp_path):
+        source = Outputs(spark, str(tmp_path))
+
+        def lookup():
+            return stored_lookup(source.read("ids"), source.path("lookup"), "id").read()
+
+        source.write("ids", spark.range(3))
+        assert lookup().inputFiles() == lookup().inputFiles()
+        source.write("ids", spark.range(5))
+        assert lookup().count() == 5

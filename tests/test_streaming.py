@@ -5,7 +5,9 @@ import random
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from orderloom.models import features
 from orderloom.models.classifiers import Forest
@@ -13,7 +15,7 @@ from orderloom.models.risk import order_risks
 from orderloom.session import SHUFFLE_PARTITIONS
 from orderloom.sources.raw import RawTables
 from orderloom.streaming import queries, reviews
-from orderloom.streaming.runtime import STATE_DEFAULTS, JobFolder
+from orderloom.streaming.runtime import STATE_DEFAULTS, JobFolder, first_sightings
 from orderloom.warehouse.tables import read_facts
 from tests import marketplaces
 from tests.brute_force import roc_auc
@@ -108,6 +110,40 @@ def test_small_input_gets_one_state_partition_per_core_unless_told(spark, awkwar
     assert len(stores) == spark.sparkContext.defaultParallelism
 
 
+def test_state_is_sized_by_the_streamed_table_or_as_asked(spark, awkward, tmp_path, monkeypatch):
+    started, start = [], JobFolder.start
+    monkeypatch.setattr(JobFolder, "start", lambda *given: started.append(given[0]) or start(*given))
+    queries.stream_late_delivery_flags(spark, awkward, str(tmp_path), state_partitions=3)
+    assert started[0].input_bytes == Path(awkward, "order_updates.parquet").stat().st_size
+    assert len(list(tmp_path.glob("streams/*/checkpoint/state/0/*/1.changelog"))) == 3
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "2"
+
+
+def test_an_endless_stream_needs_a_lasting_folder(spark, awkward):
+    with pytest.raises(ValueError, match="needs an output_dir"):
+        queries.stream_latest_reviews(spark, awkward, interval="1 minute")
+
+
+def test_a_file_without_a_column_stops_the_stream_until_it_is_corrected(spark, tmp_path):
+    inbox, output_dir = Inbox(tmp_path / "in", ["order_payments"]), tmp_path / "out"
+    for number in range(Inbox.DELIVERIES):
+        inbox.deliver(number)
+    faulty = tmp_path / "in/order_payments.parquet/1.parquet"
+    pq.write_table(pq.read_table(faulty).drop_columns("payment_value"), faulty)
+    with pytest.raises(StreamingQueryException, match="no column payment_value in .*/1.parquet"):
+        queries.stream_monthly_revenue(spark, inbox.folder, str(output_dir))
+    assert not list(output_dir.glob("streams/*/checkpoint/commits/*"))
+    inbox.deliver(1)
+    table = queries.stream_monthly_revenue(spark, inbox.folder, str(output_dir))
+    assert_as_defined(table, "stream_monthly_revenue", inbox.folder)
+
+
+def test_copies_are_reduced_before_the_shuffle_and_without_python(spark, awkward, capsys):
+    first_sightings(RawTables(spark, awkward).stream("order_reviews"), reviews.REVIEW_KEY).explain()
+    above, _, below = capsys.readouterr().out.partition("Exchange")
+    assert "partial_max" in below and "Arrow" not in above + below
+
+
 def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
     inbox = Inbox(tmp_path / "in", ["order_reviews"])
     inbox.deliver(0)
