@@ -14,7 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 from orderloom.session import SHUFFLE_PARTITIONS
-from orderloom.sources.files import hadoop_path, join_path, write_bytes
+from orderloom.sources.files import hadoop_path, join_path, qualified, write_bytes
 from orderloom.sources.scratch import scratch_folder
 
 _LIBRARY = Path(__file__).parents[1]
@@ -41,12 +41,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """A path with its scheme, which means the same to Spark and to Arrow on any machine."""
-    system, location = hadoop_path(spark, str(path))
-    return system.makeQualified(location).toString()
-
-
 def empty_folder(spark: SparkSession, folder: str) -> str:
     """Make a folder for new files and return its qualified path. Nothing is ever overwritten."""
     system, location = hadoop_path(spark, str(folder))

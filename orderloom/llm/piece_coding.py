@@ -140,7 +140,7 @@ class PieceModel:
     def stream(self, characters: Iterable[str]) -> Iterator[list[int]]:
         """The ids of normalised text, released in portions as soon as they are certain."""
         steps, neighbours, by_merges = self._steps, self._neighbours, self._by_merges
-        # Per boundary since the last release: the last piece of its best path, and that path's score.
+        # Per boundary since the last release: its best path's last piece and score.
         last, totals = [""], [0.0]
         recent, until_check = "", self.window
         for character in characters:

@@ -90,7 +90,9 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return warc.page_inventory(warc.read_archives(spark, folder))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in training sequences of 1,024 tokens."""
     pieces = packing.token_pieces(
         read_table(spark, data_dir, "documents"),

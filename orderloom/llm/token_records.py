@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm import arrays
-from orderloom.llm.executors import empty_folder, qualified, ship_library, store_of, whole_file
+from orderloom.llm.executors import empty_folder, ship_library, store_of, whole_file
 from orderloom.llm.tokens import PORTION_BYTES, shared_encoder
-from orderloom.sources.files import join_path
+from orderloom.sources.files import join_path, qualified
 from orderloom.sources.outputs import Outputs
 from orderloom.sources.scratch import materialize, scratch_scope
 

@@ -27,7 +27,7 @@ _NO_SCORE = np.iinfo(np.int64).min
 _SLACK = 1e-6
 _PIVOT_PASSES = 8
 _QUERIES_PER_BLOCK = 1024
-_BLOCKS = "pivot int, part int, query_ids array<long>, floors array<long>, queries binary"
+_BLOCKS = "pivot int, part array<int>, query_ids array<long>, floors array<long>, queries binary"
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -46,6 +46,16 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.ascontiguousarray(matrix[:, :width])
 
 
+def _packed(matrix: np.ndarray) -> bytes:
+    """The numbers at the narrowest width that holds them all, which the first byte gives."""
+    kind = np.min_scalar_type(-1 - int(np.abs(matrix).max()))
+    return bytes([kind.itemsize]) + matrix.astype(kind).tobytes()
+
+
+def _unpacked(content: bytes, width: int) -> np.ndarray:
+    return np.frombuffer(content, f"i{content[0]}", offset=1).reshape(-1, width)
+
+
 def _squares(points: np.ndarray) -> np.ndarray:
     return np.square(points, dtype=np.float64).sum(axis=1)
 
@@ -122,7 +132,7 @@ def build_index(
             "most": _squares(points).max(),
             "vec_ids": members["vec_id"].to_numpy()[order],
             "distances": distances[order],
-            "vectors": points[order].tobytes(),
+            "vectors": _packed(points[order]),
         }
         return pa.Table.from_pylist([cell])
 
@@ -170,12 +180,11 @@ def _blocks(queries: DataFrame, directory: _Directory, at_home: bool) -> DataFra
                         "part": parts[chosen] if at_home else parts,
                         "query_ids": ids[rows],
                         "floors": floors[rows],
-                        "queries": points[rows].tobytes(),
+                        "queries": _packed(points[rows]),
                     }
                     yield pa.RecordBatch.from_pylist([block])
 
-    blocks = queries.mapInArrow(address, _BLOCKS.replace("part int", "part array<int>"))
-    return blocks.withColumn("part", F.explode("part"))
+    return queries.mapInArrow(address, _BLOCKS).withColumn("part", F.explode("part"))
 
 
 @dataclass(frozen=True)
@@ -226,11 +235,13 @@ def _leading(found: np.ndarray, k: int) -> np.ndarray:
     return found[:, np.arange(found.shape[1]) - np.searchsorted(found[0], found[0]) < k]
 
 
-def _search(index: PivotIndex, queries: DataFrame, k: int, annulus: int, at_home: bool) -> DataFrame:
+def _search(
+    index: PivotIndex, queries: DataFrame, k: int, annulus: int, at_home: bool
+) -> DataFrame:
     pivots = index.directory.pivots
 
     def rows_of(content: pa.Scalar) -> np.ndarray:
-        return np.frombuffer(content.as_buffer(), np.int64).reshape(-1, pivots.shape[1])
+        return _unpacked(content.as_py(), pivots.shape[1])
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.llm.arrays import small_batches
 from orderloom.llm.executors import empty_folder, ship_library, store_of, whole_file
+from orderloom.llm.joins import splittable
 from orderloom.sources.files import join_path
 from orderloom.sources.scratch import materialize, stores_only_its_result
 
@@ -125,7 +126,7 @@ def write_archives(
     chunk_bytes: int = 2**12,
     captured_at: datetime | None = None,
 ) -> DataFrame:
-    """Write rows of ``page_id``, ``url`` and ``html`` into a new folder; list ``file``, ``n_pages``.
+    """Write rows of ``page_id``, ``url`` and ``html`` into a new folder, and list its files.
 
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the least ``page_id``
     is a response and the others are revisits of it. Payloads over ``chunk_bytes`` are chunked, and
@@ -151,7 +152,7 @@ def write_archives(
     )
     copied = hashed.groupBy("hash").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
     revisits = materialize(
-        hashed.join(copied.where(F.col("n") > 1), "hash")
+        hashed.join(splittable(copied.where(F.col("n") > 1)), "hash")
         .where(F.col("page_id") != F.col("original"))
         .select("page_id", "original")
     )
@@ -200,7 +201,7 @@ def _decoded(record: dict) -> dict:
 
 
 def _stored_records(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The header fields, by lower-case name, and the block of each record as the file streams by."""
+    """Each record's header fields, by lower-case name, and block, as the file streams by."""
     store, location = store_of(path)
     with io.BufferedReader(store.open_input_stream(location), 2**20) as stream:
         for version in filter(bytes.strip, stream):
@@ -323,7 +324,9 @@ def page_inventory(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type") == "revisit"
     responses = listed.where(~is_revisit)
     originals = responses.select(
-        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *described
+        F.col("record_id").alias("refers_to_record"),
+        F.col("page_id").alias("refers_to"),
+        *described,
     )
     revisits = listed.where(is_revisit).drop(*described).join(originals, "refers_to_record", "left")
     return responses.unionByName(revisits, allowMissingColumns=True).select(

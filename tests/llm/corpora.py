@@ -37,8 +37,8 @@ CLASHING = (
 
 
 def prose(seed: int, n_words: int, language: str = "north") -> str:
-    pick = random.Random(seed)
-    words = ("".join(pick.choices(SYLLABLES[language], k=pick.randint(1, 4))) for _ in range(n_words))
+    pick, syllables = random.Random(seed), SYLLABLES[language]
+    words = ("".join(pick.choices(syllables, k=pick.randint(1, 4))) for _ in range(n_words))
     return " ".join(word + "." * (pick.random() < 0.1) for word in words)
 
 

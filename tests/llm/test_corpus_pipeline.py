@@ -6,14 +6,16 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def run(spark, folder, rows):
-    with_clashes(spark.createDataFrame(rows, DOCUMENTS)).write.parquet(f"{folder}/documents.parquet")
+    docs = with_clashes(spark.createDataFrame(rows, DOCUMENTS))
+    docs.write.parquet(f"{folder}/documents.parquet")
     return corpus_pipeline.run(spark, str(folder), f"{folder}/stages")
 
 
 def test_each_stage_acts_on_its_own_cases_and_leaves_clean_documents_alone(
     spark, tmp_path, byte_pairs
 ):
-    clean = {n: prose(n, 200, ("north", "south")[n % 2]) for n in range(40)} | {40: prose(40, 30_000)}
+    clean = {n: prose(n, 200, ("north", "south")[n % 2]) for n in range(40)}
+    clean[40] = prose(40, 30_000)
     quoted, own, leaky = clean[2][100:500], prose(50, 150), prose(51, 150)
     unlabelled = {
         41: None,

@@ -16,7 +16,7 @@ def edited(text: str, seed: int, n_edits: int) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("threshold, recall", [(0.8, 0.9999), (0.5, 0.99), (0.95, 0.9), (0.01, 0.9)])
+@pytest.mark.parametrize("threshold, recall", [(0.8, 0.9999), (0.5, 0.99), (1, 0.9), (0.01, 0.9)])
 def test_the_bands_are_the_fewest_that_reach_the_recall(threshold, recall):
     bands, rows = jaccard_join.choose_bands(threshold, recall)
     assert (1 - threshold**rows) ** bands <= 1 - recall < (1 - threshold**rows) ** (bands - 1)

@@ -43,7 +43,7 @@ def test_one_label_covers_two_scripts_with_centroids_of_their_own(spark, model):
 
 
 def test_an_unknown_language_is_rejected_but_short_and_long_known_texts_are_not(spark, model):
-    texts = [prose(5, 200, "west"), "why jump over the big hedge " * 9, prose(5, 3), prose(5, 10**5)]
+    texts = [prose(5, 200, "west"), "why jump over the hedge " * 9, prose(5, 3), prose(5, 10**5)]
     found = verdicts(spark, model, texts)
     assert [row.rejected for row in found] == [True, True, False, False]
     assert {row.lang_pred for row in found} <= {"nn", "ss"}

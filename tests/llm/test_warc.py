@@ -28,7 +28,8 @@ def inventory(pages, min_revisit_bytes=0):
 
 
 def record(name: str, block: bytes, number: int | None = None, total: int | None = None) -> bytes:
-    fields = ["warc-type: response", f"WARC-Record-ID: {name}", "Content-Type:\r\n application/http"]
+    fields = ["warc-type: response", f"WARC-Record-ID: {name}"]
+    fields += ["Content-Type:\r\n application/http"]
     if (number or 1) > 1:
         fields = ["WARC-Type: continuation", f"WARC-Segment-Origin-ID: {name}"]
     fields += [f"WARC-Segment-Number: {number}"] * bool(number)
