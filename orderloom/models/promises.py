@@ -30,7 +30,11 @@ _HASHED_FEATURES = 2**12
 
 
 def purchases(
-    facts: DataFrame, items: DataFrame, products: DataFrame, sellers: DataFrame, positions: DataFrame
+    facts: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    sellers: DataFrame,
+    positions: DataFrame,
 ) -> DataFrame:
     """Each order's features, which may be null, and its ``actual_days`` if it has arrived.
 

@@ -159,9 +159,9 @@ def bad_review_backtest(
 ) -> DataFrame:
     """How both models would have done each quarter, had they been retrained as it began."""
     tables, outputs = CleanTables.at(spark, data_dir), Outputs.at(spark, output_dir)
-    facts = tables.facts(*features.FACT_INPUTS)
+    facts, reviews = tables.facts(*features.FACT_INPUTS), tables.reviews
     with scratch_scope(spark):
-        scored = backtest.quarterly_predictions(facts, tables.reviews, first_quarter, max_train_rows)
+        scored = backtest.quarterly_predictions(facts, reviews, first_quarter, max_train_rows)
         stored = outputs.write("backtest/predictions", scored)
     return backtest.quarterly_metrics(stored)
 
@@ -176,7 +176,8 @@ def delivery_promise_model(
     tables, folder = CleanTables.at(spark, data_dir), Outputs.at(spark, output_dir).path("promises")
     sources = tables.facts("customers"), tables.items, tables.raw.table("products"), tables.sellers
     positions = prefix_positions(tables.raw.columnar("geolocation"))
-    orders, cutoff = materialize(promises.purchases(*sources, positions)), time_literal(trained_before)
+    orders = materialize(promises.purchases(*sources, positions))
+    cutoff = time_literal(trained_before)
     past = orders.where(F.col("actual_days").isNotNull() & (F.col(DELIVERED_AT) < cutoff))
     days = [*promises.QUANTILES, "actual_days"]
     if past.isEmpty():

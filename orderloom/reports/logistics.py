@@ -166,12 +166,13 @@ def daily_backlog(facts: DataFrame, open_statuses: Sequence[str] = OPEN_STATUSES
     closed = F.when(status == DELIVERED, F.col(DELIVERED_AT))
     due = F.when(promised.isNotNull(), F.greatest(promised + F.expr("INTERVAL 1 DAY"), opened))
     overdue = F.when(closed.isNull() | (closed >= due), due)
-    days = F.array(*[moment.cast("date") for moment in (opened, closed, overdue)])
+    events = F.posexplode(F.array(opened, closed, overdue).cast("array<date>"))
     opens, closes, falls_overdue = (F.col("event") == number for number in range(3))
+    closes_overdue = closes & F.col("overdue").isNotNull()
     changes = (
         facts.where(opened.isNotNull())
         .where(F.when(status == DELIVERED, closed >= opened).otherwise(status.isin(*open_statuses)))
-        .select("customer_state", overdue.alias("overdue"), F.posexplode(days).alias("event", "day"))
+        .select("customer_state", overdue.alias("overdue"), events.alias("event", "day"))
         .dropna(subset="day")
         .groupBy("customer_state", "day")
         .agg(
@@ -179,7 +180,7 @@ def daily_backlog(facts: DataFrame, open_statuses: Sequence[str] = OPEN_STATUSES
             F.count_if(closes).alias("n_closed"),
             F.count_if(falls_overdue).alias("n_fell_overdue"),
             (F.count_if(opens) - F.count_if(closes)).alias("open"),
-            (F.count_if(falls_overdue) - F.count(F.when(closes, F.col("overdue")))).alias("overdue"),
+            (F.count_if(falls_overdue) - F.count_if(closes_overdue)).alias("overdue"),
         )
     )
     stock = with_running_totals(

@@ -35,7 +35,8 @@ def keep_latest_reviews(reviews: DataFrame, job: JobFolder) -> RunningJob:
     details = ["review_id", "review_score", CREATED_AT, "has_comment"]
 
     def add(new: DataFrame, batch_id: int) -> None:
-        both = latest.lookup(new, before=batch_id).unionByName(new.withColumn("n_reviews", F.lit(1)))
+        stored = latest.lookup(new, before=batch_id)
+        both = stored.unionByName(new.withColumn("n_reviews", F.lit(1)))
         merged = both.groupBy("order_id").agg(
             F.max_by(F.struct(*details), F.struct(*review_recency())).alias("review"),
             F.sum("n_reviews").alias("n_reviews"),

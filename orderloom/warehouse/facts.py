@@ -79,7 +79,9 @@ def join_facts(
     rollups: Iterable[DataFrame],
     reviews: DataFrame | None,
 ) -> DataFrame:
-    """Customers are joined first: all later joins are on ``order_id``, by which the rollups are
+    """The facts from inputs that have one row per key.
+
+    Customers are joined first: all later joins are on ``order_id``, by which the rollups are
     already partitioned, so the order rows are shuffled only once more.
     """
     facts = orders

@@ -20,7 +20,10 @@ class FactLookups:
         self._spark = customers.sparkSession
         sources = [(customers, "customers", "customer_id")]
         sources += [(rows, name, "order_id") for name, rows in order_rollups(**details).items()]
-        jobs = [partial(stored_lookup, rows, join_path(folder, at), key) for rows, at, key in sources]
+        jobs = [
+            partial(stored_lookup, rows, join_path(folder, name), key)
+            for rows, name, key in sources
+        ]
         self._tables = concurrently(self._spark, jobs)
 
     def facts(self, orders: DataFrame, reviews: DataFrame | None = None) -> DataFrame:

@@ -76,8 +76,8 @@ def test_constant_features_and_unseen_levels_encode_as_zero(spark):
 
 
 def test_any_number_of_levels_is_encoded_and_stays_sparse(spark):
-    fixed = dict.fromkeys(NUMERIC_FEATURES, F.col("id")) | {"dominant_payment_type": F.lit("credit")}
-    train = spark.range(10_001).withColumns(fixed | {"customer_state": F.format_string("%05d", "id")})
+    levels = {"dominant_payment_type": F.lit("credit"), "customer_state": F.lpad("id", 5, "0")}
+    train = spark.range(10_001).withColumns(dict.fromkeys(NUMERIC_FEATURES, F.col("id")) | levels)
     encoding = Encoding.fit(train)
     last = encoding.with_features(train.where("id = 10000"))
     sparse, spelled_out = last.select("features", encoding.vector).first()
@@ -204,7 +204,8 @@ def test_the_backtest_learns_only_from_what_each_quarter_knew(spark, sample, tmp
         assert figures == pytest.approx([len(train), len(test), is_bad.sum(), *rates, *areas])
         if model == "Logistic Regression":
             *slopes, _ = BalancedLogistic(_encode(train, train).to_numpy(), train[TARGET]).optimum()
-            assert areas[0] == pytest.approx(roc_auc(_encode(test, train) @ slopes, is_bad), abs=0.01)
+            optimum = roc_auc(_encode(test, train) @ slopes, is_bad)
+            assert areas[0] == pytest.approx(optimum, abs=0.01)
 
 
 def test_promises_hold_beat_the_median_and_use_no_hindsight(spark, sample, tmp_path):

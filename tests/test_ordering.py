@@ -59,7 +59,8 @@ def test_running_totals_carry_over_between_slices(frame, table, few_rows):
 
 def test_ties_share_a_rank_and_null_is_a_group(frame, table):
     ranks = table.groupby("g", dropna=False)["x"].rank(method="min", ascending=False).astype(int)
-    assert_rows(ordering.with_rank(frame, ["g"], "x", "id", "r"), table.assign(r=ranks).values.tolist())
+    ranked = ordering.with_rank(frame, ["g"], "x", "id", "r")
+    assert_rows(ranked, table.assign(r=ranks).values.tolist())
 
 
 @pytest.mark.parametrize("block_size", [4, 7, 100_000])

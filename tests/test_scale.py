@@ -116,7 +116,8 @@ class TestHotKeysWithoutAdaptiveExecution:
         )
         orders = rows.selectExpr("id AS order_id", "'delivered' AS order_status", "true AS is_late")
         reviews = rows.selectExpr("id AS order_id", "2 AS review_score")
-        assert seller_orders(orders, items, reviews).agg(F.sum("review_score")).first()[0] == 2 * ROWS
+        sold = seller_orders(orders, items, reviews)
+        assert sold.agg(F.sum("review_score")).first()[0] == 2 * ROWS
 
     def test_a_tie_of_a_third_of_the_ranks(self, rows):
         ranked = with_rank(rows.selectExpr("id", "1 AS g", _hot_key("x")), ["g"], "x", "id", "rank")
@@ -138,7 +139,8 @@ def test_building_the_item_rollup_starts_no_job(spark, sample):
 
 def test_both_modes_of_a_prefix_come_from_one_scan(spark, sample, plan):
     points = RawTables(spark, sample).table("geolocation")
-    assert plan(commonest_per_key(points, points.columns[:1], *points.columns[3:])).count("Scan") == 1
+    modes = commonest_per_key(points, points.columns[:1], "geolocation_city", "geolocation_state")
+    assert plan(modes).count("Scan") == 1
 
 
 @pytest.fixture(scope="module")
@@ -150,14 +152,16 @@ def outputs(spark, sample, tmp_path_factory):
 
 class TestPublishedWarehouse:
     def test_joins_by_order_do_not_shuffle_the_bucketed_tables(self, outputs, plan):
-        orders, reviews, payments = (read_table(outputs, n) for n in ("orders", "reviews", "payments"))
+        names = ("orders", "reviews", "payments")
+        orders, reviews, payments = (read_table(outputs, name) for name in names)
         by_order = "Exchange hashpartitioning(order_id"
         assert plan(business.review_by_delivery_status(orders, reviews)).count(by_order) == 0
         assert plan(business.monthly_revenue(orders, payments)).count(by_order) == 1
 
     def test_a_month_filter_prunes_partitions(self, outputs, plan):
         trend = exploration.monthly_revenue_trend(read_table(outputs, "fact_orders"))
-        assert re.search(r"PartitionFilters: .*order_year_month#\d+ >= 2017", plan(trend, "formatted"))
+        details = plan(trend, "formatted")
+        assert re.search(r"PartitionFilters: .*order_year_month#\d+ >= 2017", details)
 
     def test_tests_and_charts_scan_the_facts_once_or_twice(self, spark, outputs):
         facts = read_table(outputs, "fact_orders")

@@ -117,7 +117,7 @@ def test_a_column_that_only_a_later_file_lacks_is_named(spark, tmp_path, name, c
         marketplaces.write_table(folder / f"{number}.parquet", name, rows)
     assert RawTables(spark, str(tmp_path)).table(name).count() == 2 * len(rows)
     pq.write_table(pq.read_table(folder / "0.parquet").drop_columns(column), folder / "2.parquet")
-    with pytest.raises(MissingInputError, match=f"table {name}: no column {column} in .*/2.parquet"):
+    with pytest.raises(MissingInputError, match=f"{name}: no column {column} in .*/2.parquet"):
         RawTables(spark, str(tmp_path)).table(name)
 
 

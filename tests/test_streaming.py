@@ -112,7 +112,7 @@ def test_small_input_gets_one_state_partition_per_core_unless_told(spark, awkwar
 
 def test_state_is_sized_by_the_streamed_table_or_as_asked(spark, awkward, tmp_path, monkeypatch):
     started, start = [], JobFolder.start
-    monkeypatch.setattr(JobFolder, "start", lambda *given: started.append(given[0]) or start(*given))
+    monkeypatch.setattr(JobFolder, "start", lambda *args: started.append(args[0]) or start(*args))
     queries.stream_late_delivery_flags(spark, awkward, str(tmp_path), state_partitions=3)
     assert started[0].input_bytes == Path(awkward, "order_updates.parquet").stat().st_size
     assert len(list(tmp_path.glob("streams/*/checkpoint/state/0/*/1.changelog"))) == 3

@@ -73,12 +73,12 @@ def test_the_average_is_per_payment_and_a_half_cent_goes_away_from_zero(run):
 
 
 def test_a_category_needs_thirty_reviews_and_one_without_scores_is_the_worst(run):
-    sizes_and_scores = {"few": (29, 1), "enough": (30, 2), "unscored": (30, None)}
+    categories = {"few": (29, 1), "enough": (30, 2), "unscored": (30, None)}
     worst = run(
         "worst_reviewed_categories",
-        order_items=[item(c, n, c) for c, (size, _) in sizes_and_scores.items() for n in range(size)],
-        order_reviews=[review(name, score) for name, (_, score) in sizes_and_scores.items()],
-        products=list(map(product, sizes_and_scores)),
+        order_items=[item(c, n, c) for c, (size, _) in categories.items() for n in range(size)],
+        order_reviews=[review(name, score) for name, (_, score) in categories.items()],
+        products=list(map(product, categories)),
     )
     assert_rows(worst, [(1, "unscored", 30, None), (2, "enough", 30, 2.0)], ordered=True)
 
@@ -89,9 +89,10 @@ def test_missing_measures_get_the_median_of_the_real_ones(run):
         "products_clean",
         products=[(name, None, weight, None, 1.0, 1.0) for name, weight in weights.items()],
     )
+    filled = weights | {"c": 1.5, "d": 1.5}
     assert_rows(
         [row[:5] for row in cleaned.collect()],
-        [(name, "unknown", "unknown", weight, None) for name, weight in zip("abcd", (0, 3, 1.5, 1.5))],
+        [(name, "unknown", "unknown", weight, None) for name, weight in filled.items()],
     )
 
 
@@ -125,14 +126,17 @@ def test_the_sql_question_counts_an_order_once_per_category(spark, tmp_path):
     folder = write(
         tmp_path,
         market_orders=[order("a"), order("b", day(2), day(10, "12:00:00")), order("c", "soon")],
-        order_items=[item("a"), item("a", 2), item("a", 3, "unknown"), item("b"), item("c", price=None)],
+        order_items=[item("a"), item("a", 2), item("a", 3, "unknown"), item("b")]
+        + [item("c", price=None)],
         order_reviews=[review("a", 5), review("b", 2)],
         products=[product("p")],
     )
     answer = QUERIES["warehouse_sql_question"](spark, folder, str(tmp_path / "out"))
-    assert_rows(answer, [("2018-01", "p", 2, 30.0, 1, 7.75, 3.5), (None, "p", 1, None, 0, None, None)])
+    january = ("2018-01", "p", 2, 30.0, 1, 7.75, 3.5)
+    assert_rows(answer, [january, (None, "p", 1, None, 0, None, None)])
     (written,) = tmp_path.glob("out/questions/answer.csv/*.csv")
-    assert written.read_text().splitlines()[::2] == [",".join(answer.columns), "2018-01,p,2,30.0,1,7.75,3.5"]
+    header, _, last = (line.split(",") for line in written.read_text().splitlines())
+    assert (header, last) == (answer.columns, list(map(str, january)))
 
 
 def test_a_track_record_knows_only_what_came_strictly_before(run):
@@ -141,8 +145,9 @@ def test_a_track_record_knows_only_what_came_strictly_before(run):
         "seller_track_record",
         market_orders=[order(name, delivered=day(on)) for name, on in arrivals.items()],
         order_items=[*map(item, arrivals), item("a", 2)],
-        order_reviews=[review("a", 1, day(6)), review("a", 5, day(11), "r2"), review("b", 3, day(2))]
-        + [review("c", 4, day(12)), review("c", None, day(13), "r2"), review("c", 1, "never", "r3")],
+        order_reviews=[review("a", 1, day(6)), review("a", 5, day(11), "r2")]
+        + [review("b", 3, day(2)), review("c", 4, day(12))]
+        + [review("c", None, day(13), "r2"), review("c", 1, "never", "r3")],
     )
     assert_rows(
         records.drop("seller_id", "delivered_at"),
@@ -152,8 +157,9 @@ def test_a_track_record_knows_only_what_came_strictly_before(run):
 
 
 def test_an_order_falls_overdue_unless_it_closed_strictly_before(run):
-    orders = [order("early"), order("on the dot", delivered=day(11)), order("lost", status="packing")]
-    orders += [order("called off", status="cancelled"), order("impossible", delivered=day(1))]
+    orders = [order("early"), order("on the dot", delivered=day(11))]
+    orders += [order("lost", status="packing"), order("called off", status="cancelled")]
+    orders += [order("impossible", delivered=day(1))]
     assert_rows(
         run("daily_order_backlog", market_orders=orders),
         [
@@ -166,7 +172,8 @@ def test_an_order_falls_overdue_unless_it_closed_strictly_before(run):
 
 def test_reviews_match_a_late_order_up_to_exactly_thirty_days_away(run):
     written = [day(9, "23:59:59"), day(10), day(40), day(70), day(70, "00:00:01")]
-    reviews = [review("a", 3, at, f"r{n}") for n, at in enumerate(written)] + [review("a", 4, day(40))]
+    reviews = [review("a", 3, at, f"r{n}") for n, at in enumerate(written)]
+    reviews += [review("a", 4, day(40))]
     matches = run(
         "stream_late_order_reviews",
         market_orders=[order("a", delivered=day(40))],
@@ -188,7 +195,7 @@ def test_a_repeated_payment_counts_once_in_revenue_but_twice_in_a_persons_spend(
     tables = {
         "market_orders": [order("a"), order("b", "soon")],
         "market_customers": [customer("a"), customer("b")],
-        "order_payments": [payment("a", "5.00")] * 2 + [payment("a", None, 2), payment("z", "1.00")],
+        "order_payments": [payment("a", "5")] * 2 + [payment("a", None, 2), payment("z", "1")],
     }
     assert_rows(run("stream_monthly_revenue", **tables), [("2018-01", 2, 1, 5.0)])
     noon = datetime(2018, 1, 1, 12)
