@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -94,10 +95,10 @@ class RawTables:
 
     def _parquet(self, name: str, path: str) -> DataFrame:
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
-        # Spark's own look at a table sees one file, which is enough only if there is no other.
-        if len(rows.inputFiles()) <= 1:
-            _require_columns(name, path, self.spark.read.parquet(path).columns)
-        elif incomplete := incomplete_file(self.spark, path, SCHEMAS[name]):
+        stored = sorted(map(unquote, rows.inputFiles()))
+        if stored:
+            _require_columns(name, stored[0], self.spark.read.parquet(stored[0]).columns)
+        if stored[1:] and (incomplete := incomplete_file(self.spark, path, SCHEMAS[name])):
             raise _missing_columns(name, *incomplete)
         return rows
 
