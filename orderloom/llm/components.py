@@ -7,11 +7,12 @@ a chain of any length needs only a logarithmic number of them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.llm.joins import splittable
 from orderloom.sources.scratch import materialize
 
 
 def _lowest(links: DataFrame, key: str) -> DataFrame:
-    return links.groupBy(F.col("node").alias(key)).agg(F.min("root").alias("lowest"))
+    return splittable(links.groupBy(F.col("node").alias(key)).agg(F.min("root").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from orderloom.llm import arrays
 from orderloom.llm.components import least_connected
 from orderloom.llm.executors import ship_library, shuffle_partitions
+from orderloom.llm.joins import join_few, splittable
 from orderloom.sources.scratch import materialize, stores_only_its_result
 
 MAX_HASHES = 128
@@ -84,12 +85,13 @@ def _signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
 def _candidates(sets: DataFrame) -> DataFrame:
     """The sets that share a bucket, with ``hubs``: the least member of each such bucket."""
     entries = sets.select("set_id", F.explode("buckets").alias("bucket"))
-    shared = (
+    shared = materialize(
         entries.groupBy("bucket")
         .agg(F.min("set_id").alias("hub"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    hubs = entries.join(shared, "bucket").groupBy("set_id").agg(F.collect_set("hub").alias("hubs"))
+    sharing = join_few(entries, shared, "bucket")
+    hubs = sharing.groupBy("set_id").agg(F.collect_set("hub").alias("hubs"))
     return hubs.join(sets.select("set_id", "copies", "load"), "set_id")
 
 
@@ -102,7 +104,7 @@ def _with_cells(candidates: DataFrame, cell_ngrams: int) -> DataFrame:
     sizes = members.groupBy("family").agg(F.ceil(F.sum("load") / cell_ngrams).alias("n_cells"))
     cell = F.xxhash64("family", F.pmod(F.xxhash64("set_id"), F.col("n_cells")))
     spokes = materialize(
-        members.join(sizes, "family").select(
+        members.join(splittable(sizes), "family").select(
             "set_id",
             "copies",
             cell.alias("cell"),
@@ -118,7 +120,7 @@ def _with_cells(candidates: DataFrame, cell_ngrams: int) -> DataFrame:
             F.sequence(F.lit(0), it["n_cells"] - 1), lambda part: F.xxhash64(it["family"], part)
         ),
     )
-    by_set = spokes.join(present, "hub").groupBy("set_id", "copies", "cell")
+    by_set = spokes.join(splittable(present), "hub").groupBy("set_id", "copies", "cell")
     return by_set.agg(F.flatten(cells).alias("partners"))
 
 
@@ -210,7 +212,7 @@ def _verified(docs: DataFrame, placed: DataFrame, n: int, threshold: float) -> D
         return pa.table({"set_id": ids[kept], "links": links[kept], "reached": roots[kept]})
 
     visits = (
-        placed.join(docs.withColumnRenamed("doc_id", "set_id"), "set_id")
+        join_few(docs.withColumnRenamed("doc_id", "set_id"), placed, "set_id")
         .select("set_id", "copies", "cell", "partners", packed_ngrams("text").alias("ngrams"))
         .withColumn("partner", F.explode_outer("partners"))
         .select(
@@ -258,7 +260,7 @@ def similarity_classes(
             F.first("buckets").alias("buckets"),
         )
     )
-    placed = _with_cells(materialize(_candidates(sets)), cell_ngrams)
+    placed = materialize(_with_cells(materialize(_candidates(sets)), cell_ngrams))
     verified = materialize(_verified(docs, placed, n, threshold))
 
     links = verified.groupBy("set_id").agg(F.sum("links").alias("links"))
