@@ -190,7 +190,7 @@ def _least_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def _verified(docs: DataFrame, placed: DataFrame, n: int, threshold: float) -> DataFrame:
-    """Per tile and linked set: the documents it is linked to there, and the least set it reaches."""
+    """Per tile and linked set: its number of links there, and the least set that it reaches."""
 
     @F.arrow_udf("binary")
     def packed_ngrams(texts: pa.Array) -> pa.Array:
