@@ -2,12 +2,17 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRIDE = 128
 
 
+def unused_name(frame: DataFrame) -> str:
+    """A name for a passing column that none of the frame's own can have."""
+    return "_" * (1 + max(map(len, frame.columns)))
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once even if ``use`` reads it inside a lambda."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -110,7 +110,8 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
     """Add or replace the column ``name`` with the fingerprint of the whole of column ``text``.
 
     Equal texts have equal fingerprints. A null text counts as empty, whose fingerprint is all
-    zeros. Nothing is shuffled, and a task's memory follows the longest single text.
+    zeros. All rows and other columns stay. Nothing is shuffled, and a task's memory follows the
+    longest single text.
     """
     ship_library(docs.sparkSession)
 

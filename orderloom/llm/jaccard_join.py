@@ -245,9 +245,9 @@ def similarity_classes(
     pair right at the threshold is found with probability ``recall``. ``class_id`` is the least
     ``doc_id`` that links lead to. ``cell_ngrams`` bounds a task's memory.
 
-    ``doc_id`` must be unique; rows where it is null are left out, as are other columns. A text of
-    fewer than ``n`` words links only to texts of the same words. Null, empty and blank texts are
-    copies of each other.
+    A repeated row is a copy like any other. Rows with a null ``doc_id`` are left out, as are other
+    columns. A text of fewer than ``n`` words links only to texts of the same words. Null, empty and
+    blank texts are copies of each other. An empty table gives no rows.
     """
     ship_library(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
@@ -278,7 +278,16 @@ def similarity_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The document with the least ``doc_id`` of each similarity class, with all its columns."""
+    """The document with the least ``doc_id`` of each similarity class, with all its columns.
+
+    If its row is repeated, it stays once. Rows without an id belong to no class, and stay.
+    """
     classes = similarity_classes(docs, **options)
-    others = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
-    return docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
+    is_first = F.col("doc_id") == F.col("class_id")
+    others = classes.where(~is_first).select("doc_id")
+    kept = docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
+    repeated = classes.where(is_first & (F.col("n_links") > 0)).groupBy("doc_id").count()
+    if repeated.where(F.col("count") > 1).isEmpty():
+        return kept
+    has_id = F.col("doc_id").isNotNull()
+    return kept.where(has_id).dropDuplicates(["doc_id", "text"]).union(kept.where(~has_id))

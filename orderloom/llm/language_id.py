@@ -162,7 +162,8 @@ def fit(
 
     The model is fitted on at most ``max_documents_per_language`` whole texts of each language,
     chosen by a hash of their id. Rows with a null label or without a letter teach nothing; if no
-    row is left, the model knows no language. Other columns are ignored.
+    row is left, the model knows no language. A repeated row counts twice. Other columns are
+    ignored.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -197,7 +198,8 @@ def with_language(docs: DataFrame, model: LanguageModel, min_closeness: float =
     A text is rejected if its cosine is under ``min_closeness`` times the usual one; ``lang_pred``
     still names the nearest language, the first by name in a tie. A null text or one without a
     letter is ``und``, scores 0 and is rejected. A model without languages calls every other text
-    ``und`` too, but has no ground to reject it. Texts of any length are read whole.
+    ``und`` too, but has no ground to reject it. Texts of any length are read whole, and every row
+    is judged on its own, repeated or not.
     """
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import arrays
+from orderloom.llm.columns import unused_name
 from orderloom.llm.executors import ship_library, shuffle_partitions
 from orderloom.llm.tokens import PORTION_BYTES, shared_encoder
 from orderloom.sources.scratch import materialize, stores_only_its_result
 
-_PLACED = "doc_id long, piece int, length long, sequence_id long, offset long"
+_PLACED = "row long, doc_id long, piece int, length long, sequence_id long, offset long"
 _MAX_ROUNDING = 20
 
 
@@ -115,7 +116,7 @@ def _pack_partition(rows: pa.Table, capacity: int, first_id: int, id_step: int)
         "offset": offsets,
         "open": has_gap & (np.bincount(bins, lengths) < capacity)[bins],
     }
-    return pa.table({name: rows[name] for name in ("doc_id", "piece", "length")} | placed)
+    return pa.table({name: rows[name] for name in ("row", "doc_id", "piece", "length")} | placed)
 
 
 def _pack_once(
@@ -148,7 +149,7 @@ def _placements(
         if not n_waiting or n_made == n_sequences or n_partitions == 1:
             break
         n_sequences = n_open
-    return reduce(DataFrame.union, settled, waiting).drop("open", "length")
+    return reduce(DataFrame.union, settled, waiting).select("row", "sequence_id", "offset")
 
 
 def pack(
@@ -157,17 +158,21 @@ def pack(
     """Add or replace ``sequence_id`` and ``offset`` for rows of ``doc_id``, ``piece``, ``length``.
 
     Each sequence holds at most ``capacity`` tokens, without gaps from offset 0. Equal lengths are
-    placed in the order of ``doc_id`` and ``piece``, which must identify a row, so the result does
-    not depend on the input's layout. Rows with a null in these three columns are left out. A task
-    holds about ``partition_pieces`` lengths. Exchanges end when all partitions are certified, when
-    one saves nothing, or after ``max_exchanges``; every piece has its place in any case.
+    placed in the order of ``doc_id`` and ``piece``, so the result does not depend on the input's
+    layout. A repeated row gets a place of its own, and rows with a null in one of the three columns
+    are left out.
+
+    A task holds about ``partition_pieces`` lengths. Exchanges end when all partitions are
+    certified, when one saves nothing, or after ``max_exchanges``.
     """
     ship_library(pieces.sparkSession)
     kinds = {"doc_id": "long", "piece": "int", "length": "long"}
-    pieces = materialize(pieces.drop("sequence_id", "offset").dropna(subset=list(kinds)))
-    lengths = pieces.select([F.col(name).cast(kind) for name, kind in kinds.items()])
+    usable, row = pieces.drop("sequence_id", "offset").dropna(subset=[*kinds]), unused_name(pieces)
+    stored = materialize(usable.withColumn(row, F.monotonically_increasing_id()))
+    typed = [F.col(name).cast(kind) for name, kind in kinds.items()]
+    lengths = stored.select(F.col(row).alias("row"), *typed)
     placed = _placements(lengths, capacity, partition_pieces, max_exchanges)
-    return pieces.join(placed, ["doc_id", "piece"])
+    return stored.join(placed.withColumnRenamed("row", row), row).drop(row)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import arrays
-from orderloom.llm.columns import bind, merged_spans, parts_between, span
+from orderloom.llm.columns import bind, merged_spans, parts_between, span, unused_name
 from orderloom.llm.executors import ship_library, shuffle_partitions
 from orderloom.llm.suffix_arrays import (
     MAX_SHARD_BYTES,
@@ -160,6 +160,8 @@ def _covered(doc_id: np.ndarray, start: np.ndarray, length: int) -> pa.Table:
 def _search_shard(blocks: pa.Table, shared: pa.Table, length: int) -> pa.Table:
     """The spans that repeat within a shard, without an anchor, and the runs that it sends out."""
     blocks = blocks.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    is_new = [arrays.changes(blocks[name].to_numpy()) for name in ("doc_id", "start")]
+    blocks = blocks.filter(np.logical_or(*is_new))
     data, offsets = arrays.byte_view(blocks["bytes"])
     anchor, is_window = np.zeros(len(data), np.int64), np.zeros(len(data), bool)
     for first, end in zip(offsets.tolist(), offsets[1:].tolist()):
@@ -255,9 +257,10 @@ def repeated_spans(
     """``doc_id`` and ``repeats``, the maximal ``(start, end)`` byte spans that repeats cover.
 
     Texts are taken as UTF-8. Matches may overlap but never cross documents, and all are judged on
-    the input. Documents without a repeat, such as null or short ones, get no row. ``doc_id`` must
-    be unique; rows where it is null take no part. ``shard_bytes`` and ``merge_windows`` bound the
-    memory of a task and do not change the result.
+    the input. Documents without a repeat, such as null or short ones, get no row. Rows with the
+    same ``doc_id`` are one document sent twice, which does not repeat itself; rows where it is null
+    take no part. ``shard_bytes`` and ``merge_windows`` bound the memory of a task and do not change
+    the result.
     """
     if not 8 <= length <= shard_bytes // _BLOCKS_PER_SHARD or 4 * shard_bytes > MAX_SHARD_BYTES + 1:
         raise ValueError("length must be 8 or more, and shard_bytes from 32 lengths to 512 KB")
@@ -320,9 +323,9 @@ def remove_repeats(docs: DataFrame, **options) -> DataFrame:
     """Cut the repeats out of ``text``, and drop the documents that were nothing but repeats.
 
     A character that is only partly repeated stays, so texts remain valid. Other columns stay as
-    they are, and so do texts that were null or empty to begin with.
+    they are, and so do rows without an id and texts that were null or empty to begin with.
     """
-    unused = "_" + max(docs.columns, key=len).replace(".", "_").replace("`", "_")
+    unused = unused_name(docs)
     text, spans = F.col("text"), F.col(unused)
     kept = bytes_outside(text, _whole_characters(text, spans)).cast("string")
     is_all = F.exists(spans, lambda it: it["end"] - it["start"] == F.octet_length(text))

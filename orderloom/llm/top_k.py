@@ -109,7 +109,7 @@ def build_index(
     The pivots are k-means centres of at most ``max_sample`` vectors, chosen by a hash of the id;
     they affect the speed of a search but not its result. A pivot with many vectors is split into
     cells of about ``cell_vectors``. Rows with a null id, vector or component take no part, shorter
-    vectors are padded with zeros, and other columns are ignored. Ids must be unique.
+    vectors are padded with zeros, and other columns are ignored. A repeated row counts once.
     """
     ship_library(vectors.sparkSession)
     rows = _usable(vectors)
@@ -123,6 +123,7 @@ def build_index(
 
     def pack_cell(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         pivot, part = (value.as_py() for value in key)
+        members = members.take(np.unique(members["vec_id"].to_numpy(), return_index=True)[1])
         points = _matrix(members["vector"], width)
         distances = np.sqrt(_squares(points - pivots[pivot]))
         order = np.argsort(distances)
@@ -270,9 +271,10 @@ def highest_products(
 
     ``queries`` has the columns and rules of ``build_index``. A query never finds the vector with
     its own id, and gets all others if there are fewer than ``k``. Ties go to the smaller id. Scores
-    are exact; a vector whose squared norm exceeds 63 bits raises an error.
+    are exact; a vector whose squared norm exceeds 63 bits raises an error. An empty index or no
+    queries give no rows.
     """
-    queries = materialize(_usable(queries))
+    queries = materialize(_usable(queries).distinct())
     no_floor = F.lit(int(_NO_SCORE))
     at_home = _search(index, queries.withColumn("floor", no_floor), k, annulus_vectors, True)
     floors = at_home.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")

@@ -133,8 +133,9 @@ def write_archives(
     messages over ``segment_bytes`` are segmented.
 
     A null ``html`` is empty. A null or empty ``url`` is ``about:blank``, and characters that would
-    break its header are percent-encoded. ``page_id`` must be unique; rows where it is null are left
-    out, as are other columns. An empty table gives an empty folder.
+    break its header are percent-encoded. A repeated row is written again under the same record id.
+    Rows with a null ``page_id`` are left out, as are other columns. An empty table gives an empty
+    folder.
     """
     spark = pages.sparkSession
     ship_library(spark)
@@ -155,6 +156,7 @@ def write_archives(
         hashed.join(splittable(copied.where(F.col("n") > 1)), "hash")
         .where(F.col("page_id") != F.col("original"))
         .select("page_id", "original")
+        .distinct()
     )
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -314,12 +316,16 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_inventory(records: DataFrame) -> DataFrame:
-    """Size and digest of each page's payload; a revisit has those of the page it ``refers_to``."""
+    """Size and digest of each page's payload; a revisit has those of the page it ``refers_to``.
+
+    A record that was stored twice is listed once.
+    """
     described = ["payload_bytes", "payload_digest"]
     listed = materialize(
         records.where(F.col("page_id").isNotNull())
         .withColumn("payload_bytes", F.length("payload").cast("long"))
         .select("page_id", *described, "record_type", "record_id", "refers_to_record")
+        .distinct()
     )
     is_revisit = F.col("record_type") == "revisit"
     responses = listed.where(~is_revisit)

@@ -54,5 +54,9 @@ def documents(spark: SparkSession, texts: Mapping[int, str | None]) -> DataFrame
     return with_clashes(spark.createDataFrame(rows, "doc_id long, text string"))
 
 
+def twice(frame: DataFrame) -> DataFrame:
+    return frame.union(frame)
+
+
 def with_clashes(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: F.lit("extra") for name in CLASHING})

@@ -29,7 +29,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_clean_documents_alone(
     }
     rows = [(n, text, "ns"[n % 2], "web", len(text)) for n, text in clean.items()]
     rows += [(n, text, None, None, None) for n, text in unlabelled.items()]
-    packed = run(spark, tmp_path, rows)
+    packed = run(spark, tmp_path, rows + rows[:3])
 
     stages = [spark.read.parquet(f"{tmp_path}/stages/{name}") for name, _ in corpus_pipeline.STAGES]
     source = spark.read.parquet(f"{tmp_path}/documents.parquet")
@@ -39,7 +39,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_clean_documents_alone(
 
     expected = clean | {46: f"{own}<>", 48: f"{leaky} [REDACTED] ka"}
     final = stages[-2].collect()
-    assert {row.doc_id: row.text for row in final} == expected
+    assert sorted(row[:2] for row in final) == sorted(expected.items())
     assert all(row.n_chars == len(row.text) and row.score == "extra" for row in final)
     restored = {}
     for row in packed.orderBy("piece").collect():

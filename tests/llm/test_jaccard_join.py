@@ -5,7 +5,7 @@ import pytest
 from orderloom.llm import jaccard_join, queries
 from orderloom.llm.components import least_connected
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose
+from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, twice
 from tests.support import assert_rows
 
 
@@ -46,6 +46,13 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_its_first_stays_whole(spa
     assert_rows(kept, docs.where("doc_id < 5").collect())
 
 
+def test_a_repeated_row_is_a_copy_and_stays_once(spark):
+    docs = twice(documents(spark, {1: prose(1, 200), 2: prose(1, 201), 3: "other", None: "other"}))
+    assert_rows(jaccard_join.similarity_classes(docs), [(1, 1, 3), (2, 1, 3), (3, 3, 1)] * 2)
+    kept = jaccard_join.drop_near_duplicates(docs)
+    assert_rows(kept.select("doc_id"), [(1,), (3,), (None,), (None,)])
+
+
 def test_tables_without_any_link(spark):
     assert jaccard_join.similarity_classes(documents(spark, {})).isEmpty()
     lonely = documents(spark, {1: "one", None: "one", 2: "two"})

@@ -4,7 +4,7 @@ import numpy as np
 
 from orderloom.llm import queries, top_k
 from tests.llm import brute_force
-from tests.llm.corpora import with_clashes
+from tests.llm.corpora import twice, with_clashes
 from tests.support import assert_rows
 
 
@@ -27,7 +27,7 @@ def test_clusters_ties_and_one_common_vector_match_a_full_comparison(spark):
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist(), -100))
     vectors |= {700: [], 707: [5], 714: [0] * 4, 721: [2**31 - 1, 1], 728: [2**31 - 3, 2**31 - 1]}
-    rows = table(spark, vectors | {735: None, 742: [1, None], None: [9, 9]})
+    rows = twice(table(spark, vectors | {735: None, 742: [1, None], None: [9, 9]}))
     index = top_k.build_index(rows, n_pivots=8, max_sample=100, cell_vectors=50)
     found = top_k.highest_products(rows.where("vec_id % 7 = 0"), index, 5, annulus_vectors=8)
     assert_rows(found, brute_force.highest_products(vectors, [n for n in vectors if n % 7 == 0], 5))

@@ -50,7 +50,7 @@ def test_odd_pages_survive_tiny_segments_and_chunks(spark, tmp_path, min_revisit
     urls = [None, "", "https://shop.test/a b\r\nWARC-Type: é"]
     pages = [(40 - n, urls[n % 3], html) for n, html in enumerate(texts)]
     folder = tmp_path / "with blank"
-    table = with_clashes(spark.createDataFrame([*pages, (None, "no id", "x")], PAGES))
+    table = with_clashes(spark.createDataFrame([*pages, *pages, (None, "no id", "x")], PAGES))
     files = warc.write_archives(table, folder, min_revisit_bytes, segment_bytes=90, chunk_bytes=17)
 
     records = warc.read_archives(spark, folder)
