@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes all that the one before it kept, and all but the last return the columns they got.
+Each stage takes all that the one before it kept, and all but the last return the columns they got,
+whatever their names. Texts of any length are taken whole, and no documents give no rows. A row
+without a ``doc_id`` is never taken for a duplicate, but is not packed either.
 
     spark-submit --py-files orderloom.zip corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -38,12 +40,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ``doc_id`` of each group of copies and near copies, empty texts included."""
+    """Keep the least ``doc_id`` of each group of copies and near copies, and that row once.
+
+    Null and blank texts are copies of each other.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first occurrence of any 100 bytes; documents with nothing else go."""
+    """Keep only the first occurrence of any 100 bytes; documents with nothing else go.
+
+    Null and short texts stay as they are, and a repeated row does not count against itself.
+    """
     return _recounted(repeated_text.remove_repeats(docs))
 
 
