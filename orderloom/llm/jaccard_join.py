@@ -197,6 +197,8 @@ def _verified(docs: DataFrame, placed: DataFrame, n: int, threshold: float) -> D
         return pa.array((ngram_set(text.as_py(), n).tobytes() for text in texts), pa.binary())
 
     def verify(tile: pa.Table) -> pa.Table:
+        # A repeated row brings its set twice.
+        tile = tile.take(np.unique(tile["set_id"].to_numpy(), return_index=True)[1])
         ids, copies, is_left = (tile[name].to_numpy() for name in ("set_id", "copies", "is_left"))
         sets, linked = tile["ngrams"], np.zeros((len(ids), len(ids)), bool)
         if tile["low"][0] == tile["high"][0]:
