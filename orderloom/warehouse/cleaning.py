@@ -10,6 +10,7 @@ from orderloom.functions.times import hours_between, parse_time, whole_days_betw
 from orderloom.operators.picks import commonest_per_key, last_per_key
 from orderloom.operators.quantiles import column_medians
 from orderloom.sources.schemas import ORDER_TIMES, PRODUCT_MEASURES
+from orderloom.sources.scratch import scratch_scope
 from orderloom.warehouse.terms import (
     APPROVED_AT,
     DELIVERED_AT,
@@ -59,7 +60,8 @@ def translate_categories(products: DataFrame, translation: DataFrame) -> DataFra
 
 def clean_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Translate the categories and fill each missing measure with that measure's exact median."""
-    medians = column_medians(products, PRODUCT_MEASURES).first()
+    with scratch_scope(products.sparkSession):
+        medians = column_medians(products, PRODUCT_MEASURES).first()
     return translate_categories(products, translation).withColumns(
         {name: F.coalesce(nan_as_null(name), F.lit(medians[name])) for name in PRODUCT_MEASURES}
     )

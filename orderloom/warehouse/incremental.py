@@ -16,7 +16,6 @@ from orderloom.sources.outputs import Outputs
 from orderloom.sources.schemas import ORDER_COLUMNS
 from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.warehouse.cleaning import COMMENT, clean_orders, clean_reviews, review_recency
-from orderloom.warehouse.facts import build_facts
 from orderloom.warehouse.lookups import FactLookups
 
 # Sort keys under which an order's valid update comes last. Exported rows have neither.
@@ -99,7 +98,7 @@ class CurrentFacts:
             ],
         )
         stored_orders = clean_orders(self._orders.table.read().select(*ORDER_COLUMNS))
-        facts = build_facts(stored_orders, reviews=self._reviews.read(), **static)
+        facts = self._lookups.all_facts(stored_orders, self._reviews.read())
         self.table = _open_table(outputs, "current/fact_orders", facts)
 
     def apply(self, updates: DataFrame, reviews: DataFrame) -> None:

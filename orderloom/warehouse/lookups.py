@@ -26,6 +26,11 @@ class FactLookups:
         ]
         self._tables = concurrently(self._spark, jobs)
 
+    def all_facts(self, orders: DataFrame, reviews: DataFrame) -> DataFrame:
+        """The facts of so many orders that looking them up would save nothing."""
+        customers, *rollups = (table.read() for table in self._tables)
+        return join_facts(orders, customers, rollups, reviews)
+
     def facts(self, orders: DataFrame, reviews: DataFrame | None = None) -> DataFrame:
         """The facts of a batch of orders. It is read several times, so pass stored rows."""
         jobs = [partial(table.lookup, orders) for table in self._tables]
