@@ -5,6 +5,7 @@ defaults lie at the far ends of their types, so seeing one gives the file away.
 """
 
 import operator
+import re
 from functools import reduce
 from urllib.parse import unquote
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
+from orderloom.sources.files import hadoop_path
+
 _MARKERS = {
     "string": "'\U0010fffd no such column'",
     "int": "-2147483641",
@@ -37,6 +40,19 @@ def _is_absent(column: StructField) -> Column:
     return F.expr(f"{column.name} = {_MARKERS[column.dataType.simpleString()]}")
 
 
+def columns_of(spark: SparkSession, file: str) -> list[str]:
+    """The columns in one file's footer and in the names of its folders. This starts no job."""
+    opened = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(
+        spark._jsc.hadoopConfiguration(), hadoop_path(spark, file)[1]
+    )
+    try:
+        schema = opened.getFileMetaData().getSchema()
+    finally:
+        opened.close()
+    stored = map(schema.getFieldName, range(schema.getFieldCount()))
+    return [*stored, *re.findall("/([^/=]+)=", file)]
+
+
 def incomplete_file(spark: SparkSession, path: str, schema: StructType) -> tuple[str, list] | None:
     """The first file under ``path`` that has rows but lacks columns, and those columns.
 

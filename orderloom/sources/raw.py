@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from orderloom.session import concurrently
 from orderloom.sources.csv_files import CsvLayout, has_one_line_records, parse_field
 from orderloom.sources.files import MissingInputError, exists, join_path, size_in_bytes
-from orderloom.sources.parquet_files import checked_stream, incomplete_file
+from orderloom.sources.parquet_files import checked_stream, columns_of, incomplete_file
 from orderloom.sources.schemas import EXPORT_SCHEMAS, SCHEMAS
 from orderloom.sources.scratch import materialize
 
@@ -97,7 +97,7 @@ class RawTables:
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
         stored = sorted(map(unquote, rows.inputFiles()))
         if stored:
-            _require_columns(name, stored[0], self.spark.read.parquet(stored[0]).columns)
+            _require_columns(name, stored[0], columns_of(self.spark, stored[0]))
         if stored[1:] and (incomplete := incomplete_file(self.spark, path, SCHEMAS[name])):
             raise _missing_columns(name, *incomplete)
         return rows

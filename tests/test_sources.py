@@ -21,7 +21,7 @@ from orderloom.sources.scratch import (
 )
 from orderloom.warehouse.queries import raw_column_profile
 from tests import marketplaces
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, settings, stages_of
 
 SELLER_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
 
@@ -121,6 +121,16 @@ def test_a_column_that_only_a_later_file_lacks_is_named(spark, tmp_path, name, c
         RawTables(spark, str(tmp_path)).table(name)
 
 
+def test_complete_files_pass_unread_and_a_folder_name_may_hold_a_column(spark, sample, tmp_path):
+    payments = RawTables(spark, sample).table("order_payments")
+    payments.repartition(3).write.parquet(str(tmp_path / "flat/order_payments.parquet"))
+    payments.write.partitionBy("payment_type").parquet(str(tmp_path / "order_payments.parquet"))
+    with stages_of(spark) as stages:
+        RawTables(spark, str(tmp_path / "flat")).table("order_payments")
+    assert [stage.rows_scanned for stage in stages] == [0]
+    assert RawTables(spark, str(tmp_path)).table("order_payments").count() == payments.count()
+
+
 @pytest.mark.parametrize("name", ["numbers", "numbers.csv"])
 def test_an_output_replaces_the_earlier_one_even_without_rows(spark, tmp_path, name):
     outputs = Outputs(spark, str(tmp_path))
