@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderloom.llm import arrays
 from orderloom.llm.columns import unused_name
 from orderloom.llm.executors import ship_library, shuffle_partitions
-from orderloom.llm.tokens import PORTION_BYTES, shared_encoder
+from orderloom.llm.tokens import PORTION_BYTES, shared_vocabulary
 from orderloom.sources.scratch import materialize, stores_only_its_result
 
 _PLACED = "row long, doc_id long, piece int, length long, sequence_id long, offset long"
@@ -35,7 +35,7 @@ def token_pieces(
     32-bit numbers) and, unless declined, ``ids``. Only a document's first piece may be short. A
     null or empty text is one piece that holds ``end_id``. Rows with a null ``doc_id`` are left out.
     """
-    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
+    encoder = shared_vocabulary(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches, "text", PORTION_BYTES):

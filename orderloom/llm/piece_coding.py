@@ -12,20 +12,17 @@ gives the very ids of the ``sentencepiece`` library, which is used only to load
 
 import math
 from array import array
-from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from orderloom.llm import arrays
-from orderloom.llm.executors import ship_library
-from orderloom.llm.tokens import PORTION_BYTES, encode_by_word
+from orderloom.llm.tokens import PORTION_BYTES, Lexicon, shared_vocabulary
 
 # Values of the model format: the sign for a blank, the text and penalty of an unknown character,
 # the numbers of the fields and kinds that matter here.
@@ -35,6 +32,8 @@ _PIECE_FIELD, _TRAINER_FIELD, _KIND_FIELD = 1, 2, 3
 _UNIGRAM, _BPE = 1, 2
 _USER_DEFINED, _UNUSED = 4, 5
 
+_MAX_REMEMBERED = 2**18
+
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbered fields of a protocol buffer, for two settings that the library hides."""
@@ -72,17 +71,48 @@ def _uses_merges(model: bytes) -> bool:
     return kind == _BPE
 
 
-class _Memo(dict):
-    """Remembers a function's answers, and starts afresh when there are too many."""
+class _Piece:
+    """An edge of the search, with what is known so far of the pieces that it may follow."""
+
+    __slots__ = ("text", "back", "score", "ids", "follows")
+
+    def __init__(self, text: str, score: float, ids: list[int]) -> None:
+        self.text, self.back, self.score, self.ids = text, -len(text), score, ids
+        self.follows: dict[str, bool] = {}
+
+
+class _Position:
+    """The longest end of the text so far that a piece starts with, and the pieces that end here."""
+
+    __slots__ = ("recent", "pieces", "next")
+
+    def __init__(self, recent: str, pieces: list[_Piece]) -> None:
+        self.recent, self.pieces = recent, pieces
+        self.next: dict[str, _Position] = {}
+
+
+_START = _Piece("", 0.0, [])
+
 
-    def __init__(self, compute: Callable, limit: int = 2**17) -> None:
-        self._compute, self._limit = compute, limit
+def _meeting_point(last: list[_Piece], reach: int) -> int:
+    """The last boundary that lies on the paths to all boundaries within ``reach`` of the end."""
+    boundary = len(last) - 1
+    survivors = set(range(boundary - reach, boundary + 1))
+    while len(survivors) > 1:
+        if boundary in survivors:
+            survivors.remove(boundary)
+            survivors.add(boundary + last[boundary].back)
+        boundary -= 1
+    return survivors.pop()
 
-    def __missing__(self, key):
-        if len(self) >= self._limit:
-            self.clear()
-        self[key] = value = self._compute(key)
-        return value
+
+def _path(last: list[_Piece], boundary: int) -> list[int]:
+    ids: list[int] = []
+    while boundary:
+        piece = last[boundary]
+        ids += piece.ids[::-1]
+        boundary += piece.back
+    return ids[::-1]
 
 
 class PieceModel:
@@ -110,66 +140,74 @@ class PieceModel:
         self._surfaces = pa.array(surfaces, pa.binary())
         self.window = max(map(len, self._ids))
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        self._prefixes = {piece[:end] for piece in self._ids for end in range(len(piece))}
+        self._prefixes = {piece[: end + 1] for piece in self._ids for end in range(len(piece))}
         self._spans_words = any(BLANK in piece.lstrip(BLANK) for piece in self._ids)
-        self._steps, self._spelled = _Memo(self._step), _Memo(self._spell)
-        self._neighbours = _Memo(self._stay_apart)
-
-    def _step(self, recent: str) -> tuple[str, list[tuple[str, int, float]]]:
-        """The longest end of ``recent`` that a piece can continue, and the pieces ending it."""
-        ends = [recent[start:] for start in range(len(recent) + 1)]
-        pieces = [end for end in ends if end in self._ids or len(end) == 1]
-        edges = [(p, -len(p), self._scores.get(p, self._unknown_score)) for p in pieces]
-        return next(end for end in ends if end in self._prefixes), edges
-
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
+        self._lexicon = Lexicon(self._encode_words)
+        self._positions, self._pieces, self._n_remembered = {"": _Position("", [])}, {}, 0
+
+    def _make_room(self) -> None:
+        """Steps and pairs are worked out as they occur, and forgotten when there are too many."""
+        self._n_remembered = (self._n_remembered + 1) % _MAX_REMEMBERED
+        if not self._n_remembered:
+            for position in self._positions.values():
+                position.next.clear()
+            for piece in self._pieces.values():
+                piece.follows.clear()
+
+    def _piece(self, text: str) -> _Piece:
+        if text not in self._pieces:
+            spelled = [self._byte_ids[byte] for byte in text.encode() if self._byte_ids]
+            ids = [self._ids[text]] if text in self._ids else spelled or [self._unknown_id]
+            self._pieces[text] = _Piece(text, self._scores.get(text, self._unknown_score), ids)
+        return self._pieces[text]
+
+    def _step(self, position: _Position, character: str) -> _Position:
+        self._make_room()
+        longer = (position.recent[start:] + character for start in range(len(position.recent)))
+        ends = [end for end in longer if end in self._prefixes]
+        recent = [*ends, character][0]
+        if recent not in self._positions:
+            texts = [*(end for end in ends if end in self._ids), character]
+            self._positions[recent] = _Position(recent, list(map(self._piece, texts)))
+        return position.next.setdefault(character, self._positions[recent])
+
+    def _may_follow(self, before: str, piece: _Piece) -> bool:
         """Whether merging the pair's characters by rank, leftmost first, gives the pair again."""
-        parts = list("".join(pair))
+        self._make_room()
+        parts = list(before + piece.text)
         while True:
             ranks = [self._scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
             if max(ranks, default=-math.inf) == -math.inf:
-                return parts == [piece for piece in pair if piece]
+                return piece.follows.setdefault(before, parts == [before, piece.text][not before :])
             at = ranks.index(max(ranks))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def _spell(self, piece: str) -> list[int]:
-        if piece in self._ids:
-            return [self._ids[piece]]
-        return [self._byte_ids[b] for b in piece.encode()] if self._byte_ids else [self._unknown_id]
-
     def stream(self, characters: Iterable[str]) -> Iterator[list[int]]:
         """The ids of normalised text, released in portions as soon as they are certain."""
-        steps, neighbours, by_merges = self._steps, self._neighbours, self._by_merges
+        position, by_merges, until_check = self._positions[""], self._by_merges, self.window
         # Per boundary since the last release: its best path's last piece and score.
-        last, totals = [""], [0.0]
-        recent, until_check = "", self.window
+        last, totals = [_START], [0.0]
         for character in characters:
-            recent, edges = steps[recent + character]
+            position = position.next.get(character) or self._step(position, character)
             if by_merges:
-                for piece, back, _ in edges:
-                    if back == -1 or neighbours[last[back], piece]:
+                # Exactly one piece continues a valid path, so the shortest needs no test.
+                for piece in position.pieces:
+                    if piece.back == -1:
+                        break
+                    before = last[piece.back].text
+                    fits = piece.follows.get(before)
+                    if fits or fits is None and self._may_follow(before, piece):
                         break
             else:
-                piece, back, score = max(edges, key=lambda edge: totals[edge[1]] + edge[2])
-                totals.append(totals[back] + score)
+                piece = max(position.pieces, key=lambda each: totals[each.back] + each.score)
+                totals.append(totals[piece.back] + piece.score)
             last.append(piece)
             until_check -= 1
             if not until_check:
-                survivors = set(range(len(last) - 1 - len(recent), len(last)))
-                while len(survivors) > 1:
-                    latest = max(survivors)
-                    survivors = survivors - {latest} | {latest - len(last[latest])}
-                (meeting,), until_check = survivors, self.window
-                yield self._path(last, meeting)
+                meeting, until_check = _meeting_point(last, len(position.recent)), self.window
+                yield _path(last, meeting)
                 del last[:meeting], totals[:meeting]
-        yield self._path(last, len(last) - 1)
-
-    def _path(self, last: list[str], boundary: int) -> list[int]:
-        ids: list[int] = []
-        while boundary:
-            ids[:0] = self._spelled[last[boundary]]
-            boundary -= len(last[boundary])
-        return ids
+        yield _path(last, len(last) - 1)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         ids, bounds = array("i"), array("i", [0])
@@ -188,7 +226,7 @@ class PieceModel:
             first, second, third = BLANK.encode()
             opens_word[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
             opens_word[3:] &= ~opens_word[:-3]
-        encoded = encode_by_word(data, offsets, opens_word, self._encode_words)
+        encoded = self._lexicon.encode(data, offsets, opens_word)
         return encoded if self._byte_ids else self._fuse_unknown(encoded)
 
     def _fuse_unknown(self, encoded: pa.ListArray) -> pa.ListArray:
@@ -204,17 +242,6 @@ class PieceModel:
         return [text.removeprefix(" " * self._adds_blank) for text in texts]
 
 
-@lru_cache(maxsize=2)
-def _loaded(model: bytes) -> PieceModel:
-    return PieceModel(model)
-
-
-def _shared_model(spark: SparkSession, model_path: str) -> Callable[[], PieceModel]:
-    ship_library(spark)
-    model = spark.sparkContext.broadcast(Path(model_path).read_bytes())
-    return lambda: _loaded(model.value)
-
-
 def with_piece_ids(
     docs: DataFrame, model_path: str, text: str = "text", name: str = "ids"
 ) -> DataFrame:
@@ -223,7 +250,7 @@ def with_piece_ids(
     A null or empty text has no ids. A character outside the vocabulary is spelled in bytes if the
     model has them, else it is unknown. Of equally good paths, that with the longer last piece wins.
     """
-    model = _shared_model(docs.sparkSession, model_path)
+    model = shared_vocabulary(docs.sparkSession, model_path, PieceModel)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -242,7 +269,7 @@ def with_decoded_text(
     Nulls and control ids spell nothing, and bytes that form no character give U+FFFD. The text is
     the encoded one, but for the model's normalisation and for U+2581, which comes back as a blank.
     """
-    model = _shared_model(encoded.sparkSession, model_path)
+    model = shared_vocabulary(encoded.sparkSession, model_path, PieceModel)
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:

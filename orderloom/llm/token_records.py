@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import arrays
 from orderloom.llm.executors import empty_folder, ship_library, store_of, whole_file
-from orderloom.llm.tokens import PORTION_BYTES, shared_encoder
+from orderloom.llm.tokens import PORTION_BYTES, shared_vocabulary
 from orderloom.sources.files import join_path, qualified
 from orderloom.sources.outputs import Outputs
 from orderloom.sources.scratch import materialize, scratch_scope
@@ -102,7 +102,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     Other columns are ignored. An empty table gives an empty index and no files.
     """
     spark = docs.sparkSession
-    folder, encoder = empty_folder(spark, folder), shared_encoder(spark, tokenizer_path)
+    folder, encoder = empty_folder(spark, folder), shared_vocabulary(spark, tokenizer_path)
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)

@@ -1,22 +1,27 @@
-"""Token ids from the ``tokenizers`` library, with each distinct word of a batch encoded once."""
+"""Token ids from the ``tokenizers`` library, with each distinct word encoded once."""
 
 import json
 import os
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple, TypeVar
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from orderloom.llm import arrays
 from orderloom.llm.executors import ship_library
 
-# The more text is taken at once, the smaller the share of its words that are distinct.
-PORTION_BYTES = 2**24
+T = TypeVar("T")
+
+# The text that a task encodes at once, and the room it has for words that it has seen.
+PORTION_BYTES = 2**23
+LEXICON_BYTES = 2**26
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_CALL = 128
@@ -30,18 +35,36 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def encode_by_word(
-    data: np.ndarray,
-    offsets: np.ndarray,
-    opens_word: np.ndarray,
-    encode_words: Callable[[pa.Array], pa.ListArray],
-) -> pa.ListArray:
-    """The ids of each text, given marks on the bytes before which no token can continue."""
-    opens_word[offsets[offsets < len(data)]] = True
-    bounds = arrays.group_offsets(opens_word)
-    words = arrays.byte_strings(data, bounds).dictionary_encode()
-    ids = encode_words(words.dictionary).take(words.indices)
-    return arrays.lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(bounds, offsets)])
+class Lexicon:
+    """Encodes texts word by word, and remembers the words until they fill ``LEXICON_BYTES``."""
+
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]) -> None:
+        # Weak, so that the owner and its lexicon are freed together and at once.
+        self._encode_words = WeakMethod(encode_words)
+        self._forget()
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray, opens_word: np.ndarray) -> pa.ListArray:
+        """The ids of each text, given marks on the bytes before which no token can continue."""
+        opens_word[offsets[offsets < len(data)]] = True
+        bounds = arrays.group_offsets(opens_word)
+        words = arrays.byte_strings(data, bounds).dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
+        return arrays.lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(bounds, offsets)])
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        if self._words.nbytes + self._ids.nbytes > LEXICON_BYTES:
+            self._forget()
+        wanted_at = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
+        entries, known = np.full(len(distinct), -1), np.flatnonzero(wanted_at >= 0)
+        entries[wanted_at[known]] = known
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode_words()(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(entries)
 
 
 def _blanks_before_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -58,16 +81,17 @@ def _blanks_before_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class Encoder:
     """A tokenizer that adds no special tokens and reads their names in a text as ordinary text."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: bytes) -> None:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._lexicon = Lexicon(self._encode_words)
         parts = json.loads(definition)
         splitter = parts["pre_tokenizer"] or {}
         # The plain byte-level split always starts a token at the blank before a word.
@@ -84,8 +108,7 @@ class Encoder:
         data, offsets = arrays.byte_view(texts)
         if self._splits_at_blanks:
             marks = _blanks_before_words(data, offsets)
-            encoded = encode_by_word(data, offsets, marks, self._encode_words)
-            ids, offsets = arrays.list_view(encoded)
+            ids, offsets = arrays.list_view(self._lexicon.encode(data, offsets, marks))
         else:
             ids, offsets = self._encode_each(data, offsets)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -110,13 +133,23 @@ class Encoder:
         return arrays.lists(ids, np.searchsorted(token_offsets, offsets))
 
 
-@lru_cache(maxsize=2)
-def _loaded(definition: str) -> Encoder:
-    return Encoder(definition)
+class _LoadedOnArrival(NamedTuple):
+    """A file's content that turns into the loaded vocabulary when a worker unpickles it."""
+
+    load: Callable[[bytes], object]
+    content: bytes
+
+    def __reduce__(self) -> tuple:
+        return self.load, (self.content,)
+
 
+def shared_vocabulary(
+    spark: SparkSession, path: str, load: Callable[[bytes], T] = Encoder
+) -> Callable[[], T]:
+    """A function by which tasks get the loaded file. Only this machine needs to have it.
 
-def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
-    """A function by which tasks get the encoder. Only this machine needs the file."""
+    A worker loads it once, and lets go of it when it moves on to another job.
+    """
     ship_library(spark)
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    return lambda: _loaded(definition.value)
+    shared = spark.sparkContext.broadcast(_LoadedOnArrival(load, Path(path).read_bytes()))
+    return lambda: shared.value

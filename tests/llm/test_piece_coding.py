@@ -36,7 +36,8 @@ def made_up_model(kind: int, last_piece_kind: int = 1) -> bytes:
 
 
 @pytest.mark.parametrize("kind", ["published", "unigram", "merges"])
-def test_ids_and_decoded_texts_equal_the_librarys(model_path, kind):
+def test_ids_and_decoded_texts_equal_the_librarys(model_path, kind, monkeypatch):
+    monkeypatch.setattr(piece_coding, "_MAX_REMEMBERED", 500)
     made_up = {"unigram": made_up_model(1), "merges": made_up_model(2)}
     content = made_up.get(kind) or Path(model_path).read_bytes()
     model, library = piece_coding.PieceModel(content), SentencePieceProcessor(model_proto=content)

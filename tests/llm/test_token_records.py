@@ -27,9 +27,10 @@ def bitwise_crc32c(content: bytes) -> int:
 
 
 @pytest.mark.parametrize("vocabulary", [queries.BYTE_PAIR_VOCABULARY, "word_bpe_49k.json"])
-def test_encoding_by_word_equals_encoding_whole_texts(vocabulary):
+def test_encoding_by_word_equals_encoding_whole_texts(vocabulary, monkeypatch):
+    monkeypatch.setattr(tokens, "LEXICON_BYTES", 3_000)
     path = tokens.vocabulary_path(vocabulary)
-    encoder, library = tokens.Encoder(Path(path).read_text("utf-8")), Tokenizer.from_file(path)
+    encoder, library = tokens.Encoder(Path(path).read_bytes()), Tokenizer.from_file(path)
 
     @settings(database=None, deadline=None, max_examples=300)
     @given(st.lists(st.text("   \n\t\x1c\x85\u00a0\u2003\u3000'sae1.é—日", max_size=30), max_size=5))
