@@ -37,7 +37,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_clean_documents_alone(
     left = [{row.doc_id for row in stage.collect()} - set(clean) for stage in stages]
     assert left == [{44, 45, 46, 47, 48}, {46, 47, 48}, {46, 48}, {46, 48}, {46, 48}]
 
-    expected = clean | {46: f"{own}<>", 48: f"{leaky} [REDACTED] ka"}
+    expected = clean | {46: f"{own}<>", 48: f"{leaky} password=[REDACTED] ka"}
     final = stages[-2].collect()
     assert sorted(row[:2] for row in final) == sorted(expected.items())
     assert all(row.n_chars == len(row.text) and row.score == "extra" for row in final)
