@@ -7,6 +7,9 @@
    bands it shares, and a huge group of near copies is spread over many.
 4. A tile computes the exact similarities of its full sets as one matrix. It returns a count of
    links and a spanning forest, so pairs never become rows.
+
+Counting links takes every pair of a group. Classes alone do not: then the members of a huge group
+that are connected within their own cells are found first, and never compared with each other.
 """
 
 import math
@@ -83,7 +86,10 @@ def _signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
-    """The sets that share a bucket, with ``hubs``: the least member of each such bucket."""
+    """The sets that share a bucket, with ``hubs``: the least member of each such bucket.
+
+    The sets with the same least hub form a ``family``, of which that hub is the head.
+    """
     entries = sets.select("set_id", F.explode("buckets").alias("bucket"))
     shared = materialize(
         entries.groupBy("bucket")
@@ -92,36 +98,36 @@ def _candidates(sets: DataFrame) -> DataFrame:
     )
     sharing = join_few(entries, shared, "bucket")
     hubs = sharing.groupBy("set_id").agg(F.collect_set("hub").alias("hubs"))
-    return hubs.join(sets.select("set_id", "copies", "load"), "set_id")
-
+    named = hubs.withColumns({"family": F.array_min("hubs"), "is_settled": F.lit(False)})
+    return named.join(sets.select("set_id", "copies", "load"), "set_id")
 
-def _with_cells(candidates: DataFrame, cell_ngrams: int) -> DataFrame:
-    """Each candidate's own ``cell``, and the ``partners``: all cells that it may have to meet.
 
-    The sets with the same least hub form a family, which is cut into as many cells as it needs.
-    """
-    members = candidates.withColumn("family", F.array_min("hubs"))
+def _in_cells(members: DataFrame, cell_ngrams: int) -> DataFrame:
+    """Cut each ``family`` into ``n_cells`` cells, and add every member's ``cell``."""
     sizes = members.groupBy("family").agg(F.ceil(F.sum("load") / cell_ngrams).alias("n_cells"))
     cell = F.xxhash64("family", F.pmod(F.xxhash64("set_id"), F.col("n_cells")))
-    spokes = materialize(
-        members.join(splittable(sizes), "family").select(
-            "set_id",
-            "copies",
-            cell.alias("cell"),
-            F.struct("family", "n_cells").alias("family"),
-            F.explode("hubs").alias("hub"),
-        )
+    return members.join(splittable(sizes), "family").withColumn("cell", cell)
+
+
+def _with_partners(members: DataFrame) -> DataFrame:
+    """The ``partners`` of each member: all cells that it may have to meet."""
+    spokes = members.withColumn("hub", F.explode("hubs"))
+    present = spokes.groupBy("hub").agg(F.collect_set(F.struct("family", "n_cells")).alias("met"))
+    met = F.filter(
+        F.array_distinct(F.flatten(F.collect_list("met"))),
+        lambda it: ~F.col("is_settled") | (it["family"] != F.col("family")),
     )
-    present = spokes.groupBy("hub").agg(F.collect_set("family").alias("families"))
-    met = F.array_distinct(F.flatten(F.collect_list("families")))
     cells = F.transform(
         met,
         lambda it: F.transform(
             F.sequence(F.lit(0), it["n_cells"] - 1), lambda part: F.xxhash64(it["family"], part)
         ),
     )
-    by_set = spokes.join(splittable(present), "hub").groupBy("set_id", "copies", "cell")
-    return by_set.agg(F.flatten(cells).alias("partners"))
+    return (
+        spokes.join(splittable(present), "hub")
+        .groupBy("set_id", "copies", "cell", "family", "is_settled")
+        .agg(F.flatten(cells).alias("partners"))
+    )
 
 
 def _postings(sets: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -232,6 +238,19 @@ def _verified(docs: DataFrame, placed: DataFrame, n: int, threshold: float) -> D
     )
 
 
+def _settled(docs: DataFrame, members: DataFrame, n: int, threshold: float) -> DataFrame:
+    """The members of families of several cells that have ``reached`` the head within their own."""
+    crowded = members.where(F.col("n_cells") > 1).withColumnRenamed("family", "reached")
+    wanted = crowded.select("set_id", "reached")
+    if wanted.isEmpty():
+        return wanted
+    heads = crowded.select("reached", "cell").distinct()
+    at_home = crowded.select("set_id", "cell").union(heads)
+    at_home = at_home.withColumns({"copies": F.lit(1).cast("long"), "partners": F.array("cell")})
+    found = _verified(docs, materialize(at_home), n, threshold)
+    return materialize(wanted.join(found, wanted.columns, "left_semi"))
+
+
 @stores_only_its_result
 def similarity_classes(
     docs: DataFrame,
@@ -239,8 +258,9 @@ def similarity_classes(
     threshold: float = 0.8,
     recall: float = 0.9999,
     cell_ngrams: int = 2**20,
+    count_links: bool = True,
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id`` and ``n_links``.
+    """One row per document: ``doc_id``, ``class_id`` and, unless declined, ``n_links``.
 
     Two documents are linked if the Jaccard similarity of their sets of ``n`` consecutive words is
     ``threshold`` or more. Words are lower-cased and split at white space. No link is false, and a
@@ -262,11 +282,20 @@ def similarity_classes(
             F.first("buckets").alias("buckets"),
         )
     )
-    placed = materialize(_with_cells(materialize(_candidates(sets)), cell_ngrams))
+    candidates = materialize(_candidates(sets))
+    members = materialize(_in_cells(candidates, cell_ngrams))
+    settled = _settled(docs, members.where(F.lit(not count_links)), n, threshold)
+    if not settled.isEmpty():
+        is_settled = F.col("reached").isNotNull()
+        apart = {"family": F.xxhash64("family", is_settled), "is_settled": is_settled}
+        regrouped = candidates.join(settled, "set_id", "left").withColumns(apart)
+        members = materialize(_in_cells(regrouped, cell_ngrams))
+    placed = materialize(_with_partners(members).where(F.size("partners") > 0))
     verified = materialize(_verified(docs, placed, n, threshold))
 
     links = verified.groupBy("set_id").agg(F.sum("links").alias("links"))
-    roots = least_connected(verified, "set_id", "reached").withColumnRenamed("node", "set_id")
+    edges = verified.select(settled.columns).union(settled)
+    roots = least_connected(edges, "set_id", "reached").withColumnRenamed("node", "set_id")
     classes = (
         sets.join(links, "set_id", "left")
         .join(roots, "set_id", "left")
@@ -276,7 +305,7 @@ def similarity_classes(
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         )
     )
-    return signed.join(classes, "digest").select("doc_id", "class_id", "n_links")
+    return signed.join(classes, "digest").select("doc_id", "class_id", *["n_links"] * count_links)
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -284,11 +313,11 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     If its row is repeated, it stays once. Rows without an id belong to no class, and stay.
     """
-    classes = similarity_classes(docs, **options)
+    classes = similarity_classes(docs, count_links=False, **options)
     is_first = F.col("doc_id") == F.col("class_id")
     others = classes.where(~is_first).select("doc_id")
     kept = docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
-    repeated = classes.where(is_first & (F.col("n_links") > 0)).groupBy("doc_id").count()
+    repeated = classes.where(is_first).groupBy("doc_id").count()
     if repeated.where(F.col("count") > 1).isEmpty():
         return kept
     has_id = F.col("doc_id").isNotNull()

@@ -34,8 +34,23 @@ def test_a_large_group_over_many_cells_a_chain_and_odd_texts_match_all_pairs(spa
     random.Random(1).shuffle(chain)
     long = prose(3, 40_000)
     texts = numbered([*group, *chain, *ODD_TEXTS, "X", base.upper(), long, edited(long, 0, 50)])
-    found = jaccard_join.similarity_classes(documents(spark, texts), cell_ngrams=2**14)
-    assert_rows(found, brute_force.similarity_classes(texts))
+    docs, expected = documents(spark, texts), brute_force.similarity_classes(texts)
+    assert_rows(jaccard_join.similarity_classes(docs, cell_ngrams=2**14), expected)
+    classes = jaccard_join.similarity_classes(docs, cell_ngrams=2**14, count_links=False)
+    assert_rows(classes, [row[:2] for row in expected])
+
+
+def test_classes_alone_send_each_of_many_near_copies_to_one_tile(spark, monkeypatch):
+    visits, verify = [], jaccard_join._verified
+
+    def counting(docs, placed, *settings):
+        visits.extend(len(row.partners) for row in placed.collect())
+        return verify(docs, placed, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    docs = documents(spark, {seed: edited(prose(1, 300), seed, 1) for seed in range(300)})
+    kept = jaccard_join.drop_near_duplicates(docs, cell_ngrams=2**14)
+    assert [row.doc_id for row in kept.collect()] == [0] and sum(visits) <= 310
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked_and_its_first_stays_whole(spark):
