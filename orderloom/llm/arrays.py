@@ -82,3 +82,5 @@ def small_batches(
     for batch in batches:
         for rows in portions(byte_view(batch[column])[1], limit):
             yield batch[rows]
+    # An idle worker would keep its peak memory.
+    pa.default_memory_pool().release_unused()

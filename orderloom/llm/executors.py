@@ -18,11 +18,18 @@ from orderloom.sources.files import hadoop_path, join_path, qualified, write_byt
 from orderloom.sources.scratch import scratch_folder
 
 _LIBRARY = Path(__file__).parents[1]
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet = WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, unless it came as an archive with the job."""
+    """Let the executors import this library, and hand its functions small batches.
+
+    Spark's default of 64 MB a batch is held several times over, outside the executor's heap. A size
+    that the session has chosen is left as it is.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2**22)
     context = spark.sparkContext
     if context in _supplied or not _LIBRARY.is_dir():
         return

@@ -18,19 +18,13 @@ def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """
     n_words = min(1 + few.count() * _BITS_PER_KEY // 64, _MAX_WORDS)
     bit = F.pmod(F.xxhash64(key), F.lit(64 * n_words))
+    word = F.shiftright(bit, 6).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    used = few.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(mask)).toArrow()
+    used = few.groupBy(word).agg(F.bit_or(mask)).toArrow()
     words = np.zeros(n_words, np.int64)
     words[used[0].to_numpy()] = used[1].to_numpy()
-    bitmap = rows.sparkSession.sparkContext.broadcast(words)
-
-    @F.arrow_udf("boolean")
-    def is_set(bits: pa.Array) -> pa.Array:
-        word, place = np.divmod(bits.to_numpy(), 64)
-        return pa.array(bitmap.value[word] >> place & 1 == 1)
-
-    # Marked so that the optimizer does not copy the filter to the other side.
-    return rows.where(is_set.asNondeterministic()(bit)).join(few, key)
+    bitmap = rows.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
+    return rows.where(bitmap[word].bitwiseAND(mask) != 0).join(few, key)
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:
