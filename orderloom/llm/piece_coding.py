@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -242,23 +243,26 @@ class PieceModel:
         return [text.removeprefix(" " * self._adds_blank) for text in texts]
 
 
-def with_piece_ids(
-    docs: DataFrame, model_path: str, text: str = "text", name: str = "ids"
-) -> DataFrame:
-    """Add or replace the column ``name`` with the ids of the whole of column ``text``.
+def with_piece_ids(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
+    """Add or replace the ``ids`` of each whole text, and ``round_trip``: whether they decode to it.
 
     A null or empty text has no ids. A character outside the vocabulary is spelled in bytes if the
     model has them, else it is unknown. Of equally good paths, that with the longer last piece wins.
+    All rows, repeated or not, and all other columns stay.
     """
     model = shared_vocabulary(docs.sparkSession, model_path, PieceModel)
+    names = ["ids", "round_trip"]
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in arrays.portions(arrays.byte_view(texts)[1], PORTION_BYTES):
-                yield model().encode(texts[rows])
+                ids = model().encode(texts[rows])
+                is_restored = pc.equal(pa.array(model().decode(ids)), texts[rows].fill_null(""))
+                yield pa.StructArray.from_arrays([ids, is_restored], names)
 
-    return docs.withColumn(name, encode(text))
+    encoded = encode(text)
+    return docs.withColumns({name: encoded[name] for name in names})
 
 
 def with_decoded_text(

@@ -146,10 +146,6 @@ def sentence_pieces(
     """The SentencePiece ids of every document, and whether decoding them restores its text."""
     model = vocabulary_path(PIECE_VOCABULARY, tokenizer_dir)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = piece_coding.with_piece_ids(docs, model)
-    return piece_coding.with_decoded_text(encoded, model, name="decoded").select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    return piece_coding.with_piece_ids(docs, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip"
     )

@@ -87,10 +87,15 @@ def test_odd_and_very_long_texts_come_back(spark, model_path):
     encoded = piece_coding.with_piece_ids(documents(spark, texts), model_path)
     rows = piece_coding.with_decoded_text(encoded, model_path).collect()
     assert {row.doc_id: row.text for row in rows} == {n: text or "" for n, text in texts.items()}
-    assert all(row.ids == library.encode(row.text) for row in rows)
+    assert all(row.round_trip and row.ids == library.encode(row.text) for row in rows)
     assert piece_coding.with_piece_ids(documents(spark, {}), model_path).collect() == []
 
 
+def test_a_text_that_the_model_cannot_restore_is_marked(spark, model_path):
+    encoded = piece_coding.with_piece_ids(documents(spark, {1: "a▁b"}), model_path)
+    assert not encoded.first().round_trip
+
+
 def test_nulls_control_ids_and_stray_bytes_decode(spark, model_path):
     rows = spark.createDataFrame([(None,), ([1, None, 264, 2],), ([258],)], "ids array<int>")
     decoded = piece_coding.with_decoded_text(rows, model_path)
