@@ -157,7 +157,7 @@ class Forest(Classifier):
     def fit(cls, training: TrainingSet, seed: int = SEED) -> "Forest":
         """The same rows and seed give the same forest, on any cluster and from any files."""
         weight = F.rint(F.col("weight") / WEIGHT_STEP) * WEIGHT_STEP
-        rows = training.encoded(cls.SCALED).withColumn("weight", weight)
+        rows = training.encoded(cls.SCALED).withColumn("weight", weight).persist()
 
         def grow(grove_seed: int) -> RandomForestClassificationModel:
             return RandomForestClassifier(
@@ -168,7 +168,11 @@ class Forest(Classifier):
         jobs = [partial(grow, grove_seed) for grove_seed in seeds]
         spark = rows.sparkSession
         at_once = 2 if training.n_tasks >= spark.sparkContext.defaultParallelism else N_GROVES
-        return cls(training.encoding, concurrently(spark, jobs, at_once))
+        try:
+            rows.count()
+            return cls(training.encoding, concurrently(spark, jobs, at_once))
+        finally:
+            rows.unpersist()
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Walking the trees costs far more than a shuffle, so even a small input is spread out."""
