@@ -18,6 +18,7 @@ where windows are compared, never whether they are equal: the result is exact.
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,9 @@ _SHARDS_PER_BUCKET = 32
 _LONGEST_RUN = 2**12
 _TELLING_SENTENCE_BYTES = 40
 _NO_SHARD = -1
+_SPANS = "doc_id long, start int, end int"
+_RUN_COLUMNS = ("doc_id", "start", "anchor", "lane", "bytes", "suffixes")
+_MERGE_KEY = ("anchor", "lane", "group")
 
 
 def _anchors(block: np.ndarray, length: int) -> np.ndarray:
@@ -219,35 +223,83 @@ def _with_lanes(runs: DataFrame, length: int, merge_windows: int) -> DataFrame:
     parts = F.when(F.col("n").isNull(), F.array(part(F.lit(0), F.col("suffixes")))).otherwise(
         bind(F.transform("suffixes", lane_of), split)
     )
-    joined = runs.join(common, "anchor", "left")
-    return joined.select("anchor", "doc_id", "start", "bytes", F.inline(parts))
+    joined = runs.join(common, "anchor", "left").withColumn("is_common", F.col("n").isNotNull())
+    return joined.select("anchor", "is_common", "doc_id", "start", "bytes", F.inline(parts))
 
 
-def _merge_across_shards(runs: DataFrame, length: int) -> DataFrame:
-    """The spans of the windows that an earlier run holds too."""
+def _in_merge_order(runs: DataFrame, n_groups: int) -> DataFrame:
+    """Each lane's runs dealt into groups, and earliest first within them."""
+    group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(n_groups))
+    return (
+        runs.select(*_RUN_COLUMNS, group.alias("group"))
+        .repartition(shuffle_partitions(runs.sparkSession), *_MERGE_KEY)
+        .sortWithinPartitions(*_MERGE_KEY, "doc_id", "start")
+    )
+
+
+def _merged(
+    batches: Iterator[pa.RecordBatch], length: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.Table]]:
+    """Each batch, marks on the suffixes that its groups have had before, and the spans of those."""
+    current, merged = None, SuffixMerge()
+    for batch in batches:
+        data, offsets = arrays.byte_view(batch["bytes"])
+        windows = np.ndarray(len(data) - length + 1, f"S{length}", data, strides=1)
+        suffixes, bounds = arrays.list_view(batch["suffixes"])
+        row = np.repeat(np.arange(len(batch)), np.diff(bounds))
+        places, known = offsets[row] + suffixes, np.empty(len(suffixes), bool)
+        keys = zip(*(batch[name].to_numpy().tolist() for name in _MERGE_KEY))
+        for key, first, end in zip(keys, bounds.tolist(), bounds[1:].tolist()):
+            if key != current:
+                current, merged = key, SuffixMerge()
+            known[first:end] = merged.add(windows[places[first:end]])
+        row, places = row[known], np.sort(places[known])
+        spans = _covered(row, batch["start"].to_numpy()[row] + places - offsets[row], length)
+        yield batch, known, spans.set_column(0, "doc_id", batch["doc_id"].take(spans[0]))
+
+
+def _merge_in_groups(runs: DataFrame, length: int, n_groups: int) -> DataFrame:
+    """The spans that repeat within a group, without an anchor, and what is left of the runs."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, merged = None, SuffixMerge()
-        for batch in batches:
-            data, offsets = arrays.byte_view(batch["bytes"])
-            windows = np.ndarray(len(data) - length + 1, f"S{length}", data, strides=1)
+        for batch, known, spans in _merged(batches, length):
             suffixes, bounds = arrays.list_view(batch["suffixes"])
-            row = np.repeat(np.arange(len(batch)), np.diff(bounds))
-            places, known = offsets[row] + suffixes, np.empty(len(suffixes), bool)
-            keys = zip(batch["anchor"].to_numpy().tolist(), batch["lane"].to_numpy().tolist())
-            for key, first, end in zip(keys, bounds.tolist(), bounds[1:].tolist()):
-                if key != current:
-                    current, merged = key, SuffixMerge()
-                known[first:end] = merged.add(windows[places[first:end]])
-            row, places = row[known], np.sort(places[known])
-            spans = _covered(row, batch["start"].to_numpy()[row] + places - offsets[row], length)
-            yield from spans.set_column(0, "doc_id", batch["doc_id"].take(spans[0])).to_batches()
+            bounds = arrays.offsets_of(~known)[bounds]
+            left = {name: batch[name] for name in _RUN_COLUMNS}
+            left["suffixes"] = arrays.lists(suffixes[~known], bounds)
+            found = [spans, pa.table(left).filter(np.diff(bounds) > 0)]
+            yield from pa.concat_tables(found, promote_options="default").to_batches()
 
-    return (
-        runs.repartition(shuffle_partitions(runs.sparkSession), "anchor", "lane")
-        .sortWithinPartitions("anchor", "lane", "doc_id", "start")
-        .mapInArrow(merge, "doc_id long, start int, end int")
+    schema = f"{_SPANS}, anchor long, lane long, bytes binary, suffixes array<smallint>"
+    return materialize(_in_merge_order(runs, n_groups).mapInArrow(merge, schema))
+
+
+def _spans_and_runs(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_span = F.col("anchor").isNull()
+    return found.where(is_span).select("doc_id", "start", "end"), found.where(~is_span).drop("end")
+
+
+def _merge_across_shards(
+    runs: DataFrame, length: int, n_shards: int, merge_windows: int
+) -> DataFrame:
+    """The spans of the windows that an earlier run holds too.
+
+    Lanes cannot part the copies of one window, of which every shard may send one. So common anchors
+    are merged as a tree: each group lets one copy through, until one task can take all that remain.
+    """
+    runs, found, n_senders = _with_lanes(runs, length, merge_windows), [], n_shards
+    while n_senders > merge_windows:
+        n_senders = math.ceil(n_senders / merge_windows)
+        spans, left = _spans_and_runs(_merge_in_groups(runs.where("is_common"), length, n_senders))
+        runs = runs.where("NOT is_common").unionByName(left.withColumn("is_common", F.lit(True)))
+        found.append(spans)
+    last = _in_merge_order(runs, 1).mapInArrow(
+        lambda batches: (
+            batch for *_, spans in _merged(batches, length) for batch in spans.to_batches()
+        ),
+        _SPANS,
     )
+    return reduce(DataFrame.unionByName, found, last)
 
 
 @stores_only_its_result
@@ -264,6 +316,8 @@ def repeated_spans(
     """
     if not 8 <= length <= shard_bytes // _BLOCKS_PER_SHARD or 4 * shard_bytes > MAX_SHARD_BYTES + 1:
         raise ValueError("length must be 8 or more, and shard_bytes from 32 lengths to 512 KB")
+    if merge_windows < 2:
+        raise ValueError("merge_windows must be 2 or more")
     ship_library(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(
         F.col("doc_id").isNotNull() & (F.octet_length("text") >= length)
@@ -276,13 +330,12 @@ def repeated_spans(
         .cogroup(shared.groupBy("shard"))
         .applyInArrow(
             lambda own, anchors: _search_shard(own, anchors, length),
-            "doc_id long, start int, end int, anchor long, bytes binary, suffixes array<smallint>",
+            f"{_SPANS}, anchor long, bytes binary, suffixes array<smallint>",
         )
     )
-    within = found.where(F.col("anchor").isNull()).select("doc_id", "start", "end")
-    runs = _with_lanes(found.where(F.col("anchor").isNotNull()), length, merge_windows)
+    within, runs = _spans_and_runs(found)
     return (
-        within.unionByName(_merge_across_shards(runs, length))
+        within.unionByName(_merge_across_shards(runs, length, n_shards, merge_windows))
         .groupBy("doc_id")
         .agg(merged_spans(F.collect_list(F.struct("start", "end"))).alias("repeats"))
     )
