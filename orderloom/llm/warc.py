@@ -272,8 +272,8 @@ def _scan(files: DataFrame, segmented: bool) -> DataFrame:
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:
-    """One record per origin. A segment that was stored twice counts once."""
-    parts = F.sort_array(F.array_distinct(F.collect_list(F.struct("number", "block"))))
+    """One record per origin. Copies of a segment count once, and are dropped before the shuffle."""
+    parts = F.sort_array(F.collect_set(F.struct("number", "block")))
     first = F.when(F.col("number") == 1, F.struct(*_DESCRIPTION))
     gathered = segments.groupBy("origin").agg(
         F.first(first, ignorenulls=True).alias("first"),

@@ -83,6 +83,21 @@ def test_segments_are_gathered_across_files_and_damage_is_named(spark, tmp_path)
     )
 
 
+def test_many_copies_of_segments_count_once_and_differing_ones_conflict(spark, tmp_path):
+    head, rest, size = MESSAGE[:20], MESSAGE[20:], len(MESSAGE)
+    for number in range(4):
+        copies = [record("copied", head, 1), record("copied", rest, 2, size)] * 500
+        differing = [record("differing", head, 1), record("differing", rest[number:], 2, size)]
+        (tmp_path / f"{number}.warc").write_bytes(b"".join(copies + differing))
+    assert_rows(
+        warc.read_archives(spark, tmp_path).select("record_id", "payload", "problem"),
+        [
+            ("copied", b"hello\r\n0\r\n\r\nyou", None),
+            ("differing", None, "missing or conflicting segments"),
+        ],
+    )
+
+
 def test_a_file_that_is_cut_off_raises_an_error(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record("cut", MESSAGE)[:-20])
     with pytest.raises(Exception, match="cut.warc: record cut is cut off"):
