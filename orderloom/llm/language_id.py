@@ -6,6 +6,7 @@ takes the language of the centroid with the highest cosine. It is rejected if it
 from that centroid than the language's own texts of the same length do.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import list_view, small_batches
+from orderloom.llm.arrays import list_view, scramble, small_batches
 from orderloom.llm.executors import ship_library
 from orderloom.sources.scratch import materialize, scratch_scope
 
@@ -27,7 +28,11 @@ MAX_CENTROIDS = 1024
 _DOCUMENTS_PER_CENTROID = 10
 _CLUSTER_PASSES = 10
 _EXCERPT_NGRAMS = 4 ** np.arange(1, 10)
-_EXCERPTS_PER_LENGTH = 100
+# 32 MinHash bands of 4 rows: texts with a Jaccard similarity of 0.6 share one 99 times in 100.
+_BANDS = 32
+_PERMUTATIONS = scramble(np.arange(1, 4 * _BANDS + 1, dtype=np.uint64)).astype(np.uint32) | 1
+_SHINGLE_LENGTH = 10
+_SHINGLES_PER_STEP = 2**10
 
 Sparse = tuple[np.ndarray, np.ndarray]
 
@@ -37,17 +42,24 @@ def _letters() -> np.ndarray:
     return np.strings.isalpha(np.arange(0x110000, dtype=np.uint32).view("U1"))
 
 
+def _symbols(text: str | None) -> np.ndarray:
+    """The code points of the letters in lower case, with one blank around and between words."""
+    symbols = np.frombuffer(f" {text or ''} ".lower().encode("utf-32-le"), np.uint32)
+    is_letter = _letters()[symbols]
+    if not is_letter.any():
+        return symbols[:0]
+    kept = is_letter | np.append(True, is_letter[:-1])
+    return np.where(is_letter, symbols, np.uint32(ord(" ")))[kept]
+
+
 def ngram_counts(text: str | None) -> Sparse:
     """The features of a text and how often each occurs; none if it has no letter.
 
     Case is folded, and each stretch of other characters counts as one blank.
     """
-    symbols = np.frombuffer(f" {text or ''} ".lower().encode("utf-32-le"), np.uint32)
-    is_letter = _letters()[symbols]
-    if not is_letter.any():
+    symbols = _symbols(text)
+    if not len(symbols):
         return np.empty(0, np.int32), np.empty(0, np.int32)
-    kept = is_letter | np.append(True, is_letter[:-1])
-    symbols = np.where(is_letter, symbols, np.uint32(ord(" ")))[kept]
     hashes, features = np.zeros(len(symbols) + 1, np.uint32), []
     for shift in range(LONGEST_NGRAM):
         hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ symbols[shift:]) * np.uint32(0x9E3779B1)
@@ -123,51 +135,106 @@ def _usual_closeness(
         vector = _unit_vector((features[drawn > 0], drawn[drawn > 0]), idf)
         return len(vector[0]), _cosines(vector, centroids).max()
 
-    texts = counted[:_EXCERPTS_PER_LENGTH]
-    medians = np.median([[excerpt(*text, n) for text in texts] for n in _EXCERPT_NGRAMS], axis=1)
+    medians = np.median([[excerpt(*text, n) for text in counted] for n in _EXCERPT_NGRAMS], axis=1)
     return np.maximum.accumulate(medians[:, 0]), medians[:, 1]
 
 
+def _buckets(text: str | None) -> np.ndarray:
+    """The MinHash band hashes of a text as the model reads it; none if it has no letter."""
+    symbols = _symbols(text)
+    if not len(symbols):
+        return np.empty(0, np.int64)
+    length = min(_SHINGLE_LENGTH, len(symbols))
+    shingles = np.zeros(len(symbols) - length + 1, np.uint64)
+    for shift in range(length):
+        shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + symbols[shift : shift + len(shingles)]
+    shingles, minima = scramble(shingles).astype(np.uint32), np.uint32(2**32 - 1)
+    for first in range(0, len(shingles), _SHINGLES_PER_STEP):
+        permuted = _PERMUTATIONS[:, None] * shingles[first : first + _SHINGLES_PER_STEP]
+        minima = np.minimum(minima, permuted.min(axis=1))
+    salted = scramble(_PERMUTATIONS.astype(np.uint64) << 32 | minima)
+    return salted.reshape(_BANDS, -1).sum(axis=1).view(np.int64)
+
+
+def _originals(texts: DataFrame) -> DataFrame:
+    """The ``lang`` and ``lot`` of each text that has its language's least lot in all its buckets.
+
+    Each task reduces its own rows of a bucket first, so a flood of copies does not meet in one.
+    """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text", 2**20):
+            buckets = pa.array(map(_buckets, batch["text"].to_pylist()), pa.list_(pa.int64()))
+            yield pa.record_batch({"lang": batch["lang"], "lot": batch["lot"], "buckets": buckets})
+
+    return (
+        texts.mapInArrow(sign, "lang string, lot long, buckets array<long>")
+        .select("lang", "lot", F.posexplode("buckets").alias("band", "bucket"))
+        .groupBy("lang", "band", "bucket")
+        .agg(F.min("lot").alias("lot"))
+        .groupBy("lang", "lot")
+        .count()
+        .where(F.col("count") == _BANDS)
+        .drop("count")
+    )
+
+
+def _first_originals(labelled: DataFrame, sizes: dict[str, int], per_language: int) -> DataFrame:
+    """The ``per_language`` originals with the least lots in each language, and their ``place``.
+
+    Only lesser lots decide whether a text is an original, so the others need no buckets. The share
+    of lots that is drawn grows until it holds enough originals, or all texts of the language.
+    """
+    wanted = 2 * per_language + 20
+    shares = {lang: wanted / size for lang, size in sizes.items()}
+    originals = labelled.select("lang", "lot").limit(0)
+    while shares:
+        share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
+        drawn = materialize(_originals(labelled.where(F.col("lot") / 2.0**64 + 0.5 <= share)))
+        originals = originals.union(drawn)
+        found = Counter(dict(drawn.groupBy("lang").count().collect()))
+        shares = {
+            lang: tried * wanted / max(found[lang], 1)
+            for lang, tried in shares.items()
+            if tried < 1 and found[lang] < per_language
+        }
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
+    return originals.distinct().withColumn("place", place).where(F.col("place") <= per_language)
+
+
 def _training_sample(docs: DataFrame, per_language: int, max_languages: int) -> DataFrame:
-    """The n-gram counts of each language's documents with the smallest id hashes."""
-    labelled = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
-    sizes = labelled.groupBy("lang").count().limit(max_languages + 1).collect()
+    """The n-gram counts of each language's distinct texts with the smallest hashes."""
+    labelled = docs.select("lang", "text", F.xxhash64("text").alias("lot")).dropna(subset="lang")
+    sizes = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
     if len(sizes) > max_languages:
         raise ValueError(f"lang has more than the {max_languages} values that a model can hold")
-    # Only a little more than the sample passes this filter and is shuffled.
-    shares = [F.lit(x) for lang, size in sizes for x in (lang, (1.2 * per_language + 20) / size)]
-    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    share = F.create_map(*shares).cast("map<string,double>")[F.col("lang")]
-    drawn = labelled.where(draw <= share)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 2**20):
             features, counts = zip(*map(ngram_counts, batch["text"].to_pylist()))
-            columns = [batch["doc_id"], batch["lang"], pa.array(features), pa.array(counts)]
-            yield pa.record_batch(columns, ["doc_id", "lang", "features", "counts"])
+            columns = [batch["lang"], batch["place"], pa.array(features), pa.array(counts)]
+            yield pa.record_batch(columns, ["lang", "place", "features", "counts"])
 
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id"))
     return (
-        drawn.mapInArrow(count, "doc_id long, lang string, features array<int>, counts array<int>")
-        .where(F.size("features") > 0)
-        .withColumn("place", place)
-        .where(F.col("place") <= per_language)
+        labelled.join(F.broadcast(_first_originals(labelled, sizes, per_language)), ["lang", "lot"])
+        .select("lang", "place", "text")
+        .dropDuplicates(["lang", "place"])
+        .mapInArrow(count, "lang string, place int, features array<int>, counts array<int>")
     )
 
 
 def fit(
     docs: DataFrame, centroids_per_language: int = 4, max_documents_per_language: int = 1000
 ) -> LanguageModel:
-    """Learn the languages of ``docs`` (``doc_id``, ``text``, ``lang``).
+    """Learn the languages of ``docs`` (``text``, ``lang``).
 
     The model is fitted on at most ``max_documents_per_language`` whole texts of each language,
-    chosen by a hash of their id. Rows with a null label or without a letter teach nothing; if no
-    row is left, the model knows no language. A repeated row counts twice. Other columns are
-    ignored.
+    chosen by a hash of the text. Copies and near copies count once, so that no text can pass for
+    its whole language. Rows with a null label or without a letter teach nothing; if no row is left,
+    the model knows no language. Other columns are ignored.
     """
     spark = docs.sparkSession
     ship_library(spark)
-    docs = docs.select(F.col("doc_id").cast("long"), "lang", "text")
     with scratch_scope(spark):
         max_languages = MAX_CENTROIDS // centroids_per_language
         sample = materialize(_training_sample(docs, max_documents_per_language, max_languages))

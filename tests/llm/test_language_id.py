@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderloom.llm import language_id, queries
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
@@ -62,6 +63,40 @@ def test_the_sample_is_bounded_and_does_not_depend_on_the_layout(training):
     assert one.languages == ["nn", "ss"] and np.array_equal(one.centroids, other.centroids)
 
 
+@pytest.mark.parametrize(
+    "ending",
+    [lambda n: "", lambda n: f" {n}", lambda n: " " + prose(n, 2)],
+    ids=["exact", "numbered", "reworded"],
+)
+def test_clean_documents_stay_when_a_third_of_all_rows_copy_one_text(spark, sample, ending):
+    def kept(docs):
+        left = corpus_pipeline.keep_known_languages(spark, docs, sample)
+        return {row.doc_id for row in left.select("doc_id").collect()}
+
+    docs = queries.read_table(spark, sample, "documents").select("doc_id", "text", "lang")
+    source = docs.where("lang = 'de' AND length(text) > 1000").orderBy("doc_id").first()
+    short = " ".join(source.text.split()[40:52])
+    copies = [(-1 - n, short + ending(n), "de") for n in range(docs.count() // 2)]
+    lost = kept(docs) - kept(docs.union(spark.createDataFrame(copies, LABELLED)))
+    assert len(lost) == 0
+
+
+@pytest.mark.parametrize("per_language, expected", [(20, 20), (100, 31)])
+def test_a_flood_of_near_copies_takes_one_place_in_a_full_sample(spark, per_language, expected):
+    texts = [prose(n, 60) for n in range(30)]
+    texts += [f"{prose(99, 60)} {prose(n, 2)}" for n in range(2000)]
+    docs = spark.createDataFrame([(n, text, "nn") for n, text in enumerate(texts)], LABELLED)
+    assert language_id._training_sample(docs, per_language, 1).count() == expected
+
+
+def test_the_usual_closeness_is_that_of_the_whole_sample():
+    texts = [prose(0, 50, "west")] * 100 + [prose(0, 50)] * 200
+    counted, idf = list(map(language_id.ngram_counts, texts)), np.ones(language_id.N_FEATURES)
+    centroids = language_id._spherical_kmeans([language_id._unit_vector(counted[-1], idf)], 1)
+    _, cosines = language_id._usual_closeness(counted, idf, centroids)
+    assert cosines[-1] == pytest.approx(1)
+
+
 def test_a_tie_goes_to_the_first_language_by_name(spark):
     same = spark.createDataFrame([(1, "same text", "zz"), (2, "same text", "aa")], LABELLED)
     assert verdicts(spark, language_id.fit(same), ["same text"])[0].lang_pred == "aa"
