@@ -8,8 +8,8 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from orderloom.models import classifiers, comparison, queries
-from orderloom.models.classifiers import Forest, TrainingSet
+from orderloom.models import backtest, classifiers, comparison, queries, trees
+from orderloom.models.classifiers import Classifier, Forest, TrainingSet
 from orderloom.models.encoding import Encoding
 from orderloom.models.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, TARGET
 from orderloom.plans.queries import bad_review_model_job
@@ -101,6 +101,40 @@ def test_the_forest_is_the_same_on_any_cluster_and_from_any_files(spark, sample,
     assert probabilities(n_cores=2, n_files=1) == probabilities(n_cores=16, n_files=7)
 
 
+def _made_up_orders(spark, n_rows: int):
+    """Orders whose reviews follow a number and a level of each category."""
+    numbers = {name: F.pmod(F.hash("id", F.lit(name)), F.lit(40)) for name in NUMERIC_FEATURES}
+    levels = {name: (F.hash("id", F.lit(name)) % 2).cast("string") for name in CATEGORICAL_FEATURES}
+    is_bad = "n_items > 30 OR customer_state = '1' OR dominant_payment_type = '-1' OR id % 9 = 0"
+    orders = spark.range(n_rows).withColumns(numbers | levels)
+    return orders.selectExpr("string(id) AS order_id", f"int({is_bad}) AS {TARGET}", *FEATURES)
+
+
+def test_orders_scored_in_blocks_get_exactly_the_probabilities_of_spark_ml(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "N_TREES", 3 * classifiers.N_GROVES)
+    monkeypatch.setattr(trees, "BLOCK_ROWS", 70)
+    known = materialize(_made_up_orders(spark, 1_000))
+    forest = Forest.fit(TrainingSet.of(known))
+    on_thresholds = known.withColumns({name: F.col(name) + 0.5 for name in NUMERIC_FEATURES})
+    orders = known.union(on_thresholds).union(known.withColumn("customer_state", F.lit("unseen")))
+    row_by_row = sorted(Classifier.score(forest, orders).collect())
+    monkeypatch.setattr(type(forest.models[0]), "transform", None)
+    assert sorted(forest.score(orders).collect()) == row_by_row
+    with pytest.raises(Exception, match="cannot score an order without n_items"):
+        forest.score(known.withColumn("n_items", F.nullif("n_items", F.lit(3)))).collect()
+
+
+def test_fits_that_fill_the_cluster_take_turns(spark, awkward, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    assert [classifiers.groves_at_once(spark, n_tasks) for n_tasks in (3, 4, 32)] == [6, 2, 1]
+    quarters_at_once = []
+    monkeypatch.setattr(backtest, "concurrently", lambda _, __, n: quarters_at_once.append(n) or [])
+    for rows_per_task in (50_000, 1):
+        monkeypatch.setattr(classifiers, "ROWS_PER_TASK", rows_per_task)
+        queries.bad_review_backtest(spark, awkward)
+    assert quarters_at_once == [2, 1]
+
+
 def test_logistic_scores_are_those_of_the_exact_optimum(spark, folder):
     orders = _with_features(queries.bad_review_logistic_scores(spark, folder), folder)
     train = orders[orders.split == "train"]
