@@ -1,6 +1,7 @@
 """Joins that several jobs need."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 # A key outside this many of the busiest holds less than a hundredth of the rows.
 N_BUSIEST = 100
 SALTS = 256
+# Half a million words let about 3 in 100 other rows pass for four million keys.
+SIEVE_ADDRESS_BITS = 19
 
 
 def busiest_keys(rows: DataFrame, key: str) -> Column:
@@ -36,3 +39,37 @@ def join_by_group(rows: DataFrame, groups: DataFrame, by: Sequence[str]) -> Data
     aliases = {name: f"_group_{name}" for name in by}
     same_group = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return rows.join(groups.withColumnsRenamed(aliases), same_group).drop(*aliases.values())
+
+
+def _sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add ``_may_match``, which is true for all rows with one of the keys, and for a few others.
+
+    This is a Bloom filter: each key sets three bits of one word. The words are bounded in number,
+    so they can be broadcast however many keys there are.
+    """
+    hashed, one = F.xxhash64(*keys.columns), F.lit(1).cast("long")
+    word = F.shiftrightunsigned(hashed, 64 - SIEVE_ADDRESS_BITS)
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (20, 26, 32)]
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, at) for at in places])
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return rows.join(F.broadcast(words), word == F.col("_word"), "left").select(
+        *rows.columns, may_match.alias("_may_match")
+    )
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A semi join on the columns of ``keys`` that shuffles little more than the matching rows.
+
+    The key columns must have the same types on both sides. ``keys`` is read twice.
+    """
+    # Spark would move a real semi join ahead of the sieve.
+    candidates = _sieved(rows, keys).where("_may_match")
+    return candidates.join(keys.distinct(), keys.columns).select(*rows.columns)
+
+
+def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``rows_with_keys`` leaves out, of which it shuffles as few."""
+    sieved, found = _sieved(rows, keys), keys.distinct().withColumn("_found", F.lit(True))
+    cleared = sieved.where("_may_match").join(found, keys.columns, "left").where("_found IS NULL")
+    return sieved.where("NOT _may_match").select(*rows.columns).union(cleared.select(*rows.columns))

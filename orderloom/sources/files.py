@@ -10,6 +10,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+# Up to this many buckets, a task writes its own share of each. That saves a shuffle of all rows;
+# with more buckets it would make the files too small.
+MAX_FILES_PER_TASK = 64
+
 
 class MissingInputError(Exception):
     """A job cannot start because a table, a column or an earlier job's output is absent."""
@@ -69,6 +73,11 @@ def replacing_writer(frame: DataFrame) -> DataFrameWriter:
     return frame.write.mode("overwrite").option(marker, "true")
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The session's choice or else Zstandard, which unlike Snappy shrinks random ids in text."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark job that wrote ``folder`` ran to its end."""
     return exists(spark, join_path(folder, "_SUCCESS"))

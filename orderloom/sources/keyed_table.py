@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.operators.joins import rows_with_keys, rows_without_keys
 from orderloom.operators.picks import last_per_key
 from orderloom.operators.summaries import report_frame
 from orderloom.sources import files
@@ -90,8 +91,9 @@ class KeyedTable:
         version = self._version(before)
         rows = self._load(version.folders(ages=slice(1)))
         if later := version.folders(ages=slice(1, None)):
-            changed = last_per_key(self._load(later), self.key, ["_version"])
-            rows = changed.unionByName(rows.join(changed, list(self.key), "left_anti"))
+            changes = self._load(later)
+            unchanged = rows_without_keys(rows, changes.select(*self.key))
+            rows = last_per_key(changes, self.key, ["_version"]).unionByName(unchanged)
         return rows.drop("_version")
 
     def lookup(self, keys: DataFrame, *columns: str, before: int | None = None) -> DataFrame:
@@ -102,21 +104,26 @@ class KeyedTable:
         if len(buckets) > 1:
             touched = wanted.select(self._bucket(version.n_buckets)).distinct()
             buckets = [str(bucket) for (bucket,) in touched.collect()]
-        rows = (
-            self._load(version.folders(buckets))
-            .join(wanted.distinct(), list(self.key), "left_semi")
-            .select(*([*self.key, *columns] if columns else types.names), "_version")
+        rows = rows_with_keys(self._load(version.folders(buckets)), wanted).select(
+            *([*self.key, *columns] if columns else types.names), "_version"
         )
         if version.folders(buckets, slice(1, None)):
             rows = last_per_key(rows, self.key, ["_version"])
         return rows.drop("_version")
 
     def replace(
-        self, rows: DataFrame, version: int | None = None, label: str | None = None
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        label: str | None = None,
+        bulk: bool = False,
     ) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table.
+
+        With ``bulk``, for rows that come in large tasks, few buckets are written without a shuffle.
+        """
         new = _Version(self._checked(version), self.n_buckets, {}, label)
-        self._add(new, self._stamped(rows, new.number))
+        self._add(new, self._stamped(rows, new.number), bulk)
         self._commit(new)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
@@ -175,13 +182,16 @@ class KeyedTable:
             return report_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*[join_path(self.folder, f) for f in folders])
 
-    def _add(self, version: _Version, rows: DataFrame) -> None:
+    def _add(self, version: _Version, rows: DataFrame, bulk: bool = False) -> None:
         """Store rows as the newest parts of their buckets."""
         write = f"{version.number:010d}-{uuid.uuid4().hex[:12]}"
         path = join_path(self.folder, "parts", write)
         self._made.add(f"parts/{write}")
-        dealt = rows.select("*", self._bucket(version.n_buckets)).hint("rebalance", "_bucket")
-        dealt.sortWithinPartitions("_bucket", *self.key).write.partitionBy("_bucket").parquet(path)
+        dealt = rows.select("*", self._bucket(version.n_buckets))
+        if not bulk or version.n_buckets > files.MAX_FILES_PER_TASK:
+            dealt = dealt.hint("rebalance", "_bucket")
+        writer = dealt.sortWithinPartitions("_bucket", *self.key).write.partitionBy("_bucket")
+        writer.parquet(path, compression=files.parquet_codec(self.spark))
         stored = self.spark.read.schema("_version long, _bucket string").parquet(path)
         for bucket, n_rows in stored.groupBy("_bucket").count().collect():
             version.parts.setdefault(bucket, {})[write] = n_rows
@@ -227,5 +237,5 @@ def stored_lookup(source: DataFrame, folder: str, key: str) -> KeyedTable:
     n_buckets = buckets_for(listing.n_bytes)
     table = KeyedTable(source.sparkSession, folder, [key], source.schema, n_buckets)
     if listing.fingerprint is None or table.label() != listing.fingerprint:
-        table.replace(source, label=listing.fingerprint)
+        table.replace(source, label=listing.fingerprint, bulk=True)
     return table

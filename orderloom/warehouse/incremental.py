@@ -31,7 +31,7 @@ def split_into_batches(feed: DataFrame, key: str, n_batches: int) -> list[DataFr
 def _open_table(outputs: Outputs, name: str, initial_rows: DataFrame) -> KeyedTable:
     table = sized_like(initial_rows, outputs.path(name), "order_id")
     if not table.exists():
-        table.replace(initial_rows)
+        table.replace(initial_rows, bulk=True)
     return table
 
 

@@ -101,6 +101,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 class Stage(NamedTuple):
     rows_scanned: int
     most_shuffled_to_a_task: int
+    rows_shuffled: int
 
 
 @contextmanager
@@ -120,4 +121,5 @@ def stages_of(spark: SparkSession) -> Iterator[list[Stage]]:
         metrics = [tasks.apply(n).taskMetrics().get() for n in range(tasks.size())]
         shuffled = [each.shuffleReadMetrics().recordsRead() for each in metrics]
         scanned = sum(each.inputMetrics().recordsRead() for each in metrics)
-        stages.append(Stage(scanned, max(shuffled, default=0)))
+        written = sum(each.shuffleWriteMetrics().recordsWritten() for each in metrics)
+        stages.append(Stage(scanned, max(shuffled, default=0), written))

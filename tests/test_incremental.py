@@ -6,6 +6,7 @@ import pytest
 
 from orderloom import definitions
 from orderloom.functions.numbers import money_as_double
+from orderloom.operators import joins
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.outputs import Outputs
 from orderloom.sources.raw import RawTables
@@ -13,7 +14,7 @@ from orderloom.sources.schemas import ORDER_COLUMNS
 from orderloom.warehouse import queries
 from orderloom.warehouse.incremental import CurrentFacts, CurrentOrders, split_into_batches
 from orderloom.warehouse.tables import CleanTables
-from tests.support import assert_as_defined, database
+from tests.support import assert_as_defined, assert_rows, database, settings, stages_of
 
 
 def _with_updates_applied(folder: str, target) -> str:
@@ -69,3 +70,24 @@ def test_a_refresh_that_stopped_midway_is_applied_again(spark, awkward, tmp_path
     assert_as_defined(money_as_double(facts.read()), "fact_orders", updated)
     rewritten = spark.read.parquet(f"{facts.table.folder}/parts/*1-*/_bucket=*")
     assert rewritten.count() == updates.select("order_id").distinct().count()
+
+
+def test_a_bulk_load_and_a_small_batch_do_not_shuffle_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id long, v long", n_buckets=2)
+    batch = spark.range(0, 20_000, 200).selectExpr("id", "1 AS v")
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcast), stages_of(spark) as stages:
+        table.replace(spark.range(20_000).selectExpr("id", "0 AS v"), bulk=True)
+        table.upsert(batch)
+        assert_rows(table.lookup(batch), batch.collect())
+        assert_rows(table.read(), [(key, int(key % 200 == 0)) for key in range(20_000)])
+    assert sum(stage.rows_shuffled for stage in stages) < 2_000
+
+
+@pytest.mark.parametrize("address_bits", [1, joins.SIEVE_ADDRESS_BITS])
+def test_keys_are_matched_exactly_however_full_the_sieve_is(spark, monkeypatch, address_bits):
+    monkeypatch.setattr(joins, "SIEVE_ADDRESS_BITS", address_bits)
+    rows = spark.range(900).selectExpr("nullif(id % 800, 3) AS k", "id")
+    keys = spark.range(0, 3_000, 3).selectExpr("nullif(id % 999, 3) AS k")
+    assert_rows(joins.rows_with_keys(rows, keys), rows.join(keys, "k", "left_semi").collect())
+    assert_rows(joins.rows_without_keys(rows, keys), rows.join(keys, "k", "left_anti").collect())
