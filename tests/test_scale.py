@@ -14,6 +14,8 @@ from orderloom.plans import dashboard_stage, exploration_stage, warehouse_stage
 from orderloom.reports import business, exploration
 from orderloom.reports.sellers import seller_orders
 from orderloom.session import MAX_SHUFFLE_PARTITIONS, size_shuffles
+from orderloom.sources import files
+from orderloom.sources.layouts import Layout
 from orderloom.sources.outputs import Outputs
 from orderloom.sources.raw import RawTables
 from orderloom.sources.scratch import materialize
@@ -21,7 +23,7 @@ from orderloom.warehouse.lookups import FactLookups
 from orderloom.warehouse.published import read_table
 from orderloom.warehouse.rollups import item_totals, main_categories
 from orderloom.warehouse.tables import CleanTables
-from tests.support import settings, stages_of
+from tests.support import assert_rows, settings, stages_of
 
 ROWS = 60_000
 
@@ -119,6 +121,11 @@ class TestHotKeysWithoutAdaptiveExecution:
         sold = seller_orders(orders, items, reviews)
         assert sold.agg(F.sum("review_score")).first()[0] == 2 * ROWS
 
+    def test_the_distinct_counts_of_an_order_with_a_third_of_the_items(self, rows):
+        others = ("order_item_id", "seller_id", "product_id", "price", "freight_value")
+        items = rows.selectExpr(_hot_key("order_id"), *[f"id AS {name}" for name in others])
+        assert item_totals(items).agg(F.sum("n_distinct_sellers")).first()[0] == ROWS
+
     def test_a_tie_of_a_third_of_the_ranks(self, rows):
         ranked = with_rank(rows.selectExpr("id", "1 AS g", _hot_key("x")), ["g"], "x", "id", "rank")
         assert ranked.where(F.col("rank") == 2 * ROWS // 3 + 1).count() == ROWS // 3
@@ -137,6 +144,31 @@ def test_building_the_item_rollup_starts_no_job(spark, sample):
     assert stages == []
 
 
+def test_distinct_counts_move_one_row_per_order_and_take_any_line_number(spark):
+    items = spark.range(ROWS, numPartitions=4).selectExpr(
+        "id DIV 10 AS order_id",
+        "if(id < 10, NULL, if(id < 20, 40 * id - 500, id % 10)) AS order_item_id",
+        "id % 3 AS seller_id",
+        "id % 7 AS product_id",
+        "1 AS price",
+        "1 AS freight_value",
+    )
+    counts = item_totals(items).select("order_id", "n_distinct_sellers", "n_distinct_products")
+    with stages_of(spark) as stages:
+        assert_rows(counts, [(order, 3, 7) for order in range(ROWS // 10)])
+    assert sum(stage.rows_shuffled for stage in stages) < ROWS / 4
+
+
+@pytest.mark.parametrize("n_buckets", [0, 4, 5])
+def test_only_many_buckets_cost_a_shuffle_to_write(spark, tmp_path, monkeypatch, n_buckets):
+    monkeypatch.setattr(files, "MAX_FILES_PER_TASK", 4)
+    rows = spark.range(1_000, numPartitions=2).selectExpr("id", "id % 3 AS month")
+    with stages_of(spark) as stages:
+        stored = Outputs(spark, str(tmp_path)).write("rows", rows, Layout("month", n_buckets))
+    assert_rows(stored, rows.collect())
+    assert sum(stage.rows_shuffled for stage in stages) == (1_000 if n_buckets > 4 else 0)
+
+
 def test_both_modes_of_a_prefix_come_from_one_scan(spark, sample, plan):
     points = RawTables(spark, sample).table("geolocation")
     modes = commonest_per_key(points, points.columns[:1], "geolocation_city", "geolocation_state")
