@@ -24,7 +24,7 @@ from orderloom.session import concurrently
 from orderloom.sources.outputs import Outputs
 from orderloom.sources.progress import Progress
 from orderloom.sources.raw import RawTables
-from orderloom.sources.scratch import scratch_scope
+from orderloom.sources.scratch import materialize_in_order, scratch_scope
 from orderloom.warehouse.published import publish_facts
 from orderloom.warehouse.tables import CleanTables
 from orderloom.warehouse.views import SALES_BY_MONTH_AND_CATEGORY, register_views, run_sql
@@ -76,7 +76,7 @@ def warehouse_sql_question(
 ) -> DataFrame:
     """Publish the warehouse, answer a question in SQL over it and write the answer as CSV."""
     outputs = _with_warehouse(spark, data_dir, output_dir)
-    answer = run_sql(outputs, question)
+    answer = materialize_in_order(run_sql(outputs, question))
     # The file is not read back, since CSV cannot tell empty text from null.
     outputs.write("questions/answer.csv", answer)
     return answer

@@ -8,6 +8,7 @@ from contextvars import ContextVar, copy_context
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.sources.files import hadoop_path, join_path
 
@@ -47,6 +48,13 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_in_order(frame: DataFrame) -> DataFrame:
+    """``materialize`` for rows whose order matters, and whose columns may have any names."""
+    names = [f"c{at}" for at in range(len(frame.columns))]
+    stored = materialize(frame.toDF(*names).withColumn("place", F.monotonically_increasing_id()))
+    return stored.orderBy("place").select(*names).toDF(*frame.columns)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the folders that ``materialize`` makes within the block as soon as the block ends."""
