@@ -17,7 +17,7 @@ from orderloom.sources.scratch import materialize
 from orderloom.streaming.queries import stream_bad_review_scoring
 from tests import marketplaces
 from tests.brute_force import BalancedLogistic, roc_auc, standard_scores
-from tests.support import assert_rows, defined, settings
+from tests.support import assert_rows, defined, settings, stages_of
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -124,6 +124,23 @@ def test_orders_scored_in_blocks_get_exactly_the_probabilities_of_spark_ml(spark
         forest.score(known.withColumn("n_items", F.nullif("n_items", F.lit(3)))).collect()
 
 
+def test_both_models_learn_from_one_shuffle_what_each_learns_alone(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "ROWS_PER_TASK", 400)
+    monkeypatch.setattr(classifiers, "N_TREES", 2 * classifiers.N_GROVES)
+    known = materialize(_made_up_orders(spark, 1_009))
+    training = TrainingSet.of(known)
+    with stages_of(spark) as stages:
+        predictions, _ = comparison.predictions_of_both(training, known)
+    assert sum(stage.rows_shuffled == 1_009 for stage in stages) == 1
+    assert not training.laid_out.storageLevel.useDisk
+    alone = [
+        (kind.NAME, row.order_id, row[TARGET], row.probability)
+        for kind in (classifiers.Logistic, Forest)
+        for row in kind.fit(training).score(known).collect()
+    ]
+    assert_rows(predictions, alone)
+
+
 def test_fits_that_fill_the_cluster_take_turns(spark, awkward, monkeypatch):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
     assert [classifiers.groves_at_once(spark, n_tasks) for n_tasks in (3, 4, 32)] == [6, 2, 1]
