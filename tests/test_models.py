@@ -124,6 +124,31 @@ def test_orders_scored_in_blocks_get_exactly_the_probabilities_of_spark_ml(spark
         forest.score(known.withColumn("n_items", F.nullif("n_items", F.lit(3)))).collect()
 
 
+@pytest.mark.parametrize("n_rows", [1, 64, 65])
+def test_trees_of_any_height_share_their_conditions(spark, n_rows):
+    """Made-up trees: a bare leaf, one split, and the same split with another one below it."""
+    nodes = [
+        (0, 0, 0, 0.5),
+        *[(10, 2, 3, 0), (0, 2, 2, 0.25), (0, 3, 3, 0.75)],
+        *[(10, 5, 6, 0), (0, 5, 5, 0), (63, 7, 8, 0), (0, 7, 7, 0.125), (0, 8, 8, 1)],
+    ]
+    lows, first, second, bad = map(np.array, zip(*nodes))
+    forest = trees.Trees(
+        groves=[np.array([0, 1, 4]), np.array([0])],
+        inputs=np.zeros_like(lows),
+        lows=lows,
+        highs=np.full(len(nodes), np.inf),
+        children=np.column_stack([first, second]).ravel(),
+        shares=np.array([1 - bad, bad]),
+    )
+    conditions, asked = forest.conditions()
+    assert len(conditions) == 3 and asked[1] == asked[4] != asked[6]
+    orders = _made_up_orders(spark, n_rows).withColumn(FEATURES[0], F.col("order_id").cast("int"))
+    scored = orders.coalesce(1).select(FEATURES[0], forest.probability(Encoding.fit(orders), 2))
+    votes = [0.75] * 11 + [1.375] * 53 + [2.25]
+    assert dict(scored.collect()) == {at: (votes[at] / 3 + 0.5) / 2 for at in range(n_rows)}
+
+
 def test_both_models_learn_from_one_shuffle_what_each_learns_alone(spark, monkeypatch):
     monkeypatch.setattr(classifiers, "ROWS_PER_TASK", 400)
     monkeypatch.setattr(classifiers, "N_TREES", 2 * classifiers.N_GROVES)
