@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.customers.rfm import purchase_totals
 from orderloom.functions.numbers import money_as_double
 from orderloom.models.classifiers import Forest
+from orderloom.models.features import FEATURES
 from orderloom.models.risk import RISK_SCHEMA, order_risks
 from orderloom.operators.picks import last_per_key
 from orderloom.reports.business import status_shares
@@ -134,7 +135,7 @@ def score_deliveries(
     ``static`` are the customers, items and payments that the features come from.
     """
     risks = job.table("order_risks", "order_id", RISK_SCHEMA)
-    lookups = FactLookups(job.path("lookups"), **static, count_distinct=False)
+    lookups = FactLookups(job.path("lookups"), **static, columns=FEATURES, count_distinct=False)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         risks.upsert(order_risks(lookups.facts(batch), forest), version=batch_id)

@@ -1,5 +1,6 @@
 """What the fact table adds to an order, stored by key so that a batch need not scan its sources."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,14 +15,22 @@ class FactLookups:
     """The customers, and the totals of the ``details`` that ``order_rollups`` takes.
 
     Each is stored under ``folder`` once, and again only after its source files have changed.
+    If fact ``columns`` are named, no others are stored. Another choice needs another folder.
     """
 
-    def __init__(self, folder: str, customers: DataFrame, **details):
+    def __init__(
+        self, folder: str, customers: DataFrame, columns: Collection[str] | None = None, **details
+    ):
+        def needed(rows: DataFrame, key: str) -> DataFrame:
+            if columns is None:
+                return rows
+            return rows.select([name for name in rows.columns if name == key or name in columns])
+
         self._spark = customers.sparkSession
         sources = [(customers, "customers", "customer_id")]
         sources += [(rows, name, "order_id") for name, rows in order_rollups(**details).items()]
         jobs = [
-            partial(stored_lookup, rows, join_path(folder, name), key)
+            partial(stored_lookup, needed(rows, key), join_path(folder, name), key)
             for rows, name, key in sources
         ]
         self._tables = concurrently(self._spark, jobs)

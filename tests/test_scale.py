@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.catalog import QUERIES
 from orderloom.inference.findings import findings_table
+from orderloom.models.features import FEATURES
 from orderloom.operators import quantiles
 from orderloom.operators.ordering import with_rank, with_row_number
 from orderloom.operators.picks import commonest_per_key
@@ -102,6 +103,17 @@ def test_a_batch_splits_hot_customers_and_meets_orders_as_totals(spark, plan, tm
     assert "payment_sequential" not in plan(facts, "formatted")
 
 
+def test_lookups_for_scoring_store_only_the_features(spark, awkward, tmp_path):
+    tables, names = CleanTables.at(spark, awkward), ("customers", "items", "payments")
+    inputs = tables.inputs(*names)
+    lookups = FactLookups(str(tmp_path), **inputs, columns=FEATURES, count_distinct=False)
+    parts = [spark.read.parquet(str(part)) for part in tmp_path.glob("*/parts/*")]
+    others = {name for part in parts for name in part.columns}.difference(FEATURES)
+    assert others == {"customer_id", "order_id", "_bucket", "_version"}
+    expected = tables.facts(*names).select("order_id", *FEATURES)
+    assert_rows(lookups.facts(tables.orders).select(expected.columns), expected.collect())
+
+
 class TestHotKeysWithoutAdaptiveExecution:
     """A third of the rows share one key, and no task may be handed that many."""
 
