@@ -14,10 +14,11 @@ RISK_SCHEMA = "order_id string, delay_vs_estimate_days int, probability double,
 def train_and_store(labelled: DataFrame, folder: str, max_rows: int = 0) -> Forest | None:
     """Fit a forest on the given orders, store it and return the stored copy.
 
-    Returns None, and stores nothing, if the orders lack good or bad reviews.
+    The orders are read several times, so pass stored ones. Returns None, and stores nothing, if
+    they lack good or bad reviews.
     """
     with scratch_scope(labelled.sparkSession):
-        training = TrainingSet.of(materialize(labelled), max_rows)
+        training = TrainingSet.of(labelled, max_rows)
         if training is None:
             return None
         Forest.fit(training).save(labelled.sparkSession, folder)

@@ -17,6 +17,7 @@ from orderloom.models.classifiers import Forest
 from orderloom.operators.summaries import report_frame
 from orderloom.sources.outputs import Outputs
 from orderloom.sources.raw import RawTables
+from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.streaming import orders, payments, reviews
 from orderloom.streaming.runtime import JobFolder
 from orderloom.warehouse.cleaning import clean_orders
@@ -107,7 +108,8 @@ def stream_bad_review_scoring(
     forest = Forest.load(spark, job.path("forest"))
     if forest is None:
         history = features.labelled_orders(tables.facts(*features.FACT_INPUTS).where(is_history))
-        forest = risk.train_and_store(history, job.path("forest"), max_train_rows)
+        with scratch_scope(spark):
+            forest = risk.train_and_store(materialize(history), job.path("forest"), max_train_rows)
     if forest is None:
         return report_frame(spark, [], risk.RISK_SCHEMA)
     new_orders = clean_orders(raw.stream("market_orders")).where(~is_history)

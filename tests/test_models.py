@@ -8,7 +8,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from orderloom.models import backtest, classifiers, comparison, queries, trees
+from orderloom.models import backtest, classifiers, comparison, queries, risk, trees
 from orderloom.models.classifiers import Classifier, Forest, TrainingSet
 from orderloom.models.encoding import Encoding
 from orderloom.models.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, TARGET
@@ -351,6 +351,17 @@ def test_the_class_report_covers_both_classes_of_both_models(spark, awkward, tmp
     assert_rows(report, expected)
 
 
+def test_triage_learns_and_scores_from_one_stored_copy(spark, awkward, monkeypatch):
+    learned, scored = [], []
+    monkeypatch.setattr(TrainingSet, "of", lambda rows, _: learned.extend(rows.inputFiles()))
+    monkeypatch.setattr(
+        risk, "triage_list", lambda facts, _: scored.extend(facts.inputFiles()) or facts
+    )
+    queries.unreviewed_order_triage(spark, awkward)
+    assert learned and sorted(learned) == sorted(scored)
+    assert not any(awkward in file for file in learned)
+
+
 def test_triage_ranks_every_unscored_order_with_the_stored_forest(spark, sample, tmp_path):
     ranked = queries.unreviewed_order_triage(spark, sample, str(tmp_path)).toPandas()
     orders = defined("delivered_orders", sample).dropna(subset=list(FEATURES))
