@@ -161,6 +161,24 @@ def test_points_that_lie_very_close_still_fill_every_cluster(spark):
     assert _fit(spark, points, k=4)[1].tolist() == [1, 1, 1, 1]
 
 
+def test_runs_of_one_k_are_added_up_together_and_exactly(monkeypatch):
+    """Made-up points: a grid full of ties, and a tight pair far from it."""
+    grid = np.indices((5, 5, 5)).reshape(3, -1).T
+    points = np.vstack([grid, [1e6, 0, 0], [1e6, 0, 1e-3]])
+    weights, block_calls, of_block = np.arange(1, len(points) + 1), [], kmeans._cluster_totals
+    runs = [points[at] for at in ([0, 2, 125], [4, 0], [7, 7, 126], [60, 64], [124, 0, 62])]
+    monkeypatch.setattr(kmeans, "_over_all_points", lambda _, add, *__: add(points.T, weights, 0))
+    monkeypatch.setattr(
+        kmeans, "_cluster_totals", lambda *args: block_calls.append(1) or of_block(*args)
+    )
+    for centres, totals in zip(runs, kmeans._lloyd_pass(None, runs), strict=True):
+        gaps = ((points[:, None] - centres) ** 2).sum(axis=2)
+        amounts = weights[:, None] * np.c_[np.ones(len(points)), gaps.min(axis=1), points]
+        expected = [amounts[gaps.argmin(axis=1) == at].sum(axis=0) for at in range(len(centres))]
+        np.testing.assert_allclose(totals, expected, rtol=1e-12)
+    assert len(block_calls) == 2
+
+
 def test_runs_that_are_cut_short_say_so_and_leave_nothing_behind(spark, monkeypatch):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
