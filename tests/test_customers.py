@@ -179,6 +179,21 @@ def test_runs_of_one_k_are_added_up_together_and_exactly(monkeypatch):
     assert len(block_calls) == 2
 
 
+def test_every_pass_reads_the_points_in_whole_blocks(spark, monkeypatch):
+    rows_read, scan = set(), kmeans._over_all_points
+
+    def counting(points, *steps):
+        rows_read.add(points.count())
+        return scan(points, *steps)
+
+    monkeypatch.setattr(kmeans, "_BLOCK_POINTS", 200)
+    monkeypatch.setattr(kmeans, "_over_all_points", counting)
+    points = standard_scores(np.random.default_rng(0).normal(size=(401, 3)))
+    inertia, _ = _fit(spark, points, k=1)
+    assert inertia == pytest.approx(3 * 401)
+    assert rows_read == {3}
+
+
 def test_runs_that_are_cut_short_say_so_and_leave_nothing_behind(spark, monkeypatch):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
