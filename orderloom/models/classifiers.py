@@ -6,6 +6,7 @@ from fractions import Fraction
 from functools import partial
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
@@ -162,7 +163,12 @@ class Logistic(Classifier):
         estimator = LogisticRegression(
             weightCol="weight", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS
         )
-        return cls(training.encoding, [estimator.fit(training.encoded(cls.SCALED))])
+        # Spark ML reads its input twice before it keeps a copy, and would encode it both times.
+        rows = training.encoded(cls.SCALED).persist(StorageLevel.DISK_ONLY)
+        try:
+            return cls(training.encoding, [estimator.fit(rows)])
+        finally:
+            rows.unpersist()
 
     def weights(self, spark: SparkSession) -> DataFrame:
         """By what factor one deviation of a feature, or an indicator, multiplies the odds."""

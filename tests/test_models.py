@@ -166,6 +166,23 @@ def test_both_models_learn_from_one_shuffle_what_each_learns_alone(spark, monkey
     assert_rows(predictions, alone)
 
 
+def test_the_logistic_fit_encodes_each_order_once(spark, monkeypatch):
+    training = TrainingSet.of(materialize(_made_up_orders(spark, 300)))
+    n_encoded = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_encoded.add(len(batch))
+            yield batch
+
+    laid_out = training.laid_out
+    monkeypatch.setattr(TrainingSet, "laid_out", laid_out.mapInArrow(counting, laid_out.schema))
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    classifiers.Logistic.fit(training)
+    assert n_encoded.value == 300
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
 def test_fits_that_fill_the_cluster_take_turns(spark, awkward, monkeypatch):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
     assert [classifiers.groves_at_once(spark, n_tasks) for n_tasks in (3, 4, 32)] == [6, 2, 1]
