@@ -280,6 +280,26 @@ def test_three_orders_still_give_ten_queues_and_ids_break_ties(spark):
     assert [row.lift for row in sorted(lifts.collect())] == [0] * 3 + [1.5] * 3 + [1] * 4
 
 
+def test_lift_shuffles_the_predictions_once(spark):
+    rankings = {
+        model: [(model, f"{at:04}", int(at % 3 == 0), 1 - at // 7 / 200) for at in range(size)]
+        for model, size in (("a", 1_009), ("b", 20), ("c", 7))
+    }
+    rows = [row for ranking in rankings.values() for row in reversed(ranking)]
+    predictions = materialize(spark.createDataFrame(rows, comparison.PREDICTIONS_SCHEMA))
+    many_slices = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_slices), stages_of(spark) as stages:
+        lifts = comparison.lift_by_decile(predictions).collect()
+    expected = [
+        (model, decile, len(queue), queue[-1][3], sum(row[2] for row in queue))
+        for model, ranking in rankings.items()
+        for decile in range(1, 11)
+        for queue in [ranking[: -(-decile * len(ranking) // 10)]]
+    ]
+    assert_rows([row[:5] for row in lifts], expected)
+    assert sum(stage.rows_shuffled == len(rows) for stage in stages) == 1
+
+
 def test_the_backtest_learns_only_from_what_each_quarter_knew(spark, sample, tmp_path):
     rows = queries.bad_review_backtest(spark, sample, str(tmp_path), "2018-06-15").collect()
     reviewed = defined("reviews_clean", sample)[["order_id", "review_creation_date"]]
