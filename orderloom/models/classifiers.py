@@ -29,7 +29,7 @@ from orderloom.models.features import (
 from orderloom.models.trees import Trees
 from orderloom.operators.sampling import stratified_holdout
 from orderloom.operators.summaries import report_frame
-from orderloom.session import concurrently
+from orderloom.session import concurrently, one_merge_per_core
 from orderloom.sources import files
 from orderloom.sources.scratch import materialize, scratch_folder
 
@@ -206,7 +206,8 @@ class Forest(Classifier):
         spark = rows.sparkSession
         try:
             rows.count()
-            groves = concurrently(spark, jobs, groves_at_once(spark, training.n_tasks))
+            with one_merge_per_core(spark, training.n_tasks):
+                groves = concurrently(spark, jobs, groves_at_once(spark, training.n_tasks))
         finally:
             rows.unpersist()
         # Spark ML shows the nodes of its trees only in their saved form.

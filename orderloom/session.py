@@ -1,8 +1,9 @@
 """Spark session set-up, and side-by-side submission of independent Spark jobs."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -21,6 +22,7 @@ SQL_DEFAULTS = {
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+RDD_SHUFFLE_PARTITIONS = "spark.default.parallelism"
 # Rows take several times their Parquet size in a task's memory.
 STORED_BYTES_PER_PARTITION = 64 * 2**20
 MAX_SHUFFLE_PARTITIONS = 200_000
@@ -62,6 +64,26 @@ def size_shuffles(spark: SparkSession, n_bytes: int) -> None:
         spark.conf.set(SHUFFLE_PARTITIONS, partitions_for(spark, n_bytes))
 
 
+@contextmanager
+def one_merge_per_core(spark: SparkSession, n_tasks: int) -> Iterator[None]:
+    """Within the block, Spark ML merges what ``n_tasks`` tasks found in at most one task per core.
+
+    By default every task sends a piece to as many others, so the pieces grow with the square of
+    the input. A parallelism that the cluster or spark-submit has chosen stays as it is.
+    """
+    context = spark.sparkContext
+    # RDD shuffles ignore the session's settings, and ``getConf`` returns only a copy of these.
+    settings, n_cores = context._jsc.sc().conf(), context.defaultParallelism
+    if n_tasks <= n_cores or settings.contains(RDD_SHUFFLE_PARTITIONS):
+        yield
+        return
+    settings.set(RDD_SHUFFLE_PARTITIONS, str(n_cores))
+    try:
+        yield
+    finally:
+        settings.remove(RDD_SHUFFLE_PARTITIONS)
+
+
 def concurrently(
     spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[T]:

@@ -102,6 +102,7 @@ class Stage(NamedTuple):
     rows_scanned: int
     most_shuffled_to_a_task: int
     rows_shuffled: int
+    n_tasks: int
 
 
 @contextmanager
@@ -122,4 +123,4 @@ def stages_of(spark: SparkSession) -> Iterator[list[Stage]]:
         shuffled = [each.shuffleReadMetrics().recordsRead() for each in metrics]
         scanned = sum(each.inputMetrics().recordsRead() for each in metrics)
         written = sum(each.shuffleWriteMetrics().recordsWritten() for each in metrics)
-        stages.append(Stage(scanned, max(shuffled, default=0), written))
+        stages.append(Stage(scanned, max(shuffled, default=0), written, len(metrics)))

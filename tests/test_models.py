@@ -13,6 +13,7 @@ from orderloom.models.classifiers import Classifier, Forest, TrainingSet
 from orderloom.models.encoding import Encoding
 from orderloom.models.features import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, TARGET
 from orderloom.plans.queries import bad_review_model_job
+from orderloom.session import RDD_SHUFFLE_PARTITIONS, one_merge_per_core
 from orderloom.sources.scratch import materialize
 from orderloom.streaming.queries import stream_bad_review_scoring
 from tests import marketplaces
@@ -194,6 +195,42 @@ def test_fits_that_fill_the_cluster_take_turns(spark, awkward, monkeypatch):
     assert quarters_at_once == [2, 1]
 
 
+def test_more_orders_need_no_more_merges_and_give_the_same_forest(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(classifiers, "N_GROVES", 2)
+    monkeypatch.setattr(classifiers, "N_TREES", 4)
+    known = materialize(_made_up_orders(spark, 800))
+    training = TrainingSet.of(known)
+
+    def fit(n_cores: int) -> tuple[list[int], list]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        with stages_of(spark) as stages:
+            forest = Forest.fit(training)
+        widths = [stage.n_tasks for stage in stages if stage.most_shuffled_to_a_task]
+        return widths, sorted(forest.score(known).collect())
+
+    widths, scored = fit(n_cores=2)
+    # Only the shuffle that lays out the orders grows with them.
+    assert training.n_tasks == 16 and widths.count(16) == 1 and 2 in widths
+    assert scored == fit(n_cores=16)[1]
+
+
+def test_merges_are_never_widened_and_leave_the_settings_as_they_were(spark, monkeypatch):
+    def chosen() -> str | None:
+        return spark.sparkContext.getConf().get(RDD_SHUFFLE_PARTITIONS)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    with one_merge_per_core(spark, 3):
+        assert chosen() is None
+    with pytest.raises(InterruptedError), one_merge_per_core(spark, 9):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+        with one_merge_per_core(spark, 9):
+            assert chosen() == "4"
+        assert chosen() == "4"
+        raise InterruptedError
+    assert chosen() is None
+
+
 def test_logistic_scores_are_those_of_the_exact_optimum(spark, folder):
     orders = _with_features(queries.bad_review_logistic_scores(spark, folder), folder)
     train = orders[orders.split == "train"]
